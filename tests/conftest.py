@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
@@ -42,9 +45,21 @@ def empty_dir(tmp_path_factory):
     return shops.write_shop(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def any_shop_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module")
+def in_background(request):
+    """Runs the ``case`` of every selected test in a module ahead of time, several at once.
+
+    Small Spark jobs mostly wait on each other, so this shortens the suite severalfold. A module
+    passes a function of the case, and gets a mapping from case to the future of its outcome.
+    """
+    cases = dict.fromkeys(
+        item.callspec.params["case"]
+        for item in request.session.items
+        if item.module is request.module and "case" in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(max_workers=8)
+    yield lambda run: {case: pool.submit(run, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -1,12 +1,10 @@
 """Helpers for comparing Spark's results with DuckDB's and for looking at plans."""
 
-import inspect
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-import pytest
 
 from tillhouse.schemas import INPUT_SCHEMAS
 
@@ -55,16 +53,6 @@ def assert_matches_sql(frame, statement, data_dir):
     assert not (surplus or missing), f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
-def stated_in_sql(queries, statements):
-    """Parametrize a test over the queries that have a statement of the same name."""
-    pairs = [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for name, query in inspect.getmembers(queries, inspect.isfunction)
-        if query.__module__ == queries.__name__ and hasattr(statements, name.upper())
-    ]
-    return pytest.mark.parametrize(("query", "statement"), pairs)
-
-
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,38 +1,46 @@
 """Every query that SQL can state gives the same rows and types as DuckDB, on three shops."""
 
-from tests.support import assert_matches_sql, stated_in_sql
-from tillhouse.plans import queries as plans
-from tillhouse.plans import sql as plans_sql
-from tillhouse.quality import queries as quality
-from tillhouse.quality import sql as quality_sql
-from tillhouse.reports import queries as reports
-from tillhouse.reports import sql as reports_sql
-from tillhouse.sources import queries as sources
-from tillhouse.sources import sql as sources_sql
-from tillhouse.warehouse import queries as warehouse
-from tillhouse.warehouse import sql as warehouse_sql
+from importlib import import_module
 
+import pytest
 
-@stated_in_sql(sources, sources_sql)
-def test_loading(spark, any_shop_dir, query, statement):
-    assert_matches_sql(query(spark, any_shop_dir), statement, any_shop_dir)
+from tests.support import assert_matches_sql
 
+PACKAGES = (
+    "plans",
+    "incremental",
+    "streaming",
+    "mining",
+    "sources",
+    "warehouse",
+    "reports",
+    "quality",
+)
 
-@stated_in_sql(warehouse, warehouse_sql)
-def test_warehouse_table(spark, any_shop_dir, query, statement):
-    assert_matches_sql(query(spark, any_shop_dir), statement, any_shop_dir)
 
+def queries_with_statements():
+    for package in PACKAGES:
+        statements = vars(import_module(f"tillhouse.{package}.sql"))
+        for name, query in vars(import_module(f"tillhouse.{package}.queries")).items():
+            if callable(query) and name.upper() in statements:
+                yield name, (query, statements[name.upper()])
 
-@stated_in_sql(reports, reports_sql)
-def test_report(spark, any_shop_dir, query, statement):
-    assert_matches_sql(query(spark, any_shop_dir), statement, any_shop_dir)
 
+STATED = dict(queries_with_statements())
+CASES = [(shop, name) for shop in ("awkward", "empty", "sample") for name in STATED]
 
-@stated_in_sql(quality, quality_sql)
-def test_check(spark, any_shop_dir, query, statement):
-    assert_matches_sql(query(spark, any_shop_dir), statement, any_shop_dir)
 
+@pytest.fixture(scope="module")
+def comparisons(spark, in_background, awkward_dir, empty_dir, sample_dir):
+    folders = {"awkward": awkward_dir, "empty": empty_dir, "sample": sample_dir}
 
-@stated_in_sql(plans, plans_sql)
-def test_multi_step_job(spark, any_shop_dir, query, statement):
-    assert_matches_sql(query(spark, any_shop_dir), statement, any_shop_dir)
+    def compare(case):
+        folder, (query, statement) = folders[case[0]], STATED[case[1]]
+        assert_matches_sql(query(spark, folder), statement, folder)
+
+    return in_background(compare)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_statement(comparisons, case):
+    comparisons[case].result()

@@ -1,0 +1,35 @@
+"""Keeping the customer dimension current from the customer feed."""
+
+from pyspark.sql import DataFrame
+
+from tillhouse.incremental.daily import DailyLoad, latest_messages
+from tillhouse.schemas import RAW_COLUMNS
+from tillhouse.sources.batch_tables import MergeTable
+from tillhouse.warehouse.star import Star
+
+
+class CustomerLoad(DailyLoad):
+    """The customer dimension, in which an id's latest message replaces all rows of that id."""
+
+    key = "customer_id"
+
+    def __init__(self, star: Star, customer_feed: DataFrame, path: str):
+        super().__init__(star, {"customer_feed": customer_feed}, path)
+        schema = f"{star.dim_customers.schema.toDDL()}, changed_at timestamp_ntz, message_id long"
+        self.table = MergeTable(self.spark, f"{path}/dim_customers", schema, [self.key])
+
+    def dim_customers(self) -> DataFrame:
+        """The dimension as of the last finished batch. Untouched rows have no ``updated_at``."""
+        return self.table.read().selectExpr(*RAW_COLUMNS["raw_customers"], "changed_at AS updated_at")
+
+    def _start(self) -> None:
+        customers = self.star.dim_customers
+        self.table.start(customers.selectExpr("*", "NULL AS changed_at", "NULL AS message_id"))
+
+    def _merge(self, batch: int) -> None:
+        messages = self._messages("customer_feed", self.table, batch).drop("received_at")
+        # Only a row that came from a message can beat one. The scan skips files that hold none.
+        rivals = self.table.read().where("message_id IS NOT NULL")
+        rivals = rivals.join(messages.select(self.key).distinct(), self.key, "left_semi")
+        winners = latest_messages(messages.unionByName(rivals), self.key)
+        self.table.merge(batch, winners.select("message.*"))

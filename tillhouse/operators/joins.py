@@ -6,7 +6,6 @@ otherwise shuffles both sides and splits oversized partitions as it runs.
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") ->
     split the hot partition of such a join. Restating the key as an expression gives the summary a
     shuffle of its own, after which it can.
     """
-    restated = F.when(F.col(key).isNotNull(), F.col(key))
+    restated = F.expr(f"if({key} IS NULL, NULL, {key})")
     return rows.join(summary.withColumn(key, restated), key, how)
 
 
@@ -39,13 +38,13 @@ def join_dimension(
 
 def counted(amount: str) -> Column:
     """An amount times the ``copies`` of its row."""
-    return F.col(amount) * F.col(COPIES)
+    return F.expr(f"{amount} * {COPIES}")
 
 
 def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on all columns of ``keys``, where null is a key like any other."""
-    same = (F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns)
-    return rows.alias("rows").join(keys.alias("keys"), reduce(and_, same), how)
+    same = " AND ".join(f"rows.{name} <=> keys.{name}" for name in keys.columns)
+    return rows.alias("rows").join(keys.alias("keys"), F.expr(same), how)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

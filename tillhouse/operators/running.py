@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.scratch import materialize
 
 
@@ -78,3 +79,15 @@ def _carried_forward(endings: DataFrame, totals: list[str], previous: list[str])
             *(F.last(name, True).over(so_far).alias(name) for name in previous),
         ).alias("_carried"),
     )
+
+
+def as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Give each row the ``value`` of its key's latest version at or before its ``time``.
+
+    ``versions`` has at most one row per key and time; a null time means from the beginning. Rows
+    and versions are sorted into one timeline, so a row is never compared with every version.
+    """
+    changes = versions.select(key, time, F.struct(value).alias("_version"), F.lit(0).alias("_turn"))
+    timeline = union_all([changes, rows.withColumn("_turn", F.lit(1))])
+    carried = running(timeline, [key], [time, "_turn"], previous={"_latest": F.col("_version")})
+    return carried.where("_turn = 1").select(*rows.columns, f"_latest.{value}")

@@ -1,5 +1,7 @@
 """The measures that reports share. Revenue covers every status, canceled orders included."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,9 @@ def revenue_per_order(places: int) -> Column:
 def revenue_per_row(places: int) -> Column:
     """The mean revenue of a group's rows. Orders without items count as 0."""
     return ratio(F.sum("total_revenue"), F.count("*"), places)
+
+
+def grouping_label(axes: Mapping[str, str]) -> Column:
+    """In a cube, ``grouped_by``: the words for the axes that a row is grouped by, or 'all'."""
+    words = ", ".join(f"if(grouping({axis}) = 0, '{word}', NULL)" for word, axis in axes.items())
+    return F.expr(f"coalesce(nullif(concat_ws(',', {words}), ''), 'all') AS grouped_by")

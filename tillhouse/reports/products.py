@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import month_start
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.parsing import is_filled
 from tillhouse.operators.joins import counted, join_dimension, lookup
 from tillhouse.operators.ranking import top, top_per_group
+from tillhouse.reports.measures import grouping_label
 from tillhouse.schemas import CATEGORY
-from tillhouse.warehouse.modelling import product_categories
+from tillhouse.warehouse.modelling import order_origins, product_categories
 from tillhouse.warehouse.star import Star
 
 SALES = ("total_items_sold", "total_product_revenue")
@@ -49,20 +49,6 @@ def top_products_per_category(star: Star, n: int = 20) -> DataFrame:
     return leaders.select(CATEGORY, "product_rank", "product_id", *SALES)
 
 
-def _order_month_and_state(star: Star) -> DataFrame:
-    """One month and one state per order id: the earliest and the smallest among its rows."""
-    states = (
-        star.dim_customers.where(is_filled("customer_state"))
-        .groupBy("customer_id")
-        .agg(F.min("customer_state").alias("customer_state"))
-    )
-    return (
-        lookup(star.orders, states, "customer_id")
-        .groupBy("order_id")
-        .agg(month_start(F.min("order_date")), F.min("customer_state").alias("customer_state"))
-    )
-
-
 def sales_cube(star: Star) -> DataFrame:
     """Orders, units and revenue by month, state and category, with every subtotal.
 
@@ -78,7 +64,7 @@ def sales_cube(star: Star) -> DataFrame:
         categorized.groupBy("order_id", CATEGORY)
         .agg(F.count("*").alias("units"), money_sum("price").alias("revenue"))
         .withColumn("is_first", first_category)
-        .join(_order_month_and_state(star), "order_id", "left")
+        .join(order_origins(star.orders, star.dim_customers), "order_id", "left")
         .groupBy(*axes.values())
         .agg(
             F.count_if(has_id).alias("orders"),
@@ -87,10 +73,9 @@ def sales_cube(star: Star) -> DataFrame:
             F.sum("revenue").alias("revenue"),
         )
     )
-    words = F.concat_ws(",", *(F.when(F.grouping(axis) == 0, word) for word, axis in axes.items()))
     orders = F.when(F.grouping(CATEGORY) == 0, F.sum("orders")).otherwise(F.sum("credited_orders"))
     cube = cells.cube(*axes.values()).agg(
-        F.when(words == "", "all").otherwise(words).alias("grouped_by"),
+        grouping_label(axes),
         orders.alias("total_orders"),
         F.sum("units").alias("total_items_sold"),
         money_sum("revenue").alias("total_product_revenue"),

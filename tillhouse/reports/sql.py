@@ -18,7 +18,7 @@ def _per_order(places: int) -> str:
     return quotient("sum(total_revenue)", "count(DISTINCT order_id)", places)
 
 
-def _segment(spend: str) -> str:
+def value_segment(spend: str) -> str:
     return f"if({spend} >= 1000, 'High Value', if({spend} >= 500, 'Medium Value', 'Low Value'))"
 
 
@@ -154,11 +154,11 @@ CUSTOMER_RETENTION = over_star(f"""
 CUSTOMER_RFM = over_star(f"FROM {RFM} ORDER BY monetary DESC, 1 NULLS FIRST LIMIT 20")
 
 CUSTOMER_SEGMENTS = over_star(f"""
-    SELECT * EXCLUDE (last_order_date), {_segment("monetary")} AS customer_segment
+    SELECT * EXCLUDE (last_order_date), {value_segment("monetary")} AS customer_segment
     FROM {RFM} ORDER BY monetary DESC, 1 NULLS FIRST LIMIT 50""")
 
 CUSTOMER_SEGMENTS_BY_STATE = over_star(f"""
-    SELECT customer_state, {_segment("spend")} AS customer_segment,
+    SELECT customer_state, {value_segment("spend")} AS customer_segment,
            count(DISTINCT [customer_unique_id]) AS total_customers, {_REVENUE}
     FROM (SELECT *, sum(total_revenue) OVER (PARTITION BY customer_unique_id) AS spend FROM sales)
     GROUP BY ALL""")

@@ -7,60 +7,61 @@ table expects one writer at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import match_keys
 from tillhouse.sources.journal import Journal
 
-_BATCH = "_batch"
-_REMOVED = "_removed"
+BEFORE_ANY_BATCH = -1
 
 
-class _BatchTable:
+def _between(numbers: Sequence[int], after: int | None, through: int | None) -> list[int]:
+    return [n for n in numbers if (after is None or n > after) and (through is None or n <= through)]
+
+
+class BatchTable:
+    """A folder of Parquet batches with a declared schema."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
-        self.schema = (
-            StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        ).toNullable()
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = declared.toNullable()
         self._batches = Journal(spark, path, "batch")
 
     def last_batch(self) -> int:
-        """The number of the latest finished batch, or -1."""
-        return max(self._batches.numbers(), default=-1)
+        """The number of the latest finished batch."""
+        return max(self._batches.numbers(), default=BEFORE_ANY_BATCH)
 
-    def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *extra)
+    def _write(self, journal: Journal, number: int, rows: DataFrame, *extra: str) -> None:
+        columns = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema)
+        path = journal.unused_path(number)
+        rows.selectExpr(*columns, *extra).write.parquet(path)
+        journal.record(number, path)
 
     def _scan(self, journal: Journal, numbers: Sequence[int], schema: StructType) -> DataFrame:
         if numbers:
             return self.spark.read.schema(schema).parquet(*map(journal.path, numbers))
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return self.spark.range(1).select(*nulls).limit(0)
-
-    @staticmethod
-    def _write(journal: Journal, number: int, rows: DataFrame) -> None:
-        path = journal.unused_path(number)
-        rows.write.parquet(path)
-        journal.record(number, path)
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
 
 
-class AppendTable(_BatchTable):
+class AppendTable(BatchTable):
     """A table to which each batch adds rows."""
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add the rows, unless this batch is already in."""
         if batch > self.last_batch():
-            self._write(self._batches, batch, self._conform(rows))
+            self._write(self._batches, batch, rows)
 
-    def read(self, *, after: int = -1, through: int | None = None) -> DataFrame:
+    def read(self, *, after: int | None = None, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of a range of them."""
         numbers = _between(self._batches.numbers(), after, through)
         return self._scan(self._batches, numbers, self.schema)
 
 
-class MergeTable(_BatchTable):
+class MergeTable(BatchTable):
     """A table in which each batch replaces or removes all rows of the keys that it names.
 
     A key may be null and may have several rows. Readers lay the latest batches over the latest
@@ -87,47 +88,41 @@ class MergeTable(_BatchTable):
     def start(self, rows: DataFrame) -> None:
         """Store the rows that the table holds before its first batch, unless that is done."""
         if not self.is_started():
-            self._write(self._snapshots, -1, self._conform(rows))
+            self._write(self._snapshots, BEFORE_ANY_BATCH, rows)
 
-    def merge(self, batch: int, rows: DataFrame, removed: str | None = None) -> None:
+    def merge(self, batch: int, rows: DataFrame, removed: str = "false") -> None:
         """Make ``rows`` the only rows of their keys, unless this batch is already in.
 
-        Where the boolean column ``removed`` is true, the row only clears its key.
+        A row for which the SQL condition ``removed`` holds only clears its key.
         """
         if batch <= self.last_batch():
             return
-        changes = self._conform(
-            rows,
-            (F.col(removed) if removed else F.lit(False)).alias(_REMOVED),
-            F.lit(batch).cast("long").alias(_BATCH),
-        )
-        self._write(self._batches, batch, changes)
-        last_snapshot = max(self._snapshots.numbers(), default=-1)
-        if len(_between(self._batches.numbers(), last_snapshot)) >= self._snapshot_every:
+        marks = (f"({removed}) IS TRUE AS _removed", f"{batch}L AS _batch")
+        self._write(self._batches, batch, rows, *marks)
+        last_snapshot = max(self._snapshots.numbers(), default=None)
+        if len(_between(self._batches.numbers(), last_snapshot, None)) >= self._snapshot_every:
             self._write(self._snapshots, batch, self.read())
 
     def read(self, *, through: int | None = None) -> DataFrame:
         """The table as it is, or as it was after batch ``through``."""
-        snapshot = _between(self._snapshots.numbers(), -2, through)[-1:]
+        snapshot = _between(self._snapshots.numbers(), None, through)[-1:]
         settled = self._scan(self._snapshots, snapshot, self.schema)
-        batches = _between(self._batches.numbers(), max(snapshot, default=-1), through)
+        batches = _between(self._batches.numbers(), max(snapshot, default=None), through)
         if not batches:
             return settled
-        changes = newest = self._changes(batches)
+        keys, rows = self._net_effect(batches)
+        return match_keys(settled, keys, "left_anti").unionByName(rows) if snapshot else rows
+
+    def changes_between(self, after: int, through: int) -> tuple[DataFrame, DataFrame]:
+        """For the keys that a range of batches touched: their rows before it, and after it."""
+        keys, rows = self._net_effect(_between(self._batches.numbers(), after, through))
+        return match_keys(self.read(through=after), keys, "left_semi"), rows
+
+    def _net_effect(self, batches: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        """The keys that the batches touched, and the rows that those keys were left with."""
+        schema = StructType(list(self.schema)).add("_removed", "boolean").add("_batch", "long")
+        changes = self._scan(self._batches, batches, schema)
+        last_touched = changes.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
         if len(batches) > 1:
-            last_touched = changes.groupBy(*self.key).agg(F.max(_BATCH).alias(_BATCH))
-            newest = match_keys(changes, last_touched, "left_semi")
-        untouched = match_keys(settled, changes.select(*self.key), "left_anti")
-        return untouched.unionByName(newest.where(~F.col(_REMOVED)).drop(_REMOVED, _BATCH))
-
-    def changed_keys(self, *, after: int, through: int | None = None) -> DataFrame:
-        """The keys that a range of batches replaced or removed, possibly with repeats."""
-        return self._changes(_between(self._batches.numbers(), after, through)).select(*self.key)
-
-    def _changes(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_REMOVED, "boolean").add(_BATCH, "long")
-        return self._scan(self._batches, batches, schema)
-
-
-def _between(numbers: Sequence[int], after: int, through: int | None = None) -> list[int]:
-    return [n for n in numbers if n > after and (through is None or n <= through)]
+            changes = match_keys(changes, last_touched, "left_semi")
+        return last_touched.drop("_batch"), changes.where("NOT _removed").drop("_removed", "_batch")

@@ -33,13 +33,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and read them back, by default in their session.
 
     This cuts the lineage. It also tells Spark the true size of the rows, so a later join
     broadcasts them exactly when they are under its threshold and shuffles them otherwise.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,16 +6,16 @@ Repeated rows and keys are kept as they arrive; the checks in ``quality`` report
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import calendar_fields
-from tillhouse.functions.money import MONEY, money_or_zero, money_sum
+from tillhouse.functions.calendar import calendar_fields, month_start
+from tillhouse.functions.money import MONEY, money_sum
 from tillhouse.functions.parsing import is_filled
 from tillhouse.operators.joins import COPIES, counted, join_dimension, lookup
 from tillhouse.schemas import CATEGORY, ITEM_AMOUNTS, ORDER_TIMES, PERSON
 
 DELIVERED = "delivered"
-REVENUES = ("product_revenue", "freight_revenue", "total_revenue")
+MEASURES = ("total_items", "product_revenue", "freight_revenue", "total_revenue")
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status", *ORDER_TIMES)
-FACT_COLUMNS = (*ORDER_COLUMNS, "total_items", *REVENUES)
+FACT_COLUMNS = (*ORDER_COLUMNS, *MEASURES)
 
 
 def with_order_date(orders: DataFrame) -> DataFrame:
@@ -25,40 +25,27 @@ def with_order_date(orders: DataFrame) -> DataFrame:
 
 def item_revenue() -> Column:
     """Price plus freight. An item that lacks either has no revenue."""
-    return F.col("price") + F.col("freight_value")
+    return F.expr("price + freight_value")
 
 
-def item_measures() -> list[Column]:
-    """The count and the three revenues of a group of items.
+def roll_up_items(items: DataFrame) -> DataFrame:
+    """The item count and the three revenues per ``order_id``, whether or not that order exists.
 
     An item with one amount missing adds to the other subtotal but not to ``total_revenue``, so
-    the total can be less than the subtotals together.
+    the total can differ from the subtotals together.
     """
-    return [
+    return items.groupBy("order_id").agg(
         F.count("*").alias("total_items"),
         money_sum("price").alias("product_revenue"),
         money_sum("freight_value").alias("freight_revenue"),
         money_sum(item_revenue()).alias("total_revenue"),
-    ]
-
-
-def zero_filled_measures() -> dict[str, Column]:
-    """The item measures with 0 where there was nothing to add."""
-    return {
-        "total_items": F.coalesce("total_items", F.lit(0)),
-        **{name: money_or_zero(name) for name in REVENUES},
-    }
-
-
-def roll_up_items(items: DataFrame) -> DataFrame:
-    """The item measures per ``order_id``, whether or not that order exists."""
-    return items.groupBy("order_id").agg(*item_measures())
+    )
 
 
 def order_fact(orders: DataFrame, item_totals: DataFrame) -> DataFrame:
     """One row per order row, with the rolled-up measures of its items."""
-    measured = lookup(orders, item_totals, "order_id")
-    return measured.withColumns(zero_filled_measures()).select(*FACT_COLUMNS)
+    zero_filled = (f"coalesce({name}, 0) AS {name}" for name in MEASURES)
+    return lookup(orders, item_totals, "order_id").selectExpr(*ORDER_COLUMNS, *zero_filled)
 
 
 def calendar(orders: DataFrame) -> DataFrame:
@@ -72,6 +59,21 @@ def product_categories(products: DataFrame) -> DataFrame:
     return products.groupBy("product_id").agg(F.min(CATEGORY).alias(CATEGORY))
 
 
+def customer_states(customers: DataFrame) -> DataFrame:
+    """One state per customer record: the smallest that is filled in, if its rows disagree."""
+    located = customers.where(is_filled("customer_state"))
+    return located.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+
+
+def order_origins(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One month and one state per order id: the earliest and the smallest among its rows."""
+    return (
+        lookup(orders, customer_states(customers), "customer_id")
+        .groupBy("order_id")
+        .agg(month_start(F.min("order_date")), F.min("customer_state").alias("customer_state"))
+    )
+
+
 def item_fact(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Exactly one row per item, with its order's attributes and its product's category.
 
