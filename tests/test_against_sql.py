@@ -1,29 +1,19 @@
 """Every query that SQL can state gives the same rows and types as DuckDB, on three shops."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.support import assert_matches_sql
-
-PACKAGES = (
-    "plans",
-    "incremental",
-    "streaming",
-    "mining",
-    "sources",
-    "warehouse",
-    "reports",
-    "quality",
-)
+from tillhouse.catalogue import named_queries
 
 
 def queries_with_statements():
-    for package in PACKAGES:
-        statements = vars(import_module(f"tillhouse.{package}.sql"))
-        for name, query in vars(import_module(f"tillhouse.{package}.queries")).items():
-            if callable(query) and name.upper() in statements:
-                yield name, (query, statements[name.upper()])
+    for name, query in named_queries().items():
+        beside_it = f"{query.__module__.rpartition('.')[0]}.sql"
+        if find_spec(beside_it) and hasattr(import_module(beside_it), name.upper()):
+            yield name, (query, getattr(import_module(beside_it), name.upper()))
 
 
 STATED = dict(queries_with_statements())

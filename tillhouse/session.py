@@ -19,10 +19,16 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTUP_SETTINGS = {
+    # Recording a Python call site for every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Multi-step jobs use more generated classes than the hundred that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the settings above where the session has none. They never change a result."""
+    """Fill in the default settings where the session has none. They never change a result."""
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -33,7 +39,8 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Under ``spark-submit`` leave ``master`` out."""
-    builder = SparkSession.builder.appName("tillhouse").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("tillhouse")
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -2,60 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.joins import union_all
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.shop import ShopFolder
-from tillhouse.streaming.customers import CustomerActivity
-from tillhouse.streaming.orders import FeedLanding, OrderStatus, StalledOrders
-from tillhouse.streaming.revenue import CategoryRevenue, HourlyRevenue, NewOrderRevenue
-from tillhouse.warehouse.cleaning import clean
-from tillhouse.warehouse.star import Star
-
-
-def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return clean(ShopFolder(spark, data_dir).stream(name))
+from tillhouse.streaming import jobs
 
 
 def stream_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order message, cleaned and stored once, with the unusable ones set aside."""
-    orders = _feed(spark, data_dir, "order_feed")
-    return FeedLanding(orders, scratch_folder(spark, "stream")).catch_up()
+    job = jobs.feed_landing(ShopFolder(spark, data_dir), scratch_folder(spark, "stream"))
+    return job.catch_up()
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current status, from messages that arrive out of order."""
-    orders = _feed(spark, data_dir, "order_feed")
-    return OrderStatus(orders, scratch_folder(spark, "stream")).catch_up()
+    job = jobs.order_status(ShopFolder(spark, data_dir), scratch_folder(spark, "stream"))
+    return job.catch_up()
 
 
 def stream_unapproved_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each new order that made no progress in 48 hours."""
-    orders = _feed(spark, data_dir, "order_feed")
-    return StalledOrders(orders, scratch_folder(spark, "stream")).catch_up()
+    job = jobs.stalled_orders(ShopFolder(spark, data_dir), scratch_folder(spark, "stream"))
+    return job.catch_up()
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per hour, corrected as late items arrive."""
-    items = _feed(spark, data_dir, "item_feed")
-    return HourlyRevenue(items, scratch_folder(spark, "stream")).catch_up()
+    job = jobs.hourly_revenue(ShopFolder(spark, data_dir), scratch_folder(spark, "stream"))
+    return job.catch_up()
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's top 20 categories."""
-    items = _feed(spark, data_dir, "item_feed")
-    products = Star.from_folder(spark, data_dir).dim_products
-    return CategoryRevenue(items, products, scratch_folder(spark, "stream")).catch_up()
+    job = jobs.category_revenue(ShopFolder(spark, data_dir), scratch_folder(spark, "stream"))
+    return job.catch_up()
 
 
 def stream_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new order's items and revenue within six hours of its creation."""
-    orders, items = (_feed(spark, data_dir, name) for name in ("order_feed", "item_feed"))
-    return NewOrderRevenue(orders, items, scratch_folder(spark, "stream")).catch_up()
+    job = jobs.order_revenue(ShopFolder(spark, data_dir), scratch_folder(spark, "stream"))
+    return job.catch_up()
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order count, last purchase and repeat status of everyone active in the order feed."""
-    star = Star.from_folder(spark, data_dir)
-    customers = union_all([star.dim_customers, clean(star.raw["customer_feed"])])
-    orders, path = _feed(spark, data_dir, "order_feed"), scratch_folder(spark, "stream")
-    return CustomerActivity(orders, star.orders, customers, path).catch_up()
+    job = jobs.customer_activity(ShopFolder(spark, data_dir), scratch_folder(spark, "stream"))
+    return job.catch_up()
