@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_left
 from tillhouse.operators.ranking import top
 from tillhouse.quality.keys import duplicate_keys
 from tillhouse.quality.validation import row_count
@@ -55,7 +56,7 @@ def delivery_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_zip_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the zip code prefix of each of its customer records."""
     star = Star.from_folder(spark, data_dir)
-    addressed = star.orders.join(star.dim_customers, "customer_id", "left")
+    addressed = join_left(star.orders, star.dim_customers, "customer_id")
     return addressed.select("order_id", "order_status", _ZIP)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, money_or_zero, money_sum, ratio
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_left, lookup
 from tillhouse.schemas import CATEGORY, PRODUCT_COUNTS, PRODUCT_SIZES
 from tillhouse.warehouse.modelling import item_revenue, roll_up_items
 from tillhouse.warehouse.star import Star
@@ -98,8 +98,8 @@ def items_with_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items as they were received, each beside the weight of its product."""
     star = Star.from_folder(spark, data_dir)
     weights = star.dim_products.selectExpr("product_id AS catalogue_id", "product_weight_g")
-    same_product = F.trim("product_id") == F.col("catalogue_id")
-    return star.raw["raw_order_items"].join(weights, same_product, "left").drop("catalogue_id")
+    received = star.raw["raw_order_items"].withColumn("catalogue_id", F.trim("product_id"))
+    return join_left(received, weights, "catalogue_id").drop("catalogue_id")
 
 
 def item_charges_in_cents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,3 +29,8 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each person that they have not bought yet."""
     return recommendations.recommend(Star.from_folder(spark, data_dir))
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the recommendations foresaw the last 180 days, beside plain best sellers."""
+    return recommendations.hit_rates(Star.from_folder(spark, data_dir))

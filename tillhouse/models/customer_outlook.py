@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_total
-from tillhouse.models.fitting import Backtest, cutoff_day, fit_regression, ranking_quality
+from tillhouse.models.fitting import Backtest, fit_regression, ranking_quality
 from tillhouse.operators.joins import counted
 from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
@@ -29,7 +29,7 @@ def _training_and_scoring(star: Star, orders: DataFrame, horizon: int) -> tuple[
 
     If ``orders`` has revenue, so do the people.
     """
-    day = F.datediff("order_date", cutoff_day(star, horizon)) + F.col("days_back")
+    day = F.datediff("order_date", star.cutoff_day(horizon)) + F.col("days_back")
     seen = (
         with_person(orders, star.dim_customers)
         .withColumn("days_back", F.explode(F.lit([horizon, 0])))

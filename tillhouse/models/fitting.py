@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.star import Star
 
 _log = logging.getLogger(__name__)
 
@@ -32,12 +31,6 @@ class Backtest:
         return self.predictions
 
 
-def cutoff_day(star: Star, days_held_out: int) -> Column:
-    """The last day that a model may know about, as a literal; null if no order has a date."""
-    day = star.orders.agg(F.date_sub(F.max("order_date"), days_held_out)).first()[0]
-    return F.lit(day).cast("date")
-
-
 def fit_regression(rows: DataFrame, label: str, features: Sequence[str], family: str) -> Column:
     """Fit a generalized linear model, and return its prediction as a plain column expression.
 

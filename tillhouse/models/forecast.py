@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_or_zero
 from tillhouse.functions.parsing import is_filled
-from tillhouse.models.fitting import Backtest, cutoff_day
+from tillhouse.models.fitting import Backtest
 from tillhouse.operators.joins import counted, join_dimension
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
@@ -15,7 +15,7 @@ _STATE = "customer_state"
 
 def _state_days(star: Star, horizon: int, history: int) -> DataFrame:
     """Revenue for every state known by the cutoff and every ``day`` around it; the cutoff is 0."""
-    cutoff = cutoff_day(star, horizon)
+    cutoff = star.cutoff_day(horizon)
     located = star.dim_customers.where(is_filled(_STATE))
     # A state's days are bounded by the calendar, so they fit in one map.
     series = (

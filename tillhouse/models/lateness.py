@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.fitting import (
-    Backtest,
-    cutoff_day,
-    fit_regression,
-    group_effects,
-    ranking_quality,
-)
+from tillhouse.models.fitting import Backtest, fit_regression, group_effects, ranking_quality
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.delivery import with_delivery_days
 from tillhouse.sources.scratch import materialize
@@ -45,7 +39,7 @@ def late_delivery(star: Star, days_held_out: int = 180) -> Backtest:
     It learns only from orders that had arrived by the cutoff day. The main signal is how the
     promised time compares with the usual delivery time to the customer's state.
     """
-    cutoff = cutoff_day(star, days_held_out)
+    cutoff = star.cutoff_day(days_held_out)
     delivered = with_delivery_days(star.orders.where(F.col("order_status") == DELIVERED))
     located = lookup(delivered, customer_states(star.dim_customers), "customer_id")
     orders = materialize(

@@ -82,9 +82,19 @@ class Baskets:
         anchored = self.members.where("size > 1").join(self._anchors, "item", "left")
         return anchored.where("basket IS DISTINCT FROM anchor.basket")
 
-    def _pair_up(self, items: DataFrame, others: DataFrame) -> DataFrame:
-        """Join on the basket. A large one is cut into strips, which go to different tasks."""
-        strips = f"ceil(size / {self._bulk_size})"
-        one_strip = items.withColumn("strip", F.expr(f"pmod(xxhash64(item), {strips})"))
-        all_strips = others.withColumn("strip", F.expr(f"explode(sequence(0, {strips} - 1))"))
-        return one_strip.join(all_strips.drop("size"), ["basket", "strip"])
+    def _pair_up(self, loose: DataFrame, others: DataFrame) -> DataFrame:
+        """Join on the basket. Many loose items in one are cut into strips for different tasks."""
+        cuts = materialize(
+            loose.where(F.col("size") > self._bulk_size)
+            .groupBy("basket")
+            .agg(F.ceil(F.count("*") / self._bulk_size).alias("strips"))
+        )
+
+        def with_strip(members: DataFrame, strip: str) -> DataFrame:
+            wanted = f"size <= {self._bulk_size} OR strips IS NOT NULL"
+            cut = members.join(cuts, "basket", "left").where(wanted).fillna(1, "strips")
+            return cut.withColumn("strip", F.expr(strip)).drop("size", "strips")
+
+        one_strip = with_strip(loose, "pmod(xxhash64(item), strips)")
+        every_strip = with_strip(others, "explode(sequence(0, strips - 1))")
+        return one_strip.join(every_strip, ["basket", "strip"])

@@ -1,7 +1,8 @@
 """Joins in which a hot key is split between tasks and repeated rows do not multiply the work.
 
 None of them forces a broadcast. Spark broadcasts a side whose size it has found to be small, and
-otherwise shuffles both sides and splits oversized partitions as it runs.
+otherwise shuffles both sides and splits oversized partitions as it runs. These functions keep a
+join in a shape where that splitting applies.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators import skew
+
 COPIES = "copies"
 
 
@@ -24,6 +27,24 @@ def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") ->
     return rows.join(summary.withColumn(key, restated), key, how)
 
 
+def join_left(
+    rows: DataFrame, matches: DataFrame, key: str, origin: DataFrame | None = None
+) -> DataFrame:
+    """A left join in which either side may have a hot key.
+
+    Spark splits only the left side of a left join. But a key that crowds the right side is sure
+    to have matches, so it can go through an inner join, of which both sides are split. Crowding is
+    looked for in ``origin``, if ``matches`` is derived from a table that is cheaper to scan.
+    """
+    keys = (origin or matches).select(key).dropna()
+    crowded = [] if skew.fits_broadcast(keys) else skew.crowded_keys(keys, key, skew.TASK_ROWS)
+    if not crowded:
+        return rows.join(matches, key, "left")
+    is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
+    usual = rows.where(~is_crowded).join(matches.where(~is_crowded), key, "left")
+    return usual.unionByName(rows.where(is_crowded).join(matches.where(is_crowded), key))
+
+
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -33,7 +54,10 @@ def join_dimension(
     before the join keeps that meaning without producing, or shuffling, the repeats.
     """
     versions = dimension.groupBy(key, *attributes).agg(F.count("*").alias(COPIES))
-    return rows.join(versions, key, how).withColumn(COPIES, F.coalesce(COPIES, F.lit(1)))
+    if how != "left":
+        return rows.join(versions, key, how)
+    joined = join_left(rows, versions, key, origin=dimension)
+    return joined.withColumn(COPIES, F.expr(f"coalesce({COPIES}, 1)"))
 
 
 def counted(amount: str) -> Column:
@@ -42,9 +66,13 @@ def counted(amount: str) -> Column:
 
 
 def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on all columns of ``keys``, where null is a key like any other."""
-    same = " AND ".join(f"rows.{name} <=> keys.{name}" for name in keys.columns)
-    return rows.alias("rows").join(keys.alias("keys"), F.expr(same), how)
+    """Semi or anti join on all columns of ``keys``, where null is a key like any other.
+
+    ``keys`` should have no repeats. As in ``lookup``, they get a shuffle of their own.
+    """
+    wanted = keys.selectExpr(*(f"if({k} IS NULL, NULL, {k}) AS _wanted_{k}" for k in keys.columns))
+    same = " AND ".join(f"{k} <=> _wanted_{k}" for k in keys.columns)
+    return rows.join(wanted, F.expr(same), how)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -55,4 +83,4 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Combine one-row summaries, which share no column name, into one row."""
     stacked = union_all(summaries)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))

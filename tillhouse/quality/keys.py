@@ -44,33 +44,31 @@ def star_duplicate_keys(star: Star) -> DataFrame:
     )
 
 
-def unmatched_row_count(rows: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
-    """One row: how many of ``rows`` have a key that is null or absent from ``known``."""
-    missing = _unmatched_keys(key, rows, "missing", known, None)
-    return missing.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias(name))
+def compare_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Per ``key_value``: its rows in each table, and how many of those find no partner.
 
-
-def _unmatched_keys(
-    key: str, left: DataFrame, left_issue: str, right: DataFrame, right_issue: str | None
-) -> DataFrame:
-    """Keys found on one side only. One aggregation serves both directions, with no join to skew."""
-    sides = union_all(
-        rows.select(F.col(key).alias("key_value"), F.lit(rows is left).alias("is_left"))
-        for rows in (left, right)
+    Null finds none. One aggregation answers both directions, and there is no join to skew.
+    """
+    sides = left.selectExpr(f"{key} AS key_value", "true AS is_left").union(
+        right.selectExpr(key, "false")
     )
     counts = sides.groupBy("key_value").agg(
-        F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
+        F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
     )
-    findings = (
-        F.struct(
-            F.lit(issue).alias("issue"),
-            F.when(F.isnull("key_value") | (F.col(other) == 0), F.col(own)).alias("row_count"),
-        )
-        for issue, own, other in ((left_issue, "left", "right"), (right_issue, "right", "left"))
-        if issue
+    return counts.selectExpr(
+        "*",
+        "if(key_value IS NULL OR right_rows = 0, left_rows, 0) AS left_unmatched",
+        "if(key_value IS NULL OR left_rows = 0, right_rows, 0) AS right_unmatched",
     )
-    found = counts.select("key_value", F.inline(F.array(*findings)))
-    return found.where(F.col("row_count") > 0).select("issue", "key_value", "row_count")
+
+
+def _unmatched_keys(
+    key: str, left: DataFrame, left_issue: str, right: DataFrame, right_issue: str | None
+) -> DataFrame:
+    issues = {"left_unmatched": left_issue, "right_unmatched": right_issue}
+    counts = [F.col(side).alias(issue) for side, issue in issues.items() if issue]
+    found = compare_keys(left, right, key).unpivot("key_value", counts, "issue", "row_count")
+    return found.where("row_count > 0").select("issue", "key_value", "row_count")
 
 
 def orphan_keys(star: Star) -> DataFrame:

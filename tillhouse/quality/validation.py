@@ -6,13 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import side_by_side
-from tillhouse.quality.keys import duplicate_keys, unmatched_row_count
-from tillhouse.quality.plausibility import negative_revenue
+from tillhouse.quality.keys import compare_keys, duplicate_keys
 from tillhouse.sources.database import Database
 from tillhouse.warehouse.star import Star
 
 FINDINGS_TABLE = "warehouse_checks"
 
+# What each check should observe. Sizes are only reported, and neither pass nor fail.
+_EXPECTED = {
+    "dim_customers_count": "NULL",
+    "dim_date_count": "NULL",
+    "raw_orders_count": "NULL",
+    "fact_orders_count": "raw_orders_count",
+    "duplicate_customer_ids": "0",
+    "duplicate_product_ids": "0",
+    "duplicate_order_ids": "0",
+    "negative_revenue_orders": "0",
+    "missing_order_dates": "0",
+    "missing_customer_joins": "0",
+    "missing_date_joins": "0",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -51,42 +65,70 @@ def missing_order_dates(star: Star) -> DataFrame:
     return row_count(star.orders.where(F.isnull("order_date")), "missing_order_dates")
 
 
+def _counts(rows: DataFrame, **counts: str) -> DataFrame:
+    """One row with the sum of each given count or condition, 0 if there are no rows."""
+    return rows.selectExpr(*(f"coalesce(sum(bigint({c})), 0) AS {n}" for n, c in counts.items()))
+
+
+def _order_checks(star: Star) -> DataFrame:
+    per_id = star.fact_orders.groupBy("order_id").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(total_revenue < 0) AS negative"),
+        F.expr("count_if(order_date IS NULL) AS undated"),
+    )
+    return _counts(
+        per_id,
+        fact_orders_count="row_count",
+        duplicate_order_ids="row_count > 1",
+        negative_revenue_orders="negative",
+        missing_order_dates="undated",
+    )
+
+
+def _customer_checks(star: Star) -> DataFrame:
+    return _counts(
+        compare_keys(star.orders, star.dim_customers, "customer_id"),
+        dim_customers_count="right_rows",
+        duplicate_customer_ids="right_rows > 1",
+        missing_customer_joins="left_unmatched",
+    )
+
+
+def _calendar_checks(star: Star) -> DataFrame:
+    days = star.dim_date.withColumnRenamed("date_key", "order_date")
+    return _counts(
+        compare_keys(star.orders, days, "order_date"),
+        dim_date_count="right_rows",
+        missing_date_joins="left_unmatched",
+    )
+
+
 def missing_customers(star: Star) -> DataFrame:
     """One row: the number of orders that find no customer record."""
-    return unmatched_row_count(
-        star.orders, star.dim_customers, "customer_id", "missing_customer_joins"
-    )
+    return _customer_checks(star).select("missing_customer_joins")
 
 
 def missing_date_keys(star: Star) -> DataFrame:
     """One row: the number of orders that find no calendar row, the undated ones included."""
-    days = star.dim_date.withColumnRenamed("date_key", "order_date")
-    return unmatched_row_count(star.orders, days, "order_date", "missing_date_joins")
+    return _calendar_checks(star).select("missing_date_joins")
 
 
 def validate(star: Star) -> DataFrame:
-    """One row per check, with the count it observed and whether it passed. Sizes pass no test."""
-    defects = side_by_side(
-        row_count(duplicate_keys(star.dim_customers, "customer_id"), "duplicate_customer_ids"),
+    """One row per check, with the count it observed and whether it passed.
+
+    Checks that group by the same key share one pass.
+    """
+    observed = side_by_side(
+        row_count(star.raw["raw_orders"], "raw_orders_count"),
         row_count(duplicate_keys(star.dim_products, "product_id"), "duplicate_product_ids"),
-        row_count(duplicate_keys(star.orders, "order_id"), "duplicate_order_ids"),
-        row_count(negative_revenue(star), "negative_revenue_orders"),
-        missing_order_dates(star),
-        missing_customers(star),
-        missing_date_keys(star),
+        _order_checks(star),
+        _customer_checks(star),
+        _calendar_checks(star),
     )
-    observed = side_by_side(dimension_sizes(star), count_reconciliation(star), defects)
-    passes = {name: F.col(name) == 0 for name in defects.columns}
-    passes["fact_orders_count"] = F.col("fact_orders_count") == F.col("raw_orders_count")
-    checks = (
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.col(name).alias("observed"),
-            passes.get(name, F.lit(None).cast("boolean")).alias("passed"),
-        )
-        for name in observed.columns
+    checks = ", ".join(f"'{name}', {name}, {name} = {goal}" for name, goal in _EXPECTED.items())
+    return observed.selectExpr(
+        f"stack({len(_EXPECTED)}, {checks}) AS (check_name, observed, passed)"
     )
-    return observed.select(F.inline(F.array(*checks)))
 
 
 def report_findings(star: Star, database: Database) -> DataFrame:

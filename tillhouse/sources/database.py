@@ -81,9 +81,10 @@ class Database:
             self.spark.sql(f"DROP TABLE {draft}")
         else:
             writer.save(path)
+        written = self.spark.read.schema(rows.schema).parquet(path)
         if audit:
-            audit(self.spark.read.schema(rows.schema).parquet(path))
-        definition = f"({rows.schema.toNullable().toDDL()}) USING parquet {layout.clause()}"
+            audit(written)
+        definition = f"({written.schema.toDDL()}) USING parquet {layout.clause(written)}"
         versions.record(number, path, definition=definition, labels=labels)
         self._register(table)
         return self[table]
@@ -115,10 +116,19 @@ class Database:
         return Journal(self.spark, f"{self.location}/{_identifier(table)}", "version")
 
     def _register(self, table: str) -> None:
-        versions = self._versions(table)
+        """Point the catalog at the latest version, in one step if its definition is unchanged."""
+        versions, name = self._versions(table), self._qualified(table)
         latest = versions.numbers()[-1]
-        name, definition = self._qualified(table), versions.details(latest)["definition"]
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} {definition} LOCATION {sql_string(versions.path(latest))}"
-        )
+        definition = versions.details(latest)["definition"]
+        location = f"LOCATION {sql_string(versions.path(latest))}"
+        if self._registered_definition(name) == definition:
+            self.spark.sql(f"ALTER TABLE {name} SET {location}")
+        else:
+            properties = f"TBLPROPERTIES ('definition' = {sql_string(definition)})"
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"CREATE TABLE {name} {definition} {location} {properties}")
+
+    def _registered_definition(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(name):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get("definition")

@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
+
+from tillhouse.operators import skew
 
 
 @dataclass(frozen=True)
@@ -11,10 +12,10 @@ class Layout:
     """An arrangement that changes no row.
 
     Attributes:
-        bucket_by: join key. Tables with the same key and bucket count join without a shuffle.
+        bucket_by: join key. Tables with the same key and bucket count join without a shuffle, and
+            a lookup of one key reads one bucket.
         buckets: number of buckets.
-        sort_by: order within files, so that filters skip row groups and pages by minimum and
-            maximum. Without buckets the files also cover separate ranges.
+        sort_by: order within files, so that filters skip row groups and pages by their ranges.
         bloom_filters: high-cardinality columns that are looked up by value.
     """
 
@@ -30,20 +31,24 @@ class Layout:
             balanced = rows.hint("rebalance", self.buckets, self.bucket_by)
             writer = balanced.write.bucketBy(self.buckets, self.bucket_by)
             writer = writer.sortBy(*self.sort_by) if self.sort_by else writer
-        elif self.sort_by:
-            # The row hash lets a range boundary fall inside a very common value.
-            ranges = rows.repartitionByRange(*self.sort_by, F.xxhash64(*rows.columns))
-            writer = ranges.sortWithinPartitions(*self.sort_by).write
         else:
-            writer = rows.write
+            writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
         for column in self.bloom_filters:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
         return writer.option("parquet.bloom.filter.adaptive.enabled", True).format("parquet")
 
-    def clause(self) -> str:
-        """The part of ``CREATE TABLE`` that tells Spark about the buckets."""
+    def clause(self, written: DataFrame) -> str:
+        """The part of ``CREATE TABLE`` that tells Spark about the buckets of the written rows.
+
+        Spark reads a declared bucket in one task. If a single key outweighs a whole average
+        bucket, the buckets stay undeclared, so that joins shuffle and can split that key.
+        """
         if not self.bucket_by:
             return ""
+        if not skew.fits_broadcast(written.select(self.bucket_by)):
+            crowd = max(skew.TASK_ROWS, written.count() // self.buckets)
+            if skew.crowded_keys(written, self.bucket_by, crowd):
+                return ""
         return f"CLUSTERED BY (`{self.bucket_by}`) INTO {self.buckets} BUCKETS"
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import calendar_fields, month_start
 from tillhouse.functions.money import MONEY, money_sum
 from tillhouse.functions.parsing import is_filled
-from tillhouse.operators.joins import COPIES, counted, join_dimension, lookup
+from tillhouse.operators.joins import COPIES, counted, join_dimension, join_left, lookup
 from tillhouse.schemas import CATEGORY, ITEM_AMOUNTS, ORDER_TIMES, PERSON
 
 DELIVERED = "delivered"
@@ -130,7 +130,7 @@ def totals_per_person(customer_orders: DataFrame) -> DataFrame:
 
 def orders_with_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order beside each customer record of its ``customer_id``, or alone if it has none."""
-    return fact.join(customers, "customer_id", "left").select(
+    return join_left(fact, customers, "customer_id").select(
         "order_id", "order_date", "total_revenue", PERSON, "customer_city", "customer_state"
     )
 

@@ -85,3 +85,8 @@ class Star:
     def latest_order_date(self) -> Column:
         """The last purchase day as a scalar. Recency is measured from it, not from today."""
         return self.orders.agg(F.max("order_date")).scalar()
+
+    def cutoff_day(self, days_held_out: int) -> Column:
+        """The last day that a model may know about, as a literal; null if no order has a date."""
+        day = self.orders.agg(F.date_sub(F.max("order_date"), days_held_out)).first()[0]
+        return F.lit(day).cast("date")

@@ -1,5 +1,6 @@
 """Storing the star's tables, arranged for the joins and lookups that reports make."""
 
+import math
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,11 @@ def layouts(buckets: int) -> dict[str, Layout]:
 
     Status is a sort key and not a folder partition: nearly all orders share one status, and a
     folder name can keep apart neither blank and null nor, on some file systems, case variants.
+    The catalogue is far smaller than the orders and gets fewer buckets.
     """
     return {
         "dim_customers": Layout("customer_id", buckets, ("customer_id",), (PERSON,)),
-        "dim_products": Layout(sort_by=("product_id",)),
+        "dim_products": Layout("product_id", math.ceil(buckets / 16), ("product_id",)),
         "dim_date": Layout(sort_by=("date_key",)),
         "fact_orders": Layout("customer_id", buckets, ("order_status", "order_date"), ("order_id",)),
         "fact_order_items": Layout(bloom_filters=("order_id", "product_id")),
