@@ -56,7 +56,9 @@ def add_file(folder, table, rows):
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(target.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), target / name)
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(records, schema), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_shop(folder, **tables):
@@ -102,7 +104,7 @@ def awkward_shop(seed=7):
         return (key("o", 100), key("p", 30, hot=0.33), number(), number())
 
     def customer():
-        cities = ["São Luís", "SAO LUIS", "São Luís ", 'a, "b"\\', "two\nlines", "", None]
+        cities = ["São Luís", "SAO LUIS", "Sa\u0303o Luís ", 'a, "b"\\', "two\nlines", "", None]
         state = pick(["AA", "AA", "aa", "BB", "", None])
         return (key("c", 75), key("u", 80), state, pick(cities), pick(["00120", None]))
 
@@ -149,7 +151,7 @@ def _awkward_exports(rng, makers):
     for table, make_row in makers.items():
         columns = RAW_COLUMNS[table]
         headers = [columns, columns[::-1], columns[:-1], ("note", *columns, columns[0])]
-        frames = ["{}", "﻿{}\r", "{}", "{}", None, "", '"{}']
+        frames = ["{}", "\ufeff{}\r", "{}", "{}", None, "", '"{}']
         for number, frame in enumerate(frames):
             path, header = f"{table.removeprefix('raw_')}/{number}.csv", headers[number % 4]
             if frame is not None:

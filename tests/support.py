@@ -5,6 +5,9 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.schemas import INPUT_SCHEMAS
 
@@ -16,6 +19,17 @@ _SPARK_TYPE_NAMES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def table(spark, schema, rows):
+    """A DataFrame of the given rows, built without starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 

@@ -6,14 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import calendar_fields
 from tillhouse.reports.delivery import with_delivery_days
 from tillhouse.reports.measures import order_measures
+from tillhouse.reports.trends import revenue_by_calendar
 from tillhouse.warehouse.star import Star
 
 
-def revenue_by_calendar(star: Star, *fields: str) -> DataFrame:
-    """Orders, revenue and mean order value by any fields of the calendar dimension."""
-    return order_measures(star.fact_orders, *calendar_fields("order_date", *fields)).orderBy(*fields)
-
-
 def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per calendar year."""
     return revenue_by_calendar(Star.from_folder(spark, data_dir), "year")

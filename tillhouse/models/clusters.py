@@ -19,12 +19,13 @@ def rfm_clusters(star: Star, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Each person's measures and their k-means cluster, numbered from 1.
 
     The measures are heavy-tailed and in different units, so their logarithms are standardized.
+    People who do not differ at all form one cluster.
     """
     people = materialize(people_rfm(star).select(PERSON, *_MEASURES))
-    if people.isEmpty():
+    logarithms = [f"log1p(greatest({name}, 0))" for name in _MEASURES]
+    if not any(people.selectExpr(*(f"min({value}) < max({value})" for value in logarithms)).first()):
         return people.withColumn("cluster_no", F.lit(1))
-    logarithms = ", ".join(f"log1p(greatest({name}, 0))" for name in _MEASURES)
-    points = people.withColumn("logarithms", array_to_vector(F.expr(f"array({logarithms})")))
+    points = people.withColumn("logarithms", array_to_vector(F.array(*map(F.expr, logarithms))))
     stages = [
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
         KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01),

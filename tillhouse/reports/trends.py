@@ -13,16 +13,20 @@ from tillhouse.reports.measures import order_measures
 from tillhouse.warehouse.star import Star
 
 
+def revenue_by_calendar(star: Star, *fields: str) -> DataFrame:
+    """Orders, revenue and mean order value by any fields of the calendar, in their order."""
+    periods = calendar_fields("order_date", *fields)
+    return order_measures(star.fact_orders, *periods).orderBy(*fields)
+
+
 def monthly_revenue(star: Star) -> DataFrame:
-    """Orders, revenue and mean order value per month. Undated orders form the first row."""
-    month = calendar_fields("order_date", "year", "month", "month_name")
-    return order_measures(star.fact_orders, *month).orderBy("year", "month")
+    """The months in calendar order. Undated orders form the first row."""
+    return revenue_by_calendar(star, "year", "month", "month_name")
 
 
 def revenue_by_weekday(star: Star) -> DataFrame:
     """The days of the week by revenue. Undated orders form a row of their own."""
-    weekday = calendar_fields("order_date", "day_name")
-    return order_measures(star.fact_orders, *weekday).orderBy(F.desc("total_revenue"), "day_name")
+    return revenue_by_calendar(star, "day_name").orderBy(F.desc("total_revenue"), "day_name")
 
 
 def revenue_calendar_rollup(star: Star) -> DataFrame:

@@ -33,6 +33,10 @@ def read_csv_folder(
     ``multiline`` so that Spark can split large files between tasks.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False)
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line and first_line.value.endswith("\r"):
+        # Left to detect this ending itself, the parser would also rewrite it inside values.
+        reader = reader.option("lineSep", "\r\n")
     header = reader.csv(path).columns
     missing = [name for name in columns if name not in header]
     if missing:

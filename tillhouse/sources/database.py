@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Mapping
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ class Database:
         self.name = _identifier(name)
         place = f" LOCATION {sql_string(Folder(spark, location).uri)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{place}")
-        self.location = Folder(spark, spark.catalog.getDatabase(name).locationUri).uri
+        self.location = Folder(spark, unquote(spark.catalog.getDatabase(name).locationUri)).uri
         if location and Folder(spark, location).uri != self.location:
             raise ValueError(f"Database {name} already exists, at {self.location}")
         for table in self.tables():
