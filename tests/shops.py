@@ -82,7 +82,8 @@ def awkward_shop(seed=7):
 
     def key(prefix, count, hot=0.1):
         if rng.random() < 0.12:
-            return pick([None, "", "  ", f"{prefix.upper()}1", f"{prefix}1\t", prefix * 51, "𝒳", "ｚ"])
+            near_misses = [f"{prefix.upper()}1", f"{prefix}1\t"]
+            return pick([None, "", "  ", *near_misses, prefix * 51, "𝒳", "ｚ"])
         number = 0 if rng.random() < hot else rng.randrange(count)
         return pick(["{}", "{}", "{}", " {}  "]).format(f"{prefix}{number}")
 

@@ -60,7 +60,8 @@ def test_exports_are_checked_line_by_line_and_each_file_is_loaded_once(spark, tm
         return [(path, number, text) for number, text in enumerate(texts, 1)]
 
     quotes = '""' * 20_000
-    first = lines("order_items/1.csv", "\ufeffprice,order_id\r", f'"1,5","{quotes}"\r', "", '2,"o', "3")
+    header = "﻿price,order_id\r"
+    first = lines("order_items/1.csv", header, f'"1,5","{quotes}"\r', "", '2,"o', "3")
     second = lines("order_items/2.csv", "order_id,order_id,product_id", "o2,ignored, p ")
     for delivery in (first, first + second):
         loader = ExportLoader(spark, str(tmp_path))

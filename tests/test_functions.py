@@ -16,7 +16,7 @@ from tillhouse.functions.text import fold
 @pytest.mark.parametrize("places", [2, 5, 8])
 def test_ratio_rounds_the_exact_quotient_once(spark, places):
     rng = random.Random(places)
-    pairs = [(rng.randrange(-(10**17), 10**17), rng.randrange(1, 10**size)) for size in range(1, 14)]
+    pairs = [(rng.randrange(-(10**17), 10**17), rng.randrange(1, 10**n)) for n in range(1, 14)]
     # Exact halves, and quotients so near a half that rounding twice would get them wrong.
     pairs += [(1, 2), (-1, 2), (1, -2), (10**10 - 1, 2 * 10 ** (8 + places)), (10**18 - 1, 1)]
     rows = table(spark, "a decimal(18,2), b long", [(Decimal(a) / 100, b) for a, b in pairs])

@@ -1,17 +1,20 @@
 """The loads reach the same tables however their batches are cut, stopped or repeated."""
 
+import re
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from tests.shops import CORNER_SHOP, message
-from tests.support import Stopped, assert_matches_sql, bag, rows_of
+from tests.support import Stopped, assert_matches_sql, bag, final_plan, rows_of, settings
 from tillhouse import ShopFolder, Star
 from tillhouse.incremental import sql
 from tillhouse.incremental.customers import CustomerLoad
 from tillhouse.incremental.orders import FactLoad
 from tillhouse.incremental.products import ProductHistoryLoad
-from tillhouse.plans.nightly import load_feeds
+from tillhouse.plans.nightly import NightlyLoads
+from tillhouse.reports.revenue import revenue_totals
 
 LOADS = {
     "fact_orders": (FactLoad, ["order_feed", "item_feed"], sql.INCREMENTAL_FACT_LOAD),
@@ -50,7 +53,8 @@ def troubled_loads(spark, in_background, awkward_dir, tmp_path_factory):
 
         keyless = f"coalesce(trim({load.key}), '') = ''"
         expected = {(f, row.message_id) for f in feeds for row in shop[f].where(keyless).collect()}
-        assert expected and bag(load.quarantine.read().select("feed", "message_id")) == bag(expected)
+        quarantined = load.quarantine.read().select("feed", "message_id")
+        assert expected and bag(quarantined) == bag(expected)
 
     return in_background(run)
 
@@ -60,7 +64,7 @@ def test_a_stopped_load_resumes_with_other_batches(troubled_loads, case):
     troubled_loads[case].result()
 
 
-def test_nightly_loads_restate_the_months_they_touch(star_of, tmp_path):
+def test_nightly_loads_restate_the_months_they_touch(spark, star_of, tmp_path):
     order_feed = [
         message(1, 9, True, "o1"),
         message(2, 9, False, "o3", "c3", "delivered", "01/03/2018 08:00"),
@@ -72,12 +76,15 @@ def test_nightly_loads_restate_the_months_they_touch(star_of, tmp_path):
     star = star_of(**CORNER_SHOP, order_feed=order_feed, item_feed=item_feed)
 
     def restated(day):
-        months = load_feeds(star, str(tmp_path), july(day)).drop("restated")
+        months = NightlyLoads(star, str(tmp_path)).run(july(day)).drop("restated")
         return [(str(month)[:7], *figures) for month, *figures in rows_of(months)]
 
     assert restated(1) == [("2018-01", 2, 1225, 0, 0), ("2018-03", 0, 0, 1, 500)]
     assert restated(2) == [("2018-02", 4, 315, 4, 317), ("2024-07", 0, 0, 1, 15)]
     assert restated(2) == []
-    load = FactLoad(star, star.raw["order_feed"], star.raw["item_feed"], f"{tmp_path}/orders")
-    added_days = bag(load.calendar.read()) - bag(star.dim_date)
+    current = NightlyLoads(star, str(tmp_path)).current_star()
+    added_days = bag(current.dim_date) - bag(star.dim_date)
     assert sorted(row[0] for row in added_days.elements()) == [date(2018, 3, 1), july(2)]
+    assert revenue_totals(current).first().total_revenue == Decimal("1331.99")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert re.search("before_batch_0.*Bucketed: true", final_plan(current.fact_orders))

@@ -20,7 +20,8 @@ def test_copurchase_rank_equals_pagerank_over_all_pairs(spark, awkward_dir):
             links[product][other] += 1
     scores = dict.fromkeys(links, 1 / len(links))
     for _ in range(20):
-        inflow = {p: sum(scores[q] * w / links[q].total() for q, w in links[p].items()) for p in links}
+        shares = {p: scores[p] / links[p].total() for p in links}
+        inflow = {p: sum(shares[q] * weight for q, weight in links[p].items()) for p in links}
         scores = {p: 0.15 / len(links) + 0.85 * inflow[p] for p in links}
 
     found = queries.product_copurchase_rank(spark, awkward_dir).collect()
@@ -53,10 +54,13 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark, awkward
 
 
 def test_personal_lists_foresee_more_purchases_than_best_sellers(spark, sample_dir):
-    rates = {r.method: r.hit_rate for r in queries.recommendation_hit_rate(spark, sample_dir).collect()}
+    found = queries.recommendation_hit_rate(spark, sample_dir)
+    rates = dict(rows_of(found.select("method", "hit_rate")))
     assert rates["personal"] > 1.1 * rates["best_sellers"] > 0
 
 
-@pytest.mark.parametrize("query", [queries.product_copurchase_rank, queries.product_recommendations])
+@pytest.mark.parametrize(
+    "query", [queries.product_copurchase_rank, queries.product_recommendations]
+)
 def test_an_empty_shop_gives_no_rows(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []

@@ -11,7 +11,15 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tillhouse import Star
-from tillhouse.models import categories, clusters, customer_outlook, forecast, freight, lateness, sql
+from tillhouse.models import (
+    categories,
+    clusters,
+    customer_outlook,
+    forecast,
+    freight,
+    lateness,
+    sql,
+)
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.warehouse.sql import read_as
 
@@ -114,7 +122,9 @@ def trials(spark, in_background, sample_dir, awkward_dir, empty_dir, tmp_path_fa
 
 
 @pytest.mark.parametrize(
-    "case", [(shop, name) for shop in ("sample", "awkward", "empty") for name in MODELS], ids="-".join
+    "case",
+    [(shop, name) for shop in ("sample", "awkward", "empty") for name in MODELS],
+    ids="-".join,
 )
 def test_model(trials, case):
     trials[case].result()

@@ -49,7 +49,8 @@ def test_running_equals_a_plain_window(events, group_by):
 def test_as_of_takes_the_latest_version_even_if_its_value_is_null(spark):
     versions = [("a", None, "first"), ("a", 5, None), ("a", 8, "last"), ("b", 3, "only")]
     rows = table(spark, "key string, time long", [(k, t) for k in "abc" for t in (2, 5, 8, 9)])
-    found = as_of(rows, table(spark, "key string, time long, v string", versions), "key", "time", "v")
+    history = table(spark, "key string, time long, v string", versions)
+    found = as_of(rows, history, "key", "time", "v")
     assert [row.v for row in found.orderBy("key", "time").collect()] == [
         *("first", None, "last", "last"),
         *(None, "only", "only", "only"),
@@ -66,8 +67,9 @@ def test_exact_quantiles(events):
 
 def test_top_per_group(events):
     order = [F.desc("amount"), "time"]
-    ranked = events.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(order)))
-    assert bag(top_per_group(events.repartition(5), ["key"], order, 7)) == bag(ranked.where("rank <= 7"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(order))
+    expected = events.withColumn("rank", rank).where("rank <= 7")
+    assert bag(top_per_group(events.repartition(5), ["key"], order, 7)) == bag(expected)
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_partitioning(events):
@@ -120,7 +122,7 @@ def test_a_giant_basket_is_never_expanded_into_its_five_billion_pairs(spark):
 
 def test_left_join_with_a_crowded_right_side(spark, events, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 50)
-    rows = table(spark, "key string, n long", [("hot", 1), ("hot", 2), ("a", 3), ("q", 4), (None, 5)])
+    rows = table(spark, "n long, key string", enumerate(["hot", "hot", "a", "q", None]))
     assert set(skew.crowded_keys(events, "key", 50)) == {"hot", None}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert bag(join_left(rows, events, "key")) == bag(rows.join(events, "key", "left"))

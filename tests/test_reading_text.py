@@ -26,7 +26,7 @@ AMOUNTS = {
     "1e-999999999": "0.00",
     "1e-99999999999999999999": "0.00",
 }
-NO_NUMERALS = [None, "", " ", ".", "-", "1e", "1.2.3", "12,5", "NaN", "1d", "١٢", "1\u00a0", "\x011"]
+NO_NUMERALS = [None, "", " ", ".", "-", "1e", "1.2.3", "12,5", "NaN", "1d", "١٢", "1\xa0", "\x011"]
 COUNTS = {"40.0": 40, "2.5": 3, "-0.4": 0, "1e2": 100, "9" * 18: 10**18 - 1}
 TIMES = {
     "09/03/2023 14:05": datetime(2023, 3, 9, 14, 5),

@@ -47,6 +47,9 @@ def troubled_streams(spark, in_background, tmp_path_factory):
             if delivery == 1:
                 forget_commit(job, delivery)
         assert_matches_sql(result, STATEMENTS[case], folder)
+        if case == "feed_landing":
+            assert all(row.order_id for row in job.landed().collect())
+            assert {row.order_id for row in job.quarantine().collect()} == {None, ""}
 
     return in_background(run)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalogue import named_queries
 from tillhouse.functions.parsing import ReadingRules
 from tillhouse.plans.end_to_end import exports_to_monthly_revenue
-from tillhouse.plans.nightly import load_feeds
+from tillhouse.plans.nightly import NightlyLoads
 from tillhouse.plans.publish import publish_kpi_reports
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.quality.validation import FINDINGS_TABLE
@@ -69,7 +69,8 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the feeds' finished days into the stored tables, and show the restated months."""
-    return load_feeds(_star(spark, options), options.location, options.through, options.batches)
+    loads = NightlyLoads(_star(spark, options), options.location, options.buckets)
+    return loads.run(options.through, options.batches)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -123,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, feeds)
     load.add_argument("--through", required=True, type=date.fromisoformat, help="last whole day")
     load.add_argument("--batches", type=int, default=1, help="batches to cut the backlog into")
+    load.add_argument("--buckets", type=int, help="default: the session's shuffle partitions")
     stream = command(_stream, feeds)
     stream.add_argument("job", choices=LIVE_JOBS)
     stream.add_argument("--every", help="such as '1 minute' (default: stop when caught up)")

@@ -7,7 +7,6 @@ from tillhouse.operators.joins import join_left
 from tillhouse.operators.ranking import top
 from tillhouse.quality.keys import duplicate_keys
 from tillhouse.quality.validation import row_count
-from tillhouse.reports.customers import orders_per_customer
 from tillhouse.schemas import PERSON
 from tillhouse.warehouse.star import Star
 
@@ -44,7 +43,7 @@ def people_with_several_records(spark: SparkSession, data_dir: str) -> DataFrame
 
 def customers_by_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers placed one order, two orders and so on."""
-    customers = orders_per_customer(Star.from_folder(spark, data_dir))
+    customers = Star.from_folder(spark, data_dir).customer_order_counts
     return customers.groupBy("total_orders").agg(F.count("*").alias("total_customers"))
 
 

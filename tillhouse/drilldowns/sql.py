@@ -32,7 +32,8 @@ ORDER_AGES = over_star("""
     FROM fact""")
 ORDERS_IN_TIME_ORDER = over_star(f"SELECT {_HEADLINE} FROM fact")
 LARGEST_ORDERS = over_star("""
-    SELECT order_id, total_items, total_revenue FROM fact ORDER BY 3 DESC, 1 NULLS FIRST LIMIT 20""")
+    SELECT order_id, total_items, total_revenue FROM fact
+    ORDER BY 3 DESC, 1 NULLS FIRST LIMIT 20""")
 HIGH_VALUE_DELIVERIES = over_star(f"""
     SELECT {_HEADLINE}, total_revenue FROM fact
     WHERE order_status = 'delivered' AND total_revenue >= 1000""")
@@ -78,7 +79,8 @@ CATALOGUE_BY_CATEGORY = over_star("""
     SELECT product_category_name, count(*) AS products FROM products GROUP BY ALL""")
 PRODUCTS_WITH_SALES = over_star(f"""
     SELECT product_id, product_category_name, units, product_revenue
-    FROM products LEFT JOIN (SELECT product_id, {_SALES} FROM items GROUP BY 1) USING (product_id)""")
+    FROM products
+    LEFT JOIN (SELECT product_id, {_SALES} FROM items GROUP BY 1) USING (product_id)""")
 UNSOLD_PRODUCTS = over_star("""
     SELECT product_id, product_category_name FROM products ANTI JOIN items USING (product_id)""")
 PRODUCTS_BY_UNITS = over_star(f"SELECT product_id, {_SALES} FROM items GROUP BY ALL")
@@ -121,8 +123,10 @@ PEOPLE_WITH_SEVERAL_RECORDS = over_star("""
     FROM customers GROUP BY ALL HAVING row_count > 1""")
 CUSTOMERS_BY_ORDER_COUNT = over_star(f"""
     SELECT frequency AS total_orders, count(*) AS total_customers FROM {RFM} GROUP BY ALL""")
-DELIVERY_AREAS = over_star("SELECT DISTINCT customer_state, customer_zip_code_prefix FROM customers")
-ORDERS_WITH_ZIP_CODE = over_star("SELECT order_id, order_status, customer_zip_code_prefix FROM sales")
+DELIVERY_AREAS = over_star("""
+    SELECT DISTINCT customer_state, customer_zip_code_prefix FROM customers""")
+ORDERS_WITH_ZIP_CODE = over_star("""
+    SELECT order_id, order_status, customer_zip_code_prefix FROM sales""")
 PADDED_CITY_NAMES = """
     SELECT trim(customer_city, ' ') AS city, count(*) AS records FROM raw_customers
     WHERE customer_city[1] = ' ' OR customer_city[-1] = ' ' GROUP BY ALL"""

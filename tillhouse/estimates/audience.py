@@ -24,7 +24,8 @@ def _buyer_sketch() -> Column:
 
 def buyer_sketches(star: Star) -> DataFrame:
     """One sketch of the identified buyers per purchase month and state."""
-    orders = with_person(star.orders.dropna(subset="order_date"), star.dim_customers, "customer_state")
+    dated = star.orders.dropna(subset="order_date")
+    orders = with_person(dated, star.dim_customers, "customer_state")
     return orders.groupBy(month_start("order_date"), "customer_state").agg(_buyer_sketch())
 
 
@@ -54,7 +55,8 @@ def rolling_buyers(star: Star, windows: Sequence[int] = (30, 90, 365)) -> DataFr
     block = Window.partitionBy("window_days", F.expr("day_no div window_days"))
     so_far = F.hll_union_agg("buyers")
     rest_of_block = block.orderBy(F.desc("day_no")).rowsBetween(Window.unboundedPreceding, -1)
-    same_offset = Window.partitionBy("window_days", F.expr("day_no % window_days")).orderBy("day_no")
+    offset = F.expr("day_no % window_days")
+    same_offset = Window.partitionBy("window_days", offset).orderBy("day_no")
     parts = days.withColumns(
         {"head": so_far.over(block.orderBy("day_no")), "rest": so_far.over(rest_of_block)}
     ).withColumn("tail", F.lag("rest").over(same_offset))

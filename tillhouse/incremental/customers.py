@@ -13,14 +13,17 @@ class CustomerLoad(DailyLoad):
 
     key = "customer_id"
 
-    def __init__(self, star: Star, customer_feed: DataFrame, path: str):
+    def __init__(self, star: Star, customer_feed: DataFrame, path: str, buckets: int | None = None):
         super().__init__(star, {"customer_feed": customer_feed}, path)
         schema = f"{star.dim_customers.schema.toDDL()}, changed_at timestamp_ntz, message_id long"
-        self.table = MergeTable(self.spark, f"{path}/dim_customers", schema, [self.key])
+        self.table = MergeTable(
+            self.spark, f"{path}/dim_customers", schema, [self.key], buckets=buckets
+        )
 
     def dim_customers(self) -> DataFrame:
         """The dimension as of the last finished batch. Untouched rows have no ``updated_at``."""
-        return self.table.read().selectExpr(*RAW_COLUMNS["raw_customers"], "changed_at AS updated_at")
+        columns = RAW_COLUMNS["raw_customers"]
+        return self.table.read().selectExpr(*columns, "changed_at AS updated_at")
 
     def _start(self) -> None:
         customers = self.star.dim_customers
@@ -29,7 +32,6 @@ class CustomerLoad(DailyLoad):
     def _merge(self, batch: int) -> None:
         messages = self._messages("customer_feed", self.table, batch).drop("received_at")
         # Only a row that came from a message can beat one. The scan skips files that hold none.
-        rivals = self.table.read().where("message_id IS NOT NULL")
-        rivals = rivals.join(messages.select(self.key).distinct(), self.key, "left_semi")
+        rivals = self.table.read(among=messages).where("message_id IS NOT NULL")
         winners = latest_messages(messages.unionByName(rivals), self.key)
         self.table.merge(batch, winners.select("message.*"))

@@ -46,7 +46,8 @@ class DailyLoad(ABC):
         self.quarantine = AppendTable(
             self.spark,
             f"{path}/quarantine",
-            "feed string, message_id long, received_at timestamp_ntz, reason string, message string",
+            "feed string, message_id long, received_at timestamp_ntz, "
+            "reason string, message string",
         )
 
     @abstractmethod
@@ -73,7 +74,8 @@ class DailyLoad(ABC):
             self._start()
         arrivals = union_all(feed.select("received_at") for feed in self._raw_feeds.values())
         waiting = _received(arrivals, self.table, through.toordinal())
-        days = sorted(day for (day,) in waiting.select(F.to_date("received_at")).distinct().collect())
+        arrival_days = waiting.select(F.to_date("received_at")).distinct()
+        days = sorted(day for (day,) in arrival_days.collect())
         batches = min(len(days), max_batches or len(days))
         for number in range(1, batches + 1):
             self.apply(days[math.ceil(number * len(days) / batches) - 1])

@@ -28,11 +28,20 @@ class FactLoad(DailyLoad):
 
     key = "order_id"
 
-    def __init__(self, star: Star, order_feed: DataFrame, item_feed: DataFrame, path: str):
+    def __init__(
+        self,
+        star: Star,
+        order_feed: DataFrame,
+        item_feed: DataFrame,
+        path: str,
+        buckets: int | None = None,
+    ):
         super().__init__(star, {"order_feed": order_feed, "item_feed": item_feed}, path)
         bookkeeping = "changed_at timestamp_ntz, message_id long, is_listed boolean"
         schema = f"{star.fact_orders.schema.toDDL()}, {bookkeeping}"
-        self.table = MergeTable(self.spark, f"{path}/fact_orders", schema, [self.key])
+        self.table = MergeTable(
+            self.spark, f"{path}/fact_orders", schema, [self.key], buckets=buckets
+        )
         self.calendar = AppendTable(self.spark, f"{path}/dim_date", star.dim_date.schema)
 
     def fact_orders(self) -> DataFrame:
@@ -56,7 +65,7 @@ class FactLoad(DailyLoad):
         self._extend_calendar(batch)
         changes = materialize(self._changes(batch))
         keys = changes.select("order_id")
-        stored = materialize(self.table.read().join(keys, "order_id", "left_semi"))
+        stored = materialize(self.table.read(among=keys))
         unseen = keys.join(stored.select("order_id").distinct(), "order_id", "left_anti")
         rows = union_all([stored, unseen.withColumn("is_listed", F.lit(False))])
         rows = rows.join(changes, "order_id").withColumns(
@@ -77,7 +86,8 @@ class FactLoad(DailyLoad):
         # Copies of a message are equal in their arrival time too, so they fall in one batch.
         items = self._messages("item_feed", self.table, batch)
         items = items.select("message_id", "order_id", "price", "freight_value").distinct()
-        added = modelling.roll_up_items(items).select("order_id", F.struct(*MEASURES).alias("added"))
+        totals = modelling.roll_up_items(items)
+        added = totals.select("order_id", F.struct(*MEASURES).alias("added"))
         return latest_messages(orders, "order_id").join(added, "order_id", "full")
 
     def _extend_calendar(self, batch: int) -> None:

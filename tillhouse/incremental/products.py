@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.parsing import is_filled
 from tillhouse.incremental.daily import DailyLoad
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, match_keys, union_all
 from tillhouse.operators.running import as_of, running
 from tillhouse.schemas import CATEGORY
 from tillhouse.sources.batch_tables import AppendTable, MergeTable
@@ -18,7 +18,8 @@ from tillhouse.warehouse.star import Star
 def _opening_events(star: Star) -> DataFrame:
     """The raw products as if each had sent one message before all others, with no time."""
     categories = product_categories(star.dim_products.where(is_filled("product_id")))
-    return categories.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "0L AS message_id")
+    no_time = "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at"
+    return categories.selectExpr("*", no_time, "0L AS message_id")
 
 
 def _one_per_moment(events: DataFrame) -> DataFrame:
@@ -32,7 +33,9 @@ def category_versions(events: DataFrame) -> DataFrame:
     compared = running(_one_per_moment(events), *timeline, previous={"before": F.struct(CATEGORY)})
     changes = compared.where(f"before IS NULL OR before.{CATEGORY} IS DISTINCT FROM {CATEGORY}")
     versions = running(changes.drop("before"), *timeline, totals={"version_no": F.lit(1)})
-    ends = versions.selectExpr("product_id", "version_no - 1 AS version_no", "changed_at AS valid_to")
+    ends = versions.selectExpr(
+        "product_id", "version_no - 1 AS version_no", "changed_at AS valid_to"
+    )
     return versions.join(ends, ["product_id", "version_no"], "left").selectExpr(
         "product_id",
         "version_no",
@@ -69,18 +72,24 @@ class ProductHistoryLoad(DailyLoad):
         self._events.append(0, _opening_events(self.star))
         self.table.start(
             self._events.read(through=0).selectExpr(
-                "*", "1 AS version_no", "NULL AS valid_from", "NULL AS valid_to", "true AS is_current"
+                "*",
+                "1 AS version_no",
+                "NULL AS valid_from",
+                "NULL AS valid_to",
+                "true AS is_current",
             )
         )
 
     def _merge(self, batch: int) -> None:
         self._events.append(batch, self._messages("product_feed", self._events, batch))
         touched = self._events.read(after=max(self.table.last_batch(), 0)).select(self.key)
-        events = self._events.read().join(touched.distinct(), self.key, "left_semi")
+        events = match_keys(self._events.read(), touched.distinct(), "left_semi")
         self.table.merge(batch, category_versions(events))
 
 
-def category_revenue_as_sold(star: Star, product_feed: DataFrame, item_feed: DataFrame) -> DataFrame:
+def category_revenue_as_sold(
+    star: Star, product_feed: DataFrame, item_feed: DataFrame
+) -> DataFrame:
     """The item feed's sales per category at the time of sale and category now."""
     messages = clean(product_feed, star.rules).where(is_filled("product_id"))
     versions = _one_per_moment(union_all([_opening_events(star), messages]))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_start
 from tillhouse.functions.money import MONEY, money_total
 from tillhouse.incremental.orders import FactLoad, listed_orders
-from tillhouse.operators.joins import match_keys, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.batch_tables import BEFORE_ANY_BATCH, MergeTable
 from tillhouse.sources.scratch import materialize, scratch_scope
 
@@ -46,9 +46,8 @@ class MonthlyRevenue:
         old_rows, new_rows = self._fact.changes_between(since, batch)
         with scratch_scope(self.table.spark):
             moves = materialize(_monthly_figures(old_rows, -1).union(_monthly_figures(new_rows)))
-            stored = match_keys(self.table.read(), moves.select("month_start"), "left_semi")
             months = (
-                union_all([stored, moves])
+                union_all([self.table.read(among=moves), moves])
                 .groupBy("month_start")
                 .agg(*(F.sum(name).alias(name) for name in _FIGURES))
             )

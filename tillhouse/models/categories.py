@@ -41,7 +41,8 @@ def _classifier(profiles: list[Row]) -> Column:
 
     medians, own_spreads = quartiles[..., 1], (quartiles[..., 2] - quartiles[..., 0]) / 1.349
     centres = np.where(np.ma.getmaskarray(medians), pooled(medians), medians.data)
-    blended = (sizes * own_spreads + _PRIOR_PRODUCTS * pooled(own_spreads)) / (sizes + _PRIOR_PRODUCTS)
+    trust = sizes / (sizes + _PRIOR_PRODUCTS)
+    blended = trust * own_spreads + (1 - trust) * pooled(own_spreads)
     spreads = np.maximum(blended.filled(1.0), 0.05)
 
     def most_likely(*measures: pd.Series) -> pd.Series:
@@ -69,7 +70,9 @@ def impute_categories(star: Star, min_share: float = 1e-4) -> Backtest:
     profiles = _category_profiles(products.where(~is_asked), min_share)
     suggestion = _classifier(profiles) if profiles else F.lit(None).cast("string")
     scored = materialize(
-        products.where(is_asked).select("product_id", CATEGORY, suggestion.alias("predicted_category"))
+        products.where(is_asked)
+        .withColumn("predicted_category", suggestion)
+        .select("product_id", CATEGORY, "predicted_category")
     )
     quality = scored.selectExpr(f"avg(int(predicted_category = {CATEGORY})) AS accuracy")
     return Backtest("categories", scored, quality.first().asDict())

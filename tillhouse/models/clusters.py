@@ -23,7 +23,8 @@ def rfm_clusters(star: Star, clusters: int = 4, seed: int = 0) -> DataFrame:
     """
     people = materialize(people_rfm(star).select(PERSON, *_MEASURES))
     logarithms = [f"log1p(greatest({name}, 0))" for name in _MEASURES]
-    if not any(people.selectExpr(*(f"min({value}) < max({value})" for value in logarithms)).first()):
+    varies = people.selectExpr(*(f"min({value}) < max({value})" for value in logarithms)).first()
+    if not any(varies):
         return people.withColumn("cluster_no", F.lit(1))
     points = people.withColumn("logarithms", array_to_vector(F.array(*map(F.expr, logarithms))))
     stages = [

@@ -24,7 +24,9 @@ PRIOR_ORDERS = 10
 _FEATURES = ("ln(momentum + 1e-6)", "past_orders > 1")
 
 
-def _training_and_scoring(star: Star, orders: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
+def _training_and_scoring(
+    star: Star, orders: DataFrame, horizon: int
+) -> tuple[DataFrame, DataFrame]:
     """Each known person's past and next horizon, seen from a horizon before the cutoff and from it.
 
     If ``orders`` has revenue, so do the people.
@@ -69,7 +71,8 @@ def future_value(star: Star, horizon: int = 180) -> Backtest:
     """Each person's expected spend: orders by Poisson regression, times their order value."""
     training, people = _training_and_scoring(star, star.fact_orders, horizon)
     orders = fit_regression(training, "future_orders", _FEATURES, "poisson")
-    average = people.selectExpr("double(try_divide(sum(past_revenue), sum(past_orders)))").first()[0]
+    per_order = "double(try_divide(sum(past_revenue), sum(past_orders)))"
+    average = people.selectExpr(per_order).first()[0]
     value = (F.col("past_revenue") + PRIOR_ORDERS * (average or 0.0)) / (
         F.col("past_orders") + PRIOR_ORDERS
     )

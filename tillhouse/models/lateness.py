@@ -30,7 +30,9 @@ def _parcels(star: Star) -> DataFrame:
         .agg(F.expr("double(min(product_weight_g)) AS grams"))
     )
     weighed = lookup(star.items, weights, "product_id")
-    return weighed.groupBy("order_id").agg(F.count("*").alias("units"), F.sum("grams").alias("grams"))
+    return weighed.groupBy("order_id").agg(
+        F.count("*").alias("units"), F.sum("grams").alias("grams")
+    )
 
 
 def late_delivery(star: Star, days_held_out: int = 180) -> Backtest:
@@ -59,4 +61,5 @@ def late_delivery(star: Star, days_held_out: int = 180) -> Backtest:
     scored = orders.where(F.col("order_date") > cutoff).select(
         "order_id", "order_date", "was_late", risk.alias("late_probability")
     )
-    return Backtest("late delivery", scored, ranking_quality(scored, "was_late", "late_probability"))
+    quality = ranking_quality(scored, "was_late", "late_probability")
+    return Backtest("late delivery", scored, quality)

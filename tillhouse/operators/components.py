@@ -76,4 +76,6 @@ def _shorten_paths(links: DataFrame, chunk_rows: int) -> DataFrame:
         if chunk:
             yield to_stars(pa.Table.from_batches(chunk))
 
-    return links.hint("rebalance", "root").mapInArrow(shorten, links.schema.toNullable()).distinct()
+    # Sorting makes a retried task cut the same chunks, and so repeat its output exactly.
+    arranged = links.hint("rebalance", "root").sortWithinPartitions("root", "node")
+    return arranged.mapInArrow(shorten, links.schema.toNullable()).distinct()

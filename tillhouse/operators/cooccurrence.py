@@ -70,7 +70,7 @@ class Baskets:
             self._pair_up(self._outside_anchors(), others)
             .where("item <> other")
             .select("item", "anchor.basket", "other")
-            .join(self._bulk.selectExpr("basket", "item AS other"), ["basket", "other"], "left_anti")
+            .join(self._bulk.withColumnRenamed("item", "other"), ["basket", "other"], "left_anti")
             .groupBy("item")
             .agg(F.count_distinct("other").alias("neighbours"))
         )

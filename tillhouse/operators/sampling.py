@@ -17,8 +17,10 @@ def sample_per_group(rows: DataFrame, group_by: Sequence[str], n: int, seed: int
     with rate ``c - k + 1``, and no copy after the n-th can be drawn.
     """
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    hashed = distinct.withColumn("_hash", F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns))))
-    copies = hashed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(n)))))
+    # The hash skips nulls, so their places are hashed as well.
+    content = (*rows.columns, *map(F.isnull, rows.columns))
+    hashed = distinct.withColumn("_hash", F.xxhash64(F.lit(seed), *content))
+    copies = hashed.selectExpr("*", f"explode(sequence(1, least(_copies, {n:d}))) AS _copy")
 
     def wait(copy: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("_hash", copy), 11) + 1) / 2.0**53

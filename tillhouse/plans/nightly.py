@@ -10,22 +10,38 @@ from tillhouse.incremental.products import ProductHistoryLoad
 from tillhouse.incremental.restatement import MonthlyRevenue
 from tillhouse.session import for_each_concurrently
 from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.storage import default_buckets
 
 
-def load_feeds(star: Star, path: str, through: date, max_batches: int | None = 1) -> DataFrame:
-    """Bring the tables under ``path`` up to the end of a day, and list the months that changed.
-
-    The feeds are read from beside the star's raw tables. The first run stores the starting tables.
-    """
-    feeds = star.raw
-    orders = FactLoad(star, feeds["order_feed"], feeds["item_feed"], f"{path}/orders")
-    loads = (
-        orders,
-        CustomerLoad(star, feeds["customer_feed"], f"{path}/customers"),
-        ProductHistoryLoad(star, feeds["product_feed"], f"{path}/products"),
-    )
-    for_each_concurrently(orders.spark, lambda load: load.catch_up(through, max_batches), loads)
-    months = MonthlyRevenue(orders, f"{path}/monthly_revenue")
-    last_reported = months.table.last_batch()
-    months.update()
-    return months.restatement(since=last_reported).where("restated").orderBy("month_start")
+class NightlyLoads:
+    """The tables under ``path``, which start as ``star`` and follow the feeds beside it."""
+
+    def __init__(self, star: Star, path: str, buckets: int | None = None):
+        self._star, feeds = star, star.raw
+        self._spark = star.orders.sparkSession
+        buckets = buckets or default_buckets(self._spark)
+        self.orders = FactLoad(
+            star, feeds["order_feed"], feeds["item_feed"], f"{path}/orders", buckets
+        )
+        self.customers = CustomerLoad(star, feeds["customer_feed"], f"{path}/customers", buckets)
+        self.products = ProductHistoryLoad(star, feeds["product_feed"], f"{path}/products")
+        self.months = MonthlyRevenue(self.orders, f"{path}/monthly_revenue")
+
+    def run(self, through: date, max_batches: int | None = 1) -> DataFrame:
+        """Bring all tables up to the end of a day, and list the months whose figures changed."""
+        loads = (self.orders, self.customers, self.products)
+        for_each_concurrently(self._spark, lambda load: load.catch_up(through, max_batches), loads)
+        last_reported = self.months.table.last_batch()
+        self.months.update()
+        return self.months.restatement(last_reported).where("restated").orderBy("month_start")
+
+    def current_star(self) -> Star:
+        """The star with the loaded orders, days and customers, for any order or customer report."""
+        return self._star.stored_in(
+            {
+                "fact_orders": self.orders.fact_orders(),
+                "dim_date": self.orders.calendar.read(),
+                "dim_customers": self.customers.dim_customers(),
+                "dim_products": self._star.dim_products,
+            }
+        )

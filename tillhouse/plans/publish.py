@@ -8,7 +8,6 @@ from tillhouse.operators.joins import union_all
 from tillhouse.quality.validation import report_findings
 from tillhouse.reports import customers, products, revenue, trends
 from tillhouse.sources.database import Database
-from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
 # Each report, and the column whose sum its readers reconcile with their own figures.
@@ -35,8 +34,7 @@ def publish_kpi_reports(database: Database, source: Star | None = None) -> DataF
     """
     star = (source or Star(database)).stored_in(database)
     report_findings(star, database)
-    # Three reports start from the totals per customer; the join behind them runs once.
-    star.customer_totals = materialize(star.customer_totals)
+    star.share_customer_totals()
     delivered = database.replace_all({name: run(star) for name, (run, _) in KPI_REPORTS.items()})
     return union_all(
         delivered[name].agg(

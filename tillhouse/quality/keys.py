@@ -84,7 +84,7 @@ def orphan_keys(star: Star) -> DataFrame:
 
 
 def key_verdicts(rows: DataFrame, key: str, max_length: int = MAX_KEY_LENGTH) -> DataFrame:
-    """Per key value: its rows, the distinct ones among them, and whether it can be a primary key."""
+    """Per key value: its rows, the distinct ones among them, and whether it is a sound key."""
     verdict = (
         F.when(~is_filled("key_value"), "missing_key")
         .when(F.length("key_value") > max_length, "too_long")

@@ -58,7 +58,8 @@ def raw_layer_profile(raw: Tables) -> DataFrame:
             F.max("length").alias("max_length"),
         )
     )
-    tables, columns = (F.get(F.lit(list(part)), F.col("column_no").cast("int")) for part in zip(*names))
+    index = F.col("column_no").cast("int")
+    tables, columns = (F.get(F.lit(list(part)), index) for part in zip(*names))
     return profile.select(
         tables.alias("table_name"), columns.alias("column_name"), *profile.columns[1:]
     )

@@ -51,16 +51,10 @@ def top_customers(star: Star, n: int | None = 20) -> DataFrame:
     return leaders.select(PERSON, "total_orders", "total_revenue", mean)
 
 
-def orders_per_customer(star: Star) -> DataFrame:
-    """Each customer's number of distinct orders, as ``total_orders``. It needs no items."""
-    orders = with_customer(star.orders, star.dim_customers, PERSON)
-    return orders.groupBy(PERSON).agg(F.count_distinct("order_id").alias("total_orders"))
-
-
 def repeat_customer_rate(star: Star) -> DataFrame:
     """How many customers ordered more than once, and their share of all who ordered."""
     repeaters = F.sum((F.col("total_orders") > 1).cast("long"))
-    return orders_per_customer(star).agg(
+    return star.customer_order_counts.agg(
         F.count("*").alias("total_customers"),
         repeaters.alias("repeat_customers"),
         percentage(repeaters, F.count("*")).cast("decimal(5,2)").alias("repeat_customer_rate_pct"),
@@ -70,7 +64,7 @@ def repeat_customer_rate(star: Star) -> DataFrame:
 def customer_retention(star: Star) -> DataFrame:
     """The numbers of one-time and of repeat customers."""
     label = customer_type(F.col("total_orders")).alias("customer_type")
-    return orders_per_customer(star).groupBy(label).agg(F.count("*").alias("total_customers"))
+    return star.customer_order_counts.groupBy(label).agg(F.count("*").alias("total_customers"))
 
 
 def customer_rfm(star: Star, n: int | None = 20) -> DataFrame:

@@ -142,7 +142,8 @@ def customer_concentration(star: Star) -> DataFrame:
         )
     )
     revenue = F.sum("total_revenue")
-    cumulative = percentage(revenue.over(Window.orderBy(decile)), revenue.over(Window.partitionBy()))
+    so_far, overall = Window.orderBy(decile), Window.partitionBy()
+    cumulative = percentage(revenue.over(so_far), revenue.over(overall))
     return deciles.withColumns(
         {"decile": decile.cast("int"), "cumulative_share_pct": cumulative}
     ).orderBy("decile")

@@ -29,7 +29,8 @@ _SUMMARY = f"""
            {_per_row(2)}, min(order_date) AS first_order_date, max(order_date) AS last_order_date
     FROM fact"""
 _AOV = f"SELECT {_per_order(5)} AS aov FROM fact"
-_DELIVERED_AOV = f"SELECT {_per_order(5)} AS delivered_aov FROM fact WHERE order_status = 'delivered'"
+_DELIVERED_AOV = f"""
+    SELECT {_per_order(5)} AS delivered_aov FROM fact WHERE order_status = 'delivered'"""
 RFM = f"""(
     SELECT customer_unique_id, max(order_date) AS last_order_date,
            (max(max(order_date)) OVER () - max(order_date))::INT AS recency_days,
@@ -40,7 +41,7 @@ EXECUTIVE_SUMMARY = over_star(_SUMMARY)
 BUSINESS_OVERVIEW = over_star(f"SELECT * EXCLUDE (avg_order_value) FROM ({_SUMMARY})")
 AOV_OVERALL = over_star(_AOV)
 AOV_DELIVERED = over_star(_DELIVERED_AOV)
-AOV_OVERALL_AND_DELIVERED = over_star(f"SELECT ({_AOV}) AS aov, ({_DELIVERED_AOV}) AS delivered_aov")
+AOV_OVERALL_AND_DELIVERED = over_star(f"FROM ({_AOV}) POSITIONAL JOIN ({_DELIVERED_AOV})")
 
 REVENUE_TOTALS = over_star(f"""
     SELECT {money("sum(product_revenue)")} AS total_product_revenue,
@@ -117,7 +118,7 @@ TOP_CATEGORIES = over_star(f"""
 TOP_PRODUCTS_PER_CATEGORY = over_star(f"""
     SELECT product_category_name,
            (row_number() OVER (PARTITION BY product_category_name
-                               ORDER BY sum(price) DESC NULLS LAST, product_id))::INT AS product_rank,
+                               ORDER BY sum(price) DESC, product_id))::INT AS product_rank,
            product_id, {_SOLD}
     FROM items LEFT JOIN products USING (product_id) WHERE product_id <> ''
     GROUP BY product_category_name, product_id QUALIFY product_rank <= 20""")

@@ -6,19 +6,25 @@ table expects one writer at a time.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import match_keys
+from tillhouse.sources.database import Database
+from tillhouse.sources.files import Folder
 from tillhouse.sources.journal import Journal
+from tillhouse.sources.layout import AS_COMPUTED, Layout
 
 BEFORE_ANY_BATCH = -1
 
 
 def _between(numbers: Sequence[int], after: int | None, through: int | None) -> list[int]:
-    return [n for n in numbers if (after is None or n > after) and (through is None or n <= through)]
+    later = (number for number in numbers if after is None or number > after)
+    return [number for number in later if through is None or number <= through]
 
 
 class BatchTable:
@@ -34,15 +40,18 @@ class BatchTable:
         """The number of the latest finished batch."""
         return max(self._batches.numbers(), default=BEFORE_ANY_BATCH)
 
-    def _write(self, journal: Journal, number: int, rows: DataFrame, *extra: str) -> None:
+    def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         columns = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema)
-        path = journal.unused_path(number)
-        rows.selectExpr(*columns, *extra).write.parquet(path)
-        journal.record(number, path)
+        return rows.selectExpr(*columns, *extra)
 
-    def _scan(self, journal: Journal, numbers: Sequence[int], schema: StructType) -> DataFrame:
-        if numbers:
-            return self.spark.read.schema(schema).parquet(*map(journal.path, numbers))
+    def _write(self, batch: int, rows: DataFrame) -> None:
+        path = self._batches.unused_path(batch)
+        rows.write.parquet(path)
+        self._batches.record(batch, path)
+
+    def _scan(self, batches: Sequence[int], schema: StructType) -> DataFrame:
+        if batches:
+            return self.spark.read.schema(schema).parquet(*map(self._batches.path, batches))
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
@@ -53,19 +62,23 @@ class AppendTable(BatchTable):
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add the rows, unless this batch is already in."""
         if batch > self.last_batch():
-            self._write(self._batches, batch, rows)
+            self._write(batch, self._conform(rows))
 
     def read(self, *, after: int | None = None, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of a range of them."""
-        numbers = _between(self._batches.numbers(), after, through)
-        return self._scan(self._batches, numbers, self.schema)
+        return self._scan(_between(self._batches.numbers(), after, through), self.schema)
 
 
 class MergeTable(BatchTable):
     """A table in which each batch replaces or removes all rows of the keys that it names.
 
-    A key may be null and may have several rows. Readers lay the latest batches over the latest
-    snapshot; every ``snapshot_every`` batches a new snapshot keeps that overlay small.
+    A key may have several rows. Readers lay the latest batches over the latest snapshot.
+
+    Args:
+        key: the key columns. Null is a key like any other, unless the table has buckets.
+        snapshot_every: batches after which a new snapshot keeps the overlay small.
+        buckets: for a large table with one key column, never null in a batch. Snapshots are then
+            bucketed by it, so that neither a merge nor a read has to shuffle them.
     """
 
     def __init__(
@@ -75,20 +88,22 @@ class MergeTable(BatchTable):
         schema: StructType | str,
         key: Sequence[str],
         snapshot_every: int = 32,
+        buckets: int | None = None,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self._snapshot_every = snapshot_every
-        self._snapshots = Journal(spark, path, "snapshot")
+        self._snapshot_folder = Folder(spark, f"{path}/snapshots")
+        self._layout = Layout(self.key[0], buckets) if buckets else AS_COMPUTED
 
     def is_started(self) -> bool:
         """Whether the starting rows are stored."""
-        return bool(self._snapshots.numbers())
+        return bool(self._snapshot_batches())
 
     def start(self, rows: DataFrame) -> None:
         """Store the rows that the table holds before its first batch, unless that is done."""
         if not self.is_started():
-            self._write(self._snapshots, BEFORE_ANY_BATCH, rows)
+            self._take_snapshot(BEFORE_ANY_BATCH, self._conform(rows))
 
     def merge(self, batch: int, rows: DataFrame, removed: str = "false") -> None:
         """Make ``rows`` the only rows of their keys, unless this batch is already in.
@@ -98,31 +113,66 @@ class MergeTable(BatchTable):
         if batch <= self.last_batch():
             return
         marks = (f"({removed}) IS TRUE AS _removed", f"{batch}L AS _batch")
-        self._write(self._batches, batch, rows, *marks)
-        last_snapshot = max(self._snapshots.numbers(), default=None)
+        self._write(batch, self._conform(rows, *marks))
+        last_snapshot = max(self._snapshot_batches(), default=None)
         if len(_between(self._batches.numbers(), last_snapshot, None)) >= self._snapshot_every:
-            self._write(self._snapshots, batch, self.read())
+            self._take_snapshot(batch, self.read())
+
+    def read(self, *, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was after batch ``through``.
 
-    def read(self, *, through: int | None = None) -> DataFrame:
-        """The table as it is, or as it was after batch ``through``."""
-        snapshot = _between(self._snapshots.numbers(), None, through)[-1:]
-        settled = self._scan(self._snapshots, snapshot, self.schema)
-        batches = _between(self._batches.numbers(), max(snapshot, default=None), through)
+        With ``among``, only the rows that agree with one of its rows in the key columns it has.
+        """
+        snapshot = max(_between(self._snapshot_batches(), None, through), default=None)
+        batches = _between(self._batches.numbers(), snapshot, through)
+        touched, recent = self._net_effect(batches)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if among is None:
+                return rows
+            keys = among.select(*(name for name in self.key if name in among.columns))
+            return self._match(rows, keys.distinct(), "left_semi")
+
+        if snapshot is None:
+            return wanted(recent)
+        settled = wanted(self._snapshots[_snapshot_name(snapshot)])
         if not batches:
             return settled
-        keys, rows = self._net_effect(batches)
-        return match_keys(settled, keys, "left_anti").unionByName(rows) if snapshot else rows
+        return self._match(settled, touched, "left_anti").unionByName(wanted(recent))
 
     def changes_between(self, after: int, through: int) -> tuple[DataFrame, DataFrame]:
         """For the keys that a range of batches touched: their rows before it, and after it."""
-        keys, rows = self._net_effect(_between(self._batches.numbers(), after, through))
-        return match_keys(self.read(through=after), keys, "left_semi"), rows
+        touched, rows = self._net_effect(_between(self._batches.numbers(), after, through))
+        return self.read(through=after, among=touched), rows
 
     def _net_effect(self, batches: Sequence[int]) -> tuple[DataFrame, DataFrame]:
         """The keys that the batches touched, and the rows that those keys were left with."""
         schema = StructType(list(self.schema)).add("_removed", "boolean").add("_batch", "long")
-        changes = self._scan(self._batches, batches, schema)
+        changes = self._scan(batches, schema)
         last_touched = changes.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
         if len(batches) > 1:
             changes = match_keys(changes, last_touched, "left_semi")
         return last_touched.drop("_batch"), changes.where("NOT _removed").drop("_removed", "_batch")
+
+    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        if self._layout.bucket_by:
+            # Spark uses buckets only for plain equality, not for the null-safe kind.
+            return rows.join(keys, keys.columns, how).select(*rows.columns)
+        return match_keys(rows, keys, how)
+
+    @cached_property
+    def _snapshots(self) -> Database:
+        location = self._snapshot_folder.uri
+        return Database(self.spark, f"snapshots_{uuid5(NAMESPACE_URL, location).hex}", location)
+
+    def _snapshot_batches(self) -> list[int]:
+        if not self._snapshot_folder.exists():
+            return []
+        return [self._snapshots.labels(table)["batch"] for table in self._snapshots.tables()]
+
+    def _take_snapshot(self, batch: int, rows: DataFrame) -> None:
+        self._snapshots.replace(_snapshot_name(batch), rows, self._layout, batch=batch)
+
+
+def _snapshot_name(batch: int) -> str:
+    return f"before_batch_{batch + 1}"

@@ -49,6 +49,7 @@ def ingest_csv_folders(root: str, database: Database, multiline: bool = True) ->
 
     def ingest(table: str) -> None:
         path = f"{root}/{export_folder(table)}"
-        database.replace(table, read_csv_folder(database.spark, path, RAW_COLUMNS[table], multiline))
+        records = read_csv_folder(database.spark, path, RAW_COLUMNS[table], multiline)
+        database.replace(table, records)
 
     for_each_concurrently(database.spark, ingest, RAW_COLUMNS)

@@ -48,7 +48,10 @@ class Database:
         return cls(spark, f"tillhouse_{uuid4().hex}", scratch_folder(spark, "database"))
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.table(self._qualified(table))
+        name = self._qualified(table)
+        if not self.spark.catalog.tableExists(name) and table in self:
+            self._register(table)
+        return self.spark.table(name)
 
     def __contains__(self, table: str) -> bool:
         return bool(self._versions(table).numbers())

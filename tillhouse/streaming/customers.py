@@ -33,9 +33,13 @@ class CustomerActivity(LiveTable):
         self.updates = with_order_date(orders.where("NOT is_deleted")).select(
             "customer_id", "order_id", "order_date"
         )
-        self._people = AppendTable(self.spark, f"{path}/people", f"customer_id string, {PERSON} string")
+        self._people = AppendTable(
+            self.spark, f"{path}/people", f"customer_id string, {PERSON} string"
+        )
         self._known = AppendTable(
-            self.spark, f"{path}/known_orders", f"{PERSON} string, order_id string, last_order_date date"
+            self.spark,
+            f"{path}/known_orders",
+            f"{PERSON} string, order_id string, last_order_date date",
         )
         schema = (
             f"{PERSON} string, frequency long, new_orders long, last_order_date date, "
@@ -78,7 +82,7 @@ class CustomerActivity(LiveTable):
         self._known.append(batch, named.join(known, _PERSON_ORDER, "left_anti"))
         evidence = union_all(
             [
-                self.table.read().join(named.select(PERSON).distinct(), PERSON, "left_semi"),
+                self.table.read(among=named),
                 named.selectExpr(PERSON, "0L AS frequency", "0L AS new_orders", "last_order_date"),
                 self._known.read(after=batch - 1).selectExpr(
                     PERSON, "1L AS frequency", "1L AS new_orders"

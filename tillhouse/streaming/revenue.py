@@ -55,17 +55,18 @@ class CategoryRevenue(LiveTable):
         super().__init__(items.sparkSession, path)
         self._products, self._n = products, n
         self.updates = each_once(
-            items.selectExpr("message_id", "to_date(changed_at) AS sale_date", "product_id", "price")
+            items.selectExpr("message_id", "date(changed_at) AS sale_date", "product_id", "price")
         )
         schema = (
             f"sale_date date, {CATEGORY} string, "
             f"total_items_sold long, total_product_revenue {MONEY}"
         )
-        self.table = MergeTable(self.spark, f"{path}/category_days", schema, ["sale_date", CATEGORY])
+        key = ["sale_date", CATEGORY]
+        self.table = MergeTable(self.spark, f"{path}/category_days", schema, key)
 
     def _store(self, updates: DataFrame, batch: int) -> None:
         items = self._settled(updates)
-        stored = match_keys(self.table.read(), items.select("sale_date").distinct(), "left_semi")
+        stored = self.table.read(among=items.select("sale_date"))
         totals = (
             stored.unionByName(category_sales(items, self._products, "sale_date"))
             .groupBy(*self.table.key)
@@ -117,7 +118,7 @@ class NewOrderRevenue(LiveTable):
             *(f"to_date(min(changed_at) - {n} * {self._reach})" for n in (2, 1)),
             *(f"to_date(max(changed_at) + {n} * {self._reach})" for n in (1, 2)),
         ).first()
-        events = self._log.read().join(arrived.select("order_id").distinct(), "order_id", "left_semi")
+        events = match_keys(self._log.read(), arrived.select("order_id").distinct(), "left_semi")
         sales = events.where("units = 1").where(F.col("changed_on").between(days[0], days[3]))
         creations = events.where("units = 0").where(F.col("changed_on").between(days[1], days[2]))
         self.table.merge(batch, self._totals_around(creations, sales))
@@ -130,7 +131,8 @@ class NewOrderRevenue(LiveTable):
             "changed_at AS created_at",
             "units",
             "revenue",
-            f"stack(2, changed_at - {self._reach}, -1, changed_at + {self._reach}, 1) AS (at, sign)",
+            f"stack(2, changed_at - {self._reach}, -1, changed_at + {self._reach}, 1)"
+            " AS (at, sign)",
         )
         timeline = union_all([readings, sales.selectExpr("*", "changed_at AS at", "0 AS sign")])
         totals = {"units_so_far": F.col("units"), "revenue_so_far": F.col("revenue")}

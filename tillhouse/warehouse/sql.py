@@ -37,7 +37,7 @@ def money(amount: str) -> str:
 
 def quotient(numerator: str, denominator: str, places: int = 2) -> str:
     """An exact quotient rounded once. DuckDB divides decimals as doubles, so it uses integers."""
-    top, bottom = (f"(({side})::DECIMAL(30, 2) * 100)::HUGEINT" for side in (numerator, denominator))
+    top, bottom = (f"(({n})::DECIMAL(30, 2) * 100)::HUGEINT" for n in (numerator, denominator))
     units = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     signed = f"(sign({top}) * sign({bottom}) * ({units}))::DECIMAL(28, 0)"
     return f"({signed} * {10.0**-places:.{places}f})::DECIMAL({16 + places}, {places})"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import DEFAULT_RULES, ReadingRules
 from tillhouse.schemas import PERSON
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import ShopFolder, Tables
 from tillhouse.warehouse import modelling
 from tillhouse.warehouse.cleaning import clean
@@ -82,6 +83,17 @@ class Star:
         orders = modelling.with_customer(self.fact_orders, self.dim_customers, PERSON)
         return modelling.totals_per_person(orders)
 
+    @cached_property
+    def customer_order_counts(self) -> DataFrame:
+        """The ``total_orders`` of ``customer_totals`` alone, which needs no items."""
+        orders = modelling.with_customer(self.orders, self.dim_customers, PERSON)
+        return orders.groupBy(PERSON).agg(F.count_distinct("order_id").alias("total_orders"))
+
+    def share_customer_totals(self) -> None:
+        """Compute the totals per customer now, once, for all the customer reports that follow."""
+        self.customer_totals = materialize(self.customer_totals)
+        self.customer_order_counts = self.customer_totals.select(PERSON, "total_orders")
+
     def latest_order_date(self) -> Column:
         """The last purchase day as a scalar. Recency is measured from it, not from today."""
         return self.orders.agg(F.max("order_date")).scalar()

@@ -34,7 +34,9 @@ def layouts(buckets: int) -> dict[str, Layout]:
         "dim_customers": Layout("customer_id", buckets, ("customer_id",), (PERSON,)),
         "dim_products": Layout("product_id", math.ceil(buckets / 16), ("product_id",)),
         "dim_date": Layout(sort_by=("date_key",)),
-        "fact_orders": Layout("customer_id", buckets, ("order_status", "order_date"), ("order_id",)),
+        "fact_orders": Layout(
+            "customer_id", buckets, ("order_status", "order_date"), bloom_filters=("order_id",)
+        ),
         "fact_order_items": Layout(bloom_filters=("order_id", "product_id")),
     }
 
