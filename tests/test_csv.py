@@ -4,9 +4,9 @@ import csv
 
 import pytest
 
-from tests.support import bag, rows_of, table
+from tests.support import bag, rows_of, settings, table
 from tillhouse.schemas import INPUT_SCHEMAS, RAW_COLUMNS
-from tillhouse.sources.csv_exports import QUARANTINE, ExportLoader
+from tillhouse.sources.csv_exports import QUARANTINE, ExportLoader, read_export_lines
 from tillhouse.sources.csv_folders import read_csv_folder
 
 COLUMNS = RAW_COLUMNS["raw_order_items"]
@@ -16,6 +16,7 @@ RECORDS = [
     ("back\\", '\\"', "two\nlines", "ends\n"),
     ("#not a comment", "Sa\u0303o", "🙂", "NULL"),
     ("return\r", "both\r\nends", "\u00a0", "x" * 5000),
+    ('"\0', "\0,", "\0", "\u2028"),
     ("", "", "", ""),
     ("", "", "", ""),
 ]
@@ -72,3 +73,18 @@ def test_exports_are_checked_line_by_line_and_each_file_is_loaded_once(spark, tm
         (4, '2,"o', "bad_quoting"),
         (5, "3", "bad_field_count"),
     ]
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    files = {
+        "orders/big file.csv": ["order_id\r", "", *(f"o{n}\rx" for n in range(500))],
+        "products/small.csv": ["product_id", "p1"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert bag(read_export_lines(spark, str(tmp_path))) == bag(expected)
+        products = read_export_lines(spark, str(tmp_path)).where("file_path LIKE 'products/%'")
+        assert bag(products) == bag(expected[-2:])

@@ -16,6 +16,7 @@ from tillhouse.plans.publish import publish_kpi_reports
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.quality.validation import FINDINGS_TABLE
 from tillhouse.session import create_session
+from tillhouse.sources.csv_exports import read_export_lines
 from tillhouse.sources.csv_folders import ingest_csv_folders
 from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import scratch_scope
@@ -23,6 +24,7 @@ from tillhouse.sources.shop import ShopFolder
 from tillhouse.streaming.jobs import LIVE_JOBS
 from tillhouse.warehouse.star import Star
 
+_CSV_HELP = "folder holding the folders orders, order_items, customers and products"
 _DATA_HELP = "folder with the raw tables and feeds as <table>.parquet"
 
 
@@ -58,7 +60,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take untidy CSV exports through raw tables and the star schema to the monthly report."""
-    lines = ShopFolder(spark, options.data)["csv_lines"]
+    lines = read_export_lines(spark, options.csv)
     return exports_to_monthly_revenue(lines, _database(spark, options), _rules(options))
 
 
@@ -111,13 +113,13 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     ingest = command(_ingest, database)
-    ingest.add_argument("csv", help="folder holding orders, order_items, customers and products")
+    ingest.add_argument("csv", help=_CSV_HELP)
     ingest.add_argument("--single-line", action="store_true", help="no value has a line break")
     refresh = command(_refresh, raw)
     refresh.add_argument("--buckets", type=int, help="default: the session's shuffle partitions")
     refresh.add_argument("--resume", action="store_true", help="continue a build that stopped")
     command(_publish, raw)
-    command(_exports, data, database, reading)
+    command(_exports, database, reading).add_argument("csv", help=_CSV_HELP)
     preview = command(_preview, database)
     preview.add_argument("table")
     preview.add_argument("--order-by")

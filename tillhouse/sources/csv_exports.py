@@ -21,6 +21,32 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
+def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The numbered lines of the files in the folders under ``root``.
+
+    Large files are read in splits. Each split's lines are counted, and a line's number is its
+    place in its split plus the lines of the file's earlier splits, so no file is sorted.
+    """
+    lines = materialize(
+        spark.read.text(f"{root}/*", lineSep="\n").selectExpr(
+            "substring_index(_metadata.file_path, '/', -2) AS file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS serial",
+            "value AS line_text",
+        )
+    )
+    splits = lines.groupBy("file", "split").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    )
+    shift = "sum(lines) OVER (PARTITION BY file ORDER BY split) - last_serial AS shift"
+    shifts = materialize(splits.selectExpr("file", "split", shift))
+    return lines.join(shifts, ["file", "split"]).selectExpr(
+        "url_decode(replace(file, '+', '%2B')) AS file_path",
+        "serial + shift AS line_no",
+        "line_text",
+    )
+
+
 def split_fields(line: Column) -> Column:
     """A line's unquoted fields, or null if its quotes are out of place.
 
