@@ -60,7 +60,7 @@ def test_an_order_id_on_a_third_of_the_rows_is_split_between_tasks(spark, star):
 
 
 def test_filters_on_the_stored_fact_reach_the_files(star, database):
-    fact = store_table(star, "fact_orders", database)
+    fact = store_table(star, "fact_orders", database, buckets=8)
     assert "EqualTo(order_status,canceled)" in final_plan(fact.where("order_status = 'canceled'"))
     lookup = final_plan(fact.where("customer_id = 'c1'").groupBy("customer_id").count().limit(1))
     assert "SelectedBucketsCount: 1 out of 8" in lookup

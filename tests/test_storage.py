@@ -34,7 +34,8 @@ def test_a_version_that_fails_its_audit_never_goes_into_service(spark, database)
         with pytest.raises(Stopped):
             database.replace(name, spark.range(9), audit=refuse)
     assert database["old"].count() == 3
-    assert database.tables() == [t.name for t in spark.catalog.listTables(database.name)] == ["old"]
+    assert "new" not in database
+    assert [entry.name for entry in spark.catalog.listTables(database.name)] == ["old"]
 
 
 def test_a_database_can_be_reopened_from_its_folder_alone(spark, tmp_path):

@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("csv", help=_CSV_HELP)
     ingest.add_argument("--single-line", action="store_true", help="no value has a line break")
     refresh = command(_refresh, raw)
-    refresh.add_argument("--buckets", type=int, help="default: the session's shuffle partitions")
+    refresh.add_argument("--buckets", type=int, help="default: from the size of the orders")
     refresh.add_argument("--resume", action="store_true", help="continue a build that stopped")
     command(_publish, raw)
     command(_exports, database, reading).add_argument("csv", help=_CSV_HELP)
@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, feeds)
     load.add_argument("--through", required=True, type=date.fromisoformat, help="last whole day")
     load.add_argument("--batches", type=int, default=1, help="batches to cut the backlog into")
-    load.add_argument("--buckets", type=int, help="default: the session's shuffle partitions")
+    load.add_argument("--buckets", type=int, help="default: from the size of the orders")
     stream = command(_stream, feeds)
     stream.add_argument("job", choices=LIVE_JOBS)
     stream.add_argument("--every", help="such as '1 minute' (default: stop when caught up)")

@@ -58,20 +58,23 @@ class DailyLoad(ABC):
     def _merge(self, batch: int) -> None:
         """Bring the tables up to a batch, ending with ``table``."""
 
+    def start(self) -> None:
+        """Store the starting tables from the raw ones, unless an earlier run has."""
+        if not self.table.is_started():
+            self._start()
+
     def apply(self, through: date) -> None:
         """Take in what was received up to the end of a day. That day must be complete."""
-        with scratch_scope(self.spark):
-            if not self.table.is_started():
-                self._start()
-            batch = through.toordinal()
-            if batch > self.table.last_batch():
+        self.start()
+        batch = through.toordinal()
+        if batch > self.table.last_batch():
+            with scratch_scope(self.spark):
                 self.quarantine.append(batch, self._rejected(batch))
                 self._merge(batch)
 
     def catch_up(self, through: date = date.max, max_batches: int | None = None) -> Self:
         """Apply all outstanding days up to ``through``: one by one, or in a few larger batches."""
-        if not self.table.is_started():
-            self._start()
+        self.start()
         arrivals = union_all(feed.select("received_at") for feed in self._raw_feeds.values())
         waiting = _received(arrivals, self.table, through.toordinal())
         arrival_days = waiting.select(F.to_date("received_at")).distinct()

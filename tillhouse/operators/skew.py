@@ -1,4 +1,4 @@
-"""Finding the few keys that have too many rows for one task."""
+"""Sizing up a table, and finding the few keys that have too many rows for one task."""
 
 from typing import Any
 
@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 TASK_ROWS = 250_000
 _SAMPLED_PER_CROWD = 50
 _MOST_KEYS = 1000
+# Where Spark knows no size it assumes the largest long, and scales that by the columns used.
+_UNKNOWN_SIZE = 2**56
+
+
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """Spark's own estimate of the size, made without reading the rows; None if it has none."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if size < _UNKNOWN_SIZE else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate, made without reading the rows, is under its threshold."""
+    """Whether the estimated size is under the threshold below which Spark broadcasts."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    size = estimated_bytes(rows)
+    return size is not None and size <= threshold
 
 
 def crowded_keys(rows: DataFrame, key: str, crowd: int) -> list[Any]:

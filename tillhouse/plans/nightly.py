@@ -19,7 +19,7 @@ class NightlyLoads:
     def __init__(self, star: Star, path: str, buckets: int | None = None):
         self._star, feeds = star, star.raw
         self._spark = star.orders.sparkSession
-        buckets = buckets or default_buckets(self._spark)
+        buckets = buckets or default_buckets(feeds["raw_orders"])
         self.orders = FactLoad(
             star, feeds["order_feed"], feeds["item_feed"], f"{path}/orders", buckets
         )

@@ -17,21 +17,24 @@ def store_star(
 ) -> Star:
     """Store the three dimensions and the fact, and return the star that reads them.
 
+    The fact and the customers get the same number of ``buckets``, by default from the fact's size.
+
     Runs are numbered. A fresh run begins a build, and each table is labelled with its build and run
     in the same step that makes it visible. With ``resume``, the run continues the latest build
     instead: it keeps that build's finished tables and bucket count and builds the other tables.
     """
     runs = Journal(database.spark, database.location, "run")
-    last_run = max(runs.numbers(), default=0)
+    last_run = runs.last() or 0
     run = last_run + 1
     if resume and last_run:
         build = runs.details(last_run)
     else:
-        build = {"build": run, "buckets": buckets or default_buckets(database.spark)}
+        build = {"build": run, "buckets": buckets or default_buckets(star.raw["raw_orders"])}
     runs.record(run, **build)
 
     def store(table: str) -> None:
-        store_table(star, table, database, build["buckets"], build=build["build"], run=run)
+        shared = build["buckets"] if table in ("fact_orders", "dim_customers") else None
+        store_table(star, table, database, shared, build=build["build"], run=run)
 
     pending = [t for t in STAR_TABLES if database.labels(t).get("build") != build["build"]]
     for_each_concurrently(database.spark, store, pending)

@@ -72,7 +72,8 @@ class AppendTable(BatchTable):
 class MergeTable(BatchTable):
     """A table in which each batch replaces or removes all rows of the keys that it names.
 
-    A key may have several rows. Readers lay the latest batches over the latest snapshot.
+    A key may have several rows. Readers lay the latest batches over the latest snapshot. Older
+    snapshots and batches are needed only to read the table as it was.
 
     Args:
         key: the key columns. Null is a key like any other, unless the table has buckets.
@@ -98,7 +99,7 @@ class MergeTable(BatchTable):
 
     def is_started(self) -> bool:
         """Whether the starting rows are stored."""
-        return bool(self._snapshot_batches())
+        return self._last_snapshot() is not None
 
     def start(self, rows: DataFrame) -> None:
         """Store the rows that the table holds before its first batch, unless that is done."""
@@ -114,8 +115,8 @@ class MergeTable(BatchTable):
             return
         marks = (f"({removed}) IS TRUE AS _removed", f"{batch}L AS _batch")
         self._write(batch, self._conform(rows, *marks))
-        last_snapshot = max(self._snapshot_batches(), default=None)
-        if len(_between(self._batches.numbers(), last_snapshot, None)) >= self._snapshot_every:
+        overlay = _between(self._batches.numbers(), self._last_snapshot(), None)
+        if len(overlay) >= self._snapshot_every:
             self._take_snapshot(batch, self.read())
 
     def read(self, *, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
@@ -123,7 +124,7 @@ class MergeTable(BatchTable):
 
         With ``among``, only the rows that agree with one of its rows in the key columns it has.
         """
-        snapshot = max(_between(self._snapshot_batches(), None, through), default=None)
+        snapshot = self._last_snapshot(through)
         batches = _between(self._batches.numbers(), snapshot, through)
         touched, recent = self._net_effect(batches)
 
@@ -165,13 +166,14 @@ class MergeTable(BatchTable):
         location = self._snapshot_folder.uri
         return Database(self.spark, f"snapshots_{uuid5(NAMESPACE_URL, location).hex}", location)
 
-    def _snapshot_batches(self) -> list[int]:
-        if not self._snapshot_folder.exists():
-            return []
-        return [self._snapshots.labels(table)["batch"] for table in self._snapshots.tables()]
+    def _last_snapshot(self, through: int | None = None) -> int | None:
+        """The batch after which the latest finished snapshot was taken."""
+        begun = sorted(int(name.rpartition("_")[2]) - 1 for name in self._snapshot_folder.names())
+        newest_first = reversed(_between(begun, None, through))
+        return next((n for n in newest_first if _snapshot_name(n) in self._snapshots), None)
 
     def _take_snapshot(self, batch: int, rows: DataFrame) -> None:
-        self._snapshots.replace(_snapshot_name(batch), rows, self._layout, batch=batch)
+        self._snapshots.replace(_snapshot_name(batch), rows, self._layout)
 
 
 def _snapshot_name(batch: int) -> str:

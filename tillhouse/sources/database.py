@@ -2,7 +2,8 @@
 
 import re
 from collections.abc import Callable, Mapping
-from typing import Any
+from threading import Lock
+from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -15,9 +16,11 @@ from tillhouse.sources.journal import Journal
 from tillhouse.sources.layout import AS_COMPUTED, Layout
 from tillhouse.sources.scratch import scratch_folder
 
+_IDENTIFIER = re.compile(r"\w+", re.ASCII)
+
 
 def _identifier(name: str) -> str:
-    if not re.fullmatch(r"\w+", name, re.ASCII):
+    if not _IDENTIFIER.fullmatch(name):
         raise ValueError(f"Names may hold only letters, digits and underscores, not {name!r}")
     return name
 
@@ -27,39 +30,40 @@ class Database:
 
     A table is replaced by writing a new version beside the old one and then pointing the catalog
     at it, so a failed build leaves the earlier table in service. The versions are recorded with
-    the data, which lets a session without a lasting catalog reopen the database by its location.
+    the data. A session without a lasting catalog can therefore reopen the database by its
+    location, and each table enters its catalog when first read.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         """Open the database, creating it if it is missing."""
         self.spark = apply_defaults(spark)
         self.name = _identifier(name)
-        place = f" LOCATION {sql_string(Folder(spark, location).uri)}" if location else ""
+        wanted = location and Folder(spark, location).uri
+        place = f" LOCATION {sql_string(wanted)}" if wanted else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{place}")
         self.location = Folder(spark, unquote(spark.catalog.getDatabase(name).locationUri)).uri
-        if location and Folder(spark, location).uri != self.location:
+        if wanted and wanted != self.location:
             raise ValueError(f"Database {name} already exists, at {self.location}")
-        for table in self.tables():
-            self._register(table)
+        self._journals: dict[str, Journal] = {}
+        self._in_catalog: dict[str, int] = {}
+        self._catalog_lock = Lock()
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "Database":
+    def in_scratch(cls, spark: SparkSession) -> Self:
         """A new, empty database in the shared scratch space."""
         return cls(spark, f"tillhouse_{uuid4().hex}", scratch_folder(spark, "database"))
 
     def __getitem__(self, table: str) -> DataFrame:
-        name = self._qualified(table)
-        if not self.spark.catalog.tableExists(name) and table in self:
-            self._register(table)
-        return self.spark.table(name)
+        """A table's latest version. Tables that others made in this database can be read too."""
+        version = self._versions(table).last()
+        with self._catalog_lock:
+            if version and version != self._in_catalog.get(table):
+                self._register(table, version)
+        return self.spark.table(self._qualified(table))
 
     def __contains__(self, table: str) -> bool:
-        return bool(self._versions(table).numbers())
-
-    def tables(self) -> list[str]:
-        """The tables that have a finished version."""
-        names = Folder(self.spark, self.location).names()
-        return [name for name in names if name.isidentifier() and name in self]
+        """Whether a version of the table was finished."""
+        return self._versions(table).last() is not None
 
     def replace(
         self,
@@ -75,7 +79,7 @@ class Database:
         service. ``labels`` are recorded together with the finished version.
         """
         versions = self._versions(table)
-        number = max(versions.numbers(), default=0) + 1
+        number = (versions.last() or 0) + 1
         path = versions.unused_path(number)
         writer = layout.writer(rows)
         if layout.bucket_by:
@@ -90,7 +94,6 @@ class Database:
             audit(written)
         definition = f"({written.schema.toDDL()}) USING parquet {layout.clause(written)}"
         versions.record(number, path, definition=definition, labels=labels)
-        self._register(table)
         return self[table]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -100,8 +103,8 @@ class Database:
     def labels(self, table: str) -> dict[str, Any]:
         """What the table's current version was labelled with; nothing if it has no version."""
         versions = self._versions(table)
-        numbers = versions.numbers()
-        return versions.details(numbers[-1])["labels"] if numbers else {}
+        version = versions.last()
+        return versions.details(version)["labels"] if version else {}
 
     def preview(self, table: str, n: int = 100, order_by: str | None = None) -> DataFrame:
         """The first ``n`` rows of a table by ``order_by``, or any ``n`` rows."""
@@ -117,22 +120,25 @@ class Database:
         return f"`{self.name}`.`{_identifier(table)}`"
 
     def _versions(self, table: str) -> Journal:
-        return Journal(self.spark, f"{self.location}/{_identifier(table)}", "version")
-
-    def _register(self, table: str) -> None:
-        """Point the catalog at the latest version, in one step if its definition is unchanged."""
-        versions, name = self._versions(table), self._qualified(table)
-        latest = versions.numbers()[-1]
-        definition = versions.details(latest)["definition"]
-        location = f"LOCATION {sql_string(versions.path(latest))}"
-        if self._registered_definition(name) == definition:
-            self.spark.sql(f"ALTER TABLE {name} SET {location}")
-        else:
-            properties = f"TBLPROPERTIES ('definition' = {sql_string(definition)})"
+        if table not in self._journals:
+            path = f"{self.location}/{_identifier(table)}"
+            self._journals[table] = Journal(self.spark, path, "version")
+        return self._journals[table]
+
+    def _register(self, table: str, version: int) -> None:
+        """Point the catalog at a version, in one step if the table's definition is unchanged."""
+        name, versions = self._qualified(table), self._versions(table)
+        definition, path = versions.details(version)["definition"], versions.path(version)
+        location = f"LOCATION {sql_string(path)}"
+        stamp = f"TBLPROPERTIES (definition = {sql_string(definition)}, files = {sql_string(path)})"
+        current = {}
+        if self.spark.catalog.tableExists(name):
+            current = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+        if current.get("definition") != definition:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} {definition} {location} {properties}")
-
-    def _registered_definition(self, name: str) -> str | None:
-        if not self.spark.catalog.tableExists(name):
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get("definition")
+            self.spark.sql(f"CREATE TABLE {name} {definition} {location} {stamp}")
+        elif current["files"] != path:
+            self.spark.sql(f"ALTER TABLE {name} SET {location}")
+            self.spark.sql(f"ALTER TABLE {name} SET {stamp}")
+        self._in_catalog[table] = version

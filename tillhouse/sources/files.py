@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that every folder may be on HDFS or an object store."""
 
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
@@ -11,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,10 +26,12 @@ class Folder:
         return self._files.isDirectory(self._root)
 
     def names(self) -> list[str]:
-        """The folder's entries in order; none if the folder is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        """The folder's entries; none if the folder is missing."""
+        return [entry.getPath().getName() for entry in self._listing()]
+
+    def count(self) -> int:
+        """The number of entries. Unlike ``names``, it fetches none of them from the JVM."""
+        return len(self._listing())
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -47,3 +50,6 @@ class Folder:
     def remove(self) -> None:
         """Delete the folder. Only for folders that this run made."""
         self._files.delete(self._root, True)
+
+    def _listing(self) -> Sequence:
+        return self._files.listStatus(self._root) if self.exists() else ()

@@ -5,6 +5,7 @@ halfway therefore leaves the table as it was, and no job has to overwrite or del
 """
 
 import json
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -20,11 +21,19 @@ class Journal:
         self._table_path = table_path.rstrip("/")
         self._name = name
         self._entries = Folder(spark, f"{self._table_path}/_{name}")
+        self._names: list[str] = []
+        self._read_entry = cache(self._entries.read_text)
 
     def numbers(self) -> list[int]:
         """The numbers of the finished writes, ascending."""
-        names = self._entries.names()
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        # Entries are only ever added, so an unchanged count means an unchanged journal.
+        if self._entries.count() != len(self._names):
+            self._names = self._entries.names()
+        return sorted(int(n.removesuffix(".json")) for n in self._names if n.endswith(".json"))
+
+    def last(self) -> int | None:
+        """The highest number, if there is any."""
+        return max(self.numbers(), default=None)
 
     def unused_path(self, number: int) -> str:
         """Where to put the data of one attempt at a write."""
@@ -35,10 +44,11 @@ class Journal:
         if path:
             details["folder"] = path.rsplit("/", 1)[1]
         self._entries.create_text(f"{number}.json", json.dumps(details))
+        self._names.append(f"{number}.json")
 
     def details(self, number: int) -> dict[str, Any]:
         """What was recorded with a finished write."""
-        return json.loads(self._entries.read_text(f"{number}.json"))
+        return json.loads(self._read_entry(f"{number}.json"))
 
     def path(self, number: int) -> str:
         """Where a finished write put its data."""

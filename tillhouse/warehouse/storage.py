@@ -3,8 +3,9 @@
 import math
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.schemas import PERSON
 from tillhouse.sources.database import Database
 from tillhouse.sources.layout import Layout
@@ -16,7 +17,14 @@ LOOKUP_COLUMNS = {
     "dim_date": ("date_key",),
     "fact_orders": ("order_id", "customer_id", "order_date", "order_status"),
 }
-_FACT_SOURCES = {"fact_orders": "raw_orders", "fact_order_items": "raw_order_items"}
+_SOURCES = {
+    "dim_customers": "raw_customers",
+    "dim_products": "raw_products",
+    "dim_date": "raw_orders",
+    "fact_orders": "raw_orders",
+    "fact_order_items": "raw_order_items",
+}
+_BUCKET_BYTES = 256 * 2**20
 
 
 class RowCountError(RuntimeError):
@@ -28,11 +36,10 @@ def layouts(buckets: int) -> dict[str, Layout]:
 
     Status is a sort key and not a folder partition: nearly all orders share one status, and a
     folder name can keep apart neither blank and null nor, on some file systems, case variants.
-    The catalogue is far smaller than the orders and gets fewer buckets.
     """
     return {
         "dim_customers": Layout("customer_id", buckets, ("customer_id",), (PERSON,)),
-        "dim_products": Layout("product_id", math.ceil(buckets / 16), ("product_id",)),
+        "dim_products": Layout("product_id", buckets, ("product_id",)),
         "dim_date": Layout(sort_by=("date_key",)),
         "fact_orders": Layout(
             "customer_id", buckets, ("order_status", "order_date"), bloom_filters=("order_id",)
@@ -41,9 +48,13 @@ def layouts(buckets: int) -> dict[str, Layout]:
     }
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """As many buckets as the pieces into which the customer join would otherwise be shuffled."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def default_buckets(raw: DataFrame) -> int:
+    """Enough buckets for a raw table to give every core one and to keep each near 256 MB."""
+    spark, size = raw.sparkSession, estimated_bytes(raw)
+    if size is None:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(math.ceil(size / _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 def store_table(
@@ -55,11 +66,11 @@ def store_table(
     """
 
     def check_row_count(written: DataFrame) -> None:
-        source = _FACT_SOURCES[table]
+        source = _SOURCES[table]
         stored, expected = written.count(), star.raw[source].count()
         if stored != expected:
             raise RowCountError(f"{table} has {stored} rows, but {source} has {expected}")
 
-    buckets = buckets or default_buckets(database.spark)
-    audit = check_row_count if table in _FACT_SOURCES else None
+    buckets = buckets or default_buckets(star.raw[_SOURCES[table]])
+    audit = check_row_count if table.startswith("fact_") else None
     return database.replace(table, star.table(table), layouts(buckets)[table], audit, **labels)
