@@ -1,7 +1,9 @@
 """Properties of the plans on which the jobs' scaling depends."""
 
 import re
+from urllib.parse import urlparse
 
+import duckdb
 import pytest
 
 from tests.support import final_plan, settings
@@ -65,6 +67,12 @@ def test_filters_on_the_stored_fact_reach_the_files(star, database):
     lookup = final_plan(fact.where("customer_id = 'c1'").groupBy("customer_id").count().limit(1))
     assert "SelectedBucketsCount: 1 out of 8" in lookup
 
+    file = urlparse(fact.inputFiles()[0]).path
+    blooms = f"SELECT path_in_schema FROM parquet_metadata('{file}') WHERE bloom_filter_offset > 0"
+    assert duckdb.sql(blooms).fetchall() == [("order_id",)]
+    keys = f"SELECT order_status, order_date FROM '{file}'"
+    assert duckdb.sql(keys).fetchall() == duckdb.sql(f"{keys} ORDER BY ALL NULLS FIRST").fetchall()
+
 
 @pytest.mark.parametrize(("key", "is_declared"), [("id", True), ("if(id < 1000, 0, id)", False)])
 def test_buckets_are_not_declared_when_one_would_swamp_its_task(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import ratio
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.sampling import sample_per_group
-from tillhouse.warehouse.modelling import orders_with_customer
+from tillhouse.sources.scratch import materialize
+from tillhouse.warehouse.modelling import order_fact, orders_with_customer
 from tillhouse.warehouse.star import Star
 
 
@@ -27,8 +28,12 @@ def quantiles_by_state(
 
 
 def audit_sample(star: Star, n: int = 1000, seed: int = 0) -> DataFrame:
-    """``n`` fact rows of every status, so that rare statuses are audited as well as common ones."""
-    return sample_per_group(star.fact_orders, ["order_status"], n, seed)
+    """``n`` fact rows of every status, so that rare statuses are audited as well as common ones.
+
+    The orders are drawn first, and only their items are totalled.
+    """
+    drawn = materialize(sample_per_group(star.orders, ["order_status"], n, seed))
+    return order_fact(drawn, star.item_totals.join(drawn, "order_id", "left_semi"))
 
 
 def sampled_aov(star: Star, sample: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from tillhouse.incremental.daily import DailyLoad, latest_messages
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.batch_tables import MergeTable
 from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.storage import default_buckets
 
 
 class CustomerLoad(DailyLoad):
@@ -16,6 +17,7 @@ class CustomerLoad(DailyLoad):
     def __init__(self, star: Star, customer_feed: DataFrame, path: str, buckets: int | None = None):
         super().__init__(star, {"customer_feed": customer_feed}, path)
         schema = f"{star.dim_customers.schema.toDDL()}, changed_at timestamp_ntz, message_id long"
+        buckets = buckets or default_buckets(star.raw["raw_customers"])
         self.table = MergeTable(
             self.spark, f"{path}/dim_customers", schema, [self.key], buckets=buckets
         )

@@ -61,7 +61,8 @@ class DailyLoad(ABC):
     def start(self) -> None:
         """Store the starting tables from the raw ones, unless an earlier run has."""
         if not self.table.is_started():
-            self._start()
+            with scratch_scope(self.spark):
+                self._start()
 
     def apply(self, through: date) -> None:
         """Take in what was received up to the end of a day. That day must be complete."""

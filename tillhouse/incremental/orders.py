@@ -10,6 +10,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import modelling
 from tillhouse.warehouse.modelling import FACT_COLUMNS, MEASURES, ORDER_COLUMNS
 from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.storage import default_buckets
 
 
 def listed_orders(rows: DataFrame) -> DataFrame:
@@ -39,6 +40,7 @@ class FactLoad(DailyLoad):
         super().__init__(star, {"order_feed": order_feed, "item_feed": item_feed}, path)
         bookkeeping = "changed_at timestamp_ntz, message_id long, is_listed boolean"
         schema = f"{star.fact_orders.schema.toDDL()}, {bookkeeping}"
+        buckets = buckets or default_buckets(star.raw["raw_orders"])
         self.table = MergeTable(
             self.spark, f"{path}/fact_orders", schema, [self.key], buckets=buckets
         )
@@ -50,11 +52,11 @@ class FactLoad(DailyLoad):
 
     def _start(self) -> None:
         star = self.star
-        totals = modelling.roll_up_items(star.items)
+        totals = materialize(star.item_totals)
         unclaimed = totals.join(star.orders.select("order_id").distinct(), "order_id", "left_anti")
         rows = union_all(
             [
-                star.fact_orders.withColumn("is_listed", F.lit(True)),
+                modelling.order_fact(star.orders, totals).withColumn("is_listed", F.lit(True)),
                 unclaimed.withColumn("is_listed", F.lit(False)),
             ]
         )

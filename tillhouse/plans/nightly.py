@@ -10,7 +10,6 @@ from tillhouse.incremental.products import ProductHistoryLoad
 from tillhouse.incremental.restatement import MonthlyRevenue
 from tillhouse.session import for_each_concurrently
 from tillhouse.warehouse.star import Star
-from tillhouse.warehouse.storage import default_buckets
 
 
 class NightlyLoads:
@@ -19,7 +18,6 @@ class NightlyLoads:
     def __init__(self, star: Star, path: str, buckets: int | None = None):
         self._star, feeds = star, star.raw
         self._spark = star.orders.sparkSession
-        buckets = buckets or default_buckets(feeds["raw_orders"])
         self.orders = FactLoad(
             star, feeds["order_feed"], feeds["item_feed"], f"{path}/orders", buckets
         )

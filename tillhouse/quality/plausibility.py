@@ -24,7 +24,7 @@ def negative_revenue(star: Star) -> DataFrame:
 
     Such orders are rare, so they are found first, and only their rows are built.
     """
-    negative = materialize(roll_up_items(star.items).where("total_revenue < 0"))
+    negative = materialize(star.item_totals.where("total_revenue < 0"))
     return star.orders.join(negative, "order_id").select(*FACT_COLUMNS)
 
 

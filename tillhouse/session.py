@@ -14,8 +14,6 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     # Split a hot join key even when the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting where every partition has been measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Message ids are remembered for good, so streaming state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

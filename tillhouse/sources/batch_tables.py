@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import match_keys
+from tillhouse.operators.joins import lookup, match_keys
 from tillhouse.sources.database import Database
 from tillhouse.sources.files import Folder
 from tillhouse.sources.journal import Journal
@@ -158,7 +158,7 @@ class MergeTable(BatchTable):
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if self._layout.bucket_by:
             # Spark uses buckets only for plain equality, not for the null-safe kind.
-            return rows.join(keys, keys.columns, how).select(*rows.columns)
+            return lookup(rows, keys, self._layout.bucket_by, how).select(*rows.columns)
         return match_keys(rows, keys, how)
 
     @cached_property

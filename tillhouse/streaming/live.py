@@ -5,6 +5,9 @@ that this takes is one entry per message id or key, which the session keeps in R
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,12 +17,31 @@ from tillhouse.sources.scratch import materialize, scratch_scope
 
 CREATED = "created"
 
+_starting = Lock()
+
 
 def each_once(messages: DataFrame) -> DataFrame:
     """The messages without redeliveries, however late those come."""
     return messages.dropDuplicates(["message_id"])
 
 
+@contextmanager
+def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """In local mode, give a starting stream no more state stores than there are cores.
+
+    A stream opens one store per shuffle partition, and Spark cannot merge small ones.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    with _starting:
+        partitions = int(spark.conf.get(setting))
+        if context.master.startswith("local"):
+            spark.conf.set(setting, min(partitions, context.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, partitions)
+
+
 class LiveJob(ABC):
     """A streaming query with its output and checkpoint under ``path``.
 
@@ -41,7 +63,9 @@ class LiveJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for messages at an interval such as ``"1 minute"``, or stop when none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer().trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoint")
+        writer = self._writer().trigger(**trigger)
+        with _state_sized_for_one_machine(self.spark):
+            return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, and return the result."""

@@ -36,6 +36,7 @@ class Star:
         for table in STAR_TABLES:
             setattr(stored, table, database[table])
         stored.orders = stored.fact_orders.select(*modelling.ORDER_COLUMNS)
+        stored.item_totals = stored.fact_orders.select("order_id", *modelling.MEASURES).distinct()
         return stored
 
     def table(self, name: str) -> DataFrame:
@@ -52,6 +53,11 @@ class Star:
         """One row per unit sold, with typed amounts."""
         return clean(self.raw["raw_order_items"], self.rules)
 
+    @cached_property
+    def item_totals(self) -> DataFrame:
+        """The fact's measures, once per order id."""
+        return modelling.roll_up_items(self.items)
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         """One row per customer record."""
@@ -70,7 +76,7 @@ class Star:
     @cached_property
     def fact_orders(self) -> DataFrame:
         """One row per order row, with its item count and revenues."""
-        return modelling.order_fact(self.orders, modelling.roll_up_items(self.items))
+        return modelling.order_fact(self.orders, self.item_totals)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
