@@ -6,11 +6,14 @@ from itertools import permutations
 import pytest
 
 from tests.support import rows_of, run_sql
-from tillhouse.mining import queries
+from tillhouse import Star
+from tillhouse.mining import queries, recommendations
+from tillhouse.mining.centrality import copurchase_rank
 from tillhouse.warehouse.sql import over_star
 
 
-def test_copurchase_rank_equals_pagerank_over_all_pairs(spark, awkward_dir):
+@pytest.mark.parametrize("relay_size", [2, 4])
+def test_copurchase_rank_equals_pagerank_over_all_pairs(spark, awkward_dir, relay_size):
     baskets = over_star("""
         SELECT list(DISTINCT product_id) FROM items
         WHERE order_id <> '' AND product_id <> '' GROUP BY order_id""")
@@ -24,12 +27,13 @@ def test_copurchase_rank_equals_pagerank_over_all_pairs(spark, awkward_dir):
         inflow = {p: sum(shares[q] * weight for q, weight in links[p].items()) for p in links}
         scores = {p: 0.15 / len(links) + 0.85 * inflow[p] for p in links}
 
-    found = queries.product_copurchase_rank(spark, awkward_dir).collect()
+    found = copurchase_rank(Star.from_folder(spark, awkward_dir), relay_size=relay_size).collect()
     assert {r.product_id: r.linked_products for r in found} == {p: len(links[p]) for p in links}
     assert {r.product_id: r.score for r in found} == pytest.approx(scores, rel=1e-10)
 
 
-def test_recommendations_equal_scoring_every_product_for_everyone(spark, awkward_dir):
+def test_recommendations_equal_scoring_every_product_for_everyone(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PRODUCTS_PER_HEAT", 3)
     purchases = over_star("""
         SELECT customer_unique_id, product_id, min(product_category_name)
         FROM sales JOIN items USING (order_id) JOIN products USING (product_id)

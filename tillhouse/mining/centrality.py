@@ -1,50 +1,85 @@
-"""PageRank of products, linked by the number of orders they share."""
+"""PageRank of products, linked by the number of orders they share.
+
+Score flows along direct links between the products of small orders. A larger order is not expanded
+into pairs but acts as a relay: its products pay into it, and each receives the total. That hands a
+product its own payment back, which a negative link to itself cancels.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.mining.baskets import order_baskets
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_LINKS_PER_ROW = 2000
+
+
+def _numbered_products(members: DataFrame) -> DataFrame:
+    """Each ``item`` with a compact ``node`` number and the total ``weight`` of its links."""
+    weights = members.groupBy("item").agg(F.expr("sum(size - 1) AS weight"))
+    return materialize(weights.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _relays(members: DataFrame) -> DataFrame:
-    """The paths along which score flows: a product pays ``rate`` of its score into a ``relay``,
-    and receives all that was paid into it.
+def _packed(links: DataFrame) -> DataFrame:
+    """Links gathered into lists of bounded length, so that an iteration joins few rows.
 
-    Every order is a relay, which stands for all pairs of its products. That would hand a product
-    its own payments back, so each also has a private relay with a negative rate that cancels them.
+    ``fanout`` is an upper bound on a node's number of targets.
     """
-    shared = members.where("size > 1")
-    weights = shared.groupBy("item").agg(
-        F.expr("sum(size - 1) AS link_weight"), F.count("*").alias("orders")
+    chunk = F.expr(f"pmod(xxhash64(target), ceil(fanout / {_LINKS_PER_ROW})) AS chunk")
+    merged = links.groupBy("node", chunk, "target").agg(F.sum("rate").alias("rate"))
+    lists = merged.groupBy("node", "chunk").agg(F.expr("collect_list(struct(target, rate)) AS out"))
+    return materialize(lists.drop("chunk"))
+
+
+def _graph(members: DataFrame, products: DataFrame, relay_size: int) -> tuple[DataFrame, DataFrame]:
+    """The links that leave products, and those that leave relays. Relays have negative numbers."""
+    lines = members.join(products, "item")
+    small, large = (F.col("size") < relay_size), (F.col("size") >= relay_size)
+    partners = lines.where(small).selectExpr("basket", "node AS target")
+    direct = lines.where(small).join(partners, "basket").where("node <> target")
+
+    orders = members.where(large).select("basket").distinct()
+    relays = materialize(orders.withColumn("relay", -1 - F.monotonically_increasing_id()))
+    relayed = lines.where(large).join(relays, "basket")
+    payments = relayed.selectExpr("*", "stack(2, relay, 1, node, -1) AS (target, sign)")
+
+    from_products = union_all([direct, payments]).selectExpr(
+        "node", "target", "coalesce(sign, 1) / weight AS rate", "weight AS fanout"
     )
-    orders = lookup(shared, weights, "item", "inner").selectExpr(
-        "item", "'o' || basket AS relay", "1 / link_weight AS rate"
+    from_relays = relayed.selectExpr(
+        "relay AS node", "node AS target", "1D AS rate", "size AS fanout"
     )
-    return orders.union(weights.selectExpr("item", "'p' || item", "-orders / link_weight"))
+    return _packed(from_products), _packed(from_relays)
 
 
-def copurchase_rank(star: Star, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def copurchase_rank(
+    star: Star, iterations: int = 20, damping: float = 0.85, relay_size: int = 8
+) -> DataFrame:
     """Each linked product's number of neighbours and its score. The scores add up to 1.
 
-    An iteration costs as much as the order lines, not as the product pairs.
+    Orders of ``relay_size`` products or more become relays; the result does not depend on it.
     """
     baskets = order_baskets(star)
-    relays = materialize(_relays(baskets.members))
-    products = relays.where("rate < 0").select("item")
-    even_share = 1 / max(products.count(), 1)
-    collected = F.expr("sum(score * rate) AS paid")
-    next_score = (F.sum("paid") * damping + (1 - damping) * even_share).alias("score")
+    members = baskets.members.where("size > 1")
+    products = _numbered_products(members)
+    from_products, from_relays = _graph(members, products, relay_size)
+    # What went straight to a product simply stays there while the relays pay out.
+    staying = products.selectExpr("node", "array(struct(node AS target, 1D AS rate)) AS out")
+    second_hop = from_relays.union(staying)
 
-    scores = products.withColumn("score", F.lit(even_share))
+    def spread(scores: DataFrame, links: DataFrame) -> DataFrame:
+        flows = lookup(links, scores, "node", "inner").selectExpr("score", "inline(out)")
+        return flows.groupBy(F.expr("target AS node")).agg(F.expr("sum(score * rate) AS score"))
+
+    even_share = 1 / max(products.count(), 1)
+    damped = F.col("score") * damping + (1 - damping) * even_share
+    scores = products.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        payments = lookup(relays, scores, "item", "inner").groupBy("relay").agg(collected)
-        scores = lookup(relays, payments, "relay", "inner").groupBy("item").agg(next_score)
+        scores = spread(spread(scores, from_products), second_hop).withColumn("score", damped)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    ranked = baskets.neighbour_counts().join(scores, "item")
-    return ranked.toDF("product_id", "linked_products", "score")
+    ranked = products.join(scores, "node").join(baskets.neighbour_counts(), "item")
+    return ranked.selectExpr("item AS product_id", "neighbours AS linked_products", "score")

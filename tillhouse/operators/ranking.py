@@ -20,16 +20,19 @@ def top_per_group(
     order_by: Sequence[Column | str],
     n: int,
     rank: str = "rank",
+    heat: str | None = None,
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 
     Rows first compete in heats, and only each heat's first ``n`` go on to the group's final. No
     task sees more than a small multiple of ``n`` rows of one group there, however large it is.
+    By default a row's heat is its partition, which suits a few large groups. With many small ones,
+    pass a ``heat`` column that divides only the large.
     """
 
     def leaders(entrants: DataFrame, *field: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*field).orderBy(*order_by))
         return entrants.withColumn(rank, place).where(F.col(rank) <= n)
 
-    heats = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    heats = rows.withColumn("_heat", F.col(heat) if heat else F.spark_partition_id() % _HEATS)
     return leaders(leaders(heats, *group_by, "_heat").drop("_heat", rank), *group_by)
