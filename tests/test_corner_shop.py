@@ -5,7 +5,7 @@ import pytest
 from tests.shops import CORNER_SHOP, write_shop
 from tillhouse import Star
 from tillhouse.quality import keys, validation
-from tillhouse.reports import customers, products, revenue, trends
+from tillhouse.reports import customers, loyalty, products, revenue, trends
 
 EXPECTED = {
     revenue.business_overview: ["7 2039.99 291.43 2018-01-23 2018-02-10"],
@@ -94,3 +94,13 @@ def test_thresholds_limits_and_status_can_be_chosen(star):
     assert [row.customer_segment[0] for row in segments.collect()] == list("HHMM")
     assert lines(revenue.aov_delivered(star, status="canceled", places=2)) == ["-7.50"]
     assert lines(revenue.aov_delivered(star, status="lost")) == ["None"]
+
+
+def test_a_few_equal_spenders_fill_only_the_deciles_of_their_ranks(star_of):
+    star = star_of(
+        raw_orders=[(f"o{n}", f"c{n}") for n in range(3)],
+        raw_customers=[(f"c{n}", f"u{n}") for n in range(3)],
+    )
+    assert lines(loyalty.customer_concentration(star)) == [
+        f"{decile} 1 0.00 0.00 None" for decile in (1, 4, 7)
+    ]

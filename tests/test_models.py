@@ -150,3 +150,12 @@ def test_too_few_or_identical_people_share_one_cluster(star_of, people):
         raw_customers=[(f"c{n}", f"u{n}") for n in range(people)],
     )
     assert [row.cluster_no for row in clusters.rfm_clusters(star).collect()] == [1] * people
+
+
+def test_fewer_kinds_of_people_than_clusters(star_of):
+    star = star_of(
+        raw_orders=[(f"o{n}", f"c{n}", "delivered", f"{1 + n % 2}/1/2023 0:0") for n in range(3)],
+        raw_customers=[(f"c{n}", f"u{n}") for n in range(3)],
+    )
+    first, second, third = (row.cluster_no for row in sorted(clusters.rfm_clusters(star).collect()))
+    assert first == third != second

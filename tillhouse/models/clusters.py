@@ -29,7 +29,8 @@ def rfm_clusters(star: Star, clusters: int = 4, seed: int = 0) -> DataFrame:
     points = people.withColumn("logarithms", array_to_vector(F.array(*map(F.expr, logarithms))))
     stages = [
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01),
+        # The block solver fails when there are fewer distinct points than clusters.
+        KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row"),
     ]
     assigned = Pipeline(stages=stages).fit(points).transform(points)
     return assigned.selectExpr(*people.columns, "prediction + 1 AS cluster_no")

@@ -134,6 +134,7 @@ def customer_concentration(star: Star) -> DataFrame:
     share = F.least(end, ranks_through(decile)) - F.greatest(start, ranks_through(decile - 1))
     deciles = (
         ranked.withColumn("decile", F.explode(F.sequence(decile_of(start), decile_of(end - 1))))
+        .where(share > 0)
         .groupBy("decile")
         .agg(
             F.sum(share).alias("total_customers"),

@@ -28,7 +28,7 @@ def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
     place in its split plus the lines of the file's earlier splits, so no file is sorted.
     """
     lines = materialize(
-        spark.read.text(f"{root}/*", lineSep="\n").selectExpr(
+        spark.read.text(root, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "substring_index(_metadata.file_path, '/', -2) AS file",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS serial",

@@ -21,7 +21,8 @@ class CustomerActivity(LiveTable):
 
     The orders that a person is known to have are rows of a stored table, not a set in their state,
     so a reseller with millions of orders is no larger an entry than anyone else. Redelivered
-    messages name known orders and so change nothing. Deletions remove nothing.
+    messages name known orders and so change nothing. Deletions remove nothing. History and
+    customer records are read once, at the first start.
     """
 
     output_mode = "append"
