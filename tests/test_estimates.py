@@ -5,9 +5,11 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import rows_of, run_sql
+from tests.support import bag, rows_of, run_sql
+from tillhouse import Star
 from tillhouse.estimates import queries
 from tillhouse.estimates.best_sellers import best_sellers
+from tillhouse.estimates.order_values import audit_sample
 from tillhouse.warehouse.sql import over_star
 
 
@@ -81,6 +83,12 @@ def test_sampled_order_value(spark, folder):
         assert float(found[status][2]) == pytest.approx(mean, abs=allowed)
 
 
+def test_an_audit_sample_consists_of_fact_rows(spark, awkward_dir):
+    star = Star.from_folder(spark, awkward_dir)
+    fact = bag(star.fact_orders)
+    assert bag(audit_sample(star, n=5)) < fact == bag(audit_sample(star, n=1000))
+
+
 def test_best_sellers(spark, folder):
     units = dict(exact("SELECT product_id, count(*) FROM items WHERE #2 <> '' GROUP BY 1", folder))
     total = sum(units.values())

@@ -1,7 +1,9 @@
 """How raw text becomes amounts, counts and times. The corrupted values are made up for the test."""
 
+import random
+import re
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -83,6 +85,20 @@ def test_times(any_session):
     assert read(any_session, ReadingRules().time, expected) == expected
 
 
+def test_random_text_is_read_as_python_would_read_it(spark):
+    rng = random.Random(5)
+
+    def expected(text):
+        if not re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text):
+            return None
+        if Decimal(text).copy_abs() >= Decimal("99999999.995"):
+            return None
+        return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    texts = {"".join(rng.choices("00145599..eE+- \t", k=rng.randrange(12))) for _ in range(30_000)}
+    assert read(spark, ReadingRules().amount, texts) == {text: expected(text) for text in texts}
+
+
 def test_times_in_another_format(any_session):
     expected = {"2017-10-15 00:30:07": datetime(2017, 10, 15, 0, 30, 7), "9/3/2023 14:5": None}
     assert read(any_session, ReadingRules("yyyy-MM-dd HH:mm:ss").time, expected) == expected

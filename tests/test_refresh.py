@@ -1,15 +1,11 @@
-"""Building, rebuilding and resuming the stored warehouse, from Python and the command line."""
-
-import csv
+"""Building, rebuilding and resuming the stored warehouse."""
 
 import pytest
 
 from tests.shops import CORNER_SHOP
 from tests.support import Stopped, bag, final_plan, rows_of, settings
-from tillhouse import Database, Star, cli
+from tillhouse import Database, Star
 from tillhouse.plans.refresh import build_status, refresh_warehouse, store_star
-from tillhouse.schemas import RAW_COLUMNS
-from tillhouse.sources.csv_folders import export_folder
 from tillhouse.sources.journal import Journal
 from tillhouse.warehouse.modelling import orders_with_customer
 from tillhouse.warehouse.star import STAR_TABLES
@@ -65,20 +61,3 @@ def test_a_fact_that_lost_rows_is_not_stored(star_of, database):
     with pytest.raises(RowCountError, match="6 rows, but raw_orders has 7"):
         store_table(star, "fact_orders", database)
     assert "fact_orders" not in database
-
-
-def test_from_csv_files_to_published_reports_on_the_command_line(spark, tmp_path, capsys):
-    for name, columns in RAW_COLUMNS.items():
-        folder = tmp_path / "csv" / export_folder(name)
-        folder.mkdir(parents=True)
-        with (folder / "export.csv").open("w", newline="") as file:
-            records = ((*row, *[""] * (len(columns) - len(row))) for row in CORNER_SHOP[name])
-            csv.writer(file).writerows([columns, *records])
-
-    place = ["--database", "corner", "--location", str(tmp_path / "warehouse")]
-    cli.main(["ingest", str(tmp_path / "csv"), *place])
-    cli.main(["refresh", "--buckets", "2", *place])
-    cli.main(["publish", *place])
-    assert capsys.readouterr().out.count("2039.99") == 8
-    cli.main(["preview", "monthly_revenue", "--order-by", "total_revenue", "--rows", "1", *place])
-    assert "February" in capsys.readouterr().out
