@@ -3,15 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MONTHS = "January February March April May June July August September October November December"
+_DAYS = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday"
+
 
 def month_name(day: Column | str) -> Column:
     """January to December. Spark's ``monthname`` would abbreviate."""
-    return F.date_format(day, "MMMM")
+    return F.get(F.split(F.lit(_MONTHS), " "), F.month(day) - 1)
 
 
 def day_name(day: Column | str) -> Column:
     """Sunday to Saturday. Spark's ``dayname`` would abbreviate."""
-    return F.date_format(day, "EEEE")
+    return F.get(F.split(F.lit(_DAYS), " "), F.dayofweek(day) - 1)
 
 
 def month_start(day: Column | str) -> Column:

@@ -121,16 +121,17 @@ def enforce_primary_keys(
             for table, key in PRIMARY_KEYS.items()
         ),
     )
-    rejected = materialize(verdicts.where(F.col("verdict") != "kept"))
+    # Most keys are sound and have one row, which passes through without being deduplicated.
+    irregular = materialize(verdicts.where("verdict <> 'kept' OR row_count > 1"))
 
     outputs = {}
     for table, key in PRIMARY_KEYS.items():
         rows, subject = trimmed[table], table.removeprefix("raw_")
-        offenders = rejected.where(F.col("table_name") == table)
-        offends = F.col(key).eqNullSafe(F.col("key_value"))
-        outputs[f"keyed_{subject}"] = rows.join(offenders, offends, "left_anti").distinct()
-        outputs[f"quarantined_{subject}"] = rows.join(offenders, offends).select(
-            *rows.columns, "verdict"
-        )
+        keys = irregular.where(F.col("table_name") == table)
+        same_key = F.col(key).eqNullSafe(F.col("key_value"))
+        judged = rows.join(keys, same_key).select(*rows.columns, "verdict")
+        collapsed = judged.where("verdict = 'kept'").drop("verdict").distinct()
+        outputs[f"keyed_{subject}"] = rows.join(keys, same_key, "left_anti").union(collapsed)
+        outputs[f"quarantined_{subject}"] = judged.where("verdict <> 'kept'")
     database.replace_all(outputs)
     return verdicts

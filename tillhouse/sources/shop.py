@@ -32,4 +32,6 @@ class ShopFolder:
             # The file source wants a folder or a pattern; braces make a pattern of a single name.
             path = f"{self.path}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
+        # By default Spark would ignore a file stamped a week before the newest one it has seen.
+        options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+        return reader.options(**options).parquet(path)
