@@ -25,6 +25,12 @@ def test_replacing_a_table_even_from_itself_or_with_other_columns(spark, databas
     assert len(database.superseded_paths("numbers")) == 2
 
 
+def test_replacing_a_partitioned_table_leaves_no_old_partition(spark, database):
+    for rows in ([("a,b", 1), ("c", 2)], [("a,b", 3)]):
+        database.replace("parted", table(spark, SCHEMA, rows), Layout(partition_by="key"))
+    assert rows_of(database["parted"]) == [(3, "a,b")]
+
+
 def test_a_version_that_fails_its_audit_never_goes_into_service(spark, database):
     def refuse(_):
         raise Stopped

@@ -10,7 +10,7 @@ from tillhouse.functions.parsing import is_filled
 from tillhouse.operators.series import without_gaps
 from tillhouse.reports.measures import grouping_label
 from tillhouse.schemas import PERSON
-from tillhouse.warehouse.modelling import with_customer, with_person
+from tillhouse.warehouse.attribution import with_customer, with_person
 from tillhouse.warehouse.star import Star
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.

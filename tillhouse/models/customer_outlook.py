@@ -13,7 +13,7 @@ from tillhouse.models.fitting import Backtest, fit_regression, ranking_quality
 from tillhouse.operators.joins import counted
 from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.modelling import with_person
+from tillhouse.warehouse.attribution import with_person
 from tillhouse.warehouse.star import Star
 
 # An order adds half as much to a person's momentum after this many days.

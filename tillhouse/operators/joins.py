@@ -27,17 +27,21 @@ def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") ->
     return rows.join(summary.withColumn(key, restated), key, how)
 
 
+def _crowded_keys(table: DataFrame, key: str) -> list:
+    keys = table.select(key).dropna()
+    return [] if skew.fits_broadcast(keys) else skew.crowded_keys(keys, key, skew.TASK_ROWS)
+
+
 def join_left(
-    rows: DataFrame, matches: DataFrame, key: str, origin: DataFrame | None = None
+    rows: DataFrame, matches: DataFrame, key: str, crowded: list | None = None
 ) -> DataFrame:
     """A left join in which either side may have a hot key.
 
     Spark splits only the left side of a left join. But a key that crowds the right side is sure
-    to have matches, so it can go through an inner join, of which both sides are split. Crowding is
-    looked for in ``origin``, if ``matches`` is derived from a table that is cheaper to scan.
+    to have matches, so it can go through an inner join, of which both sides are split. Such keys
+    are found from a sample of ``matches``, unless the caller already has them as ``crowded``.
     """
-    keys = (origin or matches).select(key).dropna()
-    crowded = [] if skew.fits_broadcast(keys) else skew.crowded_keys(keys, key, skew.TASK_ROWS)
+    crowded = _crowded_keys(matches, key) if crowded is None else crowded
     if not crowded:
         return rows.join(matches, key, "left")
     is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
@@ -46,7 +50,12 @@ def join_left(
 
 
 def join_dimension(
-    rows: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+    how: str = "left",
+    crowded: list | None = None,
 ) -> DataFrame:
     """Attach dimension attributes, with ``copies`` saying how often a plain join gives each row.
 
@@ -56,8 +65,8 @@ def join_dimension(
     versions = dimension.groupBy(key, *attributes).agg(F.count("*").alias(COPIES))
     if how != "left":
         return rows.join(versions, key, how)
-    joined = join_left(rows, versions, key, origin=dimension)
-    return joined.withColumn(COPIES, F.expr(f"coalesce({COPIES}, 1)"))
+    crowded = _crowded_keys(dimension, key) if crowded is None else crowded
+    return join_left(rows, versions, key, crowded).fillna(1, COPIES)
 
 
 def counted(amount: str) -> Column:

@@ -8,6 +8,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.quality.validation import report_findings
 from tillhouse.reports import customers, products, revenue, trends
 from tillhouse.sources.database import Database
+from tillhouse.sources.layout import Layout
 from tillhouse.warehouse.star import Star
 
 # Each report, and the column whose sum its readers reconcile with their own figures.
@@ -44,3 +45,10 @@ def publish_kpi_reports(database: Database, source: Star | None = None) -> DataF
         )
         for name, (_, control) in KPI_REPORTS.items()
     )
+
+
+def publish_sales_cube(star: Star, database: Database) -> DataFrame:
+    """Store the sales cube with a folder per grouping, since a dashboard tile reads only one."""
+    cube = products.sales_cube(star)
+    layout = Layout(partition_by="grouped_by", sort_by=("month_start",))
+    return database.replace("dashboard_sales_cube", cube, layout).select(*cube.columns)

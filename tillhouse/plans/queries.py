@@ -34,3 +34,8 @@ def csv_to_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the CSV exports through raw tables and a checked star to the monthly report."""
     csv_lines = ShopFolder(spark, data_dir)["csv_lines"]
     return end_to_end.exports_to_monthly_revenue(csv_lines, Database.in_scratch(spark))
+
+
+def dashboard_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sales by month, state and category with every subtotal, for dashboards."""
+    return publish.publish_sales_cube(Star.from_folder(spark, data_dir), Database.in_scratch(spark))

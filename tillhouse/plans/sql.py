@@ -37,6 +37,20 @@ TABLE_LAYOUT = over_star(
     )
 )
 
+DASHBOARD_SALES_CUBE = over_star(f"""
+    SELECT ['month,state,category', 'month,state', 'month,category', 'month', 'state,category',
+            'state', 'category', 'all']
+               [1 + grouping(month_start, customer_state, product_category_name)] AS grouped_by,
+           month_start, customer_state, product_category_name,
+           count(DISTINCT order_id) AS total_orders, {reports.UNITS_AND_REVENUE}
+    FROM items
+    LEFT JOIN (SELECT order_id, min({reports.MONTH_START}) AS month_start,
+                      min(nullif(customer_state, '')) AS customer_state
+               FROM sales GROUP BY ALL) USING (order_id)
+    LEFT JOIN (SELECT product_id, min(product_category_name) AS product_category_name
+               FROM products GROUP BY ALL) USING (product_id)
+    GROUP BY CUBE (month_start, customer_state, product_category_name) HAVING count(*) > 0""")
+
 PUBLISH_KPI_REPORTS = _ALL(
     f"""SELECT '{name}' AS report_name, count(*) AS row_count,
                {money(f"sum({control})")} AS control_total

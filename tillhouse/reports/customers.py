@@ -7,11 +7,11 @@ orders without one count as a single null customer, and all blank ids as another
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum, percentage, ratio
-from tillhouse.operators.joins import counted
+from tillhouse.functions.money import money_sum, percentage
 from tillhouse.operators.ranking import top
+from tillhouse.reports.measures import measures_of_totals
 from tillhouse.schemas import PERSON
-from tillhouse.warehouse.modelling import with_customer
+from tillhouse.warehouse.attribution import totals_by
 from tillhouse.warehouse.star import Star
 
 # The spend from which a customer is of high and of medium value.
@@ -46,9 +46,8 @@ def rfm(star: Star) -> DataFrame:
 
 def top_customers(star: Star, n: int | None = 20) -> DataFrame:
     """The ``n`` customers with the highest revenue."""
-    mean = ratio(F.col("total_revenue"), F.col("order_rows")).alias("avg_order_value")
     leaders = top(star.customer_totals, n, F.desc("total_revenue"), PERSON)
-    return leaders.select(PERSON, "total_orders", "total_revenue", mean)
+    return measures_of_totals(leaders, PERSON)
 
 
 def repeat_customer_rate(star: Star) -> DataFrame:
@@ -84,14 +83,14 @@ def customer_segments_by_state(
     star: Star, high: float = HIGH_VALUE, medium: float = MEDIUM_VALUE
 ) -> DataFrame:
     """Customers and their revenue per state and segment. Spend in all states sets the segment."""
-    orders = with_customer(star.fact_orders, star.dim_customers, PERSON, "customer_state")
-    in_state = orders.groupBy(PERSON, "customer_state").agg(
-        money_sum(counted("total_revenue")).alias("spend")
-    )
+    in_state = totals_by(star.fact_orders, star.dim_customers, PERSON, "customer_state")
     # The window holds one row per state of a customer, however many orders they placed.
-    overall = F.sum("spend").over(Window.partitionBy(PERSON))
+    overall = F.sum("total_revenue").over(Window.partitionBy(PERSON))
     return (
         in_state.withColumn("customer_segment", value_segment(overall, high, medium))
         .groupBy("customer_state", "customer_segment")
-        .agg(F.count("*").alias("total_customers"), money_sum("spend").alias("total_revenue"))
+        .agg(
+            F.count("*").alias("total_customers"),
+            money_sum("total_revenue").alias("total_revenue"),
+        )
     )

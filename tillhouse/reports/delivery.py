@@ -8,7 +8,8 @@ from tillhouse.functions.money import ratio
 from tillhouse.operators.joins import COPIES
 from tillhouse.operators.quantiles import quantile_of_histogram
 from tillhouse.operators.series import without_gaps
-from tillhouse.warehouse.modelling import DELIVERED, with_customer
+from tillhouse.warehouse.attribution import with_customer
+from tillhouse.warehouse.modelling import DELIVERED
 from tillhouse.warehouse.star import Star
 
 ABANDONED_STATUSES = ("canceled", "unavailable")

@@ -14,7 +14,7 @@ from tillhouse.operators.running import running
 from tillhouse.reports.customers import rfm
 from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.modelling import with_person
+from tillhouse.warehouse.attribution import with_person
 from tillhouse.warehouse.star import Star
 
 _QUINTILES = {f"p{percent}": percent for percent in (20, 40, 60, 80)}

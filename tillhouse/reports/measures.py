@@ -6,25 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, ratio
-from tillhouse.operators.joins import COPIES, counted
 
 
 def order_measures(orders: DataFrame, *group_by: Column | str) -> DataFrame:
-    """Distinct orders, revenue and mean revenue per row, for each group.
-
-    Rows that came through a dimension join count once per copy. A repeated dimension row thus
-    moves the sum and the mean, but not the number of orders.
-    """
-    joined = COPIES in orders.columns
-    revenue = money_sum(counted("total_revenue") if joined else "total_revenue")
-    rows = F.sum(COPIES) if joined else F.count("*")
+    """Distinct orders, revenue and mean revenue per row, for each group of fact rows."""
     return orders.groupBy(*group_by).agg(
         F.count_distinct("order_id").alias("total_orders"),
-        revenue.alias("total_revenue"),
-        ratio(revenue, rows).alias("avg_order_value"),
+        money_sum("total_revenue").alias("total_revenue"),
+        revenue_per_row(2).alias("avg_order_value"),
     )
 
 
+def measures_of_totals(totals: DataFrame, *attributes: str) -> DataFrame:
+    """The same three measures, from totals by customer attributes.
+
+    A repeated customer record moves the sum and the mean there, but not the number of orders.
+    """
+    mean = ratio(F.col("total_revenue"), F.col("order_rows")).alias("avg_order_value")
+    return totals.select(*attributes, "total_orders", "total_revenue", mean)
+
+
 def revenue_per_order(places: int) -> Column:
     """Revenue over distinct orders. It differs from the mean per row only if order ids repeat."""
     return ratio(F.sum("total_revenue"), F.count_distinct("order_id"), places)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports import customers, delivery, loyalty, products, revenue, trends
-from tillhouse.sources.database import Database
 from tillhouse.warehouse.star import Star
 
 
@@ -97,12 +96,6 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.top_products_per_category(Star.from_folder(spark, data_dir))
 
 
-def dashboard_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sales by month, state and category with every subtotal, for dashboards."""
-    cube = products.sales_cube(Star.from_folder(spark, data_dir))
-    return Database.in_scratch(spark).replace("dashboard_sales_cube", cube)
-
-
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 customers with the highest revenue."""
     return customers.top_customers(Star.from_folder(spark, data_dir))

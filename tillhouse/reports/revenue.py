@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, ratio
 from tillhouse.functions.text import fold
-from tillhouse.reports.measures import order_measures, revenue_per_order, revenue_per_row
-from tillhouse.warehouse.modelling import DELIVERED, with_customer
+from tillhouse.reports.measures import measures_of_totals, revenue_per_order, revenue_per_row
+from tillhouse.warehouse.attribution import totals_by
+from tillhouse.warehouse.modelling import DELIVERED
 from tillhouse.warehouse.star import Star
 
 
@@ -91,8 +92,8 @@ def delivered_vs_other(star: Star, status: str = DELIVERED, places: int = 5) ->
 
 def revenue_by_state(star: Star) -> DataFrame:
     """Customer states by revenue. Orders without a customer record fall in the null state."""
-    orders = with_customer(star.fact_orders, star.dim_customers, "customer_state")
-    return order_measures(orders, "customer_state").orderBy(
+    totals = totals_by(star.fact_orders, star.dim_customers, "customer_state")
+    return measures_of_totals(totals, "customer_state").orderBy(
         F.desc("total_revenue"), "customer_state"
     )
 
@@ -104,5 +105,5 @@ def revenue_by_city(star: Star) -> DataFrame:
         fold("customer_state").alias("state_key"),
         fold("customer_city").alias("city_key"),
     )
-    orders = with_customer(star.fact_orders, places, "state_key", "city_key")
-    return order_measures(orders, "state_key", "city_key")
+    totals = totals_by(star.fact_orders, places, "state_key", "city_key")
+    return measures_of_totals(totals, "state_key", "city_key")

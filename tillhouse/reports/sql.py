@@ -3,8 +3,8 @@
 from tillhouse.warehouse.sql import money, over_star, quotient
 
 _REVENUE = f"{money('sum(total_revenue)')} AS total_revenue"
-_SOLD = f"count(*) AS total_items_sold, {money('sum(price)')} AS total_product_revenue"
-_MONTH = "date_trunc('month', order_date)::DATE"
+UNITS_AND_REVENUE = f"count(*) AS total_items_sold, {money('sum(price)')} AS total_product_revenue"
+MONTH_START = "date_trunc('month', order_date)::DATE"
 EVERY_DAY = """(
     SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS d
     FROM fact)"""
@@ -112,31 +112,18 @@ DAILY_REVENUE_TREND = over_star(f"""
     WINDOW w AS (ORDER BY order_date ROWS 6 PRECEDING)""")
 
 TOP_CATEGORIES = over_star(f"""
-    SELECT product_category_name, {_SOLD} FROM items LEFT JOIN products USING (product_id)
+    SELECT product_category_name, {UNITS_AND_REVENUE}
+    FROM items LEFT JOIN products USING (product_id)
     GROUP BY ALL ORDER BY 3 DESC NULLS LAST, 1 NULLS FIRST LIMIT 20""")
 
 TOP_PRODUCTS_PER_CATEGORY = over_star(f"""
     SELECT product_category_name,
            (row_number() OVER (PARTITION BY product_category_name
                                ORDER BY sum(price) DESC, product_id))::INT AS product_rank,
-           product_id, {_SOLD}
+           product_id, {UNITS_AND_REVENUE}
     FROM items LEFT JOIN products USING (product_id) WHERE product_id <> ''
     GROUP BY product_category_name, product_id QUALIFY product_rank <= 20""")
 
-DASHBOARD_SALES_CUBE = over_star(f"""
-    SELECT ['month,state,category', 'month,state', 'month,category', 'month', 'state,category',
-            'state', 'category', 'all']
-               [1 + grouping(month_start, customer_state, product_category_name)] AS grouped_by,
-           month_start, customer_state, product_category_name,
-           count(DISTINCT order_id) AS total_orders, {_SOLD}
-    FROM items
-    LEFT JOIN (SELECT order_id, min({_MONTH}) AS month_start,
-                      min(nullif(customer_state, '')) AS customer_state
-               FROM sales GROUP BY ALL) USING (order_id)
-    LEFT JOIN (SELECT product_id, min(product_category_name) AS product_category_name
-               FROM products GROUP BY ALL) USING (product_id)
-    GROUP BY CUBE (month_start, customer_state, product_category_name) HAVING count(*) > 0""")
-
 TOP_CUSTOMERS = over_star(f"""
     SELECT customer_unique_id, {ORDER_MEASURES}
     FROM sales GROUP BY ALL ORDER BY 3 DESC, 1 NULLS FIRST LIMIT 20""")
@@ -180,8 +167,8 @@ RFM_NAMED_SEGMENTS = over_star(f"""
 
 COHORT_RETENTION = over_star(f"""
     WITH purchases AS (
-        SELECT customer_unique_id AS person, {_MONTH} AS bought,
-               min({_MONTH}) OVER (PARTITION BY customer_unique_id) AS cohort_month
+        SELECT customer_unique_id AS person, {MONTH_START} AS bought,
+               min({MONTH_START}) OVER (PARTITION BY customer_unique_id) AS cohort_month
         FROM sales WHERE customer_unique_id <> '' AND order_date IS NOT NULL),
     sizes AS (SELECT cohort_month, count(DISTINCT person) AS cohort_size FROM purchases GROUP BY 1)
     SELECT cohort_month, date_diff('month', cohort_month, bought)::INT AS months_since, cohort_size,
@@ -213,7 +200,7 @@ CUSTOMER_CONCENTRATION = over_star(f"""
     FROM deciles WINDOW w AS (ORDER BY decile)""")
 
 DELIVERY_PERFORMANCE = over_star(f"""
-    SELECT customer_state, {_MONTH} AS month_start, count(*) AS delivered_orders,
+    SELECT customer_state, {MONTH_START} AS month_start, count(*) AS delivered_orders,
            count(*) FILTER (order_delivered_customer_date::DATE
                             > order_estimated_delivery_date::DATE) AS late_orders,
            {quotient("sum(took)", "count(*)")}::DECIMAL(10, 2) AS avg_days,

@@ -59,6 +59,7 @@ class Database:
         with self._catalog_lock:
             if version and version != self._in_catalog.get(table):
                 self._register(table, version)
+                self._in_catalog[table] = version
         return self.spark.table(self._qualified(table))
 
     def __contains__(self, table: str) -> bool:
@@ -126,19 +127,22 @@ class Database:
         return self._journals[table]
 
     def _register(self, table: str, version: int) -> None:
-        """Point the catalog at a version, in one step if the table's definition is unchanged."""
-        name, versions = self._qualified(table), self._versions(table)
+        """Point the catalog at a version, in one step if the table's definition allows."""
+        name, versions, run = self._qualified(table), self._versions(table), self.spark.sql
         definition, path = versions.details(version)["definition"], versions.path(version)
-        location = f"LOCATION {sql_string(path)}"
-        stamp = f"TBLPROPERTIES (definition = {sql_string(definition)}, files = {sql_string(path)})"
-        current = {}
-        if self.spark.catalog.tableExists(name):
-            current = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-
-        if current.get("definition") != definition:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} {definition} {location} {stamp}")
-        elif current["files"] != path:
-            self.spark.sql(f"ALTER TABLE {name} SET {location}")
-            self.spark.sql(f"ALTER TABLE {name} SET {stamp}")
-        self._in_catalog[table] = version
+        is_known = self.spark.catalog.tableExists(name)
+        current = dict(run(f"SHOW TBLPROPERTIES {name}").collect()) if is_known else {}
+        if current.get("files") == path:
+            return
+
+        # Partitions have locations of their own, which would not move with the table's.
+        has_partitions = "PARTITIONED BY" in definition
+        if current.get("definition") == definition and not has_partitions:
+            run(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
+        else:
+            run(f"DROP TABLE IF EXISTS {name}")
+            run(f"CREATE TABLE {name} {definition} LOCATION {sql_string(path)}")
+            if has_partitions:
+                self.spark.catalog.recoverPartitions(name)
+        stamp = f"definition = {sql_string(definition)}, files = {sql_string(path)}"
+        run(f"ALTER TABLE {name} SET TBLPROPERTIES ({stamp})")

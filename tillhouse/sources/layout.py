@@ -17,39 +17,50 @@ class Layout:
         buckets: number of buckets.
         sort_by: order within files, so that filters skip row groups and pages by their ranges.
         bloom_filters: high-cardinality columns that are looked up by value.
+        partition_by: a column of few values, each of which gets a folder. It must never be blank,
+            which a folder name would turn into null, and it becomes the table's last column.
     """
 
     bucket_by: str | None = None
     buckets: int = 0
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
+    partition_by: str | None = None
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A Parquet writer that stores ``rows`` in this arrangement."""
+        folders = [self.partition_by] if self.partition_by else []
         if self.bucket_by:
             # Each task gets whole buckets, except that an oversized bucket is split over several.
             balanced = rows.hint("rebalance", self.buckets, self.bucket_by)
             writer = balanced.write.bucketBy(self.buckets, self.bucket_by)
             writer = writer.sortBy(*self.sort_by) if self.sort_by else writer
+        elif self.sort_by:
+            writer = rows.sortWithinPartitions(*folders, *self.sort_by).write
         else:
-            writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
+            writer = rows.write
+        writer = writer.partitionBy(*folders) if folders else writer
         for column in self.bloom_filters:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
         return writer.option("parquet.bloom.filter.adaptive.enabled", True).format("parquet")
 
     def clause(self, written: DataFrame) -> str:
-        """The part of ``CREATE TABLE`` that tells Spark about the buckets of the written rows.
+        """The part of ``CREATE TABLE`` that tells Spark how the written rows are arranged."""
+        parts = [f"PARTITIONED BY (`{self.partition_by}`)"] if self.partition_by else []
+        if self.bucket_by and self._is_balanced(written):
+            parts.append(f"CLUSTERED BY (`{self.bucket_by}`) INTO {self.buckets} BUCKETS")
+        return " ".join(parts)
 
-        Spark reads a declared bucket in one task. If a single key outweighs a whole average
-        bucket, the buckets stay undeclared, so that joins shuffle and can split that key.
+    def _is_balanced(self, written: DataFrame) -> bool:
+        """Whether no single key outweighs an average bucket.
+
+        Spark reads a declared bucket in one task. Unbalanced buckets therefore stay undeclared, so
+        that joins shuffle and can split the heavy key.
         """
-        if not self.bucket_by:
-            return ""
-        if not skew.fits_broadcast(written.select(self.bucket_by)):
-            crowd = max(skew.TASK_ROWS, written.count() // self.buckets)
-            if skew.crowded_keys(written, self.bucket_by, crowd):
-                return ""
-        return f"CLUSTERED BY (`{self.bucket_by}`) INTO {self.buckets} BUCKETS"
+        if skew.fits_broadcast(written.select(self.bucket_by)):
+            return True
+        crowd = max(skew.TASK_ROWS, written.count() // self.buckets)
+        return not skew.crowded_keys(written, self.bucket_by, crowd)
 
 
 AS_COMPUTED = Layout()

@@ -10,6 +10,7 @@ from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import ShopFolder, Tables
 from tillhouse.warehouse import modelling
+from tillhouse.warehouse.attribution import totals_by
 from tillhouse.warehouse.cleaning import clean
 
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "fact_orders")
@@ -86,14 +87,13 @@ class Star:
     @cached_property
     def customer_totals(self) -> DataFrame:
         """One row per ``customer_unique_id`` with an order, the null and the blank one included."""
-        orders = modelling.with_customer(self.fact_orders, self.dim_customers, PERSON)
-        return modelling.totals_per_person(orders)
+        return totals_by(self.fact_orders, self.dim_customers, PERSON)
 
     @cached_property
     def customer_order_counts(self) -> DataFrame:
         """The ``total_orders`` of ``customer_totals`` alone, which needs no items."""
-        orders = modelling.with_customer(self.orders, self.dim_customers, PERSON)
-        return orders.groupBy(PERSON).agg(F.count_distinct("order_id").alias("total_orders"))
+        unpriced = self.orders.withColumn("total_revenue", F.lit(0))
+        return totals_by(unpriced, self.dim_customers, PERSON).select(PERSON, "total_orders")
 
     def share_customer_totals(self) -> None:
         """Compute the totals per customer now, once, for all the customer reports that follow."""
