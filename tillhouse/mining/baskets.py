@@ -52,7 +52,7 @@ def frequent_category_sets(star: Star, min_orders: int = 5, one_in: int = 1000)
     )
     total = baskets.count()
     needed = max(min_orders, math.ceil(total / one_in))
-    # FP-growth rounds share times total up; half an order less keeps float error out of that.
+    # FP-growth asks for ceil(share * total) orders; the half keeps float error from adding one.
     share = min(1.0, (needed - 0.5) / max(total, 1))
     partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = FPGrowth(minSupport=share, numPartitions=partitions).fit(

@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     # Split a hot join key even when the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing text costs far more than opening a file, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Message ids are remembered for good, so streaming state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

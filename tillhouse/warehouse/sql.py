@@ -1,6 +1,6 @@
 """The warehouse stated in DuckDB SQL, as a second opinion for the tests.
 
-Every package has such a module. The statements are deliberately naive: plain joins, plain windows
+Other packages have their own. The statements are deliberately naive: plain joins, plain windows
 and all pairs, with none of the rearranging that the Spark jobs do for scale.
 """
 
