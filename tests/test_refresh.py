@@ -4,7 +4,7 @@ import pytest
 
 from tests.shops import CORNER_SHOP
 from tests.support import Stopped, bag, final_plan, rows_of, settings
-from tillhouse import Database, Star
+from tillhouse import Database, ReadingRules, Star
 from tillhouse.plans.refresh import build_status, refresh_warehouse, store_star
 from tillhouse.sources.journal import Journal
 from tillhouse.warehouse.modelling import orders_with_customer
@@ -61,3 +61,10 @@ def test_a_fact_that_lost_rows_is_not_stored(star_of, database):
     with pytest.raises(RowCountError, match="6 rows, but raw_orders has 7"):
         store_table(star, "fact_orders", database)
     assert "fact_orders" not in database
+
+
+def test_a_collated_star_can_be_stored_and_keeps_its_collation(star_of, database):
+    raw = star_of(**{**CORNER_SHOP, "raw_customers": [("C1", "u1", "SP")]}).raw
+    stored = refresh_warehouse(Star(raw, ReadingRules(collation="UNICODE_CI_AI")), database)
+    joined = orders_with_customer(stored.fact_orders, stored.dim_customers)
+    assert rows_of(joined.where("customer_state = 'sp'").select("order_id")) == [("o1",)]

@@ -49,6 +49,7 @@ class ReadingRules:
         strict: fail on a value that is filled in but unreadable, instead of making it null.
         collation: Spark collation under which text is joined and grouped, such as
             ``UNICODE_CI_AI`` to ignore case and accents. By default text is compared exactly.
+            It is meant for the star and its reports, not for the loads and streams.
     """
 
     time_format: str | None = None

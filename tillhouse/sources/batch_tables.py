@@ -1,6 +1,6 @@
 """Stored tables that grow by numbered batches, each of which takes effect exactly once.
 
-A batch writes only its own rows, so its cost follows the size of the change and not of the table.
+A batch writes only its own rows; the rest of the table stays in the files that it is in.
 Batch numbers must rise. A batch that is already in is ignored, which makes retries safe. Each
 table expects one writer at a time.
 """

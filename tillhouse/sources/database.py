@@ -82,6 +82,7 @@ class Database:
         versions = self._versions(table)
         number = (versions.last() or 0) + 1
         path = versions.unused_path(number)
+        layout = layout.suited_to(rows)
         writer = layout.writer(rows)
         if layout.bucket_by:
             # Spark writes buckets only through the catalog. Dropping the entry keeps the files.

@@ -1,8 +1,9 @@
 """How a stored table's rows are arranged in files. This is what stands in for indexes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.types import StringType
 
 from tillhouse.operators import skew
 
@@ -27,6 +28,12 @@ class Layout:
     bloom_filters: tuple[str, ...] = ()
     partition_by: str | None = None
 
+    def suited_to(self, rows: DataFrame) -> "Layout":
+        """This layout, without buckets if the key has a collation, which Spark cannot bucket."""
+        key_type = rows.schema[self.bucket_by].dataType if self.bucket_by else None
+        is_collated = isinstance(key_type, StringType) and key_type != StringType()
+        return replace(self, bucket_by=None) if is_collated else self
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A Parquet writer that stores ``rows`` in this arrangement."""
         folders = [self.partition_by] if self.partition_by else []
