@@ -21,12 +21,16 @@ def connected_components(edges: DataFrame, chunk_rows: int = 500_000) -> DataFra
     """Each ``node`` with the smallest node of its component, the ``root``. Roots get no row.
 
     ``edges`` has two columns of one type, without nulls. ``chunk_rows`` is the most edges that a
-    task holds in memory at once.
+    task holds in memory at once; a graph with fewer than that is settled in one pass.
     """
-    links = materialize(_shorten_paths(edges.toDF("node", "root"), chunk_rows))
-    while not _only_stars(links):
-        links = materialize(_shorten_paths(_small_star(_large_star(links)), chunk_rows))
-    return links
+    links = materialize(edges.toDF("node", "root"))
+    if links.count() < chunk_rows:
+        return materialize(_shorten_paths(links.coalesce(1), chunk_rows))
+    while True:
+        links = materialize(_shorten_paths(links.hint("rebalance", "root"), chunk_rows).distinct())
+        if _only_stars(links):
+            return links
+        links = _small_star(_large_star(links))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -77,5 +81,5 @@ def _shorten_paths(links: DataFrame, chunk_rows: int) -> DataFrame:
             yield to_stars(pa.Table.from_batches(chunk))
 
     # Sorting makes a retried task cut the same chunks, and so repeat its output exactly.
-    arranged = links.hint("rebalance", "root").sortWithinPartitions("root", "node")
-    return arranged.mapInArrow(shorten, links.schema.toNullable()).distinct()
+    arranged = links.sortWithinPartitions("root", "node")
+    return arranged.mapInArrow(shorten, links.schema.toNullable())
