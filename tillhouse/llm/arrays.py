@@ -108,7 +108,8 @@ class Texts(NamedTuple):
     def to_arrow(self) -> pa.Array:
         """The texts as a binary column."""
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers).cast("binary")
+        column = pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
+        return column.cast(pa.binary())
 
     def lowered(self) -> Self:
         """With A to Z in lower case, and all else as it is."""
@@ -139,6 +140,13 @@ def portions(column: pa.Array | pa.ChunkedArray, size: int = 1 << 19) -> Iterato
         yield slice(int(start), int(start + length))
 
 
+def in_portions(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 19
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes in a text column."""
+    return (batch[rows] for batch in batches for rows in portions(batch[column], size))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[list[pa.RecordBatch]]:
     """Cut batches that are sorted by some integer columns into groups, several at a time."""
     unfinished: list[pa.RecordBatch] = []

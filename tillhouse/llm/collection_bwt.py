@@ -59,8 +59,10 @@ class _Construction:
         lcp_bytes = (self.size + 1) * self.lcp_type.itemsize if self.size else 0
         return bwt, np.frombuffer(source.read(lcp_bytes), self.lcp_type)
 
-    def insert(self, column: int, bwt: np.ndarray, lcp: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add the suffixes that start at ``column``; a string that ends there adds its empty one."""
+    def insert(
+        self, column: int, bwt: np.ndarray, lcp: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Add the suffixes that start at ``column``, which are empty where a string ends."""
         joining = np.flatnonzero(self.lengths == column)
         n_empty = len(self.strings) + len(joining)
         by_byte, ranks, above, below = self._extensions(bwt, lcp)

@@ -37,9 +37,9 @@ class Level:
 
     def weight(self, path: Column) -> Column:
         """The weight of the node of this level that has the given array of names."""
-        weight = F.lit(float(self.default))
+        name, weight = F.element_at(path, -1), F.lit(float(self.default))
         for key in sorted(self.weights, key=lambda key: isinstance(key, tuple)):
-            named = path == F.lit(list(key)) if isinstance(key, tuple) else F.element_at(path, -1) == key
+            named = path == F.lit(list(key)) if isinstance(key, tuple) else name == key
             weight = F.when(named, float(self.weights[key])).otherwise(weight)
         return weight
 
@@ -84,11 +84,13 @@ def leaf_budgets(supply: DataFrame, mixture: Mixture) -> DataFrame:
         leaves = leaves.where(level.weight(F.slice("path", 1, depth)) > 0)
 
     def nodes(depth: int) -> DataFrame:
-        summed = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(F.sum("supply"))
-        return summed.toDF("path", "supply").withColumn("capacity", F.col("supply") * mixture.max_epochs)
+        return leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(
+            F.sum("supply").alias("supply"),
+            (F.sum("supply") * mixture.max_epochs).alias("capacity"),
+        )
 
-    wanted = F.round(F.col("supply") * mixture.fraction) if mixture.tokens is None else mixture.tokens
-    budgets = nodes(0).withColumn("budget", F.least(F.lit(wanted).cast("long"), "capacity"))
+    wanted = F.coalesce(F.lit(mixture.tokens), F.round(F.col("supply") * mixture.fraction))
+    budgets = nodes(0).withColumn("budget", F.least(wanted.cast("long"), "capacity"))
     for depth, level in enumerate(mixture.levels, 1):
         parents = budgets.select(F.col("path").alias("parent"), F.col("budget").alias("shared"))
         children = nodes(depth).withColumns(

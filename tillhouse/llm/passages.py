@@ -64,7 +64,7 @@ class Router:
         tasks = task_count(pieces.sparkSession, anchors, _RANGES_PER_TASK)
 
         def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (b[rows] for b in batches for rows in arrays.portions(b["content"], 1 << 16))
+            parts = arrays.in_portions(batches, "content", 1 << 16)
             for ranges in _gathered(map(self._anchored, parts)):
                 yield from self._sent_by_anchor(ranges, tasks)
 
@@ -158,7 +158,9 @@ def sharded_passages(texts: DataFrame, router: Router, shard_bytes: int) -> tupl
     crowded = passages.where(F.col("key") == _CROWDED).drop("key")
     if crowded_bytes := total_bytes(crowded, "content"):
         ranges = replace(router, anchor=router.window).route(crowded, crowded_bytes)
-        documents = crowded.groupBy("doc_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        documents = crowded.groupBy("doc_id").agg(
+            F.sort_array(F.collect_list(piece)).alias("pieces")
+        )
         passages = passages.where(F.col("key") != _CROWDED).union(store(_cut(documents, ranges)))
 
     shards = total_bytes(passages, "content") // shard_bytes + 1
@@ -191,10 +193,11 @@ def without_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
             }
         )
 
-    listed = store(spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans")))
+    pairs = F.collect_list(F.array("start", "end")).alias("spans")
+    listed = store(spans.groupBy("doc_id").agg(pairs))
     marked = texts.select("doc_id", _content()).join(listed, "doc_id", "left")
     return marked.mapInArrow(
-        lambda batches: (remove(b[rows]) for b in batches for rows in arrays.portions(b["content"])),
+        lambda batches: map(remove, arrays.in_portions(batches, "content")),
         "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, "
         "kept binary, removed array<binary>",
     )
@@ -222,7 +225,7 @@ def _maximal_runs(spans: Iterable[list[int]]) -> list[int]:
 
 
 def _cut(documents: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Give each keyed range its content, from the one of its document's ``pieces`` that holds it."""
+    """Give each keyed range its content, from whichever of the ``pieces`` holds it."""
     schema = pa.schema({"key": "int64", "doc_id": "int64", "start": "int32", "content": "binary"})
 
     def passages(document: dict) -> Iterator[dict]:

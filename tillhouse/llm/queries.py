@@ -3,14 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import minhash, mixing, recipe, substring_dedup, suffix_array_dedup
+from tillhouse.llm import (
+    minhash,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    recipe,
+    secret_scan,
+    spans,
+    substring_dedup,
+    suffix_array_dedup,
+)
 from tillhouse.llm.corpus import read_table
 
 
 def repeated_word_runs(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses with the 50-word runs that an earlier one has too."""
     cleaned = substring_dedup.remove_repeated_words(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +50,40 @@ def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
     taken = mixing.mix(read_table(spark, folder, "documents"), recipe.standard_mixture())
     domain = recipe.domain().alias("domain")
     return taken.select("doc_id", "epoch", domain, "lang", "source", "n_tokens", "leaf_budget")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens that mix all sources."""
+    documents = read_table(spark, folder, "documents")
+    pieces = packing.pack(documents, recipe.tokenizer_file(), recipe.END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in each document, by rules and by the formats that the corpus shows."""
+    documents = read_table(spark, folder, "documents")
+    formats = secret_scan.learn_formats(secret_scan.credentials_by_rule(documents))
+    return spans.report(secret_scan.find_secrets(documents, formats), secret_scan.RULES)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, by its content, its metadata and both."""
+    documents = read_table(spark, folder, "documents")
+    model = quality.co_train(documents, read_table(spark, folder, "labels"))
+    scored = quality.score(documents, model)
+    return scored.select("doc_id", "quality_score", "keep", "content_score", "metadata_score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document, by rules and by the tagger."""
+    scanned = pii.find_personal_data(read_table(spark, folder, "documents"), pii.train())
+    return spans.report(scanned, pii.RULES)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every one whose id is divisible by 20."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"))

@@ -1,10 +1,15 @@
-"""The standard training mixture: which sources make up a domain, and what weighs how much."""
+"""The standard training set: its tokenizer, its domains, and what weighs how much."""
+
+import os
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.llm.mixing import Level, Mixture
 
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
 # The curated domains and their sources. Every other source counts as web text.
 CURATED_SOURCES = {
     "news": ("src10", "src11", "src12", "src13", "src14"),
@@ -16,9 +21,16 @@ LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.05
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The tokenizer's path in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def domain() -> Column:
     """The domain of a document's ``source``."""
-    named = (F.when(F.col("source").isin(*sources), name) for name, sources in CURATED_SOURCES.items())
+    named = (
+        F.when(F.col("source").isin(*sources), name) for name, sources in CURATED_SOURCES.items()
+    )
     return F.coalesce(*named, F.lit("web"))
 
 

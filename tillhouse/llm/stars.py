@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm import arrays
+from tillhouse.llm import arrays, grid
 from tillhouse.llm.corpus import store
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
@@ -80,7 +80,9 @@ def confirmed_groups(
 def _stars(originals: DataFrame) -> DataFrame:
     """The members of each ``centre``'s star, itself included, and how many ``blocks`` they fill."""
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("centre"), F.count("*").alias("n")
+    )
     shared = buckets.where("n > 1").drop("n")
     edges = lookup(entries, shared, "bucket", "inner").select("centre", "doc_id").distinct()
     members = store(edges.join(originals.drop("buckets"), "doc_id"))
@@ -93,18 +95,11 @@ def _blocks_for(weight: Column) -> Column:
     return F.ceil(F.sum(F.least(weight, F.lit(1)).cast("decimal(7, 6)"))).cast("long")
 
 
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
-
-
-def _every_block(blocks: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
-
-
 def _star_blocks(members: DataFrame) -> DataFrame:
     """Seat each member in one block of its star, and the centre in all of them."""
     is_centre = F.col("doc_id") == F.col("centre")
-    blocks = F.when(is_centre, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
+    own = F.array(grid.one_of("blocks", "doc_id"))
+    blocks = F.when(is_centre, grid.all_of("blocks")).otherwise(own)
     return members.select(
         "centre", F.explode(blocks).alias("block"), "doc_id", F.col("doc_id").alias("group_id")
     )
@@ -120,9 +115,7 @@ def _cross_blocks(members: DataFrame) -> DataFrame:
         _blocks_for(weight * F.col("outside").cast("int")).alias("rows"),
     )
     seated = lookup(members, grids.where("rows > 0"), "centre", "inner")
-    width = F.col("columns")
-    down = F.transform(_every_block("rows"), lambda row: row * width + _own_block("columns"))
-    across = F.transform(_every_block("columns"), lambda column: _own_block("rows") * width + column)
+    down, across = grid.down_column("doc_id"), grid.along_row("doc_id")
     blocks = F.when(F.col("outside"), F.array_union(down, across)).otherwise(down)
     return seated.select("centre", F.explode(blocks).alias("block"), "doc_id", "group_id")
 

@@ -66,7 +66,7 @@ def remove_repeated_words(
 
 
 def _most_read(sharded: DataFrame, budget: int, most: int) -> list[int]:
-    """Up to ``most`` shards with the most passages, as far as their measured sizes fit the budget."""
+    """Up to ``most`` shards with the most passages, as far as their sizes fit the budget."""
     sizes = sharded.groupBy("shard").agg(
         F.count("*").alias("readers"), F.sum(F.octet_length("content")).alias("size")
     )

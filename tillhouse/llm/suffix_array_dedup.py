@@ -81,7 +81,8 @@ class _Reads:
         texts = Texts.of(shard["content"])
         cuts = np.union1d(texts.bounds[:-1], _local_minima(texts.data))
         passage = np.searchsorted(texts.bounds, cuts, "right") - 1
-        ends = np.minimum(np.append(cuts[1:], len(texts.data)), texts.bounds[passage + 1] - window + 1)
+        next_cuts = np.append(cuts[1:], len(texts.data))
+        ends = np.minimum(next_cuts, texts.bounds[passage + 1] - window + 1)
         cut, place = arrays.expand(-(-np.maximum(ends - cuts, 0) // _LONGEST_STRIDE))
         passage, starts = passage[cut], cuts[cut] + place * _LONGEST_STRIDE
 

@@ -35,7 +35,9 @@ class SuffixAutomaton:
             target = moves[state][symbol]
             if lengths[target] == lengths[state] + 1:
                 return target
-            clone = add_state(dict(moves[target]), links[target], lengths[state] + 1, holders[target])
+            clone = add_state(
+                dict(moves[target]), links[target], lengths[state] + 1, holders[target]
+            )
             while state >= 0 and moves[state][symbol] == target:
                 moves[state][symbol] = clone
                 state = links[state]
