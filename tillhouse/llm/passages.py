@@ -108,15 +108,14 @@ class Router:
         """Send ranges to their anchor's task, but anchors that crowd this batch to one of its own.
 
         The anchor's task still hears of those: of enough to see the crowd too, or, if the anchor
-        is the whole window, of the earliest.
+        is the whole window, of all in the earliest document, which has no original in this batch.
         """
         ranges, starts, sizes = _by_key(ranges)
         crowded = np.repeat(sizes >= self.crowd, sizes)
         if self.anchor < self.window:
             home = arrays.expand(sizes)[1] < self.crowd
         else:
-            home = ~crowded
-            home[_earliest(ranges, starts, sizes)] = True
+            home = ~crowded | _in_first_document(ranges, starts, sizes)
         yield _packed(ranges.compress(home), ranges["key"][home] % tasks)
         elsewhere = arrays.mix(ranges["doc_id"][:1]) % tasks
         yield _packed(ranges.compress(crowded), np.repeat(elsewhere, crowded.sum()))
@@ -276,9 +275,14 @@ def _by_key(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ranges, *arrays.runs(ranges["key"])
 
 
+def _in_first_document(ranges: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each range lies in the smallest document of its group."""
+    return ranges["doc_id"] == np.repeat(np.minimum.reduceat(ranges["doc_id"], starts), sizes)
+
+
 def _earliest(ranges: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """In each group, the row with the smallest document and there the smallest start."""
-    in_first = ranges["doc_id"] == np.repeat(np.minimum.reduceat(ranges["doc_id"], starts), sizes)
+    in_first = _in_first_document(ranges, starts, sizes)
     start_and_row = (ranges["start"].astype(np.int64) << 32) | np.arange(len(ranges))
     least = np.minimum.reduceat(np.where(in_first, start_and_row, np.iinfo(np.int64).max), starts)
     return least & 0xFFFFFFFF
