@@ -192,10 +192,9 @@ def test_the_tagger_reads_sentences_that_it_has_not_seen(recognizer, text, expec
 
 def test_a_labelled_table_teaches_a_new_kind(spark):
     def line(n):
-        before = f"{prose(n, n % 7)} "
-        return f"{before}QX{n:05}/{n % 10} {prose(-n, 4)}", [
-            ("badge", len(before), len(before) + 9)
-        ]
+        before, badge = f"{prose(n, n % 7)} ", f"Q{chr(ord('A') + n % 26)}{n:05}/{n % 10}"
+        text = f"{before}{badge}{' ,.'[n % 3]} {prose(-n, 4)}"
+        return text, [("badge", len(before), len(before + badge))]
 
     rows = [*map(line, range(40)), (None, None), ("nothing here", None), ("", [None])]
     labelled = table(spark, "text string, spans array<struct<kind:string,start:int,end:int>>", rows)

@@ -21,6 +21,7 @@ from tillhouse.llm.optimize import minimize
 _NEIGHBOURS = (-2, -1, 0, 1, 2)
 _REACH = max(_NEIGHBOURS)
 _FEWEST_SIGHTINGS = 4
+_CLOSING_MARKS = list(b",.;:!?")
 # What each byte looks like. Characters beyond ASCII count as small letters.
 _SHAPES = np.arange(256, dtype=np.uint8)
 _SHAPES[[*string.ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
@@ -29,10 +30,11 @@ _SHAPES[[*string.digits.encode()]] = ord("9")
 
 
 class Lines:
-    """The words of some texts, line by line, with three hashed attributes each.
+    """The words of some texts, line by line, with four attributes each.
 
     Those are the outline (``Aa-9`` for ``Flat-12``), the shape, which also counts the digits
-    (``Aa-99``), and the word in lower case with any digit as 9.
+    (``Aa-99``), a closing punctuation mark, which those two leave out, and the whole word in lower
+    case with any digit as 9.
     """
 
     def __init__(self, texts: Texts):
@@ -40,14 +42,16 @@ class Lines:
         is_digit = classes == ord("9")
         spelling = texts._replace(data=np.where(is_digit, classes, texts.data)).lowered()
         self.words: Symbols = spelling.words()
-        starts, ends = self.words.starts, self.words.ends
+        last = texts.data[self.words.ends - 1]
+        closing = last * np.isin(last, _CLOSING_MARKS)
+        starts, ends = self.words.starts, self.words.ends - (closing > 0)
 
         changes = np.ones(len(classes), bool)
         changes[1:] = classes[1:] != classes[:-1]
         changes[starts] = True
         outline = _hash_of_kept(classes, changes, starts, ends)
         shape = _hash_of_kept(classes, changes | is_digit, starts, ends)
-        self.attributes = [outline, shape, self.words.values]
+        self.attributes = [outline, shape, closing, self.words.values]
 
         breaks = np.searchsorted(starts, np.flatnonzero(texts.data == ord("\n")))
         self.first = np.union1d(breaks, self.words.first)
