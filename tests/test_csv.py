@@ -1,12 +1,21 @@
 """Loading CSV. The files are made up for the test, and broken on purpose."""
 
 import csv
+import gzip
+from itertools import product
 
 import pytest
 
-from tests.support import bag, rows_of, settings, table
+from tests.support import bag, final_plan, rows_of, settings, table
+from tillhouse import ShopFolder
 from tillhouse.schemas import INPUT_SCHEMAS, RAW_COLUMNS
-from tillhouse.sources.csv_exports import QUARANTINE, ExportLoader, read_export_lines
+from tillhouse.sources.csv_exports import (
+    QUARANTINE,
+    ExportLoader,
+    check_lines,
+    read_export_lines,
+    sort_lines,
+)
 from tillhouse.sources.csv_folders import read_csv_folder
 
 COLUMNS = RAW_COLUMNS["raw_order_items"]
@@ -49,11 +58,22 @@ def test_a_missing_column_is_named(spark, tmp_path):
         read_csv_folder(spark, str(tmp_path), COLUMNS)
 
 
-def test_files_with_different_headers_are_not_misread(spark, tmp_path):
-    write_csv(tmp_path / "a.csv", COLUMNS, ["abcd"])
-    write_csv(tmp_path / "b.csv", COLUMNS[::-1], ["dcba"])
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv_folder(spark, str(tmp_path), COLUMNS).collect()
+@pytest.mark.parametrize(
+    "endings", [("\n", "\r\n"), ("\r\n", "\n")], ids=["LF first", "CRLF first"]
+)
+def test_each_file_has_its_own_line_ending_and_column_order(spark, tmp_path, endings):
+    for number, (ending, step) in enumerate(product(endings, (1, -1))):
+        records = [record[::step] for record in RECORDS]
+        write_csv(tmp_path / f"{number} [50%].csv", COLUMNS[::step], records, lineterminator=ending)
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress((tmp_path / "3 [50%].csv").read_bytes()))
+    assert bag(read_csv_folder(spark, str(tmp_path), COLUMNS)) == bag(RECORDS * 5)
+
+
+def test_each_export_line_is_split_once(spark, awkward_dir):
+    lines = ShopFolder(spark, awkward_dir)["csv_lines"]
+    assert final_plan(check_lines(lines)).count("regexp_extract_all") == 1
+    assert not any("regexp" in final_plan(rows) for rows in sort_lines(lines).values())
 
 
 def test_exports_are_checked_line_by_line_and_each_file_is_loaded_once(spark, tmp_path):

@@ -109,16 +109,25 @@ def check_lines(csv_lines: DataFrame) -> DataFrame:
 
 
 def sort_lines(csv_lines: DataFrame) -> dict[str, DataFrame]:
-    """The records of the four raw tables and the quarantined lines, each with file and line."""
-    checked = check_lines(csv_lines)
+    """The records of the four raw tables and the quarantined lines, each with file and line.
+
+    Every line is split once, and stored in a folder that only its own table then reads.
+    """
     is_loaded = F.col("outcome") == LOADED
+    checked = materialize(
+        check_lines(csv_lines)
+        .withColumn("line_text", F.when(~is_loaded, F.col("line_text")))
+        .drop("content", "width"),
+        partition_by=["table_name", "outcome"],
+    )
 
     def records(table: str) -> DataFrame:
         values = (
             F.coalesce(F.get("fields", F.get("positions", index) - 1), F.lit("")).alias(name)
             for index, name in enumerate(RAW_COLUMNS[table])
         )
-        return checked.where(_belongs_to(table) & is_loaded).select(*values, "file_path", "line_no")
+        loaded = checked.where((F.col("table_name") == table) & is_loaded)
+        return loaded.select(*values, "file_path", "line_no")
 
     rejected = checked.where(~is_loaded).select(
         "file_path", "line_no", "table_name", "line_text", F.col("outcome").alias("reason")

@@ -1,12 +1,18 @@
 """Loading folders of well-formed CSV files into the raw layer, character for character."""
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.joins import union_all
 from tillhouse.schemas import RAW_COLUMNS, text_schema
 from tillhouse.session import for_each_concurrently
 from tillhouse.sources.database import Database
+from tillhouse.sources.files import first_line
 
 # Standard CSV: a quote inside a field is doubled, and white space belongs to the value.
 CSV_DIALECT = {
@@ -18,6 +24,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GLOB_SIGN = re.compile(r"[\\*?{}\[\]]")
 
 
 def export_folder(table: str) -> str:
@@ -30,20 +37,30 @@ def read_csv_folder(
 ) -> DataFrame:
     """The named columns as text, found by header name; an empty field is the empty string.
 
-    The files must share one header, and a file that does not fails the read instead of being
-    misread; ``csv_exports`` handles mixed headers. Where no value holds a line break, turn off
-    ``multiline`` so that Spark can split large files between tasks.
+    Each file has its own column order and line ending, and files that agree in both are read
+    together. Where no value holds a line break, turn off ``multiline`` so that Spark can split
+    large files between tasks. ``csv_exports`` handles files with missing columns or broken lines.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False)
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line and first_line.value.endswith("\r"):
-        # Left to detect this ending itself, the parser would also rewrite it inside values.
-        reader = reader.option("lineSep", "\r\n")
-    header = reader.csv(path).columns
-    missing = [name for name in columns if name not in header]
-    if missing:
-        raise ValueError(f"The files in {path} lack the columns {missing}")
-    return reader.schema(text_schema(header)).csv(path).select(*columns).na.fill("")
+    files = spark.read.text(path).inputFiles()
+    first_lines = for_each_concurrently(spark, lambda f: first_line(spark, f), map(unquote, files))
+    alike = defaultdict(list)
+    for file, line in first_lines.items():
+        if header := line.decode("utf-8-sig"):
+            ending = header[len(header.rstrip("\r\n")) :] or "\n"
+            alike[tuple(next(csv.reader([header]))), ending].append(file)
+
+    def read(header: Sequence[str], ending: str, group: Sequence[str]) -> DataFrame:
+        if missing := [name for name in columns if name not in header]:
+            raise ValueError(f"{group[0]} lacks the columns {missing}")
+        # Left to detect the ending itself, the parser would also rewrite it inside values.
+        reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, lineSep=ending)
+        fields = text_schema(f"field_{place}" for place in range(len(header)))
+        records = reader.schema(fields).csv([_GLOB_SIGN.sub(r"\\\g<0>", file) for file in group])
+        return records.select(*(fields[header.index(name)].name for name in columns)).toDF(*columns)
+
+    if not alike:
+        return spark.createDataFrame([], text_schema(columns))
+    return union_all(read(*style, group) for style, group in alike.items()).na.fill("")
 
 
 def ingest_csv_folders(root: str, database: Database, multiline: bool = True) -> None:

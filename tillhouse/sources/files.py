@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that every folder may be on HDFS or an object store."""
 
+import re
 from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
@@ -7,6 +8,21 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """A text file's first line that is not empty, with its ending. The file may be compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    file = hadoop.fs.Path(path)
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(file)
+    stored = file.getFileSystem(settings).open(file)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        start = b""
+        while more := bytes(stream.readNBytes(4096)):
+            start = (start + more).lstrip(b"\r\n")
+            if line := re.match(rb"[^\r\n]*(\r?\n|\r(?=[^\n]))", start):
+                return line[0]
+    return start
+
+
 class Folder:
     """A folder on whichever file system its path names."""
 

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -35,7 +35,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(
-    rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    *,
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and read them back, by default in their session.
 
@@ -44,7 +48,7 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path, compression=compression)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
