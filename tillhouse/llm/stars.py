@@ -63,6 +63,7 @@ def confirmed_groups(
     originals = lookup(sketches, first_copies, "digest", "inner").where("doc_id = original")
     weight = (F.col("size") / block_size + 1 / _MOST_IN_BLOCK).alias("weight")
     members = store(_stars(store(originals.select("doc_id", weight, "buckets"))))
+    texts = store(lookup(texts, members.select("doc_id").distinct(), "doc_id", "left_semi"))
 
     links = _confirm(_star_blocks(members), texts, judge)
     roots = connected_components(links)
