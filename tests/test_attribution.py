@@ -1,7 +1,9 @@
-from tests.support import bag, rows_of
+from pyspark.sql import functions as F
+
+from tests.support import bag, final_plan, rows_of
 from tillhouse import Star
 from tillhouse.warehouse import attribution
-from tillhouse.warehouse.attribution import totals_by
+from tillhouse.warehouse.attribution import mass_ids, merge_mass_orders, totals_by
 
 
 def test_merging_the_orders_first_changes_no_total(spark, awkward_dir, monkeypatch):
@@ -27,3 +29,14 @@ def test_a_blank_id_on_both_sides_does_not_cost_its_ten_billion_pairs(spark):
     people = totals_by(orders, customers, "customer_unique_id")
     alike = people.groupBy("total_orders", "total_revenue").count()
     assert rows_of(alike) == [(100_000, 250_000, 100_000)]
+
+
+def test_one_crowded_id_leaves_the_other_orders_unmerged_and_unshuffled(spark):
+    ids = spark.range(20_000).selectExpr(
+        "if(id < 10000, '', string(id div 2)) AS customer_id", "id"
+    )
+    orders = ids.selectExpr("customer_id", "string(id) AS order_id", "1L AS units")
+    merged = merge_mass_orders(orders, mass_ids(ids), units=F.sum("units"))
+    assert "Exchange" not in final_plan(merged)
+    alike = merged.groupBy("units", "merged_orders").count()
+    assert bag(alike) == bag([(1, 0, 10_000), (10_000, 10_000, 1)])

@@ -27,46 +27,55 @@ def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") ->
     return rows.join(summary.withColumn(key, restated), key, how)
 
 
-def _crowded_keys(table: DataFrame, key: str) -> list:
+def _crowded_keys(table: DataFrame, key: str) -> DataFrame | None:
     keys = table.select(key).dropna()
-    return [] if skew.fits_broadcast(keys) else skew.crowded_keys(keys, key, skew.TASK_ROWS)
+    return None if skew.fits_broadcast(keys) else skew.crowded_keys(keys, key, skew.TASK_ROWS)
 
 
-def join_left(
-    rows: DataFrame, matches: DataFrame, key: str, crowded: list | None = None
+def join_left(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame:
+    """A left join in which either side may have a hot key."""
+    return join_in_strips(rows, matches, key, _crowded_keys(matches, key))
+
+
+def join_in_strips(
+    rows: DataFrame, matches: DataFrame, key: str, crowded: DataFrame | None
 ) -> DataFrame:
-    """A left join in which either side may have a hot key.
+    """A left join, given the ``skew.crowded_keys`` of its right side.
 
-    Spark splits only the left side of a left join. But a key that crowds the right side is sure
-    to have matches, so it can go through an inner join, of which both sides are split. Such keys
-    are found from a sample of ``matches``, unless the caller already has them as ``crowded``.
+    Spark splits only the left side of a left join. So a crowded key's matches are cut into strips,
+    and its rows go to each strip. Such a key is sure to have matches, so a row that finds a strip
+    empty is not kept as unmatched.
     """
-    crowded = _crowded_keys(matches, key) if crowded is None else crowded
-    if not crowded:
+    if crowded is None:
         return rows.join(matches, key, "left")
-    is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
-    usual = rows.where(~is_crowded).join(matches.where(~is_crowded), key, "left")
-    return usual.unionByName(rows.where(is_crowded).join(matches.where(is_crowded), key))
+    strips = F.coalesce("crowds", F.lit(1))
+    every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
+    one_strip = F.pmod(F.xxhash64(*matches.columns, F.spark_partition_id()), strips)
+    spread = rows.join(crowded, key, "left").withColumn("_strip", every_strip)
+    cut = matches.join(crowded, key, "left").select(
+        *matches.columns, one_strip.alias("_strip"), F.lit(True).alias("_found")
+    )
+    joined = spread.join(cut, [key, "_strip"], "left").where("_found OR crowds IS NULL")
+    return joined.drop("_strip", "_found", "crowds")
+
+
+def dimension_versions(dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Each key's distinct attributes, with the number of ``copies`` of them."""
+    return dimension.groupBy(key, *attributes).agg(F.count("*").alias(COPIES))
 
 
 def join_dimension(
-    rows: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    attributes: Sequence[str],
-    how: str = "left",
-    crowded: list | None = None,
+    rows: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Attach dimension attributes, with ``copies`` saying how often a plain join gives each row.
 
     A repeated dimension key makes a fact row count several times. Counting equal dimension rows
     before the join keeps that meaning without producing, or shuffling, the repeats.
     """
-    versions = dimension.groupBy(key, *attributes).agg(F.count("*").alias(COPIES))
+    versions = dimension_versions(dimension, key, attributes)
     if how != "left":
         return rows.join(versions, key, how)
-    crowded = _crowded_keys(dimension, key) if crowded is None else crowded
-    return join_left(rows, versions, key, crowded).fillna(1, COPIES)
+    return join_in_strips(rows, versions, key, _crowded_keys(dimension, key)).fillna(1, COPIES)
 
 
 def counted(amount: str) -> Column:

@@ -1,14 +1,13 @@
 """Sizing up a table, and finding the few keys that have too many rows for one task."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import materialize
+
 # About what one task can join in seconds.
 TASK_ROWS = 250_000
 _SAMPLED_PER_CROWD = 50
-_MOST_KEYS = 1000
 # Where Spark knows no size it assumes the largest long, and scales that by the columns used.
 _UNKNOWN_SIZE = 2**56
 
@@ -26,12 +25,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size is not None and size <= threshold
 
 
-def crowded_keys(rows: DataFrame, key: str, crowd: int) -> list[Any]:
-    """The commonest keys that seem, from a sample, to have ``crowd`` rows or more.
+def crowded_keys(rows: DataFrame, key: str, crowd: int) -> DataFrame | None:
+    """All keys that seem, from a sample, to have ``crowd`` rows or more; None if there are none.
 
-    The list is short and approximate. It is for choosing a plan; no result may depend on it.
+    ``crowds`` says how many times as many a key has. The table is approximate. It is for choosing a
+    plan, and no result may depend on it.
     """
     fraction = min(1.0, _SAMPLED_PER_CROWD / crowd)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    crowds = counts.where(F.col("count") >= crowd * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in crowds.take(_MOST_KEYS)]
+    times = F.floor(F.col("count") / (crowd * fraction)).alias("crowds")
+    crowded = counts.select(key, times).where("crowds > 0")
+    return None if crowded.isEmpty() else materialize(crowded)

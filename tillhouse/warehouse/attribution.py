@@ -4,14 +4,25 @@
 counts once for every record that has its ``customer_id``.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import month_start
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.parsing import is_filled
-from tillhouse.operators.joins import counted, join_dimension, lookup
+from tillhouse.operators.joins import (
+    COPIES,
+    counted,
+    dimension_versions,
+    join_dimension,
+    join_in_strips,
+    lookup,
+)
 from tillhouse.operators.skew import crowded_keys
 from tillhouse.schemas import PERSON
+from tillhouse.sources.scratch import materialize
 
 # From this many records under one customer id, such as the blank one, its orders are merged first.
 MASS_RECORDS = 2000
@@ -28,19 +39,42 @@ def with_person(orders: DataFrame, customers: DataFrame, *attributes: str) -> Da
     return join_dimension(orders, people, "customer_id", [PERSON, *attributes], "inner")
 
 
+def person_links(customers: DataFrame, *attributes: str) -> DataFrame:
+    """The ``customer_id``, person and further attributes of the records that name a person."""
+    return customers.where(is_filled(PERSON)).select("customer_id", PERSON, *attributes)
+
+
+def active_months(orders: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
+    """The ``person_links``, once for each ``month_start`` in which their id has an order.
+
+    An id's months are bounded by the calendar, however many orders it has.
+    """
+    months = F.collect_set(month_start("order_date")).alias("months")
+    per_id = orders.groupBy("customer_id").agg(months)
+    linked = lookup(person_links(customers, *attributes), per_id, "customer_id", "inner")
+    return linked.select(PERSON, *attributes, F.explode("months").alias("month_start"))
+
+
 def totals_by(orders: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """Per value of customer attributes: order rows, distinct orders, revenue and last purchase day.
 
     Unmatched orders fall under null. The totals are exact without pairing orders and people even
     where very many of both share a customer id.
     """
-    crowded = crowded_keys(customers.dropna(subset="customer_id"), "customer_id", MASS_RECORDS)
-    if crowded:
-        rows = _merged_per_customer_id(orders)
-    else:
-        rows = orders.selectExpr("*", "1 AS order_rows", "0 AS merged_orders")
+    crowded = mass_ids(customers)
+    rows = merge_mass_orders(
+        orders.selectExpr(
+            "customer_id", "order_id", "order_date", "total_revenue", "1L AS order_rows"
+        ),
+        crowded,
+        order_rows=F.sum("order_rows"),
+        total_revenue=money_sum("total_revenue"),
+        order_date=F.max("order_date"),
+    )
+    versions = dimension_versions(customers, "customer_id", attributes)
     return (
-        join_dimension(rows, customers, "customer_id", attributes, crowded=crowded)
+        join_in_strips(rows, versions, "customer_id", crowded)
+        .fillna(1, COPIES)
         .groupBy(*attributes)
         .agg(
             F.sum(counted("order_rows")).alias("order_rows"),
@@ -51,22 +85,62 @@ def totals_by(orders: DataFrame, customers: DataFrame, *attributes: str) -> Data
     )
 
 
-def _merged_per_customer_id(orders: DataFrame) -> DataFrame:
-    """One row, with a null order id, for all the orders that only one customer id has.
+def mass_ids(customers: DataFrame) -> DataFrame | None:
+    """The customer ids with too many records to pair with each of their orders, if any."""
+    return crowded_keys(customers.dropna(subset="customer_id"), "customer_id", MASS_RECORDS)
+
 
+def merge_mass_orders(
+    orders: DataFrame, crowded: DataFrame | None, finer: Sequence[str] = (), **measures: Column
+) -> DataFrame:
+    """Merge the orders of each of the ``mass_ids`` into one row per value of the ``finer`` columns.
+
+    That row has a null ``order_id``, the ``measures`` and the number of distinct ``merged_orders``.
     Nobody can reach those orders by a second route, so their number simply adds up. An order id
-    that appears under several customer ids keeps its own rows and is counted distinctly later.
+    that appears under several customer ids keeps its own rows, to be counted distinctly later. The
+    orders of all other ids pass as they are.
     """
-    is_shared = F.expr("min(struct(customer_id)) < max(struct(customer_id)) AS is_shared")
-    shared = orders.groupBy("order_id").agg(is_shared).where("is_shared")
-    return (
-        lookup(orders, shared, "order_id")
-        .groupBy("customer_id", F.expr("if(is_shared, order_id, NULL) AS shared_id"))
+    if crowded is None:
+        return orders.withColumn("merged_orders", F.lit(0))
+    marked = materialize(orders.join(crowded, "customer_id", "left"))
+    mass, usual = marked.where("crowds IS NOT NULL"), marked.where("crowds IS NULL")
+    mass_orders = mass.select("order_id").distinct()
+    routes = lookup(marked.select("order_id", "customer_id"), mass_orders, "order_id", "left_semi")
+    is_shared = F.expr("min(customer_id) < max(customer_id) AS is_shared")
+    merged = (
+        lookup(mass, routes.groupBy("order_id").agg(is_shared).where("is_shared"), "order_id")
+        .groupBy("customer_id", *finer, F.expr("if(is_shared, order_id, NULL) AS shared_id"))
         .agg(
-            F.count("*").alias("order_rows"),
             F.expr("count(DISTINCT if(is_shared, NULL, order_id)) AS merged_orders"),
-            money_sum("total_revenue").alias("total_revenue"),
-            F.max("order_date").alias("order_date"),
+            *(measure.alias(name) for name, measure in measures.items()),
         )
         .withColumnRenamed("shared_id", "order_id")
     )
+    unmerged = usual.drop("crowds").withColumn("merged_orders", F.lit(0))
+    return unmerged.unionByName(materialize(merged))
+
+
+def count_orders_per_person(routes: DataFrame, links: DataFrame) -> DataFrame:
+    """Per person, the summed ``sign`` of the distinct orders that any of their customer ids has.
+
+    Both inputs are without repeats: ``routes`` of ``order_id, sign, customer_id``, and ``links`` of
+    ``customer_id`` and person. An order is added to the total of its anchor, its id with the most
+    people. It is paired only with the people of its other ids, and counts for those who do not
+    hold the anchor too.
+    """
+    order = ["order_id", "sign"]
+    sized = lookup(routes, links.groupBy("customer_id").count(), "customer_id", "inner")
+    largest = F.max(F.struct("count", "customer_id"))["customer_id"].alias("anchor")
+    anchors = materialize(sized.groupBy(*order).agg(largest, F.count("*").alias("ids")))
+
+    totals = anchors.groupBy(F.col("anchor").alias("customer_id")).agg(F.sum("sign").alias("sign"))
+    by_anchor = lookup(links, totals, "customer_id", "inner")
+    besides = (
+        routes.join(anchors.where("ids > 1"), order)
+        .where("customer_id <> anchor")
+        .join(links, "customer_id")
+        .dropDuplicates([PERSON, *order])
+        .join(links.withColumnRenamed("customer_id", "anchor"), [PERSON, "anchor"], "left_anti")
+    )
+    both = by_anchor.select(PERSON, "sign").union(besides.select(PERSON, "sign"))
+    return both.groupBy(PERSON).agg(F.sum("sign").alias("orders"))
