@@ -91,6 +91,48 @@ def test_merge_table_replaces_and_removes_whole_keys(spark, tmp_path, snapshot_e
     assert bag(states[1]) - bag(before) + bag(after) == bag(states[3])
 
 
+def folders_read(rows):
+    return {Path(file).parent for file in rows.inputFiles()}
+
+
+def folders_stored(root):
+    return {file.parent for file in root.rglob("*.parquet")}
+
+
+def test_a_hundred_batches_leave_few_folders_to_read_and_to_keep(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path), SCHEMA, sort_by=["value"], merge_every=8)
+    for batch in range(200, 300):
+        log.append(batch, table(spark, SCHEMA, [("a", batch)]))
+        log.expire()
+    reopened = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert bag(reopened.read()) == bag(("a", batch) for batch in range(200, 300))
+    assert reopened.read(after=290).count() == 9 and reopened.read(through=297).count() == 98
+    # Merged folders of 64 and 32 batches, and four single ones.
+    assert len(folders_read(reopened.read())) == 6
+    assert len(folders_stored(tmp_path)) <= 16
+
+
+def test_a_merge_table_keeps_only_its_last_two_snapshots(spark, tmp_path):
+    stored = MergeTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    for batch in range(1, 10):
+        stored.merge(batch, table(spark, SCHEMA, [(str(batch % 7), batch)]))
+        stored.expire()
+    assert bag(stored.read()) == bag((str(batch % 7), batch) for batch in range(3, 10))
+    assert stored.read(through=6).count() == 6
+    assert (len(folders_read(stored.read())), len(folders_stored(tmp_path))) == (2, 5)
+
+
+def test_only_versions_that_this_process_wrote_expire(spark, database, monkeypatch):
+    with monkeypatch.context() as other_process:
+        other_process.setattr("tillhouse.sources.journal._own_paths", set())
+        foreign = folders_read(database.replace("numbers", spark.range(1)))
+    for size in (2, 3):
+        database.replace("numbers", spark.range(size))
+    database.expire("numbers")
+    assert database["numbers"].count() == 3
+    assert {Path(p).name for p in database.superseded_paths("numbers")} == {f.name for f in foreign}
+
+
 def test_a_scratch_scope_removes_its_own_folders_and_no_others(spark):
     def file_of(rows):
         return Path(urlparse(materialize(rows).inputFiles()[0]).path)

@@ -22,11 +22,6 @@ from tillhouse.sources.layout import AS_COMPUTED, Layout
 BEFORE_ANY_BATCH = -1
 
 
-def _between(numbers: Sequence[int], after: int | None, through: int | None) -> list[int]:
-    later = (number for number in numbers if after is None or number > after)
-    return [number for number in later if through is None or number <= through]
-
-
 class BatchTable:
     """A folder of Parquet batches with a declared schema."""
 
@@ -38,7 +33,8 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """The number of the latest finished batch."""
-        return max(self._batches.numbers(), default=BEFORE_ANY_BATCH)
+        last = self._batches.last()
+        return BEFORE_ANY_BATCH if last is None else last
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         columns = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema)
@@ -49,24 +45,75 @@ class BatchTable:
         rows.write.parquet(path)
         self._batches.record(batch, path)
 
-    def _scan(self, batches: Sequence[int], schema: StructType) -> DataFrame:
-        if batches:
-            return self.spark.read.schema(schema).parquet(*map(self._batches.path, batches))
+    def _folders(self, after: int | None, through: int | None = None) -> list[str]:
+        return [self._batches.path(batch) for batch in self._batches.numbers(after, through)]
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
 
 class AppendTable(BatchTable):
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows.
+
+    Every ``merge_every`` batches are merged into one folder, together with any earlier merged
+    folder that is no larger. So a read opens fewer than ``merge_every + log2(batches)`` folders,
+    and no row is rewritten more than ``log2(batches)`` times. Merged rows are ordered by
+    ``sort_by``, so that a filter on those columns skips most files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        sort_by: Sequence[str] = (),
+        merge_every: int = 16,
+    ):
+        super().__init__(spark, path, schema)
+        self._sort_by, self._merge_every = sort_by, merge_every
+        self._merged = Journal(spark, path, "merged")
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add the rows, unless this batch is already in."""
         if batch > self.last_batch():
             self._write(batch, self._conform(rows))
+            self._merge_if_due(batch)
 
     def read(self, *, after: int | None = None, through: int | None = None) -> DataFrame:
-        """The rows of all batches, or of a range of them."""
-        return self._scan(_between(self._batches.numbers(), after, through), self.schema)
+        """The rows of all batches, or of a range of them that has not expired."""
+        merged = self._merged_in_use() if after is None else []
+        merged = [end for end in merged if through is None or end <= through]
+        singles = self._folders(merged[-1] if merged else after, through)
+        return self._scan([*map(self._merged.path, merged), *singles], self.schema)
+
+    def expire(self) -> None:
+        """Delete what this process wrote and was already merged before the latest merge."""
+        if (latest := self._merged.last()) is not None:
+            previous = self._merged.details(latest)["previous"]
+            self._batches.remove_own_folders(self._batches.numbers(max(previous, default=None)))
+            self._merged.remove_own_folders([*previous, latest])
+
+    def _merged_in_use(self) -> list[int]:
+        """The merged folders that hold all batches up to the latest merge, by their last batch."""
+        latest = self._merged.last()
+        return [] if latest is None else [*self._merged.details(latest)["kept"], latest]
+
+    def _merge_if_due(self, batch: int) -> None:
+        previous = self._merged_in_use()
+        folders = self._folders(max(previous, default=None))
+        if len(folders) < self._merge_every:
+            return
+        kept, batches = list(previous), len(folders)
+        while kept and (size := self._merged.details(kept[-1])["batches"]) <= batches:
+            folders.append(self._merged.path(kept.pop()))
+            batches += size
+        rows, path = self._scan(folders, self.schema), self._merged.unused_path(batch)
+        order = [*self._sort_by, F.xxhash64(*rows.columns)]
+        (rows.orderBy(*order) if self._sort_by else rows.hint("rebalance")).write.parquet(path)
+        self._merged.record(batch, path, batches=batches, kept=kept, previous=previous)
 
 
 class MergeTable(BatchTable):
@@ -95,6 +142,8 @@ class MergeTable(BatchTable):
         self.key = list(key)
         self._snapshot_every = snapshot_every
         self._snapshot_folder = Folder(spark, f"{path}/snapshots")
+        self._snapshots_taken = Journal(spark, path, "snapshot")
+        self._own_snapshots: list[int] = []
         self._layout = Layout(self.key[0], buckets) if buckets else AS_COMPUTED
 
     def is_started(self) -> bool:
@@ -115,8 +164,7 @@ class MergeTable(BatchTable):
             return
         marks = (f"({removed}) IS TRUE AS _removed", f"{batch}L AS _batch")
         self._write(batch, self._conform(rows, *marks))
-        overlay = _between(self._batches.numbers(), self._last_snapshot(), None)
-        if len(overlay) >= self._snapshot_every:
+        if len(self._batches.numbers(self._last_snapshot())) >= self._snapshot_every:
             self._take_snapshot(batch, self.read())
 
     def read(self, *, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
@@ -125,7 +173,7 @@ class MergeTable(BatchTable):
         With ``among``, only the rows that agree with one of its rows in the key columns it has.
         """
         snapshot = self._last_snapshot(through)
-        batches = _between(self._batches.numbers(), snapshot, through)
+        batches = self._folders(snapshot, through)
         touched, recent = self._net_effect(batches)
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -143,10 +191,20 @@ class MergeTable(BatchTable):
 
     def changes_between(self, after: int, through: int) -> tuple[DataFrame, DataFrame]:
         """For the keys that a range of batches touched: their rows before it, and after it."""
-        touched, rows = self._net_effect(_between(self._batches.numbers(), after, through))
+        touched, rows = self._net_effect(self._folders(after, through))
         return self.read(through=after, among=touched), rows
 
-    def _net_effect(self, batches: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    def expire(self) -> None:
+        """Delete what this process wrote and only the time before the last two snapshots needs."""
+        latest = self._snapshots_taken.last()
+        previous = None if latest is None else self._snapshots_taken.details(latest)["previous"]
+        if previous is None:
+            return
+        self._batches.remove_own_folders(self._batches.numbers(previous))
+        while self._own_snapshots and self._own_snapshots[0] < previous:
+            self._snapshots.expire(_snapshot_name(self._own_snapshots.pop(0)), keep=0)
+
+    def _net_effect(self, batches: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The keys that the batches touched, and the rows that those keys were left with."""
         schema = StructType(list(self.schema)).add("_removed", "boolean").add("_batch", "long")
         changes = self._scan(batches, schema)
@@ -168,12 +226,15 @@ class MergeTable(BatchTable):
 
     def _last_snapshot(self, through: int | None = None) -> int | None:
         """The batch after which the latest finished snapshot was taken."""
-        begun = sorted(int(name.rpartition("_")[2]) - 1 for name in self._snapshot_folder.names())
-        newest_first = reversed(_between(begun, None, through))
-        return next((n for n in newest_first if _snapshot_name(n) in self._snapshots), None)
+        number = self._snapshots_taken.last()
+        if through is not None:
+            number = max(self._snapshots_taken.numbers(through=through + 1), default=None)
+        return None if number is None else number - 1
 
     def _take_snapshot(self, batch: int, rows: DataFrame) -> None:
         self._snapshots.replace(_snapshot_name(batch), rows, self._layout)
+        self._snapshots_taken.record(batch + 1, previous=self._last_snapshot())
+        self._own_snapshots.append(batch)
 
 
 def _snapshot_name(batch: int) -> str:

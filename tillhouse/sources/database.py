@@ -17,6 +17,7 @@ from tillhouse.sources.layout import AS_COMPUTED, Layout
 from tillhouse.sources.scratch import scratch_folder
 
 _IDENTIFIER = re.compile(r"\w+", re.ASCII)
+_PART_ENDINGS = ("__buckets", "__heavy")
 
 
 def _identifier(name: str) -> str:
@@ -32,6 +33,9 @@ class Database:
     at it, so a failed build leaves the earlier table in service. The versions are recorded with
     the data. A session without a lasting catalog can therefore reopen the database by its
     location, and each table enters its catalog when first read.
+
+    Where single keys would swamp their buckets, a table is a view over two parts: the buckets
+    without those keys, and those keys' rows in ordinary files that many tasks can share.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -83,19 +87,19 @@ class Database:
         number = (versions.last() or 0) + 1
         path = versions.unused_path(number)
         layout = layout.suited_to(rows)
-        writer = layout.writer(rows)
-        if layout.bucket_by:
-            # Spark writes buckets only through the catalog. Dropping the entry keeps the files.
-            draft = self._qualified(f"draft_{uuid4().hex}")
-            writer.saveAsTable(draft, path=path)
-            self.spark.sql(f"DROP TABLE {draft}")
-        else:
-            writer.save(path)
+        parts = {"": self._write(rows, layout, path)}
         written = self.spark.read.schema(rows.schema).parquet(path)
         if audit:
             audit(written)
-        definition = f"({written.schema.toDDL()}) USING parquet {layout.clause(written)}"
-        versions.record(number, path, definition=definition, labels=labels)
+        if heavy := layout.heavy_rows(written):
+            unsplit, path = path, versions.unused_path(number)
+            usual = written.where(f"({heavy}) IS NOT TRUE")
+            parts = {
+                "buckets": self._write(usual, layout, f"{path}/buckets"),
+                "heavy": self._write(written.where(heavy), layout.unbucketed(), f"{path}/heavy"),
+            }
+            Folder(self.spark, unsplit).remove()
+        versions.record(number, path, parts=parts, heavy=heavy, labels=labels)
         return self[table]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -113,10 +117,40 @@ class Database:
         rows = self[table]
         return (rows.orderBy(order_by) if order_by else rows).limit(n)
 
-    def superseded_paths(self, table: str) -> list[str]:
-        """The folders of earlier versions, for a retention policy to expire."""
+    def tables(self) -> list[str]:
+        """The tables that have a finished version."""
+        names = Folder(self.spark, self.location).names()
+        return sorted(name for name in names if _IDENTIFIER.fullmatch(name) and name in self)
+
+    def expire(self, table: str, keep: int = 1) -> None:
+        """Delete the versions, finished or not, that this process wrote, but the latest ``keep``.
+
+        DataFrames that still read them will fail. What other processes wrote is never deleted;
+        ``superseded_paths`` lists it.
+        """
         versions = self._versions(table)
-        return [versions.path(number) for number in versions.numbers()[:-1]]
+        versions.remove_own_folders(versions.numbers()[::-1][:keep])
+        if not keep:
+            self._unregister(table)
+
+    def superseded_paths(self, table: str) -> list[str]:
+        """The folders of replaced versions, and of unfinished ones begun before the latest."""
+        versions, folder = self._versions(table), Folder(self.spark, f"{self.location}/{table}")
+        latest = versions.last() or 0
+        attempts = (name for name in folder.names() if name.startswith("version-"))
+        paths = {f"{folder.path}/{name}" for name in attempts if int(name.split("-")[1]) <= latest}
+        return sorted(paths - {versions.path(latest)}) if latest else []
+
+    def _write(self, rows: DataFrame, layout: Layout, path: str) -> str:
+        """Store the rows, and return the definition of a table over their files."""
+        if layout.bucket_by:
+            # Spark writes buckets only through the catalog. Dropping the entry keeps the files.
+            draft = self._qualified(f"draft_{uuid4().hex}")
+            layout.writer(rows).saveAsTable(draft, path=path)
+            self.spark.sql(f"DROP TABLE {draft}")
+        else:
+            layout.writer(rows).save(path)
+        return f"({rows.schema.toNullable().toDDL()}) USING parquet {layout.clause()}"
 
     def _qualified(self, table: str) -> str:
         return f"`{self.name}`.`{_identifier(table)}`"
@@ -128,9 +162,35 @@ class Database:
         return self._journals[table]
 
     def _register(self, table: str, version: int) -> None:
-        """Point the catalog at a version, in one step if the table's definition allows."""
-        name, versions, run = self._qualified(table), self._versions(table), self.spark.sql
-        definition, path = versions.details(version)["definition"], versions.path(version)
+        versions = self._versions(table)
+        details, path = versions.details(version), versions.path(version)
+        if not details["heavy"]:
+            return self._point_at(table, details["parts"][""], path)
+        for part, definition in details["parts"].items():
+            self._point_at(f"{table}__{part}", definition, f"{path}/{part}")
+        name, buckets, heavy = (self._qualified(table + end) for end in ("", *_PART_ENDINGS))
+        if not self._is_view(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # The condition lets a lookup of any other key skip the heavy part.
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} AS "
+            f"TABLE {buckets} UNION ALL SELECT * FROM {heavy} WHERE {details['heavy']}"
+        )
+
+    def _is_view(self, table: str) -> bool:
+        name, catalog = self._qualified(table), self.spark.catalog
+        return catalog.tableExists(name) and catalog.getTable(name).tableType == "VIEW"
+
+    def _unregister(self, table: str) -> None:
+        """Take a table out of the catalog, which leaves its files where they are."""
+        is_view = self._is_view(table)
+        self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {self._qualified(table)}")
+        for ending in _PART_ENDINGS if is_view else ():
+            self._unregister(table + ending)
+
+    def _point_at(self, table: str, definition: str, path: str) -> None:
+        """Point a catalog table at some files, in one step if its definition allows."""
+        name, run = self._qualified(table), self.spark.sql
         is_known = self.spark.catalog.tableExists(name)
         current = dict(run(f"SHOW TBLPROPERTIES {name}").collect()) if is_known else {}
         if current.get("files") == path:
@@ -141,7 +201,8 @@ class Database:
         if current.get("definition") == definition and not has_partitions:
             run(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
         else:
-            run(f"DROP TABLE IF EXISTS {name}")
+            if is_known:
+                self._unregister(table)
             run(f"CREATE TABLE {name} {definition} LOCATION {sql_string(path)}")
             if has_partitions:
                 self.spark.catalog.recoverPartitions(name)

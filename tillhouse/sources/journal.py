@@ -1,11 +1,12 @@
 """The durable record of which writes to a table have finished.
 
 Every write goes to a folder of its own and counts only once it is entered here. A job that dies
-halfway therefore leaves the table as it was, and no job has to overwrite or delete anything.
+halfway therefore leaves the table as it was, and no job has to overwrite anything.
 """
 
 import json
-from functools import cache
+from collections.abc import Collection
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
@@ -13,43 +14,73 @@ from pyspark.sql import SparkSession
 
 from tillhouse.sources.files import Folder
 
+# Entries lie in pages, so that finding the latest ones does not mean listing them all.
+_PAGE_SIZE = 256
+# The data folders that this process has made. It never removes any other.
+_own_paths: set[str] = set()
+
 
 class Journal:
-    """Numbered entries in ``<table_path>/_<name>``, each naming one finished data folder."""
+    """Numbered entries under ``<table_path>/_<name>``, each naming one finished data folder."""
 
     def __init__(self, spark: SparkSession, table_path: str, name: str):
+        self._spark = spark
         self._table_path = table_path.rstrip("/")
         self._name = name
-        self._entries = Folder(spark, f"{self._table_path}/_{name}")
-        self._names: list[str] = []
-        self._read_entry = cache(self._entries.read_text)
+        self._folder = lru_cache(8)(lambda page: _Listing(spark, f"{table_path}/_{name}/{page}"))
+        self._entry = lru_cache(_PAGE_SIZE)(
+            lambda number: self._folder(number // _PAGE_SIZE).read_text(f"{number}.json")
+        )
 
-    def numbers(self) -> list[int]:
-        """The numbers of the finished writes, ascending."""
-        # Entries are only ever added, so an unchanged count means an unchanged journal.
-        if self._entries.count() != len(self._names):
-            self._names = self._entries.names()
-        return sorted(int(n.removesuffix(".json")) for n in self._names if n.endswith(".json"))
+    def numbers(self, after: int | None = None, through: int | None = None) -> list[int]:
+        """The numbers of the finished writes, or of a range of them, ascending."""
+        low, high = -1 if after is None else after, float("inf") if through is None else through
+        pages = (
+            p for p in self._folder("").numbers() if low // _PAGE_SIZE <= p <= high / _PAGE_SIZE
+        )
+        return [n for page in pages for n in self._folder(page).numbers() if low < n <= high]
 
     def last(self) -> int | None:
         """The highest number, if there is any."""
-        return max(self.numbers(), default=None)
+        pages = (self._folder(page).numbers() for page in reversed(self._folder("").numbers()))
+        return next((numbers[-1] for numbers in pages if numbers), None)
 
     def unused_path(self, number: int) -> str:
         """Where to put the data of one attempt at a write."""
-        return f"{self._table_path}/{self._name}-{number}-{uuid4().hex[:12]}"
+        path = f"{self._table_path}/{self._name}-{number}-{uuid4().hex[:12]}"
+        _own_paths.add(path)
+        return path
 
     def record(self, number: int, path: str | None = None, **details: Any) -> None:
         """Add an entry, which declares the data in ``path`` complete."""
         if path:
             details["folder"] = path.rsplit("/", 1)[1]
-        self._entries.create_text(f"{number}.json", json.dumps(details))
-        self._names.append(f"{number}.json")
+        self._folder(number // _PAGE_SIZE).create_text(f"{number}.json", json.dumps(details))
 
     def details(self, number: int) -> dict[str, Any]:
         """What was recorded with a finished write."""
-        return json.loads(self._read_entry(f"{number}.json"))
+        return json.loads(self._entry(number))
 
     def path(self, number: int) -> str:
         """Where a finished write put its data."""
         return f"{self._table_path}/{self.details(number)['folder']}"
+
+    def remove_own_folders(self, keep: Collection[int]) -> None:
+        """Delete the data that this process wrote, finished or not, except for some entries'."""
+        prefix = f"{self._table_path}/{self._name}-"
+        own = {path for path in list(_own_paths) if path.startswith(prefix)}
+        for path in own.difference(map(self.path, keep)):
+            Folder(self._spark, path).remove()
+            _own_paths.discard(path)
+
+
+class _Listing(Folder):
+    """A folder to which numbered entries are only ever added."""
+
+    _seen: tuple[str, ...] = ()
+
+    def numbers(self) -> list[int]:
+        """The entries' numbers, ascending. While their count stays the same, so do they."""
+        if self.count() != len(self._seen):
+            self._seen = tuple(self.names())
+        return sorted(int(name.removesuffix(".json")) for name in self._seen if name[0].isdigit())

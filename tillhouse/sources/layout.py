@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.operators import skew
@@ -32,7 +33,7 @@ class Layout:
         """This layout, without buckets if the key has a collation, which Spark cannot bucket."""
         key_type = rows.schema[self.bucket_by].dataType if self.bucket_by else None
         is_collated = isinstance(key_type, StringType) and key_type != StringType()
-        return replace(self, bucket_by=None) if is_collated else self
+        return self.unbucketed() if is_collated else self
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A Parquet writer that stores ``rows`` in this arrangement."""
@@ -51,23 +52,35 @@ class Layout:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
         return writer.option("parquet.bloom.filter.adaptive.enabled", True).format("parquet")
 
-    def clause(self, written: DataFrame) -> str:
-        """The part of ``CREATE TABLE`` that tells Spark how the written rows are arranged."""
+    def clause(self) -> str:
+        """The part of ``CREATE TABLE`` that tells Spark how the rows are arranged."""
         parts = [f"PARTITIONED BY (`{self.partition_by}`)"] if self.partition_by else []
-        if self.bucket_by and self._is_balanced(written):
+        if self.bucket_by:
             parts.append(f"CLUSTERED BY (`{self.bucket_by}`) INTO {self.buckets} BUCKETS")
         return " ".join(parts)
 
-    def _is_balanced(self, written: DataFrame) -> bool:
-        """Whether no single key outweighs an average bucket.
+    def heavy_rows(self, rows: DataFrame) -> str | None:
+        """A SQL condition for the keys that each outweigh an average bucket, if there are any.
 
-        Spark reads a declared bucket in one task. Unbalanced buckets therefore stay undeclared, so
-        that joins shuffle and can split the heavy key.
+        Spark reads a bucket in one task, so their rows are better kept apart. There can be no more
+        such keys than about as many as there are buckets.
         """
-        if skew.fits_broadcast(written.select(self.bucket_by)):
-            return True
-        crowd = max(skew.TASK_ROWS, written.count() // self.buckets)
-        return not skew.crowded_keys(written, self.bucket_by, crowd)
+        if not self.bucket_by or skew.fits_broadcast(rows.select(self.bucket_by)):
+            return None
+        key, crowd = self.bucket_by, max(skew.TASK_ROWS, rows.count() // self.buckets)
+        if (heavy := skew.crowded_keys(rows, key, crowd)) is None:
+            return None
+        spelled = [value for (value,) in heavy.select(F.hex(F.col(key).cast("string"))).collect()]
+        key_type = rows.schema[key].dataType.simpleString()
+        named = [
+            f"CAST(string(X'{value}') AS {key_type})" for value in spelled if value is not None
+        ]
+        tests = [f"`{key}` IN ({', '.join(named)})"] if named else []
+        return " OR ".join(tests + [f"`{key}` IS NULL"] * (None in spelled))
+
+    def unbucketed(self) -> "Layout":
+        """This layout for rows that any number of tasks may share."""
+        return replace(self, bucket_by=None)
 
 
 AS_COMPUTED = Layout()

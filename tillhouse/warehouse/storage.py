@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.schemas import PERSON
+from tillhouse.session import for_each_concurrently
 from tillhouse.sources.database import Database
 from tillhouse.sources.layout import Layout
 from tillhouse.warehouse.star import Star
@@ -42,7 +43,7 @@ def layouts(buckets: int) -> dict[str, Layout]:
         "dim_products": Layout("product_id", buckets, ("product_id",)),
         "dim_date": Layout(sort_by=("date_key",)),
         "fact_orders": Layout(
-            "customer_id", buckets, ("order_status", "order_date"), bloom_filters=("order_id",)
+            "customer_id", buckets, ("order_status", "order_date"), ("order_id", "customer_id")
         ),
         "fact_order_items": Layout(bloom_filters=("order_id", "product_id")),
     }
@@ -74,3 +75,9 @@ def store_table(
     buckets = buckets or default_buckets(star.raw[_SOURCES[table]])
     audit = check_row_count if table.startswith("fact_") else None
     return database.replace(table, star.table(table), layouts(buckets)[table], audit, **labels)
+
+
+def store_tables(star: Star, database: Database, *tables: str) -> Star:
+    """Store some tables of the star side by side, and return a star that reads them."""
+    for_each_concurrently(database.spark, lambda table: store_table(star, table, database), tables)
+    return star.stored_in(database)
