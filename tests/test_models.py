@@ -4,13 +4,14 @@ import math
 import shutil
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 import duckdb
 import numpy as np
 import pytest
 
-from tests.support import assert_matches_sql
-from tillhouse import Star
+from tests.support import assert_matches_sql, rows_of, run_sql
+from tillhouse import Database, Star
 from tillhouse.models import (
     categories,
     clusters,
@@ -21,7 +22,7 @@ from tillhouse.models import (
     sql,
 )
 from tillhouse.schemas import RAW_COLUMNS
-from tillhouse.warehouse.sql import read_as
+from tillhouse.warehouse.sql import over_star, read_as
 
 PURCHASE_DAY = f"({read_as('order_purchase_timestamp')})::DATE"
 
@@ -34,10 +35,56 @@ def held_out(key):
     return f"trim({key}, ' ')[-1] IN ('0', '1', '2')"
 
 
+def ranking(rows, _):
+    outcomes, ranks = rows.iloc[:, -2], rows.iloc[:, -1].rank()
+    return {
+        "area_under_roc": (ranks[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
+    }
+
+
+def spending(rows, _):
+    actual = rows.future_revenue.astype(float)
+    top_tenth = rows.predicted_revenue.nlargest(len(rows) // 10).index
+    return {
+        "top_tenth_share": actual[top_tenth].sum() / actual.sum(),
+        "predicted_to_actual": rows.predicted_revenue.sum() / actual.sum(),
+    }
+
+
+def freight_errors(rows, folder):
+    known = over_star(f"SELECT median(freight_value) FROM items WHERE NOT {held_out('order_id')}")
+    actual, median = rows.freight_value.astype(float), float(run_sql(known, folder)[1][0][0])
+    return {
+        "mean_absolute_error": (actual - rows.estimated_freight).abs().mean(),
+        "error_of_median": (actual - median).abs().mean(),
+    }
+
+
+def accuracy(rows, _):
+    named = rows.dropna(subset="product_category_name")
+    return {"accuracy": (named.predicted_category == named.product_category_name).mean()}
+
+
+def forecast_errors(rows, folder):
+    daily = "SELECT (customer_state, order_date), sum(total_revenue) FROM sales GROUP BY 1"
+    revenue, first = dict(run_sql(over_star(daily), folder)[1]), rows.forecast_date.min()
+    last_week = [
+        float(revenue.get((state, first + timedelta((day - first).days % 7 - 7)), 0))
+        for state, day in zip(rows.customer_state, rows.forecast_date)
+    ]
+    actual = rows.actual_revenue.astype(float)
+    return {
+        "absolute_error": (actual - rows.forecast_revenue).abs().sum(),
+        "error_of_last_week": (actual - last_week).abs().sum(),
+    }
+
+
 @dataclass(frozen=True)
 class Model:
     run: Callable
     known_columns: str
+    # Works out the quality from the returned rows and the data folder.
+    measure: Callable
     is_good: Callable
     # Table, column, rows and new value of a change that must not affect any prediction.
     hidden: tuple[str, str, str, str]
@@ -47,36 +94,42 @@ MODELS = {
     "repeat purchase": Model(
         customer_outlook.repeat_purchase,
         sql.REPEAT_PURCHASE_OUTCOMES,
+        ranking,
         lambda quality: quality["area_under_roc"] >= 0.78,
         ("raw_orders", "customer_id", bought_in_last(180), "nobody"),
     ),
     "future value": Model(
         customer_outlook.future_value,
         sql.FUTURE_VALUE_OUTCOMES,
+        spending,
         lambda q: q["top_tenth_share"] >= 0.6 and 0.7 <= q["predicted_to_actual"] <= 1.5,
         ("raw_orders", "order_id", bought_in_last(180), "nothing"),
     ),
     "late delivery": Model(
         lateness.late_delivery,
         sql.LATE_DELIVERY_OUTCOMES,
+        ranking,
         lambda quality: quality["area_under_roc"] >= 0.78,
         ("raw_orders", "order_delivered_customer_date", bought_in_last(180), "1/1/2022 0:0"),
     ),
     "freight": Model(
         freight.impute_freight,
         sql.FREIGHT_TO_ESTIMATE,
+        freight_errors,
         lambda quality: quality["mean_absolute_error"] <= 0.45 * quality["error_of_median"],
         ("raw_order_items", "freight_value", held_out("order_id"), "9999"),
     ),
     "categories": Model(
         categories.impute_categories,
         sql.CATEGORIES_TO_SUGGEST,
+        accuracy,
         lambda quality: quality["accuracy"] >= 0.6,
         ("raw_products", "product_category_name", held_out("product_id"), "other"),
     ),
     "forecast": Model(
         forecast.forecast_daily_revenue,
         sql.REVENUE_TO_FORECAST,
+        forecast_errors,
         lambda quality: quality["absolute_error"] <= 0.9 * quality["error_of_last_week"],
         ("raw_orders", "order_id", bought_in_last(28), "nothing"),
     ),
@@ -113,7 +166,11 @@ def trials(spark, in_background, sample_dir, awkward_dir, empty_dir, tmp_path_fa
         predicted = predictions(backtest)
         assert all(isinstance(value, str) or 0 <= value < math.inf for value in predicted)
         if shop == "sample":
-            assert model.is_good(backtest.quality), backtest.quality
+            database = Database.in_scratch(spark)
+            quality = model.measure(backtest.reported(database).toPandas(), sample_dir)
+            assert model.is_good(quality), quality
+            stored = database[database.tables()[0]].first()
+            assert {name: stored[name] for name in quality} == pytest.approx(quality, rel=0.02)
             altered = Star.from_folder(spark, altered_copy(sample_dir, root / name, *model.hidden))
             unchanged = predicted if name == "categories" else pytest.approx(predicted, rel=1e-8)
             assert predictions(model.run(altered)) == unchanged
@@ -130,6 +187,30 @@ def test_model(trials, case):
     trials[case].result()
 
 
+def test_a_category_of_thirty_products_among_four_hundred_thousand_is_suggested(spark):
+    category = "if(id < 30, 'pianos', 'kind ' || id % 5)"
+    size = "string(if(id < 30, 90000 + id, 10 * (1 + id % 5) + id % 3))"
+    products = spark.range(400_030).selectExpr("string(id)", category, *[size] * 7)
+    star = Star({"raw_products": products.toDF(*RAW_COLUMNS["raw_products"])})
+    scored = categories.impute_categories(star, block_size=2).predictions
+    outcomes = rows_of(scored.groupBy("product_category_name", "predicted_category").count())
+    assert ("pianos", "pianos", 9) in outcomes and all(a == b for a, b, _ in outcomes)
+
+
+def test_days_long_before_the_cutoff_still_move_the_forecast(star_of):
+    def forecast_with(old_price):
+        days = [date(2023, 1, 1) + timedelta(n) for n in range(300)]
+        prices = [old_price if n < 300 - 28 - 100 else 100 + n * 37 % 50 for n in range(300)]
+        star = star_of(
+            raw_customers=[("c", "u", "AA")],
+            raw_orders=[(str(day), "c", "", f"{day:%d/%m/%Y} 9:00") for day in days],
+            raw_order_items=[(str(day), "p", str(price), "0") for day, price in zip(days, prices)],
+        )
+        return sum(predictions(forecast.forecast_daily_revenue(star)))
+
+    assert 1.02 < forecast_with(1000) / forecast_with(1) < 1.2
+
+
 def test_clusters_are_compact(spark, sample_dir):
     people = clusters.rfm_clusters(Star.from_folder(spark, sample_dir))
     assert_matches_sql(people.drop("cluster_no"), sql.PEOPLE_TO_CLUSTER, sample_dir)

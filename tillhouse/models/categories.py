@@ -1,5 +1,7 @@
 """Suggested categories for products that lack one, from their sizes and listing details."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
@@ -17,62 +19,66 @@ _PRIOR_PRODUCTS = 20
 _TAIL = 4
 
 
-def _category_profiles(training: DataFrame, min_share: float) -> list[Row]:
-    """The size and the quartiles of every measure, for at most ``1 / min_share`` categories."""
-    quartiles = (
-        f"coalesce(percentile_approx({name}, array(0.25, 0.5, 0.75)), array(NULL, NULL, NULL))"
-        for name in _MEASURES
-    )
-    profiles = training.groupBy(CATEGORY).agg(
-        F.count("*").alias("products"), F.expr(f"array({', '.join(quartiles)}) AS quartiles")
-    )
-    common = F.col("products") >= training.agg(F.count("*")).scalar() * min_share
-    return sorted(profiles.where(common).collect()) or profiles.orderBy(F.desc("products")).take(1)
+def _category_profiles(training: DataFrame) -> DataFrame:
+    """Every category's number of products, and the centre and the spread of each measure."""
+    quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in _MEASURES)
+    own = materialize(training.groupBy(CATEGORY).agg(F.count("*").alias("products"), *quartiles))
+    medians = [F.col(name)[1] for name in _MEASURES]
+    spreads = [(F.col(name)[2] - F.col(name)[0]) / 1.349 for name in _MEASURES]
 
+    def pooled(value: Column) -> Column:
+        weight = F.sum(F.when(value.isNotNull(), F.col("products")))
+        return F.coalesce(F.sum(value * F.col("products")) / weight, F.lit(1.0))
 
-def _classifier(profiles: list[Row]) -> Column:
-    """Naive Bayes over the measures that a product has; missing ones simply give no evidence."""
-    names = np.array([profile[CATEGORY] for profile in profiles], dtype=object)
-    sizes = np.array([[profile["products"]] for profile in profiles], dtype=float)
-    quartiles = np.ma.masked_invalid(np.array([p["quartiles"] for p in profiles], dtype=float))
+    usual_medians, usual_spreads = own.agg(
+        F.array(*map(pooled, medians)), F.array(*map(pooled, spreads))
+    ).first()
+    trust = F.col("products") / (F.col("products") + _PRIOR_PRODUCTS)
+    centres = (F.coalesce(median, F.lit(usual)) for median, usual in zip(medians, usual_medians))
+    blended = (
+        F.greatest(F.coalesce(trust * spread + (1 - trust) * usual, F.lit(1.0)), F.lit(0.05))
+        for spread, usual in zip(spreads, usual_spreads)
+    )
+    return own.select(CATEGORY, "products", F.array(*centres), F.array(*blended))
 
-    def pooled(per_category: np.ma.MaskedArray) -> np.ndarray:
-        return np.ma.average(per_category, axis=0, weights=sizes[:, 0]).filled(1.0)
 
-    medians, own_spreads = quartiles[..., 1], (quartiles[..., 2] - quartiles[..., 0]) / 1.349
-    centres = np.where(np.ma.getmaskarray(medians), pooled(medians), medians.data)
-    trust = sizes / (sizes + _PRIOR_PRODUCTS)
-    blended = trust * own_spreads + (1 - trust) * pooled(own_spreads)
-    spreads = np.maximum(blended.filled(1.0), 0.05)
+def _likelier(profiles: list[Row]) -> Column:
+    """A product's ``best`` category so far, or whichever of these explains its measures better.
 
-    def most_likely(*measures: pd.Series) -> pd.Series:
-        values = np.column_stack(measures).astype(float)
-        best, choice = np.full(len(values), -np.inf), np.zeros(len(values), dtype=int)
-        for index, (size, centre, spread) in enumerate(zip(sizes, centres, spreads)):
-            misfit = (_TAIL + 1) / 2 * np.log1p(((values - centre) / spread) ** 2 / _TAIL)
-            score = np.log(size) - np.nansum(misfit + np.log(spread), axis=1)
-            choice[score > best] = index
-            best = np.maximum(best, score)
-        return pd.Series(names[choice])
+    This is naive Bayes over the measures that the product has; missing ones give no evidence.
+    """
 
-    return F.pandas_udf(most_likely, "string")(*_MEASURES)
+    def choose(best: pd.DataFrame, measures: pd.DataFrame) -> pd.DataFrame:
+        values = measures.to_numpy(float)
+        scores, names = best["score"].to_numpy(copy=True), best["name"].to_numpy(object, copy=True)
+        for name, products, centres, spreads in profiles:
+            misfit = (_TAIL + 1) / 2 * np.log1p(((values - centres) / spreads) ** 2 / _TAIL)
+            score = math.log(products) - np.nansum(misfit + np.log(spreads), axis=1)
+            names[score > scores] = name
+            scores = np.maximum(scores, score)
+        return pd.DataFrame({"score": scores, "name": names})
 
+    return F.pandas_udf(choose, "score double, name string")("best", F.struct(*_MEASURES))
 
-def impute_categories(star: Star, min_share: float = 1e-4) -> Backtest:
+
+def impute_categories(star: Star, block_size: int = 10_000) -> Backtest:
     """A category for the products that lack one, and for the held-out products that test it.
 
-    Names on less than ``min_share`` of the products are taken for typing errors and not suggested,
-    which also bounds the size of the model.
+    Every category can be suggested, however rare. The products meet about ``block_size`` of them
+    at a time, which bounds the memory needed.
     """
     logarithms = (f"if({name} > 0, ln({name}), NULL) AS {name}" for name in _MEASURES)
     products = star.dim_products.selectExpr("product_id", CATEGORY, *logarithms)
     is_asked = is_held_out("product_id") | F.isnull(CATEGORY)
-    profiles = _category_profiles(products.where(~is_asked), min_share)
-    suggestion = _classifier(profiles) if profiles else F.lit(None).cast("string")
-    scored = materialize(
-        products.where(is_asked)
-        .withColumn("predicted_category", suggestion)
-        .select("product_id", CATEGORY, "predicted_category")
-    )
+    profiles = _category_profiles(products.where(~is_asked))
+
+    nothing_yet = F.expr("struct(double('-inf') AS score, string(NULL) AS name)")
+    asked = products.where(is_asked).withColumn("best", nothing_yet)
+    blocks = math.ceil(profiles.count() / block_size)
+    for block in range(blocks):
+        in_block = profiles.where(F.pmod(F.xxhash64(CATEGORY), blocks) == block)
+        asked = materialize(asked.withColumn("best", _likelier(sorted(in_block.collect()))))
+
+    scored = asked.selectExpr("product_id", CATEGORY, "best.name AS predicted_category")
     quality = scored.selectExpr(f"avg(int(predicted_category = {CATEGORY})) AS accuracy")
     return Backtest("categories", scored, quality.first().asDict())

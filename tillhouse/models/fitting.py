@@ -10,6 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -25,9 +26,12 @@ class Backtest:
     predictions: DataFrame
     quality: dict[str, float | None]
 
-    def reported(self) -> DataFrame:
-        """Log the quality and return the predictions."""
-        _log.info("%s: %s", self.name, self.quality)
+    def reported(self, database: Database) -> DataFrame:
+        """Log the quality, store it as the table ``<name>_quality``, and return the predictions."""
+        table = f"{self.name.replace(' ', '_')}_quality"
+        figures = (F.lit(value).cast("double").alias(name) for name, value in self.quality.items())
+        database.replace(table, database.spark.range(1, numPartitions=1).select(*figures))
+        _log.info("%s.%s: %s", database.name, table, self.quality)
         return self.predictions
 
 

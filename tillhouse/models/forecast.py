@@ -1,6 +1,6 @@
 """Each state's daily revenue for the coming weeks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_or_zero
@@ -11,10 +11,12 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
 _STATE = "customer_state"
+# Weighted medians take whole weights. This is the cutoff day's, and no day has less than 1.
+_FULL_WEIGHT = 2**40
 
 
-def _state_days(star: Star, horizon: int, history: int) -> DataFrame:
-    """Revenue for every state known by the cutoff and every ``day`` around it; the cutoff is 0."""
+def _state_days(star: Star, horizon: int) -> DataFrame:
+    """Each known state's revenue on every ``day`` since its first sale; the cutoff is day 0."""
     cutoff = star.cutoff_day(horizon)
     located = star.dim_customers.where(is_filled(_STATE))
     # A state's days are bounded by the calendar, so they fit in one map.
@@ -32,7 +34,7 @@ def _state_days(star: Star, horizon: int, history: int) -> DataFrame:
     days = series.selectExpr(
         _STATE,
         "map_from_entries(sales) AS sales",
-        f"explode(sequence(greatest(first_day, {1 - history}), {horizon})) AS day",
+        f"explode(sequence(first_day, {horizon})) AS day",
     )
     return days.select(
         _STATE,
@@ -43,26 +45,31 @@ def _state_days(star: Star, horizon: int, history: int) -> DataFrame:
     )
 
 
-def forecast_daily_revenue(star: Star, horizon: int = 28, history: int = 84) -> Backtest:
-    """A forecast for the last ``horizon`` days, made from the ``history`` days before them.
+def forecast_daily_revenue(star: Star, horizon: int = 28, half_life: float = 42) -> Backtest:
+    """A forecast for the last ``horizon`` days, made from all days before them.
 
     It is the state's level times the weekday's factor. Factors are pooled over all states, as most
-    are too small for their own. Both are medians: those minimize the absolute error, and ignore a
-    sales event or a mistyped price. It is compared with repeating the last known week.
+    are too small for their own. Both are medians in which a day's weight halves every
+    ``half_life`` days. Medians minimize the absolute error, and ignore a sales event or a mistyped
+    price. The forecast is compared with repeating the last known week.
     """
-    days = materialize(_state_days(star, horizon, history))
+    days = materialize(_state_days(star, horizon))
+
+    def recent_median(value: Column) -> Column:
+        weight = F.ceil(F.pow(2.0, F.col("day") / half_life) * _FULL_WEIGHT)
+        return F.percentile(value, 0.5, F.when(F.col("day") <= 0, weight).otherwise(0))
+
     factors = dict(
-        days.where("day <= 0")
-        .groupBy("weekday", "day")
+        days.groupBy("weekday", "day")
         .agg(F.sum("actual_revenue").alias("revenue"))
         .groupBy("weekday")
-        .agg(F.expr("greatest(median(revenue), 0)"))
+        .agg(F.greatest(recent_median(F.col("revenue")), F.lit(0.0)))
         .collect()
     )
     factor = F.get(F.lit([factors.get(weekday, 0.0) for weekday in range(7)]), "weekday")
     actual = F.col("actual_revenue").cast("double")
     in_state = Window.partitionBy(_STATE)
-    level = F.median(F.when(F.col("day") <= 0, F.try_divide(actual, factor))).over(in_state)
+    level = recent_median(F.try_divide(actual, factor)).over(in_state)
     last_week = F.sum(F.when(F.col("day").between(-6, 0), actual).otherwise(0.0))
     compared = days.withColumns(
         {

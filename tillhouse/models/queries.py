@@ -1,11 +1,20 @@
-"""Each model, trained and tested on a folder of raw tables. Its quality goes to the log."""
+"""Each model, trained and tested on a folder of raw tables.
+
+Its quality goes to the log, and to a table in a new scratch database.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import categories, clusters, customer_outlook, forecast, freight, lateness
+from tillhouse.models import clusters
+from tillhouse.models.backtests import BACKTESTS
+from tillhouse.sources.database import Database
 from tillhouse.warehouse.star import Star
 
 
+def _backtest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return BACKTESTS[name](Star.from_folder(spark, data_dir)).reported(Database.in_scratch(spark))
+
+
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four customer groups learned from recency, frequency and spend."""
     return clusters.rfm_clusters(Star.from_folder(spark, data_dir))
@@ -13,29 +22,29 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customers will order again within 180 days."""
-    return customer_outlook.repeat_purchase(Star.from_folder(spark, data_dir)).reported()
+    return _backtest(spark, data_dir, "repeat_purchase")
 
 
 def customer_future_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer will spend in the next 180 days."""
-    return customer_outlook.future_value(Star.from_folder(spark, data_dir)).reported()
+    return _backtest(spark, data_dir, "future_value")
 
 
 def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which orders will arrive after their promised day."""
-    return lateness.late_delivery(Star.from_folder(spark, data_dir)).reported()
+    return _backtest(spark, data_dir, "late_delivery")
 
 
 def freight_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated freight for the items that lack it."""
-    return freight.impute_freight(Star.from_folder(spark, data_dir)).reported()
+    return _backtest(spark, data_dir, "freight")
 
 
 def category_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for the products that lack one."""
-    return categories.impute_categories(Star.from_folder(spark, data_dir)).reported()
+    return _backtest(spark, data_dir, "categories")
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's daily revenue four weeks ahead."""
-    return forecast.forecast_daily_revenue(Star.from_folder(spark, data_dir)).reported()
+    return _backtest(spark, data_dir, "daily_revenue")
