@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.shops import add_file, awkward_shop, message, write_shop
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 from tillhouse import ShopFolder
+from tillhouse.session import apply_defaults
 from tillhouse.streaming import sql
 from tillhouse.streaming.jobs import LIVE_JOBS, stalled_orders
 
@@ -63,8 +64,7 @@ def test_alerts_are_raised_as_time_passes_then_resolved_or_withdrawn(spark, tmp_
     created = [message(n, 0, False, order, "c", "created") for n, order in enumerate("ab")]
     folder = write_shop(tmp_path / "shop", order_feed=[*created, message(2, 48, False, "")])
     job = stalled_orders(ShopFolder(spark, folder), str(tmp_path / "live"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "999"}):
-        query = job.start(every="200 milliseconds")
+    query = job.start(every="200 milliseconds")
 
     def alerts_after(*messages):
         if messages:
@@ -77,7 +77,13 @@ def test_alerts_are_raised_as_time_passes_then_resolved_or_withdrawn(spark, tmp_
         assert alerts_after(message(3, 49, False, "")) == {"a": False, "b": False}
         in_time = message(4, 48, False, "a", "c", "shipped", received_hour=90)
         assert alerts_after(in_time, message(5, 60, True, "b")) == {"b": True}
-        stores = query.lastProgress.stateOperators[0].numShufflePartitions
-        assert stores == spark.sparkContext.defaultParallelism
     finally:
         query.stop()
+
+
+def test_one_machine_gets_a_state_store_per_core_unless_told_otherwise(spark):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.set(setting, "999")
+    assert apply_defaults(session).conf.get(setting) == "999"
+    session.conf.unset(setting)
+    assert int(apply_defaults(session).conf.get(setting)) == spark.sparkContext.defaultParallelism

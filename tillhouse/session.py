@@ -33,11 +33,15 @@ _STARTUP_SETTINGS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the default settings where the session has none. They never change a result."""
-    for key, value in DEFAULT_SETTINGS.items():
+    context, defaults = spark.sparkContext, dict(DEFAULT_SETTINGS)
+    if context.master.partition("[")[0] == "local":
+        # A stream opens a state store per shuffle partition, and 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     # Python workers then find the library where this process did, even if it is not installed.
-    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
+    context.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
     return spark
 
 

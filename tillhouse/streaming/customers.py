@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.parsing import is_filled
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.reports.customers import customer_type
 from tillhouse.schemas import PERSON
-from tillhouse.sources.batch_tables import AppendTable, MergeTable
+from tillhouse.sources.batch_tables import MergeTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.live import LiveTable
+from tillhouse.warehouse.attribution import count_orders_per_person, person_links
 from tillhouse.warehouse.modelling import with_order_date
+from tillhouse.warehouse.storage import default_buckets
 
-_PERSON_ORDER = [PERSON, "order_id"]
+_ROUTE = ["order_id", "customer_id"]
 
 
 class CustomerActivity(LiveTable):
     """Each buyer's distinct orders, those of them that are new, and their last purchase day.
 
-    The orders that a person is known to have are rows of a stored table, not a set in their state,
-    so a reseller with millions of orders is no larger an entry than anyone else. Redelivered
-    messages name known orders and so change nothing. Deletions remove nothing. History and
-    customer records are read once, at the first start.
+    The customer ids that each order is known under are rows of a stored table, not sets in the
+    state, so a reseller with millions of orders is no larger an entry than anyone else. A batch
+    adds what its orders count for now, less what they counted for before, so redelivered messages
+    change nothing. Deletions remove nothing. History and customer records are read once, at the
+    first start. The stored tables are bucketed by their keys, and no batch shuffles them.
     """
 
     output_mode = "append"
@@ -34,19 +37,19 @@ class CustomerActivity(LiveTable):
         self.updates = with_order_date(orders.where("NOT is_deleted")).select(
             "customer_id", "order_id", "order_date"
         )
-        self._people = AppendTable(
-            self.spark, f"{path}/people", f"customer_id string, {PERSON} string"
-        )
-        self._known = AppendTable(
-            self.spark,
-            f"{path}/known_orders",
-            f"{PERSON} string, order_id string, last_order_date date",
-        )
-        schema = (
-            f"{PERSON} string, frequency long, new_orders long, last_order_date date, "
-            "is_active boolean"
+
+        def stored(name: str, key: str, others: str) -> MergeTable:
+            schema, buckets = f"{key} string, {others}", default_buckets(customers)
+            return MergeTable(self.spark, f"{path}/{name}", schema, [key], buckets=buckets)
+
+        self._people = stored("people", "customer_id", f"{PERSON} string")
+        self._known = stored("known_orders", "order_id", "customer_id string")
+        self.side_tables = [self._known]
+        self.table = stored(
+            "customer_activity",
+            PERSON,
+            "frequency long, new_orders long, last_order_date date, is_active boolean",
         )
-        self.table = MergeTable(self.spark, f"{path}/customer_activity", schema, [PERSON])
 
     def start(self, every: str | None = None) -> StreamingQuery:
         if not self.table.is_started():
@@ -58,42 +61,43 @@ class CustomerActivity(LiveTable):
         return active.withColumn("customer_type", customer_type(F.col("frequency")))
 
     def _take_in_history(self) -> None:
-        people = self._customers.where(is_filled(PERSON)).select("customer_id", PERSON)
-        self._people.append(0, people.distinct())
-        self._known.append(0, self._person_orders(self._history))
+        history = self._history.where(is_filled("order_id"))
+        self._people.start(person_links(self._customers).distinct())
+        self._known.start(history.select(*_ROUTE).distinct())
+        routes = self._known.read().withColumn("sign", F.lit(1))
+        past = _activity(history, routes, self._people.read()).drop("is_active")
         self.table.start(
-            self._known.read(through=0)
-            .groupBy(PERSON)
-            .agg(F.count("*").alias("frequency"), F.max("last_order_date").alias("last_order_date"))
-            .selectExpr("*", "0 AS new_orders", "false AS is_active")
-        )
-
-    def _person_orders(self, orders: DataFrame) -> DataFrame:
-        return (
-            orders.where(is_filled("order_id"))
-            .join(self._people.read(), "customer_id")
-            .groupBy(*_PERSON_ORDER)
-            .agg(F.max("order_date").alias("last_order_date"))
+            past.selectExpr("*", "orders AS frequency", "0 AS new_orders", "false AS is_active")
         )
 
     def _store(self, updates: DataFrame, batch: int) -> None:
-        named = materialize(self._person_orders(self._settled(updates)))
-        # The semi join lets Spark stream the long history past the batch instead of shuffling it.
-        known = self._known.read(through=batch - 1).join(named, _PERSON_ORDER, "left_semi")
-        self._known.append(batch, named.join(known, _PERSON_ORDER, "left_anti"))
-        evidence = union_all(
-            [
-                self.table.read(among=named),
-                named.selectExpr(PERSON, "0L AS frequency", "0L AS new_orders", "last_order_date"),
-                self._known.read(after=batch - 1).selectExpr(
-                    PERSON, "1L AS frequency", "1L AS new_orders"
-                ),
-            ]
-        )
+        arrived = self._settled(updates).where(is_filled("order_id"))
+        before = materialize(self._known.read(through=batch - 1, among=arrived))
+        after = before.union(arrived.select(*_ROUTE)).distinct()
+        self._known.merge(batch, after)
+        routes = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+        gained = _activity(arrived, routes, materialize(self._people.read(among=after)))
+        gained = materialize(gained.selectExpr("*", "orders AS frequency", "orders AS new_orders"))
+        evidence = union_all([self.table.read(among=gained), gained])
         people = evidence.groupBy(PERSON).agg(
             F.sum("frequency").alias("frequency"),
             F.sum("new_orders").alias("new_orders"),
             F.max("last_order_date").alias("last_order_date"),
-            F.lit(True).alias("is_active"),
+            F.max("is_active").alias("is_active"),
         )
         self.table.merge(batch, people)
+
+
+def _activity(records: DataFrame, routes: DataFrame, links: DataFrame) -> DataFrame:
+    """Per person: the ``orders`` of the routes, their last day, and whether they have a record."""
+    per_id = records.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
+    seen = lookup(links, per_id, "customer_id", "inner")
+    return (
+        union_all([seen, count_orders_per_person(routes, links)])
+        .groupBy(PERSON)
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.max("order_date").alias("last_order_date"),
+            (F.count("customer_id") > 0).alias("is_active"),
+        )
+    )

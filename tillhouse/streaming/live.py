@@ -5,43 +5,22 @@ that this takes is one entry per message id or key, which the session keeps in R
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.sources.batch_tables import MergeTable
+from tillhouse.sources.batch_tables import AppendTable, MergeTable
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 CREATED = "created"
 
-_starting = Lock()
-
 
 def each_once(messages: DataFrame) -> DataFrame:
     """The messages without redeliveries, however late those come."""
     return messages.dropDuplicates(["message_id"])
 
 
-@contextmanager
-def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """In local mode, give a starting stream no more state stores than there are cores.
-
-    A stream opens one store per shuffle partition, and Spark cannot merge small ones.
-    """
-    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
-    with _starting:
-        partitions = int(spark.conf.get(setting))
-        if context.master.startswith("local"):
-            spark.conf.set(setting, min(partitions, context.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, partitions)
-
-
 class LiveJob(ABC):
     """A streaming query with its output and checkpoint under ``path``.
 
@@ -64,8 +43,7 @@ class LiveJob(ABC):
         """Look for messages at an interval such as ``"1 minute"``, or stop when none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().trigger(**trigger)
-        with _state_sized_for_one_machine(self.spark):
-            return writer.start(checkpointLocation=f"{self.path}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, and return the result."""
@@ -74,9 +52,13 @@ class LiveJob(ABC):
 
 
 class LiveTable(LiveJob):
-    """A job that merges each micro-batch of ``updates`` into ``table``, exactly once."""
+    """A job that merges each micro-batch of ``updates`` into ``table``, exactly once.
+
+    As it runs, it deletes the files that it wrote and that have long been merged into others.
+    """
 
     table: MergeTable
+    side_tables: Sequence[AppendTable | MergeTable] = ()
     updates: DataFrame
     output_mode = "update"
 
@@ -96,6 +78,8 @@ class LiveTable(LiveJob):
         if batch > self.table.last_batch():
             with scratch_scope(self.spark):
                 self._store(updates, batch)
+            for table in (self.table, *self.side_tables):
+                table.expire()
         else:
             # A replayed batch is stored already, but must still run for Spark to commit its state.
             updates.write.format("noop").mode("append").save()

@@ -108,6 +108,7 @@ class StalledOrders(LiveTable):
         )
         self.table = MergeTable(self.spark, f"{path}/stalled_orders", schema, ["order_id"])
         self._clock = AppendTable(self.spark, f"{path}/clock", "clock timestamp_ntz")
+        self.side_tables = [self._clock]
 
     def _store(self, updates: DataFrame, batch: int) -> None:
         updates = self._settled(updates)

@@ -67,8 +67,9 @@ class CategoryRevenue(LiveTable):
     def _store(self, updates: DataFrame, batch: int) -> None:
         items = self._settled(updates)
         stored = self.table.read(among=items.select("sale_date"))
+        sold = self._products.join(items.select("product_id").distinct(), "product_id", "left_semi")
         totals = (
-            stored.unionByName(category_sales(items, self._products, "sale_date"))
+            stored.unionByName(category_sales(items, sold, "sale_date"))
             .groupBy(*self.table.key)
             .agg(*(F.sum(name).alias(name) for name in SALES))
         )
@@ -103,7 +104,8 @@ class NewOrderRevenue(LiveTable):
             .where(is_filled("order_id"))
             .dropDuplicates(["units", "message_id"])
         )
-        self._log = AppendTable(self.spark, f"{path}/log", self.updates.schema)
+        self._log = AppendTable(self.spark, f"{path}/log", self.updates.schema, ["changed_on"])
+        self.side_tables = [self._log]
         schema = (
             "message_id long, order_id string, created_at timestamp_ntz, "
             f"total_items long, total_revenue {MONEY}"
