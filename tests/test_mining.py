@@ -5,6 +5,7 @@ from itertools import permutations
 
 import pytest
 
+from tests.shops import CORNER_SHOP
 from tests.support import rows_of, run_sql
 from tillhouse import Star
 from tillhouse.mining import queries, recommendations
@@ -39,16 +40,21 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark, awkward
         FROM sales JOIN items USING (order_id) JOIN products USING (product_id)
         WHERE customer_unique_id <> '' AND order_id <> '' AND product_id <> '' GROUP BY ALL""")
     owned = run_sql(purchases, awkward_dir)[1]
-    buyers = Counter((product, category) for _, product, category in owned)
+    catalogue = """
+        SELECT product_id, min(product_category_name) FROM products
+        WHERE product_id <> '' GROUP BY ALL"""
+    everyone = "SELECT DISTINCT customer_unique_id FROM sales WHERE customer_unique_id <> ''"
+    buyers = Counter(dict.fromkeys(run_sql(over_star(catalogue), awkward_dir)[1], 0))
+    buyers.update((product, category) for _, product, category in owned)
     in_category = Counter(category for *_, category in owned)
     taste = Counter((person, category) for person, _, category in owned)
 
     lists = defaultdict(list)
     for row in sorted(queries.product_recommendations(spark, awkward_dir).collect()):
         lists[row.customer_unique_id].append(row)
-    for person in {person for person, *_ in owned}:
+    for (person,) in run_sql(over_star(everyone), awkward_dir)[1]:
         scores = {
-            product: n * (taste[person, category] / in_category[category] + 5 / len(owned))
+            product: n * (taste[person, category] / max(in_category[category], 1) + 5 / len(owned))
             for (product, category), n in buyers.items()
             if (person, product, category) not in owned
         }
@@ -57,6 +63,16 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark, awkward
         assert [scores[row.product_id] for row in lists[person]] == best
 
 
+def test_someone_who_bought_no_known_product_is_offered_the_best_sellers(star_of):
+    products = [*CORNER_SHOP["raw_products"], ("unsold", "toys")]
+    lists = recommendations.recommend(star_of(**{**CORNER_SHOP, "raw_products": products}))
+    offered = defaultdict(list)
+    for person, _, product, *_ in sorted(lists.collect()):
+        offered[person].append(product)
+    assert offered.keys() == {"u1", "u2", "u3", "u4"}
+    assert offered["u3"] == ["p2", "p1", "p3", "unsold"] and offered["u1"] == ["p3", "unsold"]
+
+
 def test_personal_lists_foresee_more_purchases_than_best_sellers(spark, sample_dir):
     found = queries.recommendation_hit_rate(spark, sample_dir)
     rates = dict(rows_of(found.select("method", "hit_rate")))

@@ -120,9 +120,16 @@ def test_a_giant_basket_is_never_expanded_into_its_five_billion_pairs(spark):
     assert rows_of(baskets.neighbour_counts().groupBy("neighbours").count()) == [(99_999, 100_000)]
 
 
+def test_overlapping_giant_baskets_are_not_expanded_either(spark):
+    giants = spark.range(300_000).selectExpr("id % 3 AS basket", "id div 3 AS item")
+    baskets = Baskets(giants.withColumn("item", F.expr("if(basket = 2, item + 60000, item)")))
+    counts = baskets.neighbour_counts().groupBy("neighbours").count()
+    assert bag(counts) == bag([(99_999, 120_000), (159_999, 40_000)])
+
+
 def test_left_join_with_a_crowded_right_side(spark, events, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 50)
     rows = table(spark, "n long, key string", enumerate(["hot", "hot", "a", "q", None]))
-    assert set(skew.crowded_keys(events, "key", 50)) == {"hot", None}
+    assert {row.key for row in skew.crowded_keys(events, "key", 50).collect()} == {"hot", None}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert bag(join_left(rows, events, "key")) == bag(rows.join(events, "key", "left"))

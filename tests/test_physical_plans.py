@@ -5,9 +5,11 @@ from urllib.parse import urlparse
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
+from tests.support import bag, final_plan, settings
 from tillhouse import Star
+from tillhouse.estimates.best_sellers import best_sellers
 from tillhouse.operators import skew
 from tillhouse.reports import customers, products, trends
 from tillhouse.sources.layout import Layout
@@ -69,16 +71,32 @@ def test_filters_on_the_stored_fact_reach_the_files(star, database):
 
     file = urlparse(fact.inputFiles()[0]).path
     blooms = f"SELECT path_in_schema FROM parquet_metadata('{file}') WHERE bloom_filter_offset > 0"
-    assert duckdb.sql(blooms).fetchall() == [("order_id",)]
+    assert duckdb.sql(blooms).fetchall() == [("order_id",), ("customer_id",)]
     keys = f"SELECT order_status, order_date FROM '{file}'"
     assert duckdb.sql(keys).fetchall() == duckdb.sql(f"{keys} ORDER BY ALL NULLS FIRST").fetchall()
 
 
-@pytest.mark.parametrize(("key", "is_declared"), [("id", True), ("if(id < 1000, 0, id)", False)])
-def test_buckets_are_not_declared_when_one_would_swamp_its_task(
-    spark, database, monkeypatch, key, is_declared
+@pytest.mark.parametrize("hot", ["''", "NULL", "'it\\'s hot'"])
+def test_a_hot_key_leaves_the_buckets_in_place_and_is_spread_over_tasks(
+    spark, database, monkeypatch, hot
 ):
     monkeypatch.setattr(skew, "TASK_ROWS", 100)
-    with settings(spark, AS_IF_LARGE):
-        rows = database.replace("t", spark.range(3000).selectExpr(f"{key} AS k"), Layout("k", 8))
-        assert ("Exchange" not in final_plan(rows.groupBy("k").count())) == is_declared
+    rows = spark.range(6000).selectExpr(
+        f"if(id % 3 = 0, {hot}, string(id)) AS k", "md5(string(id)) v"
+    )
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "16k"}):
+        database.replace("t", rows.limit(9), Layout("k", 8))
+        stored = database.replace("t", rows, Layout("k", 8))
+        assert bag(stored) == bag(rows)
+        heavy = stored.where(f"k <=> {hot}").groupBy(F.spark_partition_id()).count()
+        assert max(row["count"] for row in heavy.collect()) < 1000
+        with settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+            assert "SelectedBucketsCount: 1 out of 8" in final_plan(stored.where("k = '7'"))
+
+        balanced = database.replace("t", stored.where(f"NOT k <=> {hot}"), Layout("k", 8))
+        assert "Exchange" not in final_plan(balanced.groupBy("k").count())
+        assert [entry.name for entry in spark.catalog.listTables(database.name)] == ["t"]
+
+
+def test_best_sellers_are_counted_in_the_jvm(star):
+    assert not re.search("Python|Arrow", final_plan(best_sellers(star.items)))

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import month_start
-from tillhouse.functions.parsing import is_filled
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.series import without_gaps
 from tillhouse.reports.measures import grouping_label
 from tillhouse.schemas import PERSON
-from tillhouse.warehouse.attribution import with_customer, with_person
+from tillhouse.warehouse.attribution import active_months, person_links
 from tillhouse.warehouse.star import Star
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
@@ -18,15 +17,13 @@ SKETCH_PRECISION = 14
 
 
 def _buyer_sketch() -> Column:
-    person = F.when(is_filled(PERSON), F.col(PERSON))
-    return F.hll_sketch_agg(person, SKETCH_PRECISION).alias("buyers")
+    return F.hll_sketch_agg(PERSON, SKETCH_PRECISION).alias("buyers")
 
 
 def buyer_sketches(star: Star) -> DataFrame:
     """One sketch of the identified buyers per purchase month and state."""
-    dated = star.orders.dropna(subset="order_date")
-    orders = with_person(dated, star.dim_customers, "customer_state")
-    return orders.groupBy(month_start("order_date"), "customer_state").agg(_buyer_sketch())
+    active = active_months(star.orders, star.dim_customers, "customer_state")
+    return active.groupBy("month_start", "customer_state").agg(_buyer_sketch())
 
 
 def buyer_counts(sketches: DataFrame) -> DataFrame:
@@ -45,8 +42,11 @@ def rolling_buyers(star: Star, windows: Sequence[int] = (30, 90, 365)) -> DataFr
     Sketches cannot be subtracted, so a window cannot slide. The days are cut into blocks of the
     window's length instead; any window is the end of one block and the beginning of the next.
     """
-    orders = with_customer(star.orders, star.dim_customers, PERSON)
-    daily = orders.groupBy(F.col("order_date").alias("activity_date")).agg(_buyer_sketch())
+    # One sketch stands for all people of a customer id, so they are never paired with its orders.
+    per_id = person_links(star.dim_customers).groupBy("customer_id").agg(_buyer_sketch())
+    visits = star.orders.selectExpr("customer_id", "order_date AS activity_date").distinct()
+    of_day = F.when(F.count("buyers") > 0, F.hll_union_agg("buyers")).alias("buyers")
+    daily = lookup(visits, per_id, "customer_id").groupBy("activity_date").agg(of_day)
     days = (
         without_gaps(daily, "activity_date")
         .withColumn("day_no", F.row_number().over(Window.orderBy("activity_date")) - 1)

@@ -1,47 +1,17 @@
-"""The most sold products, found in one pass without shuffling the long tail."""
+"""The products that make up a noticeable share of all units sold."""
 
-import math
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import is_filled
 
 
-def best_sellers(items: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """Every product with ``share`` of the units, and none with less than ``share - error``.
+def best_sellers(items: DataFrame, share: float = 0.005) -> DataFrame:
+    """Every product with at least ``share`` of the units.
 
-    Each batch of items reports only the products that hold at least ``error`` of it. What a
-    product loses that way is below ``error`` of each batch, and so of all units, whatever the
-    order of the rows. The guarantee is certain, not probable, and counts are never too high.
+    Tasks count their own items first, so only a count per product is shuffled. That costs less than
+    a sketch outside the JVM would, and the estimate has no error at all.
     """
-    if not 0 < error < share:
-        raise ValueError("The error must be positive and smaller than the share")
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            products, units = batch.column(0).value_counts().flatten()
-            counts = pa.record_batch({"product_id": products, "units": units})
-            yield counts.filter(pc.greater_equal(units, error * batch.num_rows))
-            yield pa.record_batch([[None], [batch.num_rows]], schema=counts.schema)
-
-    # The null product carries the total. Only so many products can each hold the lowest share.
-    most_that_qualify = math.ceil(1 / (share - error))
-    leaders = (
-        items.where(is_filled("product_id"))
-        .select("product_id")
-        .mapInArrow(count_batches, "product_id string, units long")
-        .groupBy("product_id")
-        .agg(F.sum("units").alias("approx_items_sold"))
-        .orderBy(F.desc("approx_items_sold"))
-        .limit(1 + most_that_qualify)
-    )
-    needed = F.max("approx_items_sold").over(Window.partitionBy()) * (share - error)
-    return (
-        leaders.withColumn("needed", needed)
-        .where(F.isnotnull("product_id") & (F.col("approx_items_sold") >= F.col("needed")))
-        .drop("needed")
-    )
+    units = items.where(is_filled("product_id"))
+    counts = units.groupBy("product_id").agg(F.count("*").alias("approx_items_sold"))
+    return counts.where(F.col("approx_items_sold") / units.agg(F.count("*")).scalar() >= share)

@@ -1,4 +1,4 @@
-"""What a typical order is worth, from a quantile sketch or from an audit sample."""
+"""What a typical order is worth, from its quantiles or from an audit sample."""
 
 from collections.abc import Sequence
 
@@ -6,25 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import COPIES, union_all
+from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.sampling import sample_per_group
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.modelling import order_fact, orders_with_customer
+from tillhouse.warehouse.attribution import with_customer
+from tillhouse.warehouse.modelling import order_fact
 from tillhouse.warehouse.star import Star
 
 
-def quantiles_by_state(
-    star: Star, percentiles: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
-) -> DataFrame:
-    """Order values at the given percentiles of each state, off by at most 1/accuracy in rank."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    return (
-        orders_with_customer(star.fact_orders, star.dim_customers)
-        .groupBy("customer_state")
-        .agg(F.percentile_approx("total_revenue", fractions, accuracy).alias("order_value"))
-        .withColumn("percentile_no", F.lit(list(percentiles)))
-        .select("customer_state", F.inline(F.arrays_zip("percentile_no", "order_value")))
+def quantiles_by_state(star: Star, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+    """Order values at the given percentiles of each state.
+
+    They are read off a histogram of the values. Unlike Spark's sketch it takes weights, so an order
+    is one row per state however many customer records it has there.
+    """
+    orders = with_customer(star.fact_orders, star.dim_customers, "customer_state")
+    percents = {f"p{percentile}": percentile for percentile in percentiles}
+    grouped = orders.withColumn("place", F.struct("customer_state"))
+    quantiles = exact_quantiles(grouped, "place", "total_revenue", percents, weight=COPIES)
+    rows = (
+        F.struct(F.lit(percentile).alias("percentile_no"), F.col(name).alias("order_value"))
+        for name, percentile in percents.items()
     )
+    return quantiles.select("place.customer_state", F.inline(F.array(*rows)))
 
 
 def audit_sample(star: Star, n: int = 1000, seed: int = 0) -> DataFrame:

@@ -8,12 +8,12 @@ delivery times are not used, since they show what happened after the purchase.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_total
+from tillhouse.functions.money import money_sum, money_total
 from tillhouse.models.fitting import Backtest, fit_regression, ranking_quality
 from tillhouse.operators.joins import counted
 from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.attribution import with_person
+from tillhouse.warehouse.attribution import mass_ids, merge_mass_orders, with_person
 from tillhouse.warehouse.star import Star
 
 # An order adds half as much to a person's momentum after this many days.
@@ -32,24 +32,35 @@ def _training_and_scoring(
     If ``orders`` has revenue, so do the people.
     """
     day = F.datediff("order_date", star.cutoff_day(horizon)) + F.col("days_back")
+    is_past = day <= 0
+    counts = {
+        "momentum": F.when(is_past, F.pow(2.0, day / HALF_LIFE_DAYS)),
+        "future_orders": (~is_past).cast("long"),
+    }
+    periods = {"past_revenue": is_past, "future_revenue": ~is_past}
+    revenues = {
+        name: F.when(in_period, F.col("total_revenue"))
+        for name, in_period in periods.items()
+        if "total_revenue" in orders.columns
+    }
     seen = (
-        with_person(orders, star.dim_customers)
-        .withColumn("days_back", F.explode(F.lit([horizon, 0])))
-        .withColumn("day", day)
-        .where(f"day <= {horizon}")
+        orders.withColumn("days_back", F.explode(F.lit([horizon, 0])))
+        .where(day <= horizon)
+        .withColumns({"order_id": F.when(is_past, F.col("order_id")), **counts, **revenues})
+        .select("customer_id", "days_back", "order_id", *counts, *revenues)
+    )
+    sums = {name: F.sum(name) for name in counts} | {name: money_sum(name) for name in revenues}
+    merged = merge_mass_orders(seen, mass_ids(star.dim_customers), ["days_back"], **sums)
+    people = materialize(
+        with_person(merged, star.dim_customers)
+        .groupBy(PERSON, "days_back")
+        .agg(
+            F.expr("count(DISTINCT order_id) + sum(merged_orders) AS past_orders"),
+            *(F.sum(name).alias(name) for name in counts),
+            *(money_total(counted(name)).alias(name) for name in revenues),
+        )
+        .dropna(subset="momentum")
     )
-    is_past = F.col("day") <= 0
-    measures = [
-        F.count_distinct(F.when(is_past, F.col("order_id"))).alias("past_orders"),
-        F.expr(f"sum(if(day <= 0, pow(2, day / {HALF_LIFE_DAYS}), NULL)) AS momentum"),
-        F.count_if(~is_past).alias("future_orders"),
-    ]
-    if "total_revenue" in orders.columns:
-        measures += [
-            money_total(F.when(is_past, counted("total_revenue"))).alias("past_revenue"),
-            money_total(F.when(~is_past, counted("total_revenue"))).alias("future_revenue"),
-        ]
-    people = materialize(seen.groupBy(PERSON, "days_back").agg(*measures).dropna(subset="momentum"))
     return people.where("days_back > 0"), people.where("days_back = 0")
 
 

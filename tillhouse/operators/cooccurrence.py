@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sets import set_digest
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources.scratch import materialize
 
@@ -64,18 +65,42 @@ class Baskets:
         )
 
     def neighbour_counts(self) -> DataFrame:
-        """Per ``item``, the number of different ``neighbours`` it shares a basket with, if any."""
-        others = self.members.withColumnRenamed("item", "other")
-        beyond_anchor = (
-            self._pair_up(self._outside_anchors(), others)
+        """Per ``item``, the number of different ``neighbours`` it shares a basket with, if any.
+
+        Items that lie in the very same bulk baskets are of one kind, and have the same neighbours
+        there. So it is kinds, not items, that are paired in the bulk baskets beyond their anchor.
+        """
+        digests = self._bulk.groupBy("item").agg(set_digest("basket").alias("kind"))
+        kinds = materialize(digests.join(self._anchors, "item"))
+        cells = materialize(
+            self._bulk.join(kinds, "item").groupBy("basket", "size", "kind", "anchor").count()
+        )
+        held = cells.selectExpr("basket", "size", "kind AS other_kind", "count AS neighbours")
+        loose = cells.where("basket <> anchor.basket").withColumnRenamed("kind", "item")
+        beyond_anchor = materialize(
+            self._pair_up(loose, held)
+            .selectExpr("item AS kind", "anchor.basket", "other_kind", "neighbours")
+            .distinct()
+            .join(held, ["basket", "other_kind"], "left_anti")
+        )
+        per_kind = beyond_anchor.groupBy("kind").agg(F.sum("neighbours").alias("neighbours"))
+        in_bulk = lookup(kinds, per_kind, "kind").selectExpr(
+            "item", "anchor.size - 1 + coalesce(neighbours, 0) AS neighbours"
+        )
+
+        small = self.members.where(F.col("size").between(2, self._bulk_size)).drop("size")
+        only_in_small = (
+            small.join(small.withColumnRenamed("item", "other"), "basket")
             .where("item <> other")
-            .select("item", "anchor.basket", "other")
-            .join(self._bulk.withColumnRenamed("item", "other"), ["basket", "other"], "left_anti")
-            .groupBy("item")
-            .agg(F.count_distinct("other").alias("neighbours"))
+            .select("item", "other")
+            .distinct()
+            .join(kinds.select("item", "kind", "anchor.basket"), "item", "left")
+            .join(kinds.selectExpr("item AS other", "kind AS other_kind"), "other", "left")
+            .join(held, ["basket", "other_kind"], "left_anti")
+            .join(beyond_anchor, ["kind", "other_kind"], "left_anti")
+            .selectExpr("item", "1L AS neighbours")
         )
-        in_anchor = self._anchors.selectExpr("item", "anchor.size - 1 AS neighbours")
-        counts = union_all([beyond_anchor, in_anchor])
+        counts = union_all([in_bulk, only_in_small])
         return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
     def _outside_anchors(self) -> DataFrame:

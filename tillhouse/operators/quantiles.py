@@ -15,14 +15,15 @@ def quantile_of_histogram(value: str, reached: str, size: str, percent: int) ->
 
 
 def exact_quantiles(
-    rows: DataFrame, group_by: str, value: str, percents: Mapping[str, int]
+    rows: DataFrame, group_by: str, value: str, percents: Mapping[str, int], weight: str = "1"
 ) -> DataFrame:
     """Per group, its ``group_size`` n and the values at positions ``n * percent / 100``.
 
     Positions count from 1 and are rounded up. Neither group nor value may be null. Spark's exact
-    percentile holds a group's values in one task's memory; this counts through a histogram.
+    percentile holds a group's values in one task's memory; this counts through a histogram. A row
+    counts as many times as the SQL expression ``weight`` says.
     """
-    histogram = rows.groupBy(group_by, value).agg(F.count("*").alias("_rows"))
+    histogram = rows.groupBy(group_by, value).agg(F.expr(f"sum({weight}) AS _rows"))
     counted = running(histogram, [group_by], [value], totals={"_reached": F.col("_rows")})
     sizes = counted.groupBy(group_by).agg(F.sum("_rows").alias("group_size"))
     return (

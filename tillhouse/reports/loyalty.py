@@ -6,7 +6,6 @@ Unlike the customer reports, these leave out orders whose person is unknown or b
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import month_start
 from tillhouse.functions.money import MONEY, money_sum, percentage, whole_quotient
 from tillhouse.functions.parsing import is_filled
 from tillhouse.operators.quantiles import exact_quantiles
@@ -14,7 +13,7 @@ from tillhouse.operators.running import running
 from tillhouse.reports.customers import rfm
 from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.attribution import with_person
+from tillhouse.warehouse.attribution import active_months, with_person
 from tillhouse.warehouse.star import Star
 
 _QUINTILES = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
@@ -60,9 +59,9 @@ def rfm_named_segments(star: Star) -> DataFrame:
 
 def cohort_retention(star: Star) -> DataFrame:
     """Of the people who first bought in a month, the share who bought in each later month."""
-    orders = with_person(star.orders, star.dim_customers)
+    active = active_months(star.orders, star.dim_customers)
     # A person's set of months is bounded by the calendar, and is merged before the shuffle.
-    people = orders.groupBy(PERSON).agg(F.collect_set(month_start("order_date")).alias("months"))
+    people = active.groupBy(PERSON).agg(F.collect_set("month_start").alias("months"))
     activity = (
         people.withColumn("cohort_month", F.array_min("months"))
         .select("cohort_month", F.explode("months").alias("month"))
