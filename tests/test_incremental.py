@@ -10,7 +10,7 @@ from tests.shops import CORNER_SHOP, message
 from tests.support import Stopped, assert_matches_sql, bag, final_plan, rows_of, settings
 from tillhouse import ShopFolder, Star
 from tillhouse.incremental import sql
-from tillhouse.incremental.customers import CustomerLoad
+from tillhouse.incremental.dimensions import CustomerLoad
 from tillhouse.incremental.orders import FactLoad
 from tillhouse.incremental.products import ProductHistoryLoad
 from tillhouse.plans.nightly import NightlyLoads
@@ -88,3 +88,27 @@ def test_nightly_loads_restate_the_months_they_touch(spark, star_of, tmp_path):
     assert revenue_totals(current).first().total_revenue == Decimal("1331.99")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert re.search("before_batch_0.*Bucketed: true", final_plan(current.fact_orders))
+
+
+def test_only_merged_rows_add_days_even_if_a_run_stops_before_the_calendar(star_of, tmp_path):
+    order_feed = [
+        message(1, 9, False, "o1", "c1", "shipped", "01/03/2018 08:00"),
+        message(2, 7, False, "o1", "c1", "created", "08/08/2021 08:00"),
+        message(3, 8, False, "o1", "c1", "created", "09/09/2021 08:00", received_hour=30),
+        message(4, 30, False, "o9", "c1", "created", "02/07/2024 06:00"),
+    ]
+    star = star_of(**CORNER_SHOP, order_feed=order_feed)
+
+    def reopened():
+        return FactLoad(star, star.raw["order_feed"], star.raw["item_feed"], str(tmp_path), 2)
+
+    def stop(*_):
+        raise Stopped
+
+    reopened().apply(july(1))
+    failing = reopened()
+    failing.calendar.append = stop
+    with pytest.raises(Stopped):
+        failing.apply(july(2))
+    added_days = bag(reopened().catch_up().calendar.read()) - bag(star.dim_date)
+    assert sorted(row[0] for row in added_days.elements()) == [date(2018, 3, 1), july(2)]

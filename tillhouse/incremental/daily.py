@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Self
 
@@ -41,7 +41,7 @@ class DailyLoad(ABC):
 
     def __init__(self, star: Star, feeds: Mapping[str, DataFrame], path: str):
         self.star = star
-        self._raw_feeds = feeds
+        self.feeds = feeds
         self.spark = next(iter(feeds.values())).sparkSession
         self.quarantine = AppendTable(
             self.spark,
@@ -76,18 +76,13 @@ class DailyLoad(ABC):
     def catch_up(self, through: date = date.max, max_batches: int | None = None) -> Self:
         """Apply all outstanding days up to ``through``: one by one, or in a few larger batches."""
         self.start()
-        arrivals = union_all(feed.select("received_at") for feed in self._raw_feeds.values())
-        waiting = _received(arrivals, self.table, through.toordinal())
-        arrival_days = waiting.select(F.to_date("received_at")).distinct()
-        days = sorted(day for (day,) in arrival_days.collect())
-        batches = min(len(days), max_batches or len(days))
-        for number in range(1, batches + 1):
-            self.apply(days[math.ceil(number * len(days) / batches) - 1])
+        for day in batch_days([self], through, max_batches):
+            self.apply(day)
         return self
 
     def _messages(self, feed: str, table: BatchTable, batch: int) -> DataFrame:
         """The cleaned, usable messages that ``table`` lacks as of a batch, copies included."""
-        arrived = _received(self._raw_feeds[feed], table, batch)
+        arrived = _received(self.feeds[feed], table, batch)
         return clean(arrived, self.star.rules).where(is_filled(self.key))
 
     def _rejected(self, batch: int) -> DataFrame:
@@ -101,10 +96,22 @@ class DailyLoad(ABC):
                 f"'missing_{self.key}' AS reason",
                 "to_json(struct(*)) AS message",
             )
-            for name, feed in self._raw_feeds.items()
+            for name, feed in self.feeds.items()
         ).distinct()
 
 
+def batch_days(loads: Sequence[DailyLoad], through: date, max_batches: int | None) -> list[date]:
+    """The last days of the batches that take in all that any of the loads still lacks."""
+    waiting = union_all(
+        _received(feed.select("received_at"), load.table, through.toordinal())
+        for load in loads
+        for feed in load.feeds.values()
+    )
+    days = sorted(day for (day,) in waiting.select(F.to_date("received_at")).distinct().collect())
+    batches = min(len(days), max_batches or len(days))
+    return [days[math.ceil(number * len(days) / batches) - 1] for number in range(1, batches + 1)]
+
+
 def _received(feed: DataFrame, table: BatchTable, batch: int) -> DataFrame:
     first_day = date.fromordinal(max(table.last_batch(), 0) + 1)
     return feed.where(

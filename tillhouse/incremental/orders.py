@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental.daily import DailyLoad, latest_messages, version
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.batch_tables import AppendTable, MergeTable
+from tillhouse.sources.batch_tables import AppendTable, BatchTable, MergeTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import modelling
 from tillhouse.warehouse.modelling import FACT_COLUMNS, MEASURES, ORDER_COLUMNS
@@ -45,11 +45,17 @@ class FactLoad(DailyLoad):
             self.spark, f"{path}/fact_orders", schema, [self.key], buckets=buckets
         )
         self.calendar = AppendTable(self.spark, f"{path}/dim_date", star.dim_date.schema)
+        self.added_items = AppendTable(self.spark, f"{path}/added_items", star.items.schema)
 
     def fact_orders(self) -> DataFrame:
         """The fact as of the last finished batch."""
         return listed_orders(self.table.read())
 
+    def start(self) -> None:
+        """Store the starting tables, or finish the calendar if an earlier run stopped before it."""
+        super().start()
+        self._extend_calendar()
+
     def _start(self) -> None:
         star = self.star
         totals = materialize(star.item_totals)
@@ -64,7 +70,7 @@ class FactLoad(DailyLoad):
         self.table.start(rows.selectExpr("*", "NULL AS changed_at", "NULL AS message_id"))
 
     def _merge(self, batch: int) -> None:
-        self._extend_calendar(batch)
+        self.added_items.append(batch, self._items(self.added_items, batch))
         changes = materialize(self._changes(batch))
         keys = changes.select("order_id")
         stored = materialize(self.table.read(among=keys))
@@ -81,18 +87,23 @@ class FactLoad(DailyLoad):
             "NOT message.is_deleted AS is_listed",
         )
         self.table.merge(batch, union_all([replaced.distinct(), rows.where(~is_superseded)]))
+        self._extend_calendar()
 
     def _changes(self, batch: int) -> DataFrame:
         """One row per order in the batch: its winning ``message`` and the totals ``added``."""
         orders = modelling.with_order_date(self._messages("order_feed", self.table, batch))
-        # Copies of a message are equal in their arrival time too, so they fall in one batch.
-        items = self._messages("item_feed", self.table, batch)
-        items = items.select("message_id", "order_id", "price", "freight_value").distinct()
-        totals = modelling.roll_up_items(items)
+        totals = modelling.roll_up_items(self._items(self.table, batch))
         added = totals.select("order_id", F.struct(*MEASURES).alias("added"))
         return latest_messages(orders, "order_id").join(added, "order_id", "full")
 
-    def _extend_calendar(self, batch: int) -> None:
-        orders = self._messages("order_feed", self.calendar, batch).where("NOT is_deleted")
-        days = modelling.calendar(modelling.with_order_date(orders))
-        self.calendar.append(batch, days.join(self.calendar.read(), "date_key", "left_anti"))
+    def _items(self, table: BatchTable, batch: int) -> DataFrame:
+        # Copies of a message are equal in their arrival time too, so they fall in one batch.
+        items = self._messages("item_feed", table, batch)
+        return items.select("message_id", *self.added_items.schema.names).distinct()
+
+    def _extend_calendar(self) -> None:
+        """Add the days of the rows merged since. A message that lost adds none."""
+        done, merged = self.calendar.last_batch(), self.table.last_batch()
+        if merged > done:
+            days = modelling.calendar(listed_orders(self.table.changes_between(done, merged)[1]))
+            self.calendar.append(merged, days.join(self.calendar.read(), "date_key", "left_anti"))

@@ -57,7 +57,8 @@ class ProductHistoryLoad(DailyLoad):
 
     def __init__(self, star: Star, product_feed: DataFrame, path: str):
         super().__init__(star, {"product_feed": product_feed}, path)
-        self._events = AppendTable(self.spark, f"{path}/events", _opening_events(star).schema)
+        events = _opening_events(star).schema
+        self._events = AppendTable(self.spark, f"{path}/events", events, sort_by=[self.key])
         schema = (
             f"product_id string, version_no int, {CATEGORY} string, "
             "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"

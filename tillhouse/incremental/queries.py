@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import products
-from tillhouse.incremental.customers import CustomerLoad
+from tillhouse.incremental.dimensions import CustomerLoad
 from tillhouse.incremental.orders import FactLoad
 from tillhouse.incremental.restatement import MonthlyRevenue
 from tillhouse.sources.scratch import scratch_folder

@@ -1,6 +1,14 @@
 """The loads' final tables computed afresh in DuckDB SQL, as a second opinion for the tests."""
 
-from tillhouse.warehouse.sql import cleaned, fact_of, money, over_star
+from tillhouse.schemas import RAW_COLUMNS
+from tillhouse.warehouse.sql import (
+    RAW_TABLES_CLEANED,
+    cleaned,
+    cleaned_tables,
+    fact_of,
+    money,
+    over_star,
+)
 
 ORDER_MESSAGES = cleaned("(SELECT DISTINCT * FROM order_feed)", "raw_orders")
 ITEM_MESSAGES = cleaned("(SELECT DISTINCT * FROM item_feed)", "raw_order_items")
@@ -16,13 +24,29 @@ def winners(messages: str, key: str) -> str:
             PARTITION BY {key} ORDER BY changed_at DESC, message_id DESC) = 1)"""
 
 
-_FINAL_ORDERS = f"""(
-    FROM clean_orders ANTI JOIN {winners(ORDER_MESSAGES, "order_id")} USING (order_id)
-    UNION ALL BY NAME
-    FROM {winners(ORDER_MESSAGES, "order_id")} WHERE NOT is_deleted)"""
-_FINAL_ITEMS = f"(FROM items UNION ALL BY NAME FROM {ITEM_MESSAGES} WHERE order_id <> '')"
+def _upserted(table: str, messages: str, stays: str = "true") -> str:
+    key = RAW_COLUMNS[table][0]
+    return f"""(
+        SELECT {", ".join(RAW_COLUMNS[table])} FROM (
+            FROM {cleaned(table)} ANTI JOIN {winners(messages, key)} USING ({key})
+            UNION ALL BY NAME FROM {winners(messages, key)} WHERE {stays}))"""
+
+
+_FINAL_ORDERS = _upserted("raw_orders", ORDER_MESSAGES, "NOT is_deleted")
+_FINAL_ITEMS = f"""(
+    FROM {cleaned("raw_order_items")}
+    UNION ALL BY NAME FROM {ITEM_MESSAGES} WHERE order_id <> '')"""
 _FINAL_FACT = fact_of(_FINAL_ORDERS, _FINAL_ITEMS)
 
+
+def after_feeds(statement: str) -> str:
+    """The same statement over the star, but with all four feeds applied to its tables."""
+    customers = _upserted("raw_customers", CUSTOMER_MESSAGES)
+    products = _upserted("raw_products", PRODUCT_MESSAGES)
+    final = cleaned_tables(_FINAL_ORDERS, _FINAL_ITEMS, customers, products)
+    return statement.replace(RAW_TABLES_CLEANED, final)
+
+
 INCREMENTAL_FACT_LOAD = over_star(f"FROM {_FINAL_FACT}")
 
 MONTHLY_REVENUE_RESTATEMENT = over_star(f"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.incremental.customers import CustomerLoad
+from tillhouse.incremental.dimensions import CustomerLoad
 from tillhouse.incremental.orders import FactLoad
 from tillhouse.incremental.products import ProductHistoryLoad
 from tillhouse.incremental.restatement import MonthlyRevenue

@@ -56,13 +56,19 @@ def fact_of(orders: str, items: str) -> str:
             FROM {items} i WHERE i.order_id = o.order_id) measures)"""
 
 
+def cleaned_tables(orders: str, items: str, customers: str, products: str) -> str:
+    """Definitions of the four cleaned tables, as a ``WITH`` clause lists them."""
+    return f"""clean_orders AS {orders}, items AS {items},
+               customers AS {customers}, products AS {products}"""
+
+
+RAW_TABLES_CLEANED = cleaned_tables(*map(cleaned, RAW_COLUMNS))
+
+
 def over_star(statement: str) -> str:
     """A statement that may read the cleaned tables, the fact, the calendar and ``sales``."""
     return f"""
-        WITH clean_orders AS {cleaned("raw_orders")},
-             items AS {cleaned("raw_order_items")},
-             customers AS {cleaned("raw_customers")},
-             products AS {cleaned("raw_products")},
+        WITH {RAW_TABLES_CLEANED},
              fact AS {fact_of("clean_orders", "items")},
              calendar AS (
                 SELECT d AS date_key, year(d)::INT AS "year", quarter(d)::INT AS "quarter",
