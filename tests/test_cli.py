@@ -38,6 +38,10 @@ def test_from_csv_files_to_published_reports(run, csv_dir, tmp_path):
     assert run("publish", *place).count("2039.99") == 8
     weakest = run("preview", "monthly_revenue", "--order-by", "total_revenue", "--rows", 1, *place)
     assert "February" in weakest
+    assert "Saturday" in run("ask", "revenue_by_weekday", *place)
+    assert "false" in run("ask", "negative_revenue_orders", *place)
+    assert "accuracy" in run("model", "categories", *place)
+    assert "warehouse_checks/version-1-" in run("superseded", *place)
 
 
 def test_running_the_exports_again_doubles_nothing(spark, run, csv_dir):

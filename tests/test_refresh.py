@@ -2,10 +2,14 @@
 
 import pytest
 
-from tests.shops import CORNER_SHOP
+from tests.shops import CORNER_SHOP, message
 from tests.support import Stopped, bag, final_plan, rows_of, settings
 from tillhouse import Database, ReadingRules, Star
+from tillhouse.plans.export import current_export, export_dashboard_model
+from tillhouse.plans.publish import ask
 from tillhouse.plans.refresh import build_status, refresh_warehouse, store_star
+from tillhouse.plans.update import update_warehouse
+from tillhouse.quality import plausibility, validation
 from tillhouse.sources.journal import Journal
 from tillhouse.warehouse.modelling import orders_with_customer
 from tillhouse.warehouse.star import STAR_TABLES
@@ -68,3 +72,62 @@ def test_a_collated_star_can_be_stored_and_keeps_its_collation(star_of, database
     stored = refresh_warehouse(Star(raw, ReadingRules(collation="UNICODE_CI_AI")), database)
     joined = orders_with_customer(stored.fact_orders, stored.dim_customers)
     assert rows_of(joined.where("customer_state = 'sp'").select("order_id")) == [("o1",)]
+
+
+def test_checks_and_reports_see_what_is_missing_from_the_stored_tables(star_of, database):
+    dated = [order for order in CORNER_SHOP["raw_orders"] if order[0] != "o5"]
+    star = star_of(**{**CORNER_SHOP, "raw_orders": dated})
+    store_star(star, database, buckets=2)
+
+    def checked():
+        return [
+            ask(database, n, star).first()[1:] for n in ("fact_orders_count", "missing_date_joins")
+        ]
+
+    assert checked() == [(6, True), (0, True)]
+    database.replace("fact_orders", database["fact_orders"].where("order_id <> 'o4'"))
+    database.replace("dim_date", database["dim_date"].where("month <> 1"))
+    assert checked() == [(5, False), (2, False)]
+    stored = star.stored_in(database)
+    assert rows_of(validation.count_reconciliation(stored)) == [(6, 5)]
+    assert rows_of(validation.missing_date_keys(stored)) == [(2,)]
+    months = ask(database, "monthly_revenue").select("month", "total_orders")
+    assert rows_of(months) == [(None, 2), (2, 3)]
+    assert "LessThan(total_revenue" in final_plan(plausibility.negative_revenue(stored))
+
+
+def test_a_stopped_update_reports_nothing_and_is_finished_by_the_next(
+    star_of, database, monkeypatch
+):
+    feeds = {
+        "order_feed": [message(1, 9, True, "o1")],
+        "item_feed": [message(1, 9, "o2", "p1", "40", "2")],
+        "product_feed": [message(1, 30, "p1", "games")],
+    }
+    star, replace = star_of(**CORNER_SHOP, **feeds), database.replace
+    store_star(star, database, buckets=2)
+
+    def replace_all_but_the_fact(table, *arguments, **labels):
+        if table == "fact_orders":
+            raise Stopped
+        return replace(table, *arguments, **labels)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(database, "replace", replace_all_but_the_fact)
+        update_warehouse(database, star.raw, star)
+    assert "top_categories" not in database
+    finished_files = database["dim_products"].inputFiles()
+
+    update_warehouse(database, star.raw, star)
+    assert database["dim_products"].inputFiles() == finished_files
+    assert database["fact_orders"].count() == 6
+    assert ("games", 5, 900) in rows_of(database["top_categories"])
+
+
+def test_a_later_export_takes_the_place_of_the_earlier(spark, star_of, tmp_path):
+    assert current_export(spark, str(tmp_path)) is None
+    for star in (star_of(), star_of(**CORNER_SHOP)):
+        export_dashboard_model(star, str(tmp_path))
+    days = spark.read.parquet(f"{current_export(spark, str(tmp_path))}/dim_date")
+    assert days.count() == 20
+    assert days.where("day_key = 20180124").first().day_name == "Wednesday"

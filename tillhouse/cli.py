@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalogue import named_queries
 from tillhouse.functions.parsing import ReadingRules
+from tillhouse.models.backtests import BACKTESTS
 from tillhouse.plans.end_to_end import exports_to_monthly_revenue
+from tillhouse.plans.export import export_dashboard_model
 from tillhouse.plans.nightly import NightlyLoads
-from tillhouse.plans.publish import publish_kpi_reports
+from tillhouse.plans.publish import QUESTIONS, ask, publish_kpi_reports
 from tillhouse.plans.refresh import refresh_warehouse
+from tillhouse.plans.update import update_warehouse, warehouse_state
+from tillhouse.quality.comparison import compare_warehouses
 from tillhouse.quality.validation import FINDINGS_TABLE
 from tillhouse.session import create_session
 from tillhouse.sources.csv_exports import read_export_lines
@@ -58,6 +62,46 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publish_kpi_reports(_database(spark, options), _star(spark, options))
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the feeds' finished days into the stored star schema, check it and report on it."""
+    database, feeds = _database(spark, options), ShopFolder(spark, options.feeds)
+    update_warehouse(database, feeds, _star(spark, options), options.through)
+    return warehouse_state(database)
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the keys whose rows differ from those of an earlier stored star schema."""
+    earlier = Database(spark, options.earlier, options.earlier_location)
+    return compare_warehouses(earlier, _database(spark, options))
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the stored star schema for dashboard tools, and print where the files are."""
+    star = _star(spark, options).stored_in(_database(spark, options))
+    print(export_dashboard_model(star, options.output))
+
+
+def _ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run one key report or check on the stored star schema."""
+    return ask(_database(spark, options), options.name, _star(spark, options))
+
+
+def _model(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Train a model on the stored star schema, and store its predictions and its quality."""
+    database = _database(spark, options)
+    backtest = BACKTESTS[options.name](_star(spark, options).stored_in(database))
+    database.replace(f"{options.name}_predictions", backtest.reported(database))
+    return database[f"{options.name}_quality"]
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of replaced and abandoned table versions, which are safe to delete."""
+    database = _database(spark, options)
+    for table in database.tables():
+        for path in database.superseded_paths(table):
+            print(path)
+
+
 def _exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take untidy CSV exports through raw tables and the star schema to the monthly report."""
     lines = read_export_lines(spark, options.csv)
@@ -119,6 +163,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--buckets", type=int, help="default: from the size of the orders")
     refresh.add_argument("--resume", action="store_true", help="continue a build that stopped")
     command(_publish, raw)
+    update = command(_update, raw)
+    update.add_argument("--feeds", required=True, help="folder with the feeds as <table>.parquet")
+    update.add_argument("--through", required=True, type=date.fromisoformat, help="last whole day")
+    compare = command(_compare, database)
+    compare.add_argument("earlier", help="catalog name of the database to compare with")
+    compare.add_argument("--earlier-location", help="its folder (default: the catalog's choice)")
+    command(_dashboard, raw).add_argument("output", help="folder to put the export under")
+    command(_ask, raw).add_argument("name", choices=QUESTIONS)
+    command(_model, raw).add_argument("name", choices=BACKTESTS)
+    command(_superseded, database)
     command(_exports, database, reading).add_argument("csv", help=_CSV_HELP)
     preview = command(_preview, database)
     preview.add_argument("table")

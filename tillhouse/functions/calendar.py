@@ -36,7 +36,7 @@ CALENDAR_FIELDS = {
 def calendar_fields(day: Column | str, *names: str) -> list[Column]:
     """The named fields of the calendar dimension, or all of them, computed from a date.
 
-    Reports use this instead of joining ``dim_date``: the answer is the same and needs no join.
+    Where no ``dim_date`` is stored, this gives the same answer as joining one would.
     """
     return [CALENDAR_FIELDS[name](day).alias(name) for name in names or CALENDAR_FIELDS]
 

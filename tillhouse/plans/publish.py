@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.joins import union_all
-from tillhouse.quality.validation import report_findings
+from tillhouse.quality.validation import EXPECTED, report_findings, validate
 from tillhouse.reports import customers, products, revenue, trends
 from tillhouse.sources.database import Database
 from tillhouse.sources.layout import Layout
@@ -25,6 +25,18 @@ KPI_REPORTS = {
     "repeat_customer_rate": (customers.repeat_customer_rate, "total_customers"),
     "customer_retention": (customers.customer_retention, "total_customers"),
 }
+QUESTIONS = (*KPI_REPORTS, *EXPECTED)
+
+
+def ask(database: Database, name: str, source: Star | None = None) -> DataFrame:
+    """Run one key report or one check on the tables as they are stored, and change none.
+
+    Raw tables, where one is needed, come from ``database`` too unless ``source`` has them.
+    """
+    if name not in QUESTIONS:
+        raise ValueError(f"{name!r} is none of {', '.join(QUESTIONS)}")
+    star = (source or Star(database)).stored_in(database)
+    return KPI_REPORTS[name][0](star) if name in KPI_REPORTS else validate(star, [name])
 
 
 def publish_kpi_reports(database: Database, source: Star | None = None) -> DataFrame:
@@ -36,9 +48,14 @@ def publish_kpi_reports(database: Database, source: Star | None = None) -> DataF
     star = (source or Star(database)).stored_in(database)
     report_findings(star, database)
     star.share_customer_totals()
-    delivered = database.replace_all({name: run(star) for name, (run, _) in KPI_REPORTS.items()})
+    database.replace_all({name: run(star) for name, (run, _) in KPI_REPORTS.items()})
+    return report_totals(database)
+
+
+def report_totals(database: Database) -> DataFrame:
+    """The rows and the control total of each stored key report."""
     return union_all(
-        delivered[name].agg(
+        database[name].agg(
             F.lit(name).alias("report_name"),
             F.count("*").alias("row_count"),
             money_sum(control).alias("control_total"),

@@ -2,13 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import end_to_end, publish, refresh
+from tillhouse.incremental.queries import BACKLOG_BATCHES
+from tillhouse.plans import end_to_end, export, publish, refresh, update
+from tillhouse.quality import comparison
 from tillhouse.sources.database import Database
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.shop import ShopFolder
 from tillhouse.warehouse import inspection
 from tillhouse.warehouse.star import Star
 
 
+def _built(spark: SparkSession, data_dir: str) -> Database:
+    database = Database.in_scratch(spark)
+    refresh.store_star(Star.from_folder(spark, data_dir), database)
+    return database
+
+
+def _updated(spark: SparkSession, data_dir: str) -> Database:
+    shop, database = ShopFolder(spark, data_dir), _built(spark, data_dir)
+    update.update_warehouse(database, shop, Star(shop), max_batches=BACKLOG_BATCHES)
+    return database
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the whole star, and summarize what was stored."""
     database = Database.in_scratch(spark)
@@ -18,16 +33,12 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star arranged for joins and lookups, and try a lookup on each such column."""
-    database = Database.in_scratch(spark)
-    refresh.store_star(Star.from_folder(spark, data_dir), database)
-    return inspection.lookup_summary(database)
+    return inspection.lookup_summary(_built(spark, data_dir))
 
 
 def publish_kpi_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, publish the key reports from it, and list their control totals."""
-    star, database = Star.from_folder(spark, data_dir), Database.in_scratch(spark)
-    refresh.store_star(star, database)
-    return publish.publish_kpi_reports(database, source=star)
+    return publish.publish_kpi_reports(_built(spark, data_dir), Star.from_folder(spark, data_dir))
 
 
 def csv_to_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +50,19 @@ def csv_to_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales by month, state and category with every subtotal, for dashboards."""
     return publish.publish_sales_cube(Star.from_folder(spark, data_dir), Database.in_scratch(spark))
+
+
+def daily_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, merge all four feeds into it, and sum up its tables, reports and checks."""
+    return update.warehouse_state(_updated(spark, data_dir))
+
+
+def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that differ between the star as built and the star after all the feeds."""
+    return comparison.compare_warehouses(_built(spark, data_dir), _updated(spark, data_dir))
+
+
+def export_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the star with integer keys and unknown members, and measure each of its joins."""
+    star, folder = Star.from_folder(spark, data_dir), scratch_folder(spark, "export")
+    return export.join_summary(spark, export.export_dashboard_model(star, folder))

@@ -1,9 +1,15 @@
 """The outcomes of the multi-step jobs stated in DuckDB SQL, as a second opinion for the tests."""
 
+from collections.abc import Sequence
+
+from tillhouse.functions.calendar import CALENDAR_FIELDS
+from tillhouse.incremental.sql import after_feeds
+from tillhouse.quality.sql import VALIDATE_WAREHOUSE
 from tillhouse.reports import sql as reports
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.sql import CSV_EXTRACT_LOAD
-from tillhouse.warehouse.sql import cleaned, fact_of, money, over_star
+from tillhouse.warehouse.modelling import FACT_COLUMNS
+from tillhouse.warehouse.sql import FACT_ORDER_ITEMS, cleaned, fact_of, money, over_star
 from tillhouse.warehouse.storage import LOOKUP_COLUMNS
 
 _ALL = " UNION ALL ".join
@@ -82,3 +88,64 @@ CSV_TO_MONTHLY_REVENUE = f"""
     SELECT year(order_date)::INT AS "year", month(order_date)::INT AS "month",
            monthname(order_date) AS month_name, {reports.ORDER_MEASURES}
     FROM {fact_of(_loaded("raw_orders"), _loaded("raw_order_items"))} GROUP BY ALL"""
+
+DAILY_WAREHOUSE_UPDATE = after_feeds(f"""
+    SELECT 'table' AS output_kind, table_name AS output_name, row_count,
+           {money("null_cells")} AS control_total
+    FROM ({BUILD_WAREHOUSE})
+    UNION ALL SELECT 'report', * FROM ({PUBLISH_KPI_REPORTS})
+    UNION ALL SELECT 'check', check_name, observed, NULL FROM ({VALIDATE_WAREHOUSE})
+              WHERE NOT ends_with(check_name, '_count')""")
+
+
+def _differences(table: str, columns: Sequence[str]) -> str:
+    rows, key = over_star(f"FROM {_SOURCES[table]}"), columns[0]
+
+    def differ(listing: str) -> str:
+        before, after = (f"list_sort({listing} FILTER (side = {side}))" for side in (-1, 1))
+        return f"{before} IS DISTINCT FROM {after}"
+
+    names = ", ".join(f"if({differ(f'list(DISTINCT t.{c})')}, ['{c}'], [])" for c in columns)
+    revenue = "sum(side * total_revenue)" if "total_revenue" in columns else "NULL"
+    return f"""
+        SELECT '{table}' AS table_name, {key}::VARCHAR AS key_value,
+               if(min(side) = 1, 'added', if(max(side) = -1, 'removed', 'changed')) AS change_type,
+               count(*) FILTER (side = -1) AS rows_before, count(*) FILTER (side = 1) AS rows_after,
+               if(min(side) < max(side), flatten([{names}]), NULL) AS changed_columns,
+               {money(revenue)} AS revenue_change
+        FROM (SELECT *, r AS whole, -1 AS side FROM ({rows}) r
+              UNION ALL SELECT *, r, 1 FROM ({after_feeds(rows)}) r) t
+        GROUP BY {key} HAVING {differ("list(whole)")}"""
+
+
+COMPARE_WAREHOUSES = _ALL(
+    [
+        _differences("dim_customers", RAW_COLUMNS["raw_customers"]),
+        _differences("dim_products", RAW_COLUMNS["raw_products"]),
+        _differences("dim_date", ["date_key", *CALENDAR_FIELDS]),
+        _differences("fact_orders", FACT_COLUMNS),
+    ]
+)
+
+_MEMBERS = {
+    "dim_customers": (
+        "customer_id", "SELECT DISTINCT customer_id id FROM customers WHERE id <> ''"
+    ),
+    "dim_products": ("product_id", "SELECT DISTINCT product_id id FROM products WHERE id <> ''"),
+    "dim_date": ("order_date", f"FROM {reports.EVERY_DAY}"),
+}
+EXPORT_DASHBOARD_MODEL = over_star(
+    _ALL(
+        f"""SELECT '{fact}' AS fact_name, '{dimension}' AS dimension_name,
+                   (SELECT count(*) + 1 FROM ({members})) AS dimension_rows,
+                   count(*) AS joined_rows, count(DISTINCT [id]) AS used_members,
+                   {money("coalesce(sum(f.total_revenue), 0)")} AS total_revenue,
+                   count(*) - count(id) AS unknown_rows,
+                   {money("coalesce(sum(f.total_revenue) FILTER (id IS NULL), 0)")}
+                       AS unknown_revenue
+            FROM ({rows}) f LEFT JOIN ({members}) m(id) ON id = {reference}"""
+        for fact, rows in (("fact_orders", "FROM fact"), ("fact_order_items", FACT_ORDER_ITEMS))
+        for dimension, (reference, members) in _MEMBERS.items()
+        if (fact, dimension) != ("fact_orders", "dim_products")
+    )
+)

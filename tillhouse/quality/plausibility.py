@@ -12,20 +12,15 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.quality.keys import key_counts
 from tillhouse.schemas import ORDER_TIMES
-from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.modelling import FACT_COLUMNS, roll_up_items
+from tillhouse.warehouse.modelling import roll_up_items
 from tillhouse.warehouse.star import Star
 
 ORDER_STEPS = dict(zip(("purchase", "approval", "carrier", "delivery"), ORDER_TIMES))
 
 
 def negative_revenue(star: Star) -> DataFrame:
-    """The fact rows of the orders whose items add up to less than zero.
-
-    Such orders are rare, so they are found first, and only their rows are built.
-    """
-    negative = materialize(star.item_totals.where("total_revenue < 0"))
-    return star.orders.join(negative, "order_id").select(*FACT_COLUMNS)
+    """The fact rows of the orders whose items add up to less than zero."""
+    return star.rare_orders("total_revenue < 0")
 
 
 def reversed_steps(star: Star) -> DataFrame:

@@ -1,11 +1,19 @@
-"""Each check with its usual settings, run on a folder of raw tables."""
+"""Each check with its usual settings, run on a folder of raw tables.
+
+The checks of the build itself first store the tables that they look at, in a scratch database.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import keys, plausibility, profiling, validation
 from tillhouse.sources.database import Database
 from tillhouse.sources.shop import ShopFolder
-from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.star import STAR_TABLES, Star
+from tillhouse.warehouse.storage import store_tables
+
+
+def _stored(spark: SparkSession, data_dir: str, *tables: str) -> Star:
+    return store_tables(Star.from_folder(spark, data_dir), Database.in_scratch(spark), *tables)
 
 
 def raw_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +74,7 @@ def dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw orders beside the number of fact rows."""
-    return validation.count_reconciliation(Star.from_folder(spark, data_dir))
+    return validation.count_reconciliation(_stored(spark, data_dir, "fact_orders"))
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +94,9 @@ def missing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders without a calendar row."""
-    return validation.missing_date_keys(Star.from_folder(spark, data_dir))
+    return validation.missing_date_keys(_stored(spark, data_dir, "fact_orders", "dim_date"))
 
 
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checks on sizes, grain, revenue, dates and joins, one per row."""
-    return validation.validate(Star.from_folder(spark, data_dir))
+    return validation.validate(_stored(spark, data_dir, *STAR_TABLES))

@@ -1,6 +1,7 @@
 """The checks that follow every build: sizes, grain, revenue, dates and joins."""
 
 import logging
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillhouse.warehouse.star import Star
 FINDINGS_TABLE = "warehouse_checks"
 
 # What each check should observe. Sizes are only reported, and neither pass nor fail.
-_EXPECTED = {
+EXPECTED = {
     "dim_customers_count": "NULL",
     "dim_date_count": "NULL",
     "raw_orders_count": "NULL",
@@ -74,14 +75,12 @@ def _order_checks(star: Star) -> DataFrame:
     per_id = star.fact_orders.groupBy("order_id").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(total_revenue < 0) AS negative"),
-        F.expr("count_if(order_date IS NULL) AS undated"),
     )
     return _counts(
         per_id,
         fact_orders_count="row_count",
         duplicate_order_ids="row_count > 1",
         negative_revenue_orders="negative",
-        missing_order_dates="undated",
     )
 
 
@@ -99,6 +98,7 @@ def _calendar_checks(star: Star) -> DataFrame:
     return _counts(
         compare_keys(star.orders, days, "order_date"),
         dim_date_count="right_rows",
+        missing_order_dates="if(key_value IS NULL, left_rows, 0)",
         missing_date_joins="left_unmatched",
     )
 
@@ -113,22 +113,25 @@ def missing_date_keys(star: Star) -> DataFrame:
     return _calendar_checks(star).select("missing_date_joins")
 
 
-def validate(star: Star) -> DataFrame:
-    """One row per check, with the count it observed and whether it passed.
-
-    Checks that group by the same key share one pass.
-    """
-    observed = side_by_side(
-        row_count(star.raw["raw_orders"], "raw_orders_count"),
-        row_count(duplicate_keys(star.dim_products, "product_id"), "duplicate_product_ids"),
-        _order_checks(star),
-        _customer_checks(star),
-        _calendar_checks(star),
-    )
-    checks = ", ".join(f"'{name}', {name}, {name} = {goal}" for name, goal in _EXPECTED.items())
-    return observed.selectExpr(
-        f"stack({len(_EXPECTED)}, {checks}) AS (check_name, observed, passed)"
-    )
+def _passes(star: Star, wanted: set[str]) -> Iterator[DataFrame]:
+    """One-row summaries with all the wanted counts. Those that group by one key share a pass."""
+    if "raw_orders_count" in wanted:
+        yield row_count(star.raw["raw_orders"], "raw_orders_count")
+    if "duplicate_product_ids" in wanted:
+        yield row_count(duplicate_keys(star.dim_products, "product_id"), "duplicate_product_ids")
+    if wanted & {"fact_orders_count", "duplicate_order_ids", "negative_revenue_orders"}:
+        yield _order_checks(star)
+    if wanted & {"dim_customers_count", "duplicate_customer_ids", "missing_customer_joins"}:
+        yield _customer_checks(star)
+    if wanted & {"dim_date_count", "missing_order_dates", "missing_date_joins"}:
+        yield _calendar_checks(star)
+
+
+def validate(star: Star, checks: Collection[str] = tuple(EXPECTED)) -> DataFrame:
+    """One row for each of the checks, with the count it observed and whether it passed."""
+    observed = side_by_side(*_passes(star, {*checks, *(EXPECTED[name] for name in checks)}))
+    rows = ", ".join(f"'{name}', {name}, {name} = {EXPECTED[name]}" for name in checks)
+    return observed.selectExpr(f"stack({len(checks)}, {rows}) AS (check_name, observed, passed)")
 
 
 def report_findings(star: Star, database: Database) -> DataFrame:

@@ -15,8 +15,7 @@ from tillhouse.warehouse.star import Star
 
 def revenue_by_calendar(star: Star, *fields: str) -> DataFrame:
     """Orders, revenue and mean order value by any fields of the calendar, in their order."""
-    periods = calendar_fields("order_date", *fields)
-    return order_measures(star.fact_orders, *periods).orderBy(*fields)
+    return order_measures(star.fact_with_calendar(), *fields).orderBy(*fields)
 
 
 def monthly_revenue(star: Star) -> DataFrame:

@@ -5,8 +5,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import calendar_fields
 from tillhouse.functions.parsing import DEFAULT_RULES, ReadingRules
 from tillhouse.schemas import PERSON
+from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import ShopFolder, Tables
 from tillhouse.warehouse import modelling
@@ -14,6 +16,7 @@ from tillhouse.warehouse.attribution import totals_by
 from tillhouse.warehouse.cleaning import clean
 
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "fact_orders")
+ADDED_ITEMS = "added_order_items"
 
 
 class Star:
@@ -33,12 +36,7 @@ class Star:
 
     def stored_in(self, database: Tables) -> "Star":
         """The same star, reading the four tables that a refresh has stored in ``database``."""
-        stored = Star(self.raw, self.rules)
-        for table in STAR_TABLES:
-            setattr(stored, table, database[table])
-        stored.orders = stored.fact_orders.select(*modelling.ORDER_COLUMNS)
-        stored.item_totals = stored.fact_orders.select("order_id", *modelling.MEASURES).distinct()
-        return stored
+        return StoredStar(self.raw, self.rules, database)
 
     def table(self, name: str) -> DataFrame:
         """A dimension or fact by name."""
@@ -95,6 +93,18 @@ class Star:
         unpriced = self.orders.withColumn("total_revenue", F.lit(0))
         return totals_by(unpriced, self.dim_customers, PERSON).select(PERSON, "total_orders")
 
+    def fact_with_calendar(self) -> DataFrame:
+        """The order fact with the calendar's fields, which are null for an undated order."""
+        return self.fact_orders.select("*", *calendar_fields("order_date"))
+
+    def rare_orders(self, condition: str) -> DataFrame:
+        """The fact rows whose measures meet a SQL condition that zeros and most orders do not.
+
+        They are found among the item totals first, and only their rows are built.
+        """
+        wanted = materialize(self.item_totals.where(condition))
+        return self.orders.join(wanted, "order_id").select(*modelling.FACT_COLUMNS)
+
     def share_customer_totals(self) -> None:
         """Compute the totals per customer now, once, for all the customer reports that follow."""
         self.customer_totals = materialize(self.customer_totals)
@@ -108,3 +118,49 @@ class Star:
         """The last day that a model may know about, as a literal; null if no order has a date."""
         day = self.orders.agg(F.date_sub(F.max("order_date"), days_held_out)).first()[0]
         return F.lit(day).cast("date")
+
+
+class StoredStar(Star):
+    """A star that answers from its stored tables as they are, and opens only those it needs."""
+
+    def __init__(self, raw: Tables, rules: ReadingRules, stored: Tables):
+        super().__init__(raw, rules)
+        self._stored = stored
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return self._stored["dim_customers"]
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return self._stored["dim_products"]
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._stored["dim_date"]
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return self._stored["fact_orders"]
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.fact_orders.select(*modelling.ORDER_COLUMNS)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """The raw items, and those that updates have added since the fact was last rebuilt."""
+        raw_items, stored = clean(self.raw["raw_order_items"], self.rules), self._stored
+        is_updated = isinstance(stored, Database) and "batch" in stored.labels("fact_orders")
+        return raw_items.unionByName(stored[ADDED_ITEMS]) if is_updated else raw_items
+
+    @cached_property
+    def item_totals(self) -> DataFrame:
+        return self.fact_orders.select("order_id", *modelling.MEASURES).distinct()
+
+    def fact_with_calendar(self) -> DataFrame:
+        days = self.dim_date.withColumnRenamed("date_key", "order_date")
+        return self.fact_orders.join(days, "order_date", "left")
+
+    def rare_orders(self, condition: str) -> DataFrame:
+        return self.fact_orders.where(condition)
