@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.reports import customers, delivery, loyalty, products, revenue, trends
+from tillhouse.reports import changes, customers, delivery, loyalty, products, revenue, trends
 from tillhouse.warehouse.star import Star
 
 
@@ -154,3 +154,8 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open and the overdue orders of every day."""
     return delivery.open_order_backlog(Star.from_folder(spark, data_dir))
+
+
+def revenue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change, split into volume, price and products gained or lost."""
+    return changes.revenue_changes(Star.from_folder(spark, data_dir))

@@ -1,6 +1,6 @@
 """The reports stated in DuckDB SQL, as a second opinion for the tests."""
 
-from tillhouse.warehouse.sql import money, over_star, quotient
+from tillhouse.warehouse.sql import FACT_ORDER_ITEMS, money, over_star, quotient
 
 _REVENUE = f"{money('sum(total_revenue)')} AS total_revenue"
 UNITS_AND_REVENUE = f"count(*) AS total_items_sold, {money('sum(price)')} AS total_product_revenue"
@@ -221,3 +221,20 @@ OPEN_ORDER_BACKLOG = over_star(f"""
                OR order_delivered_customer_date IS NOT NULL)
     ) ON order_date <= d AND d < closed
     GROUP BY d""")
+
+_VOLUME_EFFECT = quotient("(units - old_units) * old", "old_units")
+REVENUE_CHANGES = f"""
+    WITH sold AS (SELECT *, {MONTH_START} AS m FROM ({FACT_ORDER_ITEMS})
+                  WHERE product_id <> '' AND price IS NOT NULL AND order_date IS NOT NULL)
+    SELECT month_start, product_category_name,
+           {money("sum(old)")} AS previous_revenue, {money("sum(new)")} AS current_revenue,
+           {money("sum(if(old_units = 0, new, 0))")} AS gained_revenue,
+           {money("sum(if(units = 0, old, 0))")} AS lost_revenue,
+           {money(f"sum(if(stays, {_VOLUME_EFFECT}, 0))")} AS volume_effect,
+           {money(f"sum(if(stays, new - old - {_VOLUME_EFFECT}, 0))")} AS price_effect
+    FROM (SELECT (m + to_months(back))::DATE AS month_start, product_category_name, product_id,
+                 sum(1 - back) AS units, sum(back) AS old_units, min(back) < max(back) AS stays,
+                 sum(price * (1 - back)) AS new, sum(price * back) AS old
+          FROM sold, (VALUES (0), (1)) t(back) GROUP BY ALL)
+    WHERE month_start > (SELECT min(m) FROM sold) AND month_start <= (SELECT max(m) FROM sold)
+    GROUP BY ALL"""
