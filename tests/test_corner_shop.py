@@ -4,8 +4,10 @@ import pytest
 
 from tests.shops import CORNER_SHOP, write_shop
 from tillhouse import Star
-from tillhouse.quality import keys, validation
-from tillhouse.reports import customers, loyalty, products, revenue, trends
+from tillhouse.drilldowns.orders import orders_in_time_order
+from tillhouse.drilldowns.products import products_by_units
+from tillhouse.quality import keys, plausibility, validation
+from tillhouse.reports import customers, delivery, loyalty, products, revenue, trends
 
 EXPECTED = {
     revenue.business_overview: ["7 2039.99 291.43 2018-01-23 2018-02-10"],
@@ -42,9 +44,19 @@ EXPECTED = {
         "None 0 2 40.00 Low Value",
         "u3 0 1 0.00 Low Value",
     ],
+    plausibility.revenue_reconciliation: ["2080.99 30.00 11.00 0.00 2039.99 0.00 2039.99"],
     validation.missing_customers: ["2"],
     validation.date_range: ["2018-01-23 2018-02-10 3"],
 }
+UNORDERED = {
+    loyalty.cohort_retention: [
+        "2018-01-01 0 2 2 100.00",
+        "2018-01-01 1 2 1 50.00",
+        "2018-02-01 0 1 1 100.00",
+    ],
+    # With three people, the scores by rank are 1, 2 and 4.
+    loyalty.rfm_named_segments: ["u1 2 4 4 At Risk", "u2 1 1 2 Others", "u3 4 1 1 Others"],
+}
 
 
 def lines(frame):
@@ -65,6 +77,53 @@ def test_report(star, report):
     assert lines(report(star)) == EXPECTED[report]
 
 
+@pytest.mark.parametrize("report", UNORDERED)
+def test_unordered_report(star, report):
+    assert sorted(lines(report(star))) == UNORDERED[report]
+
+
+def test_sorted_listings(spark, star, awkward_dir):
+    orders = orders_in_time_order(spark, star.raw.path).select("order_id")
+    assert lines(orders) == ["o5", "o1", "o3", "o2", "o4", "o6", "o7"]
+    units = [row.units for row in products_by_units(spark, awkward_dir).collect()]
+    assert len(set(units)) > 5 and units == sorted(units, reverse=True)
+
+
+def test_sales_cube(star):
+    assert set(lines(products.sales_cube(star))) >= {
+        "all None None None 7 9 2029.99",
+        "month 2018-01-01 None None 2 4 1220.00",
+        "state None SP None 2 3 970.00",
+        "category None None books 2 3 620.00",
+        "month,category 2018-02-01 None toys 2 2 250.00",
+        "month,state,category 2018-01-01 RJ books 1 2 520.00",
+    }
+
+
+def test_delivery_times_and_backlog(star_of):
+    def order(name, status, *days):
+        bought, arrived, promised = (f"{day}/1/2023 12:00" if day else "" for day in days)
+        return (name, "c", status, bought, "", "", arrived, promised)
+
+    star = star_of(
+        raw_customers=[("c", "u", "SP")],
+        raw_orders=[
+            order("on time", "delivered", 1, 2, 2),
+            order("late", "delivered", 1, 4, 2),
+            order("slow", "delivered", 4, 11, 20),
+            order("lost", "shipped", 2, None, 3),
+            order("withdrawn", "canceled", 1, None, 2),
+        ],
+    )
+    assert lines(delivery.delivery_performance(star)) == ["SP 2023-01-01 3 1 3.67 3 7"]
+    assert sorted(lines(delivery.open_order_backlog(star))) == [
+        "2023-01-01 2 0",
+        "2023-01-02 2 0",
+        "2023-01-03 2 1",
+        "2023-01-04 2 1",
+    ]
+
+
 def test_fact_keeps_orders_without_items_and_drops_incomplete_items_from_the_total(star):
     measures = ("total_items", "product_revenue", "freight_revenue", "total_revenue")
     assert lines(star.fact_orders.select("order_id", *measures).orderBy("order_id")) == [
