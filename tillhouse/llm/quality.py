@@ -271,14 +271,22 @@ def _surest(
 
     rated = store(described.mapInArrow(rate, "doc_id long, content double, metadata double"))
     good = round(settings.per_round * _probability(prior))
-    for view in ("content", "metadata"):
-        picks = {}
+
+    def picks(view: str) -> Iterator[tuple[int, float]]:
         for target, count in ((1.0, good), (0.0, settings.per_round - good)):
             sureness = F.col(view) * (2 * target - 1)
             sure = rated.where(sureness >= _log_odds(settings.confidence))
-            picks |= {row.doc_id: target for row in sure.orderBy(-sureness, "doc_id").take(count)}
-        listed = pa.table([list(picks), list(picks.values())], schema=_PICKS)
-        yield _examples_for(described.sparkSession.createDataFrame(listed), described)
+            yield from (
+                (row.doc_id, target) for row in sure.orderBy(-sureness, "doc_id").take(count)
+            )
+
+    by_view = [dict(picks("content")), dict(picks("metadata"))]
+    either = by_view[0] | by_view[1]
+    listed = pa.table([list(either), list(either.values())], schema=_PICKS)
+    fetched = _examples_for(described.sparkSession.createDataFrame(listed), described)
+    for targets in by_view:
+        own = fetched.where(np.isin(fetched.doc_ids, list(targets)))
+        yield own._replace(targets=np.array([targets[doc_id] for doc_id in own.doc_ids], float))
 
 
 def _probability(log_odds: np.ndarray | float) -> np.ndarray:
