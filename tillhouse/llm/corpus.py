@@ -1,10 +1,13 @@
 """What all corpus operators share: reading tables, identifying documents, storing steps."""
 
 import math
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm import arrays
 from tillhouse.session import apply_defaults
 from tillhouse.sources.scratch import materialize, releasing_shuffles
 
@@ -47,6 +50,30 @@ def total_bytes(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
 
 
-def task_count(spark: SparkSession, work: float, per_task: float) -> int:
-    """Enough tasks for each to get ``per_task`` of the work, and at least the session's usual."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(work / per_task))
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks among which the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def group_count(spark: SparkSession, work: float, per_group: float) -> int:
+    """Enough groups for none to get over ``per_group`` of the work, and as many for every task."""
+    tasks = task_count(spark)
+    return tasks * max(1, math.ceil(work / per_group / tasks))
+
+
+def map_groups(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply a function to the rows of each ``group``, a number below some ``group_count``.
+
+    Unlike hashing, dealing so few groups in turn loads all tasks alike. A task's memory depends on
+    the size of one group, not on how many it gets.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in arrays.whole_groups(batches, "group"):
+            yield from map(function, groups)
+
+    tasks = task_count(rows.sparkSession)
+    dealt = rows.repartitionById(tasks, (F.col("group") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("group").mapInArrow(apply, schema)

@@ -6,7 +6,7 @@ and start from the deficits that the stretch before ends with, so the result is
 pass however the work is divided. The layout is planned on lengths alone; ids are shuffled once.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.arrays import Texts
-from tillhouse.llm.corpus import store, task_count
+from tillhouse.llm.corpus import group_count, map_groups, store
 from tillhouse.llm.round_robin import Schedule
 from tillhouse.llm.tokens import encoder_for
 from tillhouse.operators.running import running
 
 _PLACEMENT = "start long, length long, sequence_id long, offset long"
 _PIECES = f"doc_id long, copy long, source string, doc_tokens long, {_PLACEMENT}, ids binary"
-_TOKENS_PER_TASK = 1 << 23
+_TOKENS_PER_STRETCH = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -107,8 +107,7 @@ def plan_pieces(lengths: DataFrame, packing: Packing) -> DataFrame:
         "row", "copy - 1 AS copy", "queue", "end - doc_tokens AS begin", "end"
     )
 
-    tasks = task_count(spark, sum(tokens), _TOKENS_PER_TASK)
-    stretch = -(-schedule.windows // tasks)
+    stretch = -(-schedule.windows // group_count(spark, sum(tokens), _TOKENS_PER_STRETCH))
 
     def address(rows: pa.RecordBatch) -> pa.RecordBatch:
         """Repeat each document for every stretch that may be served some of its tokens."""
@@ -118,18 +117,16 @@ def plan_pieces(lengths: DataFrame, packing: Packing) -> DataFrame:
             windows[queues == queue] = schedule.near_window(queue, windows[queues == queue])
         first, last = (np.clip(windows + [-1, 1], 0, schedule.windows - 1) // stretch).T
         owner, place = arrays.expand(last - first + 1)
-        return rows.take(owner).append_column("task", pa.array(first[owner] + place, pa.int32()))
+        return rows.take(owner).append_column("group", pa.array(first[owner] + place))
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            rows = pa.concat_batches(received)
-            yield _fill_windows(rows, schedule, rows["task"][0].as_py() * stretch, stretch)
+    def fill(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return _fill_windows(rows, schedule, rows["group"][0].as_py() * stretch, stretch)
 
     addressed = lined_up.mapInArrow(
         lambda batches: map(address, batches),
-        "row long, copy long, queue int, begin long, end long, task int",
+        "row long, copy long, queue int, begin long, end long, group long",
     )
-    return addressed.repartitionById(tasks, "task").mapInArrow(fill, schema)
+    return map_groups(addressed, fill, schema)
 
 
 def _tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:

@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.arrays import Symbols, Texts
-from tillhouse.llm.corpus import store, task_count, total_bytes
+from tillhouse.llm.corpus import group_count, map_groups, store, total_bytes
 
 SPANS = "doc_id long, start int, end int"
 
 # A byte range of a document. Its key is first its anchor, and later names its shard.
 _RANGE = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
-_PACKETS = "task int, ranges binary"
+_PACKETS = "group long, ranges binary"
 _CROWDED = 0
-_RANGES_PER_TASK = 500_000
+_RANGES_PER_GROUP = 500_000
 _BYTES_PER_KEY = 8192
 
 
@@ -61,25 +61,27 @@ class Router:
         Anchors outnumber documents by hundreds, so they are shuffled in packets, not singly.
         """
         anchors = 2 * n_bytes / (self.window - self.anchor + 2)
-        tasks = task_count(pieces.sparkSession, anchors, _RANGES_PER_TASK)
+        groups = group_count(pieces.sparkSession, anchors, _RANGES_PER_GROUP)
 
         def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = arrays.in_portions(batches, "content", 1 << 16)
             for ranges in _gathered(map(self._anchored, parts)):
-                yield from self._sent_by_anchor(ranges, tasks)
+                for part, group in self._addressed(ranges):
+                    yield _packed(part, group % groups)
 
-        def assign(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def assign(packets: pa.RecordBatch) -> pa.RecordBatch:
             ranges = self._keyed(_unpacked(packets))
-            yield _packed(ranges, arrays.mix(ranges["doc_id"]) % tasks)
+            return _packed(ranges, arrays.mix(ranges["doc_id"]) % groups)
 
-        def merge(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def merge(packets: pa.RecordBatch) -> pa.RecordBatch:
             ranges = _merged(_unpacked(packets))
             spans = span_batch(ranges["doc_id"], ranges["start"], ranges["end"])
-            yield spans.append_column("key", pa.array(ranges["key"].astype(np.int64)))
+            return spans.append_column("key", pa.array(ranges["key"].astype(np.int64)))
 
-        by_anchor = pieces.mapInArrow(announce, _PACKETS).repartitionById(tasks, "task")
-        by_document = by_anchor.mapInArrow(assign, _PACKETS).repartitionById(tasks, "task")
-        return store(by_document.mapInArrow(merge, f"{SPANS}, key long"))
+        # Sorting makes a retried task see the same batches, and so repeat its output exactly.
+        by_anchor = pieces.sortWithinPartitions("doc_id", "start").mapInArrow(announce, _PACKETS)
+        by_document = map_groups(by_anchor, assign, _PACKETS)
+        return store(map_groups(by_document, merge, f"{SPANS}, key long"))
 
     def _anchored(self, pieces: pa.RecordBatch) -> np.ndarray:
         """One range for each run of consecutive windows with the same anchor."""
@@ -104,21 +106,23 @@ class Router:
         ranges["end"] = symbols.ends[last + self.window - 1] + shift
         return ranges
 
-    def _sent_by_anchor(self, ranges: np.ndarray, tasks: int) -> Iterator[pa.RecordBatch]:
-        """Send ranges to their anchor's task, but anchors that crowd this batch to one of its own.
+    def _addressed(self, ranges: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ranges with their group: the anchor's, or a spare one if the anchor crowds this batch.
 
-        The anchor's task still hears of those: of enough to see the crowd too, or, if the anchor
-        is the whole window, of all in the earliest document, which has no original in this batch.
+        The anchor's group still gets enough of a crowd to see that it is one. If the anchor is the
+        whole window, it gets the batch's earliest document instead, which in turn serves the
+        spare group as the original.
         """
         ranges, starts, sizes = _by_key(ranges)
         crowded = np.repeat(sizes >= self.crowd, sizes)
+        crowd, spare = ranges.compress(crowded), arrays.mix(ranges["doc_id"][:1])
         if self.anchor < self.window:
             home = arrays.expand(sizes)[1] < self.crowd
+            yield crowd, np.repeat(spare, len(crowd))
         else:
             home = ~crowded | _in_first_document(ranges, starts, sizes)
-        yield _packed(ranges.compress(home), ranges["key"][home] % tasks)
-        elsewhere = arrays.mix(ranges["doc_id"][:1]) % tasks
-        yield _packed(ranges.compress(crowded), np.repeat(elsewhere, crowded.sum()))
+            yield crowd, np.repeat(spare, len(crowd))
+        yield ranges.compress(home), ranges["key"][home]
 
     def _keyed(self, ranges: np.ndarray) -> np.ndarray:
         """Keep the ranges whose anchor is shared, keyed by where it first occurs."""
@@ -245,28 +249,28 @@ def _cut(documents: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join small arrays of ranges into ones of about a task's share."""
+    """Join small arrays of ranges into ones of about a group's share."""
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
         size += len(part)
-        if size >= _RANGES_PER_TASK:
+        if size >= _RANGES_PER_GROUP:
             yield np.concatenate(waiting)
             waiting, size = [], 0
     if size:
         yield np.concatenate(waiting)
 
 
-def _packed(ranges: np.ndarray, task: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(task)
-    starts, sizes = arrays.runs(task[order])
+def _packed(ranges: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(group)
+    starts, sizes = arrays.runs(group[order])
     packets = Texts(ranges.take(order).view(np.uint8), arrays.offsets(sizes) * _RANGE.itemsize)
-    tasks = task[order[starts]].astype(np.int32)
-    return pa.record_batch({"task": tasks, "ranges": packets.to_arrow()})
+    groups = group[order[starts]].astype(np.int64)
+    return pa.record_batch({"group": groups, "ranges": packets.to_arrow()})
 
 
-def _unpacked(packets: Iterable[pa.RecordBatch]) -> np.ndarray:
-    return np.frombuffer(b"".join(Texts.of(batch["ranges"]).data for batch in packets), _RANGE)
+def _unpacked(packets: pa.RecordBatch) -> np.ndarray:
+    return Texts.of(packets["ranges"]).data.view(_RANGE)
 
 
 def _by_key(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

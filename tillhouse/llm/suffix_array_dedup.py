@@ -6,8 +6,6 @@ transform and common prefixes are built column by column. Neighbouring suffixes
 threshold length form a block, and in each block only the earliest document keeps the string.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,11 +14,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays, passages
 from tillhouse.llm.arrays import Texts
 from tillhouse.llm.collection_bwt import SuffixIndex, build_indexes
-from tillhouse.llm.corpus import task_count, texts_of
+from tillhouse.llm.corpus import group_count, map_groups, texts_of
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import scratch_folder
 
-_TASK_BYTES = 1 << 22
+# Shards with about so much text in all are built together, and share each round's file.
+_GROUP_BYTES = 1 << 22
 # A read begins where the hash is least within this distance, or else after the longest stride.
 _CUT_RADIUS, _LONGEST_STRIDE = 24, 96
 
@@ -55,18 +54,18 @@ def remove_repeated_bytes(
     sharded, shards = passages.sharded_passages(texts, router, shard_bytes)
     folder = Folder(spark, scratch_folder(spark, "transforms")).uri
 
-    def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            rows = pa.Table.from_batches(received).sort_by("shard")
-            groups = zip(*arrays.runs(rows["shard"].to_numpy()))
-            reads = [_Reads(rows.slice(start, size), min_bytes) for start, size in groups]
-            indexes = build_indexes([shard.distinct for shard in reads], folder)
-            for index, shard in zip(indexes, reads, strict=True):
-                yield shard.repeated_spans(index)
-
-    tasks = min(shards, task_count(spark, shards * shard_bytes, _TASK_BYTES))
-    dealt = sharded.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-    spans = dealt.mapInArrow(repeated_spans, passages.SPANS)
+    def repeated_spans(group: pa.RecordBatch) -> pa.RecordBatch:
+        rows = group.sort_by("shard")
+        extents = zip(*arrays.runs(rows["shard"].to_numpy()))
+        reads = [_Reads(rows.slice(start, size), min_bytes) for start, size in extents]
+        indexes = build_indexes([shard.distinct for shard in reads], folder)
+        return pa.concat_batches(
+            [shard.repeated_spans(index) for index, shard in zip(indexes, reads)]
+        )
+
+    groups = group_count(spark, shards * shard_bytes, _GROUP_BYTES)
+    grouped = sharded.withColumn("group", F.col("shard") % groups)
+    spans = map_groups(grouped, repeated_spans, passages.SPANS)
     return passages.without_spans(texts, spans).drop("removed")
 
 
@@ -77,7 +76,7 @@ class _Reads:
     holds each ``distinct`` read once.
     """
 
-    def __init__(self, shard: pa.Table, window: int):
+    def __init__(self, shard: pa.RecordBatch, window: int):
         texts = Texts.of(shard["content"])
         cuts = np.union1d(texts.bounds[:-1], _local_minima(texts.data))
         passage = np.searchsorted(texts.bounds, cuts, "right") - 1
