@@ -4,11 +4,13 @@ Each stage takes a session, the documents that the stage before kept, and the da
 result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import minhash, mixing, packing, pii, quality, recipe, spans
-from tillhouse.llm.corpus import read_table, store
+from tillhouse.llm.corpus import read_table, store_result
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Repeats have just been removed, so the mixture is reached by leaving out, not by repeating.
@@ -57,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Further columns are dropped on the way."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs

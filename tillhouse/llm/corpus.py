@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.session import apply_defaults
-from tillhouse.sources.scratch import materialize, releasing_shuffles
+from tillhouse.sources.scratch import materialize, releasing_shuffles, scratch_scope
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +24,13 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows, compression="zstd")
 
 
+def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a job returns, and remove the steps that it stored on its way there."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, job())
+
+
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Leave out rows without a key, and of rows that share one keep the greatest ``content``.
 

@@ -20,6 +20,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.arrays import Texts
 from tillhouse.llm.corpus import store
 from tillhouse.llm.optimize import minimize
+from tillhouse.sources.scratch import scratch_scope
 
 _TRIGRAM_BITS, _CATEGORIES, _MEASURES, _LEVELS = 10, 128, 8, 16
 # A document's features are one byte each, and each view sees its own stretch of them.
@@ -123,6 +124,11 @@ def co_train(
     A document that is repeated is one example, and one without ``doc_id`` is none. Without any
     labels, the model gives every document a quality of one half.
     """
+    with scratch_scope(documents.sparkSession):
+        return _co_train(documents, labels, settings)
+
+
+def _co_train(documents: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
     given = labels.selectExpr("bigint(doc_id) AS doc_id", "double(quality) AS target").dropna()
     averaged = given.groupBy("doc_id").agg(F.avg("target").alias("target"))
     sample = store(averaged.orderBy(F.xxhash64("doc_id")).limit(settings.max_labels))
