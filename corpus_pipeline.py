@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import minhash, mixing, packing, pii, quality, recipe, spans
+from tillhouse.llm import minhash, mixing, packing, pii, quality, recipe
 from tillhouse.llm.corpus import read_table, store_result
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and count the characters anew. All rows stay."""
-    redacted = spans.redact(pii.find_personal_data(docs.select(*DOCUMENT_COLUMNS), pii.train()))
+    redacted = pii.redact_personal_data(docs.select(*DOCUMENT_COLUMNS), pii.train())
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -8,6 +8,7 @@ import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -132,12 +133,16 @@ def find_personal_data(documents: DataFrame, recognizer: Recognizer) -> DataFram
     or empty text has none. Every row is kept as it is, repeated or not, but for a column that was
     already named ``spans``.
     """
-    rank = {kind: place for place, kind in enumerate(recognizer.kinds)}
+    return spans.scan(documents, partial(_all_spans, recognizer))
+
 
-    def find(texts: pa.Array) -> Iterator[list[Span]]:
-        for text, learned in zip(texts.to_pylist(), recognizer.find(texts)):
-            ruled = [span for rule in RULES for span in rule.find(text)]
-            found = spans.with_learned(ruled, learned)
-            yield sorted(found, key=lambda span: (rank[span.kind], span.start))
+def redact_personal_data(documents: DataFrame, recognizer: Recognizer) -> DataFrame:
+    """The same rows, with a placeholder in the ``text`` for each span of ``find_personal_data``."""
+    return spans.redact(documents, partial(_all_spans, recognizer))
 
-    return spans.scan(documents, find)
+
+def _all_spans(recognizer: Recognizer, texts: pa.Array) -> Iterator[list[Span]]:
+    rank = {kind: place for place, kind in enumerate(recognizer.kinds)}
+    for text, learned in zip(texts.to_pylist(), recognizer.find(texts)):
+        found = spans.with_learned([span for rule in RULES for span in rule.find(text)], learned)
+        yield sorted(found, key=lambda span: (rank[span.kind], span.start))

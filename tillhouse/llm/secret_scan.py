@@ -11,6 +11,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from typing import Self
 
@@ -130,13 +131,18 @@ def find_secrets(documents: DataFrame, formats: Formats) -> DataFrame:
     empty text has none. Every row is kept as it is, repeated or not, but for a column that was
     already named ``spans``.
     """
+    return spans.scan(documents, partial(_all_spans, formats))
 
-    def find(texts: pa.Array) -> Iterator[list[Span]]:
-        for text in texts.to_pylist():
-            ruled = [span for rule in RULES for span in rule.find(text)]
-            yield sorted(spans.with_learned(ruled, formats.find(text)), key=lambda span: span.start)
 
-    return spans.scan(documents, find)
+def redact_secrets(documents: DataFrame, formats: Formats) -> DataFrame:
+    """The same rows, with a placeholder in the ``text`` for each span of ``find_secrets``."""
+    return spans.redact(documents, partial(_all_spans, formats))
+
+
+def _all_spans(formats: Formats, texts: pa.Array) -> Iterator[list[Span]]:
+    for text in texts.to_pylist():
+        ruled = [span for rule in RULES for span in rule.find(text)]
+        yield sorted(spans.with_learned(ruled, formats.find(text)), key=lambda span: span.start)
 
 
 def _bits_by_chance(token: str) -> float:

@@ -28,6 +28,10 @@ class Span(NamedTuple):
     learned: bool = False
 
 
+# Given some texts, none of them null, returns the spans of each.
+Finder = Callable[[pa.Array], Iterable[list[Span]]]
+
+
 @dataclass(frozen=True)
 class Rule:
     """Finds a pattern's leftmost matches that do not overlap, and drops those not ``valid``.
@@ -55,30 +59,30 @@ def with_learned(ruled: Sequence[Span], learned: Iterable[Span]) -> list[Span]:
     return [*ruled, *(s for s in learned if reach[bisect_left(starts, s.start + 1)] < s.end)]
 
 
-def scan(documents: DataFrame, find: Callable[[pa.Array], Iterable[list[Span]]]) -> DataFrame:
-    """Add the column ``spans``, given a function from some texts to the spans of each."""
+def scan(documents: DataFrame, find: Finder) -> DataFrame:
+    """Add the column ``spans``, with what is found in each ``text``."""
 
     @F.arrow_udf(SPAN_LIST)
-    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = (texts[rows].fill_null("") for rows in arrays.portions(texts))
-            yield pa.array([found for part in parts for found in find(part)], _ARROW_SPAN_LIST)
+    def spans(texts: pa.Array) -> pa.Array:
+        return pa.array(_found_in(texts, find), _ARROW_SPAN_LIST)
 
     return documents.withColumn("spans", spans(F.col("text").cast("string")))
 
 
-def redact(scanned: DataFrame) -> DataFrame:
-    """Replace each of a text's ``spans`` by its kind, as in ``[EMAIL]``, and drop that column.
+def redact(documents: DataFrame, find: Finder) -> DataFrame:
+    """Replace what is found in each ``text`` by its kind, as in ``[EMAIL]``.
 
     Spans that overlap give one placeholder, of the kind that starts first. A null text stays null.
     """
 
     @F.arrow_udf("string")
-    def redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_redacted, texts.to_pylist(), spans.to_pylist()), pa.string())
+    def changed(texts: pa.Array) -> pa.Array:
+        pairs = zip(texts, _found_in(texts, find))
+        return pa.array(
+            [_redacted(t.as_py(), found) if found else None for t, found in pairs], "str"
+        )
 
-    affected = F.when(F.size("spans") > 0, F.col("text"))
-    return scanned.withColumn("text", F.coalesce(redacted(affected, "spans"), "text")).drop("spans")
+    return documents.withColumn("text", F.coalesce(changed(F.col("text").cast("string")), "text"))
 
 
 def report(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -100,12 +104,15 @@ def report(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _redacted(text: str | None, spans: list[dict]) -> str | None:
-    if text is None:
-        return None
+def _found_in(texts: pa.Array, find: Finder) -> Iterator[list[Span]]:
+    for rows in arrays.portions(texts):
+        yield from find(texts[rows].fill_null(""))
+
+
+def _redacted(text: str, spans: Iterable[Span]) -> str:
     parts, done = [], 0
-    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-        if span["start"] >= done:
-            parts += text[done : span["start"]], f"[{span['kind'].upper()}]"
-        done = max(done, span["end"])
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if span.start >= done:
+            parts += text[done : span.start], f"[{span.kind.upper()}]"
+        done = max(done, span.end)
     return "".join([*parts, text[done:]])
