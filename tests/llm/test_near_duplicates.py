@@ -126,5 +126,5 @@ def test_edit_groups_equal_those_of_all_pairs(spark):
         if within_edits(texts[a], texts[b], min(16, max(len(texts[a]), len(texts[b])) // 100))
     ]
     expected = brute_force.smallest_reachable(texts, links)
-    assert bag(edit_groups(documents(spark, rows))) == bag(expected.items())
+    assert bag(edit_groups(documents(spark, rows)).drop("fingerprint")) == bag(expected.items())
     assert rows_of(edit_groups(documents(spark, []))) == []

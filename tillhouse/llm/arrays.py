@@ -133,6 +133,11 @@ class Texts(NamedTuple):
         return Symbols(range_hashes(self.data, starts, ends), starts, ends, first)
 
 
+def binary_rows(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix of bytes as a binary column."""
+    return Texts(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_arrow()
+
+
 def portions(column: pa.Array | pa.ChunkedArray, size: int = 1 << 19) -> Iterator[slice]:
     """Cut a text column into slices of about ``size`` bytes, which bounds the working memory."""
     before = offsets(pc.binary_length(column).fill_null(0).to_numpy())[:-1]

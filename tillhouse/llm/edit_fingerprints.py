@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, stars
 from tillhouse.llm.arrays import Texts
-from tillhouse.llm.corpus import store, texts_of
+from tillhouse.llm.corpus import store, store_result, texts_of
 
 # Characters are folded onto the symbols below the one that marks the end of a text.
 _END = 255
@@ -53,8 +53,7 @@ class EditEmbedding:
 
         @F.arrow_udf("binary")
         def fingerprints(texts: pa.Array) -> pa.Array:
-            embedded = self.embed(texts)
-            return Texts(embedded.ravel(), np.arange(len(texts) + 1) * embedded.shape[1]).to_arrow()
+            return arrays.binary_rows(self.embed(texts))
 
         return fingerprints(text)
 
@@ -74,12 +73,12 @@ class EditEmbedding:
         return embedded
 
     def sketch(self, documents: pa.RecordBatch) -> pa.RecordBatch:
-        """Each document's size in bytes, a digest of its text, and its buckets."""
+        """Each document's size in bytes, a digest of its text, its buckets and its fingerprint."""
         contents = documents["text"].cast(pa.large_binary())
         digests = [blake2b(content.as_buffer(), digest_size=16).digest() for content in contents]
-        bands = self.embed(documents["text"])[:, self._bands]
-        sizes = np.diff(Texts.of(contents).bounds)
-        return stars.sketch_batch(documents["doc_id"], sizes, digests, bands)
+        sizes, embedded = np.diff(Texts.of(contents).bounds), self.embed(documents["text"])
+        sketches = stars.sketch_batch(documents["doc_id"], sizes, digests, embedded[:, self._bands])
+        return sketches.append_column("fingerprint", arrays.binary_rows(embedded))
 
     def _walk(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Take all walks over all texts in step. Each sample is a step and what was read there."""
@@ -159,7 +158,7 @@ def edit_groups(
     embedding: EditEmbedding = EditEmbedding(),
     block_bytes: int = 1 << 21,
 ) -> DataFrame:
-    """Group the documents that chains of a few character edits connect.
+    """Fingerprint the documents, and group those that chains of a few character edits connect.
 
     Links are confirmed exactly. One is missed only if all walks over its texts stay out of step for
     much of their length. A null text is empty, and equal texts are always linked. A row without
@@ -174,8 +173,8 @@ def edit_groups(
         block_bytes: about the most text that a task compares at once. No result depends on it.
 
     Returns:
-        Per document: ``doc_id`` and ``group_id``, the smallest id in its group. No rows for no
-        documents.
+        Per document: ``doc_id``, ``group_id``, the smallest id in its group, and ``fingerprint``.
+        No rows for no documents.
     """
 
     def judge(block: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -194,9 +193,13 @@ def edit_groups(
 
         return linked
 
-    texts = texts_of(documents)
-    sketches = store(texts.mapInArrow(lambda batches: map(embedding.sketch, batches), stars.SKETCH))
-    return stars.confirmed_groups(texts, sketches, judge, block_bytes).drop("size")
+    def grouped() -> DataFrame:
+        texts, schema = texts_of(documents), f"{stars.SKETCH}, fingerprint binary"
+        sketches = store(texts.mapInArrow(lambda batches: map(embedding.sketch, batches), schema))
+        groups = stars.confirmed_groups(texts, sketches, judge, block_bytes).drop("size")
+        return groups.join(sketches.select("doc_id", "fingerprint"), "doc_id")
+
+    return store_result(documents.sparkSession, grouped)
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, grid
-from tillhouse.llm.corpus import store
+from tillhouse.llm.corpus import store, task_count
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 
@@ -129,7 +129,9 @@ def _confirm(seats: DataFrame, texts: DataFrame, judge: Judge) -> DataFrame:
             node, root = np.concatenate([_settle(block, judge) for block in blocks], axis=1)
             yield pa.record_batch({"node": node, "root": root})
 
-    dealt = seats.join(texts, "doc_id").repartition("centre", "block")
+    # Near copies compress so well that Spark, going by bytes, would give one task all the work.
+    tasks = task_count(texts.sparkSession)
+    dealt = seats.join(texts, "doc_id").repartition(tasks, "centre", "block")
     ordered = dealt.sortWithinPartitions("centre", "block", "doc_id")
     return store(ordered.mapInArrow(confirm, "node long, root long"))
 
