@@ -33,6 +33,8 @@ _PACKETS = "group long, ranges binary"
 _CROWDED = 0
 _RANGES_PER_GROUP = 500_000
 _BYTES_PER_KEY = 8192
+# The windows that crowd one batch are spread over so many groups.
+_SPARE_GROUPS = 16
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,7 @@ class Router:
         """Ranges with their group: the anchor's, or a spare one if the anchor crowds this batch.
 
         The anchor's group still gets enough of a crowd to see that it is one. If the anchor is the
-        whole window, it gets the batch's earliest document instead, which in turn serves the
+        whole window, it gets the batch's earliest document instead, which in turn serves every
         spare group as the original.
         """
         ranges, starts, sizes = _by_key(ranges)
@@ -121,7 +123,10 @@ class Router:
             yield crowd, np.repeat(spare, len(crowd))
         else:
             home = ~crowded | _in_first_document(ranges, starts, sizes)
-            yield crowd, np.repeat(spare, len(crowd))
+            yield crowd, spare + (arrays.mix(crowd["doc_id"]) >> 32) % _SPARE_GROUPS
+            originals = ranges.take(_earliest(ranges, starts, sizes)[sizes >= self.crowd])
+            every_spare = spare + np.arange(_SPARE_GROUPS, dtype=np.uint64)
+            yield np.repeat(originals, _SPARE_GROUPS), np.tile(every_spare, len(originals))
         yield ranges.compress(home), ranges["key"][home]
 
     def _keyed(self, ranges: np.ndarray) -> np.ndarray:
