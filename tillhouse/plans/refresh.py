@@ -22,6 +22,9 @@ def store_star(
     Runs are numbered. A fresh run begins a build, and each table is labelled with its build and run
     in the same step that makes it visible. With ``resume``, the run continues the latest build
     instead: it keeps that build's finished tables and bucket count and builds the other tables.
+
+    Of the versions that this process stored before, only the one just replaced stays, for readers
+    that are still at it.
     """
     runs = Journal(database.spark, database.location, "run")
     last_run = runs.last() or 0
@@ -35,6 +38,7 @@ def store_star(
     def store(table: str) -> None:
         shared = build["buckets"] if table in ("fact_orders", "dim_customers") else None
         store_table(star, table, database, shared, build=build["build"], run=run)
+        database.expire(table, keep=2)
 
     pending = [t for t in STAR_TABLES if database.labels(t).get("build") != build["build"]]
     for_each_concurrently(database.spark, store, pending)

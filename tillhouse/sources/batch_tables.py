@@ -226,9 +226,7 @@ class MergeTable(BatchTable):
 
     def _last_snapshot(self, through: int | None = None) -> int | None:
         """The batch after which the latest finished snapshot was taken."""
-        number = self._snapshots_taken.last()
-        if through is not None:
-            number = max(self._snapshots_taken.numbers(through=through + 1), default=None)
+        number = self._snapshots_taken.last(None if through is None else through + 1)
         return None if number is None else number - 1
 
     def _take_snapshot(self, batch: int, rows: DataFrame) -> None:

@@ -5,8 +5,10 @@ halfway therefore leaves the table as it was, and no job has to overwrite anythi
 """
 
 import json
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Iterator
 from functools import lru_cache
+from itertools import takewhile
 from typing import Any
 from uuid import uuid4
 
@@ -34,16 +36,11 @@ class Journal:
 
     def numbers(self, after: int | None = None, through: int | None = None) -> list[int]:
         """The numbers of the finished writes, or of a range of them, ascending."""
-        low, high = -1 if after is None else after, float("inf") if through is None else through
-        pages = (
-            p for p in self._folder("").numbers() if low // _PAGE_SIZE <= p <= high / _PAGE_SIZE
-        )
-        return [n for page in pages for n in self._folder(page).numbers() if low < n <= high]
+        return list(takewhile(lambda n: after is None or n > after, self._back_from(through)))[::-1]
 
-    def last(self) -> int | None:
-        """The highest number, if there is any."""
-        pages = (self._folder(page).numbers() for page in reversed(self._folder("").numbers()))
-        return next((numbers[-1] for numbers in pages if numbers), None)
+    def last(self, through: int | None = None) -> int | None:
+        """The highest number, or the highest up to ``through``, if there is any."""
+        return next(self._back_from(through), None)
 
     def unused_path(self, number: int) -> str:
         """Where to put the data of one attempt at a write."""
@@ -73,6 +70,12 @@ class Journal:
             Folder(self._spark, path).remove()
             _own_paths.discard(path)
 
+    def _back_from(self, through: int | None) -> Iterator[int]:
+        highest = math.inf if through is None else through
+        for page in reversed(self._folder("").numbers()):
+            if page * _PAGE_SIZE <= highest:
+                yield from (n for n in reversed(self._folder(page).numbers()) if n <= highest)
+
 
 class _Listing(Folder):
     """A folder to which numbered entries are only ever added."""
