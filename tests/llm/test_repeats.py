@@ -67,6 +67,18 @@ def test_removal_equals_brute_force(removals, case):
     removals[case].result()
 
 
+def test_short_windows_over_few_symbols_where_nearly_every_anchor_is_crowded(spark):
+    draw = random.Random(2)
+    rows = [(n, " ".join(draw.choices("abé", (9, 3, 1), k=draw.randrange(60)))) for n in range(400)]
+    table, texts = documents(spark, rows, partitions=7), dict(rows)
+    words = remove_repeated_words(table, 12, shard_bytes=3000, broadcast_bytes=30_000, crowd=2)
+    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in words.collect()}
+    assert found == brute_force.without_repeated_words(texts, 12)
+    cut = remove_repeated_bytes(table, 21, shard_bytes=9000, crowd=5)
+    found = {r.doc_id: (r.n_bytes, len(r.spans), r.kept) for r in cut.collect()}
+    assert found == brute_force.without_repeated_bytes(texts, 21)
+
+
 def test_word_query_on_generated_documents(spark, sample_dir, sample_texts):
     expected = brute_force.without_repeated_words(sample_texts, 50)
     assert bag(queries.repeated_word_runs(spark, sample_dir)) == bag(
