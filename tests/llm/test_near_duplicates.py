@@ -58,6 +58,14 @@ def test_query_on_generated_documents(spark, sample_dir, sample_texts):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == expected
 
 
+@pytest.mark.parametrize(("own_words", "groups"), [(3, 1), (7, 39_990)])
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, own_words, groups):
+    own = f"transform(sequence(1, {own_words}), n -> concat(n, '-', id % 39990))"
+    text = f"concat_ws(' ', '{prose('template', 44)}', {own}, if(id < 10, 'again', NULL))"
+    pages = spark.range(40_000).selectExpr("id AS doc_id", f"{text} AS text")
+    assert near_duplicate_groups(pages).where("kept").count() == groups
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     table = documents(spark, odd_rows())
     kept = drop_near_duplicates(table)
@@ -126,5 +134,6 @@ def test_edit_groups_equal_those_of_all_pairs(spark):
         if within_edits(texts[a], texts[b], min(16, max(len(texts[a]), len(texts[b])) // 100))
     ]
     expected = brute_force.smallest_reachable(texts, links)
-    assert bag(edit_groups(documents(spark, rows)).drop("fingerprint")) == bag(expected.items())
+    found = edit_groups(documents(spark, rows), block_bytes=4000)
+    assert bag(found.drop("fingerprint")) == bag(expected.items())
     assert rows_of(edit_groups(documents(spark, []))) == []

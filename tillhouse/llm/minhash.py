@@ -13,12 +13,13 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, stars
 from tillhouse.llm.arrays import Texts
 from tillhouse.llm.corpus import one_row_per_id, store, texts_of
+from tillhouse.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -91,6 +92,39 @@ class MinHash:
 
         return linked
 
+    def screen(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Keep the members of stars whose rarest shingles leave room for a link.
+
+        Linked sets share one of the rarest ``1 - t`` of each, which is even one of the rarest
+        ``(1 - t) / (1 + t)`` of the smaller (Xiao et al., 2008). So pages that crowd into a bucket
+        through a mere template drop out, and only those that can be the smaller one need to ask.
+        """
+
+        def listed(rows: pa.RecordBatch) -> pa.RecordBatch:
+            sets = list(self.shingle_sets(rows["text"]))
+            doc_ids = np.repeat(rows["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
+            return pa.record_batch({"doc_id": doc_ids, "shingle": np.concatenate(sets).view("i8")})
+
+        concerned = lookup(texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
+        shingles = concerned.mapInArrow(
+            lambda batches: map(listed, arrays.in_portions(batches, "text")),
+            "doc_id long, shingle long",
+        )
+        own = Window.partitionBy("doc_id")
+        rarer = (F.row_number().over(own.orderBy("count", "shingle")) - 1) / F.count("*").over(own)
+        slack = 1 - self.threshold + 1e-6
+        rarest = store(
+            lookup(shingles, shingles.groupBy("shingle").count(), "shingle")
+            .withColumn("rarer", rarer)
+            .where((F.col("count") > 1) & (F.col("rarer") <= slack))
+            .withColumn("leads", F.col("rarer") <= slack / (1 + self.threshold))
+        )
+        links = rarest.groupBy("shingle").agg(F.expr("count(*) > 1 AND any(leads) AS may_link"))
+        linkable = lookup(rarest, links.where("may_link"), "shingle", "inner").groupBy("doc_id")
+        kept = members.join(store(linkable.agg(F.bool_or("leads").alias("leads"))), "doc_id")
+        fewer = kept.groupBy("centre").agg(F.expr("count_if(leads) < count_if(asks) AS fewer"))
+        return lookup(kept, fewer, "centre").withColumn("asks", F.expr("if(fewer, leads, asks)"))
+
     @cached_property
     def _bin_floors(self) -> np.ndarray:
         bins = self.bands * self.rows
@@ -124,7 +158,8 @@ def near_duplicate_groups(
     """
     texts = texts_of(documents)
     sketches = store(texts.mapInArrow(lambda batches: map(minhash.sketch, batches), stars.SKETCH))
-    return stars.confirmed_groups(texts, sketches, minhash.judge, block_size).select(
+    groups = stars.confirmed_groups(texts, sketches, minhash.judge, block_size, minhash.screen)
+    return groups.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("group_id").alias("component_id"),

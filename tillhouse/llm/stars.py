@@ -23,6 +23,8 @@ from tillhouse.operators.joins import lookup
 SKETCH = "doc_id long, size long, digest binary, buckets array<long>"
 # Given a block's texts, returns the test of one of them against others, all named by position.
 Judge = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Given members of stars and their texts, narrows down which must meet, without losing a link.
+Screen = Callable[[DataFrame, DataFrame], DataFrame]
 
 _MOST_IN_BLOCK = 250
 # Comparing across blocks copies each text to several, so those blocks are larger and fewer.
@@ -48,7 +50,11 @@ def sketch_batch(
 
 
 def confirmed_groups(
-    texts: DataFrame, sketches: DataFrame, judge: Judge, block_size: int
+    texts: DataFrame,
+    sketches: DataFrame,
+    judge: Judge,
+    block_size: int,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``size`` and ``group_id``, the smallest id that it is linked to.
 
@@ -58,6 +64,7 @@ def confirmed_groups(
             first of them is compared with others. A null digest is linked with nothing.
         judge: confirms the links between documents that share a bucket.
         block_size: the summed ``size`` of the documents that a task compares at once.
+        screen: thins out the stars that were cut into blocks, before those are compared.
     """
     first_copies = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
     originals = lookup(sketches, first_copies, "digest", "inner").where("doc_id = original")
@@ -67,10 +74,10 @@ def confirmed_groups(
 
     links = _confirm(_star_blocks(members), texts, judge)
     roots = connected_components(links)
-    split = members.where("blocks > 1").join(roots, F.col("doc_id") == F.col("node"), "left")
-    if not split.isEmpty():
-        grouped = split.withColumn("group_id", F.coalesce("root", "doc_id"))
-        roots = connected_components(roots.union(_confirm(_cross_blocks(grouped), texts, judge)))
+    unsettled = store(_unsettled(members, roots))
+    if not unsettled.isEmpty():
+        seats = _cross_blocks(store(screen(unsettled, texts)) if screen else unsettled)
+        roots = connected_components(roots.union(_confirm(seats, texts, judge)))
 
     documents = lookup(sketches.drop("buckets"), first_copies, "digest")
     return documents.join(roots, F.col("original") == F.col("node"), "left").select(
@@ -106,18 +113,29 @@ def _star_blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of split stars with several groups. Any missing link has an end that ``asks``."""
+    split = members.where("blocks > 1").join(roots, F.col("doc_id") == F.col("node"), "left")
+    grouped = split.withColumn("group_id", F.coalesce("root", "doc_id")).drop("node", "root")
+    mains = grouped.groupBy("centre").agg(
+        F.min_by("group_id", "doc_id").alias("main"), F.expr(
+            "min(group_id) < max(group_id) AS open"
+        )
+    )
+    in_open = lookup(grouped.where("doc_id <> centre"), mains.where("open"), "centre", "inner")
+    return in_open.withColumn("asks", F.expr("group_id <> main"))
+
+
 def _cross_blocks(members: DataFrame) -> DataFrame:
-    """Seat members so that each one outside its centre's group meets every other member."""
-    main = members.where("doc_id = centre").select("centre", F.col("group_id").alias("main"))
-    members = store(members.join(main, "centre").withColumn("outside", F.expr("group_id != main")))
+    """Seat members so that each one that ``asks`` meets every other member."""
     weight = F.col("weight") / _CROSS_BLOCK_GROWTH
     grids = members.groupBy("centre").agg(
         _blocks_for(weight).alias("columns"),
-        _blocks_for(weight * F.col("outside").cast("int")).alias("rows"),
+        _blocks_for(weight * F.col("asks").cast("int")).alias("rows"),
     )
     seated = lookup(members, grids.where("rows > 0"), "centre", "inner")
     down, across = grid.down_column("doc_id"), grid.along_row("doc_id")
-    blocks = F.when(F.col("outside"), F.array_union(down, across)).otherwise(down)
+    blocks = F.when(F.col("asks"), F.array_union(down, across)).otherwise(down)
     return seated.select("centre", F.explode(blocks).alias("block"), "doc_id", "group_id")
 
 
