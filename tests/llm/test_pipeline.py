@@ -11,6 +11,16 @@ from tests.llm.corpora import documents, odd_rows
 from tests.support import rows_of, table
 from tillhouse.llm.corpus import read_table, store
 
+BLANK = {-4, -3, -2, 9002}
+# The ids of the odd rows that each stage leaves out. Mixing also leaves out what is over budget.
+LEFT_OUT = {
+    "quality": BLANK,
+    "near_duplicates": {None, 9001, 9004, 9008, 2**63 - 1},
+    "personal_data": set(),
+    "mixing": BLANK,
+    "packing": set(),
+}
+
 
 @pytest.fixture(scope="module")
 def runs(spark, in_background, sample_dir, tmp_path_factory):
@@ -35,15 +45,25 @@ def runs(spark, in_background, sample_dir, tmp_path_factory):
         assert mixed.items() < redacted.items()
         assert {row.doc_id for row in outputs[-1].collect()} == mixed.keys()
 
+    def folder_of(case, rows):
+        folder = str(root / case)
+        documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+        table(spark, "doc_id long, quality int", []).write.parquet(f"{folder}/labels.parquet")
+        return folder
+
+    def on_odd_rows(name):
+        stage = dict(corpus_pipeline.STAGES)[name]
+        kept = stage(spark, documents(spark, odd_rows()), folder_of(name, []))
+        left_out = {row[0] for row in odd_rows()} - {row.doc_id for row in kept.collect()}
+        assert left_out >= LEFT_OUT[name] if name == "mixing" else left_out == LEFT_OUT[name]
+
     def run(case):
         if case == "generated":
             return on_generated_documents()
-        folder = str(root / case)
-        documents(spark, odd_rows() if case == "odd" else []).write.parquet(
-            f"{folder}/documents.parquet"
-        )
-        table(spark, "doc_id long, quality int", []).write.parquet(f"{folder}/labels.parquet")
-        pieces = corpus_pipeline.run(spark, folder).collect()
+        if case in LEFT_OUT:
+            return on_odd_rows(case)
+        rows = odd_rows() if case == "odd" else []
+        pieces = corpus_pipeline.run(spark, folder_of(case, rows)).collect()
         packed = Counter()
         for piece in pieces:
             packed[piece.doc_id] += piece.length
@@ -53,6 +73,6 @@ def runs(spark, in_background, sample_dir, tmp_path_factory):
     return in_background(run)
 
 
-@pytest.mark.parametrize("case", ["generated", "odd", "empty"])
+@pytest.mark.parametrize("case", ["generated", "odd", "empty", *LEFT_OUT])
 def test_pipeline(runs, case):
     runs[case].result()
