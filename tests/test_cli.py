@@ -44,6 +44,17 @@ def test_from_csv_files_to_published_reports(run, csv_dir, tmp_path):
     assert "warehouse_checks/version-1-" in run("superseded", *place)
 
 
+def test_updating_comparing_and_exporting(run, tmp_path):
+    data = write_shop(tmp_path / "shop", **CORNER_SHOP, order_feed=[message(1, 9, True, "o1")])
+    for name in ("yesterday", "today"):
+        run("refresh", "--buckets", 2, "--data", data, "--database", name)
+    place = ["--data", data, "--database", "today"]
+    assert "1314.99" in run("update", "--feeds", data, "--through", "2024-07-01", *place)
+    differences = run("compare", "yesterday", "--database", "today")
+    assert differences.count("removed") == 1 and "-725.00" in differences
+    assert "export-1-" in run("dashboard", tmp_path / "export", *place)
+
+
 def test_running_the_exports_again_doubles_nothing(spark, run, csv_dir):
     with (csv_dir / "orders" / "export.csv").open("a") as file:
         file.write("a made-up line that is cut short\n")

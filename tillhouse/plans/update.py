@@ -44,7 +44,9 @@ def update_warehouse(
     products = ProductLoad(start, feeds["product_feed"], f"{path}/products")
 
     loads = (orders, customers, products)
-    days = batch_days(loads, through, max_batches)
+    # A stopped run may have taken one load further than the others, which then have to follow.
+    reached = (date.fromordinal(n) for load in loads if (n := load.table.last_batch()) > 0)
+    days = sorted({*reached, *batch_days(loads, through, max_batches)})
     for_each_concurrently(database.spark, lambda load: [load.apply(day) for day in days], loads)
     if (batch := orders.table.last_batch()) > 0:
         arranged = layouts(default_buckets(source.raw["raw_orders"]))
