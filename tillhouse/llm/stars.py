@@ -29,6 +29,8 @@ Screen = Callable[[DataFrame, DataFrame], DataFrame]
 _MOST_IN_BLOCK = 250
 # Comparing across blocks copies each text to several, so those blocks are larger and fewer.
 _CROSS_BLOCK_GROWTH = 4
+# Up to this size, comparing a star across its blocks costs less than the shuffles of a screen.
+_MOST_BLOCKS_UNSCREENED = 16
 
 
 def sketch_batch(
@@ -64,7 +66,7 @@ def confirmed_groups(
             first of them is compared with others. A null digest is linked with nothing.
         judge: confirms the links between documents that share a bucket.
         block_size: the summed ``size`` of the documents that a task compares at once.
-        screen: thins out the stars that were cut into blocks, before those are compared.
+        screen: thins out the largest stars before their blocks are compared with each other.
     """
     first_copies = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
     originals = lookup(sketches, first_copies, "digest", "inner").where("doc_id = original")
@@ -75,9 +77,12 @@ def confirmed_groups(
     links = _confirm(_star_blocks(members), texts, judge)
     roots = connected_components(links)
     unsettled = store(_unsettled(members, roots))
+    is_huge = F.col("blocks") > _MOST_BLOCKS_UNSCREENED
+    if screen and not unsettled.where(is_huge).isEmpty():
+        screened = screen(unsettled.where(is_huge), texts).select(*unsettled.columns)
+        unsettled = store(unsettled.where(~is_huge).union(screened))
     if not unsettled.isEmpty():
-        seats = _cross_blocks(store(screen(unsettled, texts)) if screen else unsettled)
-        roots = connected_components(roots.union(_confirm(seats, texts, judge)))
+        roots = connected_components(roots.union(_confirm(_cross_blocks(unsettled), texts, judge)))
 
     documents = lookup(sketches.drop("buckets"), first_copies, "digest")
     return documents.join(roots, F.col("original") == F.col("node"), "left").select(
