@@ -6,6 +6,8 @@ transform and common prefixes are built column by column. Neighbouring suffixes
 threshold length form a block, and in each block only the earliest document keeps the string.
 """
 
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,7 +54,7 @@ def remove_repeated_bytes(
     texts = texts_of(documents)
     router = passages.Router(Texts.single_bytes, min_bytes, -(-min_bytes * 5 // 9), crowd)
     sharded, shards = passages.sharded_passages(texts, router, shard_bytes)
-    folder = Folder(spark, scratch_folder(spark, "transforms")).uri
+    folder = quote(Folder(spark, scratch_folder(spark, "transforms")).uri, safe=":/@")
 
     def repeated_spans(group: pa.RecordBatch) -> pa.RecordBatch:
         rows = group.sort_by("shard")
