@@ -1,3 +1,4 @@
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -7,6 +8,30 @@ import pytest
 from tests import shops
 from tillhouse import Database, Star, create_session
 
+_OUTCOMES = pytest.StashKey[dict]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """When a folder's first test marked ``concurrent`` is due, run them all, several at once."""
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+
+    def arguments(item):
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        fixtures = inspect.signature(item.function).parameters.keys() - given.keys()
+        return given | {name: pyfuncitem._request.getfixturevalue(name) for name in fixtures}
+
+    outcomes = pyfuncitem.session.stash.setdefault(_OUTCOMES, {})
+    if pyfuncitem not in outcomes:
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            for item in pyfuncitem.session.items:
+                is_sibling = item.path.parent == pyfuncitem.path.parent
+                if is_sibling and item.get_closest_marker("concurrent"):
+                    outcomes[item] = pool.submit(item.function, **arguments(item))
+    outcomes[pyfuncitem].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -64,7 +89,7 @@ def in_background(request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def star_of(spark, tmp_path_factory):
     """Builds a star from rows given per table."""
 

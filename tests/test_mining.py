@@ -13,6 +13,7 @@ from tillhouse.mining.centrality import copurchase_rank
 from tillhouse.warehouse.sql import over_star
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("relay_size", [2, 4])
 def test_copurchase_rank_equals_pagerank_over_all_pairs(spark, awkward_dir, relay_size):
     baskets = over_star("""
@@ -63,6 +64,7 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark, awkward
         assert [scores[row.product_id] for row in lists[person]] == best
 
 
+@pytest.mark.concurrent
 def test_someone_who_bought_no_known_product_is_offered_the_best_sellers(star_of):
     products = [*CORNER_SHOP["raw_products"], ("unsold", "toys")]
     lists = recommendations.recommend(star_of(**{**CORNER_SHOP, "raw_products": products}))
@@ -73,12 +75,14 @@ def test_someone_who_bought_no_known_product_is_offered_the_best_sellers(star_of
     assert offered["u3"] == ["p2", "p1", "p3", "unsold"] and offered["u1"] == ["p3", "unsold"]
 
 
+@pytest.mark.concurrent
 def test_personal_lists_foresee_more_purchases_than_best_sellers(spark, sample_dir):
     found = queries.recommendation_hit_rate(spark, sample_dir)
     rates = dict(rows_of(found.select("method", "hit_rate")))
     assert rates["personal"] > 1.1 * rates["best_sellers"] > 0
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     "query", [queries.product_copurchase_rank, queries.product_recommendations]
 )

@@ -187,6 +187,7 @@ def test_model(trials, case):
     trials[case].result()
 
 
+@pytest.mark.concurrent
 def test_a_category_of_thirty_products_among_four_hundred_thousand_is_suggested(spark):
     category = "if(id < 30, 'pianos', 'kind ' || id % 5)"
     size = "string(if(id < 30, 90000 + id, 10 * (1 + id % 5) + id % 3))"
@@ -197,6 +198,7 @@ def test_a_category_of_thirty_products_among_four_hundred_thousand_is_suggested(
     assert ("pianos", "pianos", 9) in outcomes and all(a == b for a, b, _ in outcomes)
 
 
+@pytest.mark.concurrent
 def test_days_long_before_the_cutoff_still_move_the_forecast(star_of):
     def forecast_with(old_price):
         days = [date(2023, 1, 1) + timedelta(n) for n in range(300)]
@@ -211,6 +213,7 @@ def test_days_long_before_the_cutoff_still_move_the_forecast(star_of):
     assert 1.02 < forecast_with(1000) / forecast_with(1) < 1.2
 
 
+@pytest.mark.concurrent
 def test_clusters_are_compact(spark, sample_dir):
     people = clusters.rfm_clusters(Star.from_folder(spark, sample_dir))
     assert_matches_sql(people.drop("cluster_no"), sql.PEOPLE_TO_CLUSTER, sample_dir)
@@ -224,6 +227,7 @@ def test_clusters_are_compact(spark, sample_dir):
     assert ((points - means[labels]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("people", [0, 1, 3])
 def test_too_few_or_identical_people_share_one_cluster(star_of, people):
     star = star_of(
@@ -233,6 +237,7 @@ def test_too_few_or_identical_people_share_one_cluster(star_of, people):
     assert [row.cluster_no for row in clusters.rfm_clusters(star).collect()] == [1] * people
 
 
+@pytest.mark.concurrent
 def test_fewer_kinds_of_people_than_clusters(star_of):
     star = star_of(
         raw_orders=[(f"o{n}", f"c{n}", "delivered", f"{1 + n % 2}/1/2023 0:0") for n in range(3)],
