@@ -35,29 +35,24 @@ def edited(text, seed, edits):
     return text
 
 
-@pytest.fixture(scope="module")
-def groupings(spark, in_background):
-    def run(case):
-        rows = [] if case == "empty" else families()
-        block_size = 500 if case == "split stars" else 250_000
-        found = near_duplicate_groups(documents(spark, rows), block_size=block_size)
-        expected = brute_force.near_duplicate_groups(as_texts(rows), 5)
-        assert bag(found) == bag((d, n, group, d == group) for d, (n, group) in expected.items())
-
-    return in_background(run)
-
-
+@pytest.mark.concurrent
 @pytest.mark.parametrize("case", ["whole stars", "split stars", "empty"])
-def test_groups_equal_those_of_all_pairs(groupings, case):
-    groupings[case].result()
+def test_groups_equal_those_of_all_pairs(spark, case):
+    rows = [] if case == "empty" else families()
+    block_size = 500 if case == "split stars" else 250_000
+    found = near_duplicate_groups(documents(spark, rows), block_size=block_size)
+    expected = brute_force.near_duplicate_groups(as_texts(rows), 5)
+    assert bag(found) == bag((d, n, group, d == group) for d, (n, group) in expected.items())
 
 
+@pytest.mark.concurrent
 def test_query_on_generated_documents(spark, sample_dir, sample_texts):
     found = queries.near_duplicates(spark, sample_dir).collect()
     expected = brute_force.near_duplicate_groups(sample_texts, 4)
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == expected
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(("own_words", "groups"), [(3, 1), (7, 39_990)])
 def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, own_words, groups):
     own = f"transform(sequence(1, {own_words}), n -> concat(n, '-', id % 39990))"
@@ -66,6 +61,7 @@ def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, own_words, g
     assert near_duplicate_groups(pages).where("kept").count() == groups
 
 
+@pytest.mark.concurrent
 def test_one_whole_row_of_each_group_stays(spark):
     table = documents(spark, odd_rows())
     kept = drop_near_duplicates(table)
@@ -114,6 +110,7 @@ def test_hamming_distance_grows_with_the_edits():
     assert 1 > few > 0.9 > some > many > likeness(texts[::-1]) == pytest.approx(1 / 8, abs=0.03)
 
 
+@pytest.mark.concurrent
 def test_likeness_of_fingerprint_columns(spark):
     embedding = EditEmbedding()
     texts = documents(spark, odd_rows()).selectExpr("doc_id", "text", "reverse(text) AS other")
@@ -123,6 +120,7 @@ def test_likeness_of_fingerprint_columns(spark):
     assert found[-4] == found[-3] == 1 and found[-5] < 0.2
 
 
+@pytest.mark.concurrent
 def test_edit_groups_equal_those_of_all_pairs(spark):
     originals = [prose(n, 300) for n in range(8)]
     copies = [edited(text, n, n) for text in originals for n in (0, 1, 3, 6, 40)]

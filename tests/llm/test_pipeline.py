@@ -22,57 +22,49 @@ LEFT_OUT = {
 }
 
 
-@pytest.fixture(scope="module")
-def runs(spark, in_background, sample_dir, tmp_path_factory):
-    root = tmp_path_factory.mktemp("corpora")
+def folder_of(spark, tmp_path_factory, rows):
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    table(spark, "doc_id long, quality int", []).write.parquet(f"{folder}/labels.parquet")
+    return folder
 
-    def on_generated_documents():
-        outputs = [read_table(spark, sample_dir, "documents")]
-        for _, stage in corpus_pipeline.STAGES:
-            outputs.append(store(stage(spark, outputs[-1], sample_dir)))
-        assert all(output.dtypes == outputs[0].dtypes for output in outputs[:-1])
-        texts = (dict(rows_of(output.select("doc_id", "text"))) for output in outputs[1:-1])
-        good, unique, redacted, mixed = texts
 
-        labels = rows_of(read_table(spark, sample_dir, "labels").select("doc_id", "quality"))
-        assert sum((doc_id in good) == quality for doc_id, quality in labels) >= 0.98 * len(labels)
-        groups = brute_force.near_duplicate_groups(good, 5)
-        assert unique == {first: good[first] for _, first in groups.values()} != good
-        assert redacted.keys() == unique.keys() and "[EMAIL]" in "".join(redacted.values())
-        for doc_id, text in redacted.items():
-            assert not re.search(r"@|\d{4}", re.sub("[0-9a-f]{40}", "", text))
-            assert text == unique[doc_id] or re.search(r"\d", unique[doc_id])
-        assert mixed.items() < redacted.items()
-        assert {row.doc_id for row in outputs[-1].collect()} == mixed.keys()
+@pytest.mark.concurrent
+def test_stages_on_generated_documents(spark, sample_dir):
+    outputs = [read_table(spark, sample_dir, "documents")]
+    for _, stage in corpus_pipeline.STAGES:
+        outputs.append(store(stage(spark, outputs[-1], sample_dir)))
+    assert all(output.dtypes == outputs[0].dtypes for output in outputs[:-1])
+    texts = (dict(rows_of(output.select("doc_id", "text"))) for output in outputs[1:-1])
+    good, unique, redacted, mixed = texts
 
-    def folder_of(case, rows):
-        folder = str(root / case)
-        documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-        table(spark, "doc_id long, quality int", []).write.parquet(f"{folder}/labels.parquet")
-        return folder
+    labels = rows_of(read_table(spark, sample_dir, "labels").select("doc_id", "quality"))
+    assert sum((doc_id in good) == quality for doc_id, quality in labels) >= 0.98 * len(labels)
+    groups = brute_force.near_duplicate_groups(good, 5)
+    assert unique == {first: good[first] for _, first in groups.values()} != good
+    assert redacted.keys() == unique.keys() and "[EMAIL]" in "".join(redacted.values())
+    for doc_id, text in redacted.items():
+        assert not re.search(r"@|\d{4}", re.sub("[0-9a-f]{40}", "", text))
+        assert text == unique[doc_id] or re.search(r"\d", unique[doc_id])
+    assert mixed.items() < redacted.items()
+    assert {row.doc_id for row in outputs[-1].collect()} == mixed.keys()
 
-    def on_odd_rows(name):
-        stage = dict(corpus_pipeline.STAGES)[name]
-        kept = stage(spark, documents(spark, odd_rows()), folder_of(name, []))
-        left_out = {row[0] for row in odd_rows()} - {row.doc_id for row in kept.collect()}
-        assert left_out >= LEFT_OUT[name] if name == "mixing" else left_out == LEFT_OUT[name]
 
-    def run(case):
-        if case == "generated":
-            return on_generated_documents()
-        if case in LEFT_OUT:
-            return on_odd_rows(case)
-        rows = odd_rows() if case == "odd" else []
-        pieces = corpus_pipeline.run(spark, folder_of(case, rows)).collect()
-        packed = Counter()
-        for piece in pieces:
-            packed[piece.doc_id] += piece.length
-        assert packed == {piece.doc_id: piece.doc_tokens for piece in pieces}
-        assert bool(packed) == (case == "odd") and packed.keys() <= {-5, -1, 9003, 9005, 9006, 9007}
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", LEFT_OUT)
+def test_a_stage_on_odd_rows(spark, tmp_path_factory, name):
+    folder = folder_of(spark, tmp_path_factory, [])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows()), folder)
+    left_out = {row[0] for row in odd_rows()} - {row.doc_id for row in kept.collect()}
+    assert left_out >= LEFT_OUT[name] if name == "mixing" else left_out == LEFT_OUT[name]
 
-    return in_background(run)
 
-
-@pytest.mark.parametrize("case", ["generated", "odd", "empty", *LEFT_OUT])
-def test_pipeline(runs, case):
-    runs[case].result()
+@pytest.mark.concurrent
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=len)
+def test_a_whole_run(spark, tmp_path_factory, rows):
+    pieces = corpus_pipeline.run(spark, folder_of(spark, tmp_path_factory, rows)).collect()
+    packed = Counter()
+    for piece in pieces:
+        packed[piece.doc_id] += piece.length
+    assert packed == {piece.doc_id: piece.doc_tokens for piece in pieces}
+    assert bool(packed) == bool(rows) and packed.keys() <= {-5, -1, 9003, 9005, 9006, 9007}

@@ -41,32 +41,23 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def removals(spark, in_background):
-    def run(case):
-        name, size = case
-        rows = tangled_rows() if size == "tangled" else []
-        found = CASES[name](documents(spark, rows)).collect()
-        assert len(found) == len(as_texts(rows))
-        if name.startswith("words"):
-            expected = brute_force.without_repeated_words(as_texts(rows), 50)
-            assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == expected
-        else:
-            expected = brute_force.without_repeated_bytes(as_texts(rows), 50)
-            assert {r.doc_id: (r.n_bytes, len(r.spans), r.kept) for r in found} == expected
-
-    return in_background(run)
-
-
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
-    "case",
-    [*((name, "tangled") for name in CASES), ("words", "empty"), ("bytes", "empty")],
-    ids="-".join,
+    ("name", "size"), [*((name, "tangled") for name in CASES), ("words", "none"), ("bytes", "none")]
 )
-def test_removal_equals_brute_force(removals, case):
-    removals[case].result()
-
-
+def test_removal_equals_brute_force(spark, name, size):
+    rows = tangled_rows() if size == "tangled" else []
+    found = CASES[name](documents(spark, rows)).collect()
+    assert len(found) == len(as_texts(rows))
+    if name.startswith("words"):
+        expected = brute_force.without_repeated_words(as_texts(rows), 50)
+        assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == expected
+    else:
+        expected = brute_force.without_repeated_bytes(as_texts(rows), 50)
+        assert {r.doc_id: (r.n_bytes, len(r.spans), r.kept) for r in found} == expected
+
+
+@pytest.mark.concurrent
 def test_short_windows_over_few_symbols_where_nearly_every_anchor_is_crowded(spark):
     draw = random.Random(2)
     rows = [(n, " ".join(draw.choices("abé", (9, 3, 1), k=draw.randrange(60)))) for n in range(400)]
@@ -79,6 +70,7 @@ def test_short_windows_over_few_symbols_where_nearly_every_anchor_is_crowded(spa
     assert found == brute_force.without_repeated_bytes(texts, 21)
 
 
+@pytest.mark.concurrent
 def test_word_query_on_generated_documents(spark, sample_dir, sample_texts):
     expected = brute_force.without_repeated_words(sample_texts, 50)
     assert bag(queries.repeated_word_runs(spark, sample_dir)) == bag(
@@ -87,6 +79,7 @@ def test_word_query_on_generated_documents(spark, sample_dir, sample_texts):
     )
 
 
+@pytest.mark.concurrent
 def test_byte_query_on_generated_documents(spark, sample_dir, sample_texts):
     expected = brute_force.without_repeated_bytes(sample_texts, 50)
     assert bag(queries.repeated_byte_strings(spark, sample_dir)) == bag(
