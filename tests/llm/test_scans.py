@@ -158,6 +158,8 @@ def test_what_is_assigned_as_a_password_is_also_found_on_its_own(spark):
     rows = [*((n, f"Password: {value}") for n, value in enumerate(values[1:], 1)), (0, values[0])]
     texts = documents(spark, [*rows, *odd_rows()])
     learned = secret_scan.learn_formats(secret_scan.credentials_by_rule(texts))
+    found = spans.report(secret_scan.find_secrets(texts.where("doc_id = 1"), learned), [])
+    assert found.first().spans == "assign:0:30,password:10:30"
     cleaned = secret_scan.redact_secrets(texts, learned).where("doc_id IN (-4, 0, 1)")
     assert dict(rows_of(cleaned.select("doc_id", "text"))) == {
         -4: None, 0: "[PASSWORD]", 1: "[ASSIGN]"

@@ -6,9 +6,11 @@ shape and context give away: local phone numbers, disguised addresses, names aft
 
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -144,5 +146,13 @@ def redact_personal_data(documents: DataFrame, recognizer: Recognizer) -> DataFr
 def _all_spans(recognizer: Recognizer, texts: pa.Array) -> Iterator[list[Span]]:
     rank = {kind: place for place, kind in enumerate(recognizer.kinds)}
     for text, learned in zip(texts.to_pylist(), recognizer.find(texts)):
-        found = spans.with_learned([span for rule in RULES for span in rule.find(text)], learned)
+        found = _with_learned([span for rule in RULES for span in rule.find(text)], learned)
         yield sorted(found, key=lambda span: (rank[span.kind], span.start))
+
+
+def _with_learned(ruled: Sequence[Span], learned: Iterable[Span]) -> list[Span]:
+    """All spans of the rules, and the learned ones that do not lie within one of those."""
+    ordered = sorted(ruled, key=lambda span: span.start)
+    starts = [span.start for span in ordered]
+    reach = [-1, *accumulate((span.end for span in ordered), max)]
+    return [*ruled, *(s for s in learned if reach[bisect_left(starts, s.start + 1)] < s.end)]

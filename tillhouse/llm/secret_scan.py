@@ -127,9 +127,9 @@ def learn_formats(
 def find_secrets(documents: DataFrame, formats: Formats) -> DataFrame:
     """Add ``spans``: the credentials in each whole ``text``, by start and then in rule order.
 
-    All spans of the ``RULES`` are kept, and the formats add those that no rule covers. A null or
-    empty text has none. Every row is kept as it is, repeated or not, but for a column that was
-    already named ``spans``.
+    All spans of the ``RULES`` are kept. The formats add the credentials that no rule marks exactly,
+    such as a bare token or the value in an assignment. A null or empty text has none. Every row is
+    kept as it is, repeated or not, but for a column that was already named ``spans``.
     """
     return spans.scan(documents, partial(_all_spans, formats))
 
@@ -142,7 +142,9 @@ def redact_secrets(documents: DataFrame, formats: Formats) -> DataFrame:
 def _all_spans(formats: Formats, texts: pa.Array) -> Iterator[list[Span]]:
     for text in texts.to_pylist():
         ruled = [span for rule in RULES for span in rule.find(text)]
-        yield sorted(spans.with_learned(ruled, formats.find(text)), key=lambda span: span.start)
+        marked = {(span.start, span.end) for span in ruled}
+        learned = (span for span in formats.find(text) if (span.start, span.end) not in marked)
+        yield sorted([*ruled, *learned], key=lambda span: span.start)
 
 
 def _bits_by_chance(token: str) -> float:

@@ -1,10 +1,8 @@
 """Stretches of text that a scan has found: rules that find them, and ways to report them."""
 
 import re
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,14 +49,6 @@ class Rule:
         return [Span(self.kind, *m.span()) for m in self.pattern.finditer(text) if self.valid(m)]
 
 
-def with_learned(ruled: Sequence[Span], learned: Iterable[Span]) -> list[Span]:
-    """All spans of the rules, and the learned ones that do not lie within one of those."""
-    ordered = sorted(ruled, key=lambda span: span.start)
-    starts = [span.start for span in ordered]
-    reach = [-1, *accumulate((span.end for span in ordered), max)]
-    return [*ruled, *(s for s in learned if reach[bisect_left(starts, s.start + 1)] < s.end)]
-
-
 def scan(documents: DataFrame, find: Finder) -> DataFrame:
     """Add the column ``spans``, with what is found in each ``text``."""
 
