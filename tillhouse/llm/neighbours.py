@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays, grid
 from tillhouse.llm.corpus import one_row_per_id, store
 from tillhouse.llm.cross_polytope import CrossPolytope
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import union_all
 
 _SHORTLISTS = "query_id long, found array<struct<distance: double, vec_id: long>>"
 _ROWS_AT_ONCE = 512
@@ -157,7 +157,7 @@ def _search(entries: DataFrame, probing: DataFrame, dimension: int, search: Sear
         F.ceil(F.count_if(~F.col("asks")) / search.block_rows).alias("columns"),
     )
     blocks = F.when(F.col("asks"), grid.along_row("vec_id")).otherwise(grid.down_column("vec_id"))
-    seated = lookup(members, grids.where("rows > 0 AND columns > 0"), "bucket", "inner").select(
+    seated = members.join(store(grids.where("rows > 0 AND columns > 0")), "bucket").select(
         "bucket", F.explode(blocks).alias("block"), "asks", "vec_id", "embedding"
     )
 
