@@ -65,6 +65,18 @@ def test_recall_with_uneven_lengths_many_copies_and_split_buckets(spark):
     assert recall(found, range(6000), matrix) >= 0.93
 
 
+@pytest.mark.concurrent
+def test_searching_in_passes_loses_no_neighbour_and_breaks_ties_alike(spark):
+    matrix = np.random.default_rng(2).integers(-2, 3, (1500, 8)).astype(float)
+    rows = vectors(spark, enumerate(matrix.tolist()))
+
+    def found(tables_at_once):
+        search = Search(tables=3, tables_at_once=tables_at_once, pass_rows=0, bucket_rows=32)
+        return sorted(rows_of(nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), search)))
+
+    assert found(2) == found(3)
+
+
 @pytest.mark.concurrent
 def test_unusable_vectors_take_no_part_and_a_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]

@@ -4,6 +4,9 @@ Every vector lies in one bucket of each table, and every query probes the few bu
 Queries and vectors meet bucket by bucket, where the candidates are ranked by their exact inner
 product. The number of probes is not guessed: it is the least with which a sample of the queries
 finds the wanted share of its true neighbours among all vectors.
+
+The tables are searched a few at a time, so the disks never hold a copy of the vectors for each. A
+query takes its best so far into the next pass, where a bucket reports only what can match them.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,8 @@ from tillhouse.llm.corpus import one_row_per_id, store
 from tillhouse.llm.cross_polytope import CrossPolytope
 from tillhouse.operators.joins import union_all
 
-_SHORTLISTS = "query_id long, found array<struct<distance: double, vec_id: long>>"
+_SHORTLIST = "array<struct<distance: double, vec_id: long>>"
+_SHORTLISTS = f"query_id long, found {_SHORTLIST}"
 _ROWS_AT_ONCE = 512
 
 
@@ -32,6 +36,10 @@ class Search:
         recall: the share of the true neighbours that the sampled queries must find.
         sampled_queries: the most queries, chosen by hash, whose true neighbours are worked out.
         tables: the number of hash tables.
+        tables_at_once: so many are searched in one pass, and so many copies of the vectors are in
+            its shuffle. The result does not depend on it.
+        pass_rows: a pass takes more tables if it then still shuffles no more vectors than this,
+            since a smaller one is not worth its jobs. The result does not depend on it either.
         bucket_rows: tables grow with the data, to about so many vectors in a bucket.
         block_rows: a bucket with more vectors or queries than this is split between tasks.
         seed: fixes the hashing.
@@ -41,6 +49,8 @@ class Search:
     recall: float = 0.96
     sampled_queries: int = 200
     tables: int = 16
+    tables_at_once: int = 2
+    pass_rows: int = 200_000
     bucket_rows: int = 256
     block_rows: int = 1024
     seed: int = 0
@@ -60,21 +70,16 @@ def nearest_neighbours(
         ``query_id``, ``rank`` from 1 with ties to the smaller id, ``vec_id``, and ``score``, the
         inner product in double precision. No rows if either table has none.
     """
-    vectors = store(_without_surplus_copies(_usable(vectors), search.k))
-    queries = store(_usable(queries))
-    rows = vectors.count()
-    longest = vectors.union(queries).agg(F.max(F.size("embedding"))).first()[0] or 1
-    dimension = 1 << (longest - 1).bit_length()
-    bits = max(dimension.bit_length(), (rows // search.bucket_rows).bit_length() - 1)
-    index = CrossPolytope(dimension, search.tables, bits, search.seed)
-    probes = _probes_for_recall(vectors, queries, index, search)
-    entries = store(_with_buckets(vectors, index, 1))
+    vectors, queries = _usable(vectors), store(_usable(queries))
+    index = _index_for(vectors, queries, search)
+    entries = store(_with_buckets(_without_surplus_copies(vectors, search.k), index, 1))
+    probes = _probes_for_recall(entries.drop("buckets"), queries, index, search)
 
     answers = []
     while True:
-        probing = store(_with_buckets(queries, index, probes))
-        found = store(_search(entries, probing, dimension, search))
-        if probes >= 2**bits:
+        probing = store(_with_buckets(queries.repartition("vec_id"), index, probes))
+        found = _search(entries, probing, index, search)
+        if probes >= 2**index.bits:
             return _ranked(union_all([*answers, found]))
         answers.append(found.where(F.size("found") == search.k))
         queries = store(queries.join(answers[-1], F.expr("vec_id = query_id"), "left_anti"))
@@ -104,6 +109,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(sound, "vec_id", "embedding")
 
 
+def _index_for(vectors: DataFrame, queries: DataFrame, search: Search) -> CrossPolytope:
+    """Tables wide enough for the longest vector, with buckets enough for the different ones."""
+    longest = F.coalesce(F.max(F.size("embedding")), F.lit(1))
+    rows, length = vectors.agg(F.approx_count_distinct(F.xxhash64("embedding")), longest).first()
+    dimension = 1 << (max(length, queries.agg(longest).first()[0]) - 1).bit_length()
+    bits = max(dimension.bit_length(), (rows // search.bucket_rows).bit_length() - 1)
+    return CrossPolytope(dimension, search.tables, bits, search.seed)
+
+
 def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     """Of equal vectors, only the ``k + 1`` with the smallest ids can ever be among the nearest."""
     place = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
@@ -145,50 +159,86 @@ def _with_buckets(vectors: DataFrame, index: CrossPolytope, probes: int) -> Data
         found = np.concatenate([index.buckets(part, probes) for part in parts])
         return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found[0].size, found.ravel())
 
-    return vectors.repartition("vec_id").withColumn("buckets", buckets("embedding"))
+    return vectors.withColumn("buckets", buckets("embedding"))
 
 
-def _search(entries: DataFrame, probing: DataFrame, dimension: int, search: Search) -> DataFrame:
+def _search(
+    entries: DataFrame, probing: DataFrame, index: CrossPolytope, search: Search
+) -> DataFrame:
     """Each query's best candidates. A crowded bucket is a grid of query and vector blocks."""
-    both = entries.withColumn("asks", F.lit(False)).union(probing.withColumn("asks", F.lit(True)))
-    members = both.select("vec_id", "embedding", "asks", F.explode("buckets").alias("bucket"))
-    grids = members.groupBy("bucket").agg(
+    sizes = _members(entries, probing).groupBy("bucket")
+    grids = sizes.agg(
         F.ceil(F.count_if(F.col("asks")) / search.block_rows).alias("rows"),
         F.ceil(F.count_if(~F.col("asks")) / search.block_rows).alias("columns"),
     )
+    grids = store(grids.where("rows > 0 AND columns > 0"))
     blocks = F.when(F.col("asks"), grid.along_row("vec_id")).otherwise(grid.down_column("vec_id"))
-    seated = members.join(store(grids.where("rows > 0 AND columns > 0")), "bucket").select(
-        "bucket", F.explode(blocks).alias("block"), "asks", "vec_id", "embedding"
-    )
+    at_once = max(search.tables_at_once, search.pass_rows // max(entries.count(), 1))
+    # A vector is listed at most once by each table of a pass, and once by the passes before.
+    enough = search.k * (min(at_once, search.tables) + 1)
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, enough)
+    best = F.slice(F.array_distinct(merged), 1, search.k).alias("found")
+
+    found = probing.limit(0).selectExpr("vec_id AS query_id", f"NULL::{_SHORTLIST} AS found")
+    for first in range(0, search.tables, at_once):
+        due = F.shiftright("bucket", index.bits).between(first, first + at_once - 1)
+        to_match = -F.get("found", search.k - 1)["distance"]
+        floors = found.select(F.col("query_id").alias("vec_id"), to_match.alias("floor"))
+        members = _members(entries, probing.join(floors, "vec_id", "left")).where(due)
+        seated = members.join(grids.where(due), "bucket").select(
+            "bucket", F.explode(blocks).alias("block"), "asks", "vec_id", "embedding", "floor"
+        )
+        further = _reranked(seated, index.dimension, search.k)
+        found = store(found.union(further).groupBy("query_id").agg(best))
+    return found
+
+
+def _members(entries: DataFrame, probing: DataFrame) -> DataFrame:
+    """A row for each ``bucket`` of each vector, and of each query, which ``asks``."""
+    held, asking = entries.withColumn("asks", F.lit(False)), probing.withColumn("asks", F.lit(True))
+    both = held.unionByName(asking, allowMissingColumns=True)
+    return both.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
+def _reranked(seated: DataFrame, dimension: int, k: int) -> DataFrame:
+    """The shortlists of the queries in each block of each bucket."""
 
     def shortlist(block: pa.RecordBatch) -> pa.RecordBatch:
         asks, ids = block["asks"].to_numpy(zero_copy_only=False), block["vec_id"].to_numpy()
         matrix = _matrix(block["embedding"], dimension)
-        return _shortlists(ids[asks], matrix[asks], ids[~asks], matrix[~asks], search.k)
+        floors = block["floor"].fill_null(-np.inf).to_numpy()[asks, None]
+        return _shortlists(ids[asks], matrix[asks], ids[~asks], matrix[~asks], k, floors)
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in arrays.whole_groups(batches, "bucket", "block"):
             yield pa.concat_batches([shortlist(block) for block in blocks])
 
     dealt = seated.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-    merged = F.sort_array(F.flatten(F.collect_list("found")))
-    best = F.slice(F.array_distinct(F.slice(merged, 1, search.k * search.tables)), 1, search.k)
-    return dealt.mapInArrow(rerank, _SHORTLISTS).groupBy("query_id").agg(best.alias("found"))
+    return dealt.mapInArrow(rerank, _SHORTLISTS)
 
 
 def _shortlists(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
+    floors: np.ndarray | float = -np.inf,
 ) -> pa.RecordBatch:
     """Each query's ``k`` best among some vectors, with the negated inner product as ``distance``.
 
+    Vectors clearly below a query's floor are left out, and a query with none left has no row.
+
     A matrix product rounds differently from place to place. So it only narrows the field, and the
     remaining products are summed in a fixed order, which makes equal vectors tie exactly.
     """
     others = query_ids[:, None] != ids
     rough = np.where(others, queries @ vectors.T, -np.inf)
-    if len(ids) > k:
-        slack = 1e-12 * np.abs(queries).sum(axis=1, keepdims=True) * np.abs(vectors).max()
-        others &= rough >= np.partition(rough, -k, axis=1)[:, [-k]] - slack
+    slack = 1e-12 * np.abs(queries).sum(axis=1, keepdims=True) * np.abs(vectors).max(initial=0)
+    others &= rough >= floors - slack
+    many = others.sum(axis=1) > k
+    if many.any():
+        others[many] &= rough[many] >= np.partition(rough[many], -k, axis=1)[:, [-k]] - slack[many]
     query, vector = np.nonzero(others)
     distances = np.zeros(len(query))
     for asked, held in zip(queries.T, vectors.T):
@@ -198,7 +248,7 @@ def _shortlists(
     best = np.lexsort((ids[vector], distances, query))[arrays.expand(counts)[1] < k]
     found = pa.StructArray.from_arrays([distances[best], ids[vector[best]]], ["distance", "vec_id"])
     lists = pa.ListArray.from_arrays(arrays.offsets(np.minimum(counts, k)), found)
-    return pa.record_batch({"query_id": query_ids, "found": lists})
+    return pa.record_batch({"query_id": query_ids, "found": lists}).filter(counts > 0)
 
 
 def _ranked(found: DataFrame) -> DataFrame:
