@@ -123,9 +123,8 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     split = members.where("blocks > 1").join(roots, F.col("doc_id") == F.col("node"), "left")
     grouped = split.withColumn("group_id", F.coalesce("root", "doc_id")).drop("node", "root")
     mains = grouped.groupBy("centre").agg(
-        F.min_by("group_id", "doc_id").alias("main"), F.expr(
-            "min(group_id) < max(group_id) AS open"
-        )
+        F.min_by("group_id", "doc_id").alias("main"),
+        F.expr("min(group_id) < max(group_id) AS open"),
     )
     in_open = lookup(grouped.where("doc_id <> centre"), mains.where("open"), "centre", "inner")
     return in_open.withColumn("asks", F.expr("group_id <> main"))
