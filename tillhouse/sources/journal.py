@@ -70,6 +70,12 @@ class Journal:
             Folder(self._spark, path).remove()
             _own_paths.discard(path)
 
+    def remove_own_parts(self, number: int, keep: Collection[str]) -> None:
+        """If this process wrote an entry's folder, delete all in it but the parts to ``keep``."""
+        if (path := self.path(number)) in _own_paths:
+            for name in set(Folder(self._spark, path).names()).difference(keep):
+                Folder(self._spark, f"{path}/{name}").remove()
+
     def _back_from(self, through: int | None) -> Iterator[int]:
         highest = math.inf if through is None else through
         for page in reversed(self._folder("").numbers()):

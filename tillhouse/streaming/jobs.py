@@ -15,7 +15,7 @@ from tillhouse.warehouse.cleaning import clean
 from tillhouse.warehouse.star import Star
 
 
-def feed_landing(shop: ShopFolder, path: str, rules: ReadingRules = DEFAULT_RULES) -> LiveJob:
+def feed_landing(shop: ShopFolder, path: str, rules: ReadingRules = DEFAULT_RULES) -> FeedLanding:
     """Lands the order feed."""
     return FeedLanding(clean(shop.stream("order_feed"), rules), path)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.batch_tables import AppendTable, MergeTable
+from tillhouse.sources.day_table import DayTable
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 CREATED = "created"
@@ -57,7 +58,7 @@ class LiveTable(LiveJob):
     As it runs, it deletes the files that it wrote and that have long been merged into others.
     """
 
-    table: MergeTable
+    table: MergeTable | DayTable
     side_tables: Sequence[AppendTable | MergeTable] = ()
     updates: DataFrame
     output_mode = "update"

@@ -2,25 +2,29 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.calendar import seconds_between
 from tillhouse.functions.parsing import is_filled
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.batch_tables import AppendTable, MergeTable
-from tillhouse.streaming.live import CREATED, LiveJob, LiveTable, each_once
+from tillhouse.sources.day_table import DayTable
+from tillhouse.streaming.live import CREATED, LiveTable, each_once
 from tillhouse.warehouse.modelling import with_order_date
 
 
-class FeedLanding(LiveJob):
+class FeedLanding(LiveTable):
     """Appends each cleaned order message once; those without an order id go to a quarantine.
 
-    Both are partitions of one file sink, so a batch reaches both or neither.
+    A batch shows in both or in neither. The landed table is compacted every ``compact_every``
+    batches. That rewrites each day that a late message has touched, so about once a day is enough.
     """
 
-    def __init__(self, orders: DataFrame, path: str):
+    output_mode = "append"
+
+    def __init__(self, orders: DataFrame, path: str, compact_every: int = 1024):
         super().__init__(orders.sparkSession, path)
-        self._messages = each_once(
+        self._compact_every = compact_every
+        self.updates = each_once(
             with_order_date(orders).select(
                 "message_id",
                 "changed_at",
@@ -30,24 +34,49 @@ class FeedLanding(LiveJob):
                 "order_status",
                 "order_date",
                 seconds_between("changed_at", "received_at").alias("delay_seconds"),
-                (~is_filled("order_id")).alias("quarantined"),
             )
         )
+        self.table = DayTable(self.spark, f"{path}/messages", self.updates.schema, "changed_at")
+        self._quarantine = AppendTable(self.spark, f"{path}/quarantine", self.updates.schema)
+        self.side_tables = (self._quarantine,)
 
-    def _writer(self) -> DataStreamWriter:
-        writer = self._messages.writeStream.format("parquet").partitionBy("quarantined")
-        return writer.option("path", f"{self.path}/messages")
+    def _store(self, updates: DataFrame, batch: int) -> None:
+        messages = self._settled(updates)
+        self._quarantine.append(batch, messages.where(~is_filled("order_id")))
+        self.table.append(batch, messages.where(is_filled("order_id")))
+        if self.table.loose_batches() >= self._compact_every:
+            self.table.compact()
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._messages.schema).parquet(f"{self.path}/messages")
+        messages = union_all([self.landed(), self.quarantine()])
+        return messages.withColumn("quarantined", ~is_filled("order_id"))
 
     def landed(self) -> DataFrame:
         """The usable messages."""
-        return self.result().where("NOT quarantined").drop("quarantined")
+        return self.table.read()
 
     def quarantine(self) -> DataFrame:
         """The messages that name no order."""
-        return self.result().where("quarantined").drop("quarantined")
+        return self._quarantine.read(through=self.table.last_batch())
+
+    def compact(self) -> None:
+        """While the stream is stopped, merge the landed files and delete this process's old ones.
+
+        The stream's memory of message ids is untouched, so redeliveries still count once.
+        """
+        self.table.compact()
+        self.table.expire(keep=1)
+
+    def daily_summary(self) -> DataFrame:
+        """For each day of change: its landed messages, deletions and orders, and their files."""
+        days = self.landed().groupBy(F.to_date("changed_at").alias("change_date"))
+        counts = days.agg(
+            F.count("*").alias("message_count"),
+            F.count_if("is_deleted").alias("deletion_count"),
+            F.count_distinct("order_id").alias("total_orders"),
+        )
+        files = self.table.files().withColumnRenamed("day", "change_date")
+        return counts.join(files, "change_date")
 
 
 class OrderStatus(LiveTable):
