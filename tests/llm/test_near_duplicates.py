@@ -90,6 +90,16 @@ def test_bounded_edit_distance_equals_the_full_table():
         assert within_edits(a, b, limit) == (brute_force.edit_distance(a, b) <= limit), (a, b)
 
 
+def test_bounded_edit_distance_is_exact_at_the_limit():
+    draw = random.Random(0)
+    for seed in range(150):
+        # Made up for the test: "a" and "š" have the same low byte, and so have NUL and "Ā".
+        text = "".join(draw.choices(draw.choice(("aš\0Ā", "aaab", "abcdefg ")), k=60))
+        other = edited(text, seed, seed % 12).replace("š", "a", seed % 3)
+        distance = brute_force.edit_distance(text, other)
+        assert within_edits(text, other, distance) and not within_edits(text, other, distance - 1)
+
+
 def test_a_fingerprint_does_not_depend_on_the_texts_beside_it():
     embedding, texts = EditEmbedding(), [None, "", "x", *(prose(n, 3**n) for n in range(9))]
     together = embedding.embed(pa.array(texts * 3))
@@ -129,9 +139,38 @@ def test_edit_groups_equal_those_of_all_pairs(spark):
     links = [
         (a, b)
         for a, b in combinations(texts, 2)
-        if within_edits(texts[a], texts[b], min(16, max(len(texts[a]), len(texts[b])) // 100))
+        if within_edits(texts[a], texts[b], max(len(texts[a]), len(texts[b])) // 20)
     ]
     expected = brute_force.smallest_reachable(texts, links)
     found = edit_groups(documents(spark, rows), block_bytes=4000)
     assert bag(found.drop("fingerprint")) == bag(expected.items())
     assert rows_of(edit_groups(documents(spark, []))) == []
+
+
+@pytest.mark.concurrent
+def test_copies_within_a_twentieth_of_their_length_are_grouped(spark):
+    # The texts and the damage to them are made up for the test.
+    texts = [prose(n, 100 + 50 * n) for n in range(30)]
+    pairs = [(text, reworded(text, 0, len(text) // 300)) for text in texts]
+    long, at_limit, beyond = prose("long", 20_000), prose("a", 400)[:1000], prose("b", 400)[:1000]
+    pairs += [(long, edited(long, 0, 17)), (long[::-1], edited(long[::-1], 0, 3000))]
+    pairs += [(at_limit, "§" * 50 + at_limit[50:]), (beyond, "§" * 51 + beyond[51:])]
+    rows = list(enumerate(text for pair in pairs for text in pair))
+    found = dict(rows_of(edit_groups(documents(spark, rows)).drop("fingerprint")))
+    last = len(rows) - 1
+    assert found == {doc_id: doc_id - doc_id % 2 for doc_id in range(last)} | {last: last}
+
+
+@pytest.mark.concurrent
+def test_a_family_around_the_edit_limit_is_grouped_as_by_the_full_table(spark):
+    # The text and the damage to it are made up for the test.
+    texts = {n: edited(prose("family", 30), n, 2 + n % 6) for n in range(24)}
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(texts.items(), 2)
+        if 20 * brute_force.edit_distance(one, other) <= max(len(one), len(other))
+    ]
+    expected = brute_force.smallest_reachable(texts, links)
+    assert 1 < len(set(expected.values())) < len(texts)
+    found = edit_groups(documents(spark, texts.items()))
+    assert bag(found.drop("fingerprint")) == bag(expected.items())

@@ -5,22 +5,28 @@ that step and character says. All texts share the coins, so walks over texts tha
 edits fall back into step, and read different characters at only about ``k**2`` steps (Chakraborty,
 Goldenberg and Koucky, 2016). A fingerprint samples what several such walks read. As in Zhang and
 Zhang's EmbedJoin (2017), bands of samples propose pairs, and their edit distance confirms them.
+
+Once ``k**2`` nears the length of a text, as it does with a new word every few lines, walks stay out
+of step. So further bands hold the least hashes of short runs of characters. The share of those that
+two texts have in common follows their share of edits, however long they are.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, stars
 from tillhouse.llm.arrays import Texts
 from tillhouse.llm.corpus import store, store_result, texts_of
+from tillhouse.llm.minhash import MinHash
 
 # Characters are folded onto the symbols below the one that marks the end of a text.
 _END = 255
@@ -28,6 +34,12 @@ _COIN_STEPS = 4096
 _STEPS_BETWEEN_CHECKS = 64
 # With fewer walks left than this, plain Python outruns the cost of a NumPy call per step.
 _FEWEST_IN_STEP = 24
+# Runs this long are rare in unrelated texts, yet half of them survive edits to 5% of a text.
+_RUN, _RUNS_IN_BAND = 12, 2
+# The width of a class of lengths, on a logarithmic scale.
+_LENGTH_CLASS = 0.5
+_FILTER_RUN = 6
+_LOOK_AHEAD = 512
 
 
 @dataclass(frozen=True)
@@ -40,6 +52,7 @@ class EditEmbedding:
         bands: the bands that are drawn from each walk's samples.
         band_samples: the samples in a band.
         seed: fixes all randomness. Only fingerprints made with equal settings can be compared.
+        run_bands: the bands that are drawn from runs of characters. They only propose pairs.
     """
 
     walks: int = 4
@@ -47,6 +60,7 @@ class EditEmbedding:
     bands: int = 6
     band_samples: int = 8
     seed: int = 0
+    run_bands: int = 32
 
     def fingerprint(self, text: Column | str) -> Column:
         """The binary fingerprint of a whole text of any length; null is the empty text."""
@@ -77,9 +91,24 @@ class EditEmbedding:
         contents = documents["text"].cast(pa.large_binary())
         digests = [blake2b(content.as_buffer(), digest_size=16).digest() for content in contents]
         sizes, embedded = np.diff(Texts.of(contents).bounds), self.embed(documents["text"])
-        sketches = stars.sketch_batch(documents["doc_id"], sizes, digests, embedded[:, self._bands])
+        bands = [_band_hashes(embedded[:, self._bands]), self._hash_runs(documents["text"])]
+        bands = np.hstack(bands)[:, :, None]
+        sketches = stars.sketch_batch(documents["doc_id"], sizes, digests, bands)
         return sketches.append_column("fingerprint", arrays.binary_rows(embedded))
 
+    def _hash_runs(self, texts: pa.Array) -> np.ndarray:
+        """By text and band, a hash of some least runs and of the text's rough length."""
+        minhash = MinHash(bands=self.run_bands, rows=_RUNS_IN_BAND, seed=self.seed)
+        bands = np.empty((len(texts), self.run_bands, _RUNS_IN_BAND + 1), np.uint64)
+        # Each band cuts the classes elsewhere, so that similar lengths are parted in only a few.
+        shifts = np.arange(self.run_bands) / self.run_bands
+        for row, scalar in enumerate(texts):
+            text = scalar.as_py() or ""
+            least = minhash.signature(np.sort(_run_hashes(text, _RUN)))
+            bands[row, :, :-1] = least.reshape(self.run_bands, -1)
+            bands[row, :, -1] = np.log1p(len(text)) / _LENGTH_CLASS + shifts
+        return _band_hashes(bands)
+
     def _walk(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Take all walks over all texts in step. Each sample is a step and what was read there."""
         tape = np.concatenate([np.append(text, np.uint8(_END)) for text in texts])
@@ -153,22 +182,21 @@ class EditEmbedding:
 
 def edit_groups(
     documents: DataFrame,
-    max_edits: int = 16,
-    max_share: float = 0.01,
+    max_share: float = 0.05,
     embedding: EditEmbedding = EditEmbedding(),
     block_bytes: int = 1 << 21,
 ) -> DataFrame:
-    """Fingerprint the documents, and group those that chains of a few character edits connect.
+    """Fingerprint the documents, and group those that chains of near copies connect.
 
-    Links are confirmed exactly. One is missed only if all walks over its texts stay out of step for
-    much of their length. A null text is empty, and equal texts are always linked. A row without
+    Links are confirmed exactly. One is missed only if its texts share no band, which is likeliest
+    close to the limit. A null text is empty, and equal texts are always linked. A row without
     ``doc_id`` is left out, and rows that share one are a single document with the greatest of
     their texts. Other columns are ignored.
 
     Args:
         documents: ``doc_id`` and ``text``.
-        max_edits: the most insertions, deletions and substitutions between linked texts.
-        max_share: the same as a share of the longer text. Both limits apply.
+        max_share: the most insertions, deletions and substitutions between linked texts, as a
+            share of the longer text's characters. A larger share needs more ``run_bands``.
         embedding: how pairs are proposed.
         block_bytes: about the most text that a task compares at once. No result depends on it.
 
@@ -182,13 +210,25 @@ def edit_groups(
         lengths = np.array([len(text) for text in texts])
         pairs = np.stack([_pair_counts(text) for text in texts])
 
+        @cache
+        def runs(row: int) -> np.ndarray:
+            return np.sort(_run_hashes(texts[row], _FILTER_RUN).astype(np.uint32))
+
+        def new_runs(centre: int, other: int) -> int:
+            known, sought = runs(centre), runs(other)
+            return np.count_nonzero(known.take(known.searchsorted(sought), mode="clip") != sought)
+
         def linked(centre: int, others: np.ndarray) -> np.ndarray:
-            longer = np.maximum(lengths[others], lengths[centre])
-            limits = np.minimum(max_edits, max_share * longer).astype(int)
+            limits = (max_share * np.maximum(lengths[others], lengths[centre])).astype(int)
+            near = np.abs(lengths[others] - lengths[centre]) <= limits
             # An edit takes away at most two pairs of adjacent characters, and makes two.
-            near = np.abs(pairs[others] - pairs[centre]).sum(axis=1) <= 4 * limits
+            near[near] = np.abs(pairs[others[near]] - pairs[centre]).sum(axis=1) <= 4 * limits[near]
+            # It makes only as many new runs as a run has characters.
             for row in np.flatnonzero(near):
-                near[row] = within_edits(texts[centre], texts[others[row]], int(limits[row]))
+                near[row] = new_runs(int(centre), int(others[row])) <= _FILTER_RUN * limits[row]
+            if near.any():
+                candidates = [texts[other] for other in others[near]]
+                near[near] = _each_within_edits(texts[centre], candidates, limits[near])
             return near
 
         return linked
@@ -203,41 +243,69 @@ def edit_groups(
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether the edit distance is at most ``limit``, by Ukkonen's furthest-reaching diagonals."""
-    goal = len(second) - len(first)
-    reach = {0: -1}
-    for edits in range(limit + 1):
-        spare, before, reach = limit - edits, reach, {}
-        for diagonal in range(max(-edits, goal - spare), min(edits, goal + spare) + 1):
-            row = max(
-                before.get(diagonal, -2) + 1,
-                before.get(diagonal + 1, -2) + 1,
-                before.get(diagonal - 1, -1),
-            )
-            row = min(row, len(first), len(second) - diagonal)
-            if min(row, row + diagonal) >= 0:
-                reach[diagonal] = row + _common_run(first, row, second, row + diagonal)
-        if reach.get(goal) == len(first):
-            return True
-    return False
-
-
-def _common_run(first: str, i: int, second: str, j: int) -> int:
-    """For how many characters the texts agree from these places on."""
-    most, run, stride = min(len(first) - i, len(second) - j), 0, 1
-    while stride:
-        end = run + stride
-        if end <= most and first[i + run : i + end] == second[j + run : j + end]:
-            run, stride = end, stride * 2
-        else:
-            stride //= 2
-    return run
+    """Whether the edit distance is at most ``limit``."""
+    possible = abs(len(second) - len(first)) <= limit
+    return possible and bool(_each_within_edits(first, [second], np.array([limit]))[0])
+
+
+def _each_within_edits(text: str, others: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """Ukkonen's furthest-reaching diagonals, in step for texts whose lengths are within limits."""
+    lengths = np.array([len(other) for other in others])
+    goals, starts = lengths - len(text), arrays.offsets(lengths + 1)
+    padding = "\0" * _LOOK_AHEAD
+    own, tape = (_code_points(joined + padding).copy() for joined in (text, "\0".join(others)))
+    # End marks that are no characters, and differ, so that no common run passes them.
+    own[len(text)], tape[starts[1:] - 1] = 2**32 - 1, 2**32 - 2
+    own_ahead, tape_ahead = (sliding_window_view(points, _LOOK_AHEAD) for points in (own, tape))
+
+    middle = int(limits.max()) + 1
+    diagonals = np.arange(-middle, middle + 1)
+    ends = np.minimum(len(text), lengths - diagonals[:, None])
+    shifts = starts[:-1] + diagonals[:, None]
+    lowest, highest = int((goals - limits).min()), int((goals + limits).max())
+    goal_cells = (middle + goals) * len(others) + np.arange(len(others))
+    reach, near = np.full(ends.shape, -1), np.zeros(len(others), bool)
+    for edits in range(middle):
+        low = middle + max(-edits, lowest + edits, -len(text))
+        high = middle + min(edits, highest - edits) + 1
+        moved = np.maximum(reach[low:high], reach[low + 1 : high + 1])
+        moved += 1
+        np.maximum(moved, reach[low - 1 : high - 1], out=moved)
+        rows = np.minimum(moved, ends[low:high], out=reach[low:high]).ravel()
+        places = rows + shifts[low:high].ravel()
+        cells = (own.take(rows, mode="clip") == tape.take(places)).nonzero()[0]
+        here, there = rows[cells], places[cells]
+        while len(cells):
+            width = min(4 + 8 * _LOOK_AHEAD // len(cells), _LOOK_AHEAD)
+            differs = own_ahead[here, :width] != tape_ahead[there, :width]
+            differs[:, -1] = True
+            run = differs.argmax(axis=1)
+            rows[cells] = here = here + run
+            going = (run == width - 1).nonzero()[0]
+            cells, here, there = cells[going], here[going], there[going] + (width - 1)
+        near |= (reach.take(goal_cells) == len(text)) & (edits <= limits)
+        if near.all():
+            break
+    return near
 
 
 def _code_points(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-32-le"), "<u4")
 
 
+def _run_hashes(text: str, width: int) -> np.ndarray:
+    """A hash of each run of characters. Padding puts every character into equally many."""
+    padding = "\0" * width
+    return arrays.gram_hashes(_code_points(padding + text + padding), width)[1:-1]
+
+
+def _band_hashes(bands: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(bands.shape[:2], np.uint64)
+    for values in np.moveaxis(bands, 2, 0):
+        hashes = arrays.mix(hashes + values)
+    return hashes
+
+
 def _pair_counts(text: str) -> np.ndarray:
     points = _code_points(text)
     return np.bincount((points[:-1] * 37 + points[1:]) % 1024, minlength=1024).astype(np.int32)
