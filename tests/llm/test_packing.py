@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import bag, rows_of, settings
 from tillhouse.llm import queries, recipe
-from tillhouse.llm.packing import Packing, pack, sequences
+from tillhouse.llm.packing import Packing, pack, plan_pieces, sequences
 from tillhouse.llm.round_robin import Schedule
 from tillhouse.llm.tokens import Encoder
 
@@ -82,6 +82,35 @@ def test_sequences_hold_the_target_mixture_however_the_work_is_divided(spark):
         assert abs(np.cumsum(served - 64 * weight)).max() < 1
 
 
+def deficits_by_source(spark, sources, doc_tokens, length):
+    """With a document for each of ``sources``, how far each ever strays from its share."""
+    rows = [(n, n, source, doc_tokens, 0) for n, source in enumerate(sources)]
+    schema = "row long, doc_id long, source string, doc_tokens long, digest long"
+    pieces = plan_pieces(spark.createDataFrame(rows, schema), Packing(length)).collect()
+    assert_gapless(pieces, length)
+    served = defaultdict(lambda: np.zeros(-(-len(rows) * doc_tokens // length)))
+    for piece in pieces:
+        served[sources[piece.row]][piece.sequence_id] += piece.length
+    filled, counts = sum(served.values()), Counter(sources)
+    assert {source: own.sum() / doc_tokens for source, own in served.items()} == counts
+    return {s: abs(np.cumsum(served[s] - filled * n / len(rows))).max() for s, n in counts.items()}
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("length", [200, 512])
+def test_each_of_many_sources_keeps_its_share_to_a_token(spark, length):
+    sources = [None, *map(str, range(199))] * 3
+    assert max(deficits_by_source(spark, sources, 20, length).values()) < 1
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("large", [0, 1000])
+def test_sources_too_small_for_every_window_keep_their_share_to_a_document(spark, large):
+    sources = [None, *map(str, range(99))] * 30 + ["large"] * large
+    deficits = deficits_by_source(spark, sources, 5, 16)
+    assert deficits.pop("large", 0) < 1 and max(deficits.values()) <= 5
+
+
 @pytest.mark.concurrent
 def test_odd_rows_come_back_whole_from_the_sequences(spark):
     rows = odd_rows()

@@ -4,6 +4,9 @@ Each source's documents form a queue of tokens in a seeded order, and deficit ro
 queues fills one window, or sequence, after another. Tasks take consecutive stretches of windows
 and start from the deficits that the stretch before ends with, so the result is that of a single
 pass however the work is divided. The layout is planned on lengths alone; ids are shuffled once.
+
+A source that is due less than a token a window cannot be in every one. Such sources share a queue,
+in which each keeps to its own share, a document at a time.
 """
 
 from collections.abc import Mapping
@@ -19,6 +22,7 @@ from tillhouse.llm.arrays import Texts
 from tillhouse.llm.corpus import group_count, map_groups, store
 from tillhouse.llm.round_robin import Schedule
 from tillhouse.llm.tokens import encoder_for
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.running import running
 
 _PLACEMENT = "start long, length long, sequence_id long, offset long"
@@ -35,14 +39,15 @@ class Packing:
         weights: each source's target share of every sequence, for as long as it has tokens. By
             default that is its share of all tokens, so that the mixture holds to the very end.
         other_weight: with ``weights``, that of all other sources together, null included.
-        max_queues: without ``weights``, sources beyond the largest so many share a single queue.
+        max_queues: if given, and without ``weights``, sources beyond the largest so many join the
+            shared queue, which makes their pieces longer and their shares less even.
         seed: fixes the order of the documents in each queue.
     """
 
     length: int = 4096
     weights: Mapping[str, float] | None = None
     other_weight: float = 0.01
-    max_queues: int = 64
+    max_queues: int | None = None
     seed: int = 0
 
 
@@ -92,7 +97,8 @@ def sequences(pieces: DataFrame) -> DataFrame:
 def plan_pieces(lengths: DataFrame, packing: Packing) -> DataFrame:
     """From ``row, doc_id, source, doc_tokens, digest`` to the places of each row's pieces."""
     spark, schema = lengths.sparkSession, f"row long, copy long, {_PLACEMENT}"
-    queued = lengths.withColumn("queue", _queue_number(lengths, packing))
+    named = _sources_with_queues(lengths, packing)
+    queued = lengths.withColumn("queue", _queue_number(named))
     totals = dict(queued.groupBy("queue").sum("doc_tokens").collect())
     if not totals:
         return spark.createDataFrame([], schema)
@@ -102,6 +108,8 @@ def plan_pieces(lengths: DataFrame, packing: Packing) -> DataFrame:
 
     counted = running(queued, ["doc_id"], ["source", "digest", "row"], totals={"copy": F.lit(1)})
     shuffled = [F.xxhash64(F.lit(packing.seed), "doc_id", "copy"), "doc_id", "copy"]
+    if len(named) in totals:
+        counted, shuffled = _with_due_times(counted, len(named), shuffled), ["due", *shuffled]
     summed = running(counted, ["queue"], shuffled, totals={"end": F.col("doc_tokens")})
     lined_up = summed.selectExpr(
         "row", "copy - 1 AS copy", "queue", "end - doc_tokens AS begin", "end"
@@ -151,16 +159,37 @@ def _tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
     )
 
 
-def _queue_number(lengths: DataFrame, packing: Packing) -> Column:
-    """Numbers the sources that have a queue of their own. All others get the next number."""
+def _sources_with_queues(lengths: DataFrame, packing: Packing) -> list[str | None]:
+    """Those with a weight, or else all that are due a token a window: ``length`` at most."""
     if packing.weights:
-        named = list(packing.weights)
-    else:
-        sizes = lengths.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-        most = min(packing.max_queues, packing.length - 1)
-        named = [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(most)]
-    numbers = (F.when(F.col("source").eqNullSafe(name), queue) for queue, name in enumerate(named))
-    return F.coalesce(*numbers, F.lit(len(named)))
+        return list(packing.weights)
+    total = lengths.agg(F.sum("doc_tokens")).first()[0] or 0
+    sizes = lengths.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
+    large = sizes.where(F.col("tokens") >= -(-total // packing.length))
+    rows = large.orderBy(F.desc("tokens"), "source").collect()
+    return [row.source for row in rows[: packing.max_queues]]
+
+
+def _queue_number(named: list[str | None]) -> Column:
+    """Numbers the sources that have a queue of their own. All others get the next number."""
+    place = F.array_position(F.lit(named).cast("array<string>"), F.col("source"))
+    of_null = F.when(F.col("source").isNull(), [*named, None].index(None))
+    return F.coalesce(of_null, F.nullif(place, F.lit(0)) - 1, F.lit(len(named))).cast("int")
+
+
+def _with_due_times(queued: DataFrame, shared: int, order: list[Column | str]) -> DataFrame:
+    """Add ``due``: how far through the ``shared`` queue a document's source has earned it.
+
+    Each source is due at a point of its own within its documents, so that they do not all come at
+    once. Outside the shared queue ``due`` is null.
+    """
+    in_shared = F.col("queue") == shared
+    summed = running(queued.where(in_shared), ["source"], order, totals={"upto": queued.doc_tokens})
+    keyed = summed.withColumn("key", F.struct("source"))
+    sizes = keyed.groupBy("key").agg(F.max("upto").alias("tokens"))
+    due = F.expr("(upto - doc_tokens * (pmod(xxhash64(source), 65536) / 65536)) / tokens")
+    timed = lookup(keyed, sizes, "key", "inner").select(*queued.columns, due.alias("due"))
+    return union_all([queued.where(~in_shared), timed])
 
 
 def _fill_windows(
