@@ -121,6 +121,25 @@ def test_queries_keep_all_rule_spans_and_leave_prose_alone(
         assert all(re.search(r"\d", text[start:end]) for _, start, end in listed)
 
 
+@pytest.mark.parametrize("length", [5, 6, 9, 13])
+def test_short_credentials_in_a_learned_format_are_found_bare(length):
+    draw = random.Random(length)
+    # These keys are made up for the test.
+    *known, bare = ("pK_" + "".join(draw.choices(string.digits, k=length - 3)) for _ in range(300))
+    learned = Formats.infer([*secret_scan.specimens(), *(("pin", key) for key in known)])
+    text = f"{prose(0, 300)} 20240131 well-known {bare}. {prose(1, 20)}"
+    assert [(s.kind, text[s.start : s.end]) for s in learned.find(text)] == [("pin", bare)]
+
+
+@pytest.mark.parametrize("min_bits", [0, 8, 16, 24])
+def test_every_token_that_scores_enough_is_found(min_bits):
+    learned = Formats({"k": Automaton.infer(["k", "k_", "k_7", "k_7Z", "k_7Z_"] * 200)}, min_bits)
+    tokens = ["".join(token) for size in range(1, 7) for token in product("k_7Z", repeat=size)]
+    text = ". ".join(tokens)
+    expected = [token for token in tokens if learned.score(token)[0] >= min_bits]
+    assert expected and [text[s.start : s.end] for s in learned.find(text)] == expected
+
+
 def test_merging_recovers_a_small_grammar():
     draw = random.Random(0)
 

@@ -1,7 +1,7 @@
 """Finding credentials in text, by fixed rules and by formats learned from labelled ones.
 
-Each label's credentials are merged into a probabilistic automaton. Every long token of every text
-is a candidate, and it is reported when some format explains it far better than chance does.
+Each label's credentials are merged into a probabilistic automaton. Every token of every text is a
+candidate, and it is reported when some format explains it far better than chance does.
 """
 
 import math
@@ -11,7 +11,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from typing import Self
 
@@ -44,10 +44,12 @@ PUBLISHED_FORMATS = {
     "stripe_key": ("sk_live_", _ALPHANUMERIC, 24),
 }
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{12,}[A-Za-z0-9+/_-]")
+_TOKEN_END, _IN_TOKEN = "[A-Za-z0-9+/_-]", "[A-Za-z0-9+/_.-]"
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/_.-")
 _ALPHABET_OF = {character: alphabet for alphabet in _ALPHABETS for character in alphabet}
 _BITS_PER_RUN = 4
+# Tokens this long are scored without first asking whether any of them could pass.
+_ALWAYS_SCORED = 14
 
 
 @dataclass(frozen=True)
@@ -78,11 +80,20 @@ class Formats:
 
     def find(self, text: str) -> Iterator[Span]:
         """The candidates in a text that score at least ``min_bits``."""
-        for candidate in _CANDIDATE.finditer(text):
+        for candidate in self._candidate.finditer(text):
             bits, name = self.score(candidate[0])
             if bits >= self.min_bits:
                 yield Span(name, *candidate.span(), learned=True)
 
+    @cached_property
+    def _candidate(self) -> re.Pattern[str]:
+        """Matches every token but those too short to reach ``min_bits`` in any format."""
+        lengths = (_least_length(automaton, self.min_bits) for automaton in self.automata.values())
+        least = min(lengths, default=_ALWAYS_SCORED)
+        if least == 1:
+            return re.compile(f"{_TOKEN_END}(?:{_IN_TOKEN}*{_TOKEN_END})?")
+        return re.compile(f"{_TOKEN_END}{_IN_TOKEN}{{{least - 2},}}{_TOKEN_END}")
+
 
 def specimens(count: int = 200) -> list[tuple[str, str]]:
     """Random strings, valid nowhere, in each of the ``PUBLISHED_FORMATS``."""
@@ -147,6 +158,20 @@ def _all_spans(formats: Formats, texts: pa.Array) -> Iterator[list[Span]]:
         yield sorted([*ruled, *learned], key=lambda span: span.start)
 
 
+def _least_length(automaton: Automaton, min_bits: float) -> int:
+    """A length below which even the likeliest token falls short against the widest jumble."""
+    likeliest = {0: 0.0}
+    for length in range(1, _ALWAYS_SCORED):
+        before, likeliest = likeliest, {}
+        for state, bits in before.items():
+            for target, step in automaton.moves[state].values():
+                likeliest[target] = max(bits + step, likeliest.get(target, -math.inf))
+        chance = length * math.log2(len(_ALPHABET_OF)) + math.log2(math.e * length)
+        if any(bits + automaton.stops[s] + chance >= min_bits for s, bits in likeliest.items()):
+            return length
+    return _ALWAYS_SCORED
+
+
 def _bits_by_chance(token: str) -> float:
     """The cost of a token without a format: as a jumble of its alphabets, or as runs like words."""
     alphabets = [_ALPHABET_OF.get(character, character) for character in token]
