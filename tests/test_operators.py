@@ -3,13 +3,14 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import bag, rows_of, settings, table
-from tillhouse.operators import skew
+from tillhouse.operators import components, skew
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.joins import join_left
@@ -101,6 +102,17 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, chunk_rows):
     assert bag(found) == bag(expected)
 
 
+def test_a_small_graph_is_settled_across_tasks_like_a_large_one(spark):
+    chain = spark.range(40).selectExpr("id + 1", "id")
+    with (
+        settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        patch.object(components, "_large_star", wraps=components._large_star) as large_star,
+    ):
+        found = connected_components(chain)
+    assert large_star.called
+    assert bag(found) == bag((node, 0) for node in range(1, 41))
+
+
 @pytest.mark.parametrize("bulk_size", [1, 5, 1000])
 def test_baskets_do_not_depend_on_which_count_as_bulk(spark, bulk_size):
     rng = random.Random(3)
