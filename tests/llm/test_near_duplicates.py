@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import as_texts, documents, odd_rows, prose, reworded
 from tests.support import bag, rows_of
-from tillhouse.llm import queries
+from tillhouse.llm import edit_fingerprints, queries, stars
 from tillhouse.llm.edit_fingerprints import EditEmbedding, edit_groups, within_edits
 from tillhouse.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 
@@ -174,3 +175,60 @@ def test_a_family_around_the_edit_limit_is_grouped_as_by_the_full_table(spark):
     assert 1 < len(set(expected.values())) < len(texts)
     found = edit_groups(documents(spark, texts.items()))
     assert bag(found.drop("fingerprint")) == bag(expected.items())
+
+
+def settled(texts, max_share=0.05):
+    ids = list(range(len(texts)))
+    seat = {"centre": 0, "centres": [0], "text": ""} | dict.fromkeys(stars._ROLES, True)
+    block = pa.RecordBatch.from_pylist([seat | {"group_id": doc_id} for doc_id in ids])
+    links = stars._settle(block, lambda _: edit_fingerprints._Block(texts, max_share).linked)
+    return brute_force.smallest_reachable(ids, links.T.tolist())
+
+
+def test_a_large_family_is_grouped_without_the_distances_of_its_pairs():
+    # The text and its copies are made up for the test. Many are too far from the first one.
+    base = prose("family", 400)
+    texts = [reworded(base, n, 9 - n % 9) for n in range(300)] + [base]
+    exact = edit_fingerprints._each_within_edits
+    with patch.object(edit_fingerprints, "_each_within_edits", wraps=exact) as distances:
+        assert set(settled(texts).values()) == {0}
+    assert sum(len(call.args[1]) for call in distances.call_args_list) < 2 * len(texts)
+
+
+def test_bounds_neither_make_nor_lose_a_link():
+    draw = random.Random(0)
+    for seed in range(200):
+        # Made up for the test, with so few letters that stretches repeat.
+        text = "".join(draw.choices(draw.choice(("a\0", "aaaaab", "abcdefg 字")), k=70))
+        other = edited(text, seed, 1 + seed % 7)[seed % 3 :]
+        distance, longer = brute_force.edit_distance(text, other), max(len(text), len(other))
+        assert settled([text, other], (distance + 0.5) / longer)[1] == 0
+        assert settled([text, other], (distance - 0.5) / longer)[1] == (distance > 0)
+
+
+@pytest.mark.parametrize("letters", [253, 254, 255, 70_000])
+def test_edit_distance_tells_any_number_of_characters_apart(letters):
+    text = "".join(map(chr, range(0x10000, 0x10000 + letters)))
+    other = text[-1] + text[1:100] + text[101:-1] + text[0]
+    assert within_edits(text, other, 3) and not within_edits(text, other, 2)
+
+
+@pytest.mark.concurrent
+def test_a_pair_is_not_judged_again_in_every_star_and_block_that_it_shares(spark):
+    judged, size = spark.sparkContext.accumulator(0), 60
+
+    def judge(block):
+        ids = np.array(block.to_pylist(), int)
+
+        def linked(centre, others, *_):
+            judged.add(len(others))
+            return ids[others] % 30 == ids[centre] % 30
+
+        return linked
+
+    rows = spark.range(size).selectExpr("id AS doc_id", "string(id) AS text")
+    buckets = "transform(sequence(0L, 5L), n -> if(doc_id >= n, n, 0L)) AS buckets"
+    sketches = rows.selectExpr("doc_id", "1L AS size", "binary(text) AS digest", buckets)
+    groups = stars.confirmed_groups(rows, sketches, judge, block_size=5).drop("size")
+    assert dict(rows_of(groups)) == {n: n % 30 for n in range(size)}
+    assert judged.value < 1.3 * size * (size - 1) / 2

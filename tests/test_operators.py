@@ -10,10 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import bag, rows_of, settings, table
-from tillhouse.operators import components, skew
+from tillhouse.operators import components, joins, skew
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import Baskets
-from tillhouse.operators.joins import join_left
+from tillhouse.operators.joins import join_left, match_few_keys
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.running import as_of, running
@@ -145,3 +145,12 @@ def test_left_join_with_a_crowded_right_side(spark, events, monkeypatch):
     assert {row.key for row in skew.crowded_keys(events, "key", 50).collect()} == {"hot", None}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert bag(join_left(rows, events, "key")) == bag(rows.join(events, "key", "left"))
+
+
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_few_keys_are_matched_exactly_however_full_their_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    wanted, others = [(None,), *((str(n),) for n in range(30))], [(f"x{n}",) for n in range(300)]
+    rows, keys = table(spark, "k string", 2 * wanted + others), table(spark, "k string", wanted)
+    assert bag(match_few_keys(rows, keys, "left_semi")) == bag(2 * wanted)
+    assert bag(match_few_keys(rows, keys, "left_anti")) == bag(others)

@@ -12,9 +12,9 @@ two texts have in common follows their share of edits, however long they are.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 from hashlib import blake2b
 
 import numpy as np
@@ -39,7 +39,15 @@ _RUN, _RUNS_IN_BAND = 12, 2
 # The width of a class of lengths, on a logarithmic scale.
 _LENGTH_CLASS = 0.5
 _FILTER_RUN = 6
+_FILTER_BITS_PER_RUN = 6
+_PAIR_BINS = 1024
 _LOOK_AHEAD = 512
+# So many equal characters are taken to end a difference between two texts.
+_ANCHOR = 12
+# After so many misses in a row, the exact distance to many texts at once is the quicker test.
+_MOST_MISSES = 4
+_CHARACTERS_AT_ONCE = 1 << 19
+_LIKELIEST = 4
 
 
 @dataclass(frozen=True)
@@ -205,33 +213,8 @@ def edit_groups(
         No rows for no documents.
     """
 
-    def judge(block: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        texts = block.to_pylist()
-        lengths = np.array([len(text) for text in texts])
-        pairs = np.stack([_pair_counts(text) for text in texts])
-
-        @cache
-        def runs(row: int) -> np.ndarray:
-            return np.sort(_run_hashes(texts[row], _FILTER_RUN).astype(np.uint32))
-
-        def new_runs(centre: int, other: int) -> int:
-            known, sought = runs(centre), runs(other)
-            return np.count_nonzero(known.take(known.searchsorted(sought), mode="clip") != sought)
-
-        def linked(centre: int, others: np.ndarray) -> np.ndarray:
-            limits = (max_share * np.maximum(lengths[others], lengths[centre])).astype(int)
-            near = np.abs(lengths[others] - lengths[centre]) <= limits
-            # An edit takes away at most two pairs of adjacent characters, and makes two.
-            near[near] = np.abs(pairs[others[near]] - pairs[centre]).sum(axis=1) <= 4 * limits[near]
-            # It makes only as many new runs as a run has characters.
-            for row in np.flatnonzero(near):
-                near[row] = new_runs(int(centre), int(others[row])) <= _FILTER_RUN * limits[row]
-            if near.any():
-                candidates = [texts[other] for other in others[near]]
-                near[near] = _each_within_edits(texts[centre], candidates, limits[near])
-            return near
-
-        return linked
+    def judge(block: pa.Array) -> stars.Linked:
+        return _Block(block.to_pylist(), max_share).linked
 
     def grouped() -> DataFrame:
         texts, schema = texts_of(documents), f"{stars.SKETCH}, fingerprint binary"
@@ -242,6 +225,98 @@ def edit_groups(
     return store_result(documents.sparkSession, grouped)
 
 
+class _Block:
+    """Texts that are tested against each other, by bounds first and exactly where those fail."""
+
+    def __init__(self, texts: Sequence[str], max_share: float):
+        self._texts, self._max_share = texts, max_share
+        self._lengths = np.array([len(text) for text in texts])
+        words = int(self._lengths.sum()) * _FILTER_BITS_PER_RUN // (64 * len(texts)) + 1
+        self._runs = np.empty((len(texts), words), np.uint64)
+        self._run_counts = np.full(len(texts), -1)
+        self._pairs = np.empty((len(texts), _PAIR_BINS), np.int16)
+
+    def linked(self, centre: int, others: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """Mark others that are near the centre: at least one of each group that holds any."""
+        text, near, joined = self._texts[centre], np.zeros(len(others), bool), set()
+        limits = (self._max_share * np.maximum(self._lengths[others], len(text))).astype(int)
+        rows, misses = self._possible(centre, others, limits), 0
+        for row, group in zip(rows.tolist(), groups[rows].tolist()):
+            if group in joined:
+                continue
+            if _aligns_within(text, self._texts[others[row]], int(limits[row])):
+                near[row], misses = True, 0
+                joined.add(group)
+            elif (misses := misses + 1) == _MOST_MISSES:
+                break
+        at_once = _CHARACTERS_AT_ONCE // (len(text) + 1) + 1
+        # One link into a large group is enough, so its likeliest members go ahead of the rest.
+        is_one_group = len(rows) > _LIKELIEST**2 and (groups[rows] == groups[rows[0]]).all()
+        count = _LIKELIEST if is_one_group else at_once
+        while len(rows):
+            rows = rows[~np.isin(groups[rows], groups[near])]
+            tested, rows, count = rows[:count], rows[count:], at_once
+            if len(tested):
+                candidates = [self._texts[other] for other in others[tested].tolist()]
+                near[tested] = _each_within_edits(text, candidates, limits[tested])
+        return near
+
+    def _possible(self, centre: int, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The places among ``others`` that no lower bound rules out, the likeliest first."""
+        gaps = np.abs(self._lengths[others] - self._lengths[centre])
+        rows = np.flatnonzero(gaps <= limits)
+        if not len(rows):
+            return rows
+        self._profile(np.append(others[rows], centre))
+        # An edit makes, and takes away, only as many runs as a run has characters.
+        common = np.bitwise_count(self._runs[others[rows]] & self._runs[centre]).sum(1, np.int64)
+        new, lost = self._run_counts[others[rows]] - common, self._run_counts[centre] - common
+        kept = np.maximum(new, lost) <= _FILTER_RUN * limits[rows]
+        rows = rows[kept][np.argsort((new + lost)[kept], kind="stable")]
+        # It takes away at most two pairs of adjacent characters, and makes two.
+        moved = np.abs(self._pairs[others[rows]] - self._pairs[centre]).sum(1, np.int32)
+        return rows[moved <= 4 * limits[rows]]
+
+    def _profile(self, rows: np.ndarray) -> None:
+        """Set a bit for each run of these texts, and count their pairs, unless that is done."""
+        for row in rows[self._run_counts[rows] < 0].tolist():
+            text, bits = self._texts[row], np.zeros(64 * self._runs.shape[1], bool)
+            hashes = _run_hashes(text, _FILTER_RUN) >> 32
+            bits[(hashes * np.uint64(len(bits)) >> 32).view(np.int64)] = True
+            self._runs[row] = np.packbits(bits).view(np.uint64)
+            self._run_counts[row] = np.count_nonzero(bits)
+            self._pairs[row] = np.minimum(_pair_counts(text), 2**15 - 1)
+
+
+def _aligns_within(first: str, second: str, limit: int) -> bool:
+    """Whether rewriting each differing stretch takes at most ``limit`` edits.
+
+    That proves two texts near in a step per stretch. False proves nothing.
+    """
+    own, other = _code_points(first), _code_points(second)
+    here = there = 0
+    while max(len(first) - here, len(second) - there) > limit:
+        width = min(len(first) - here, len(second) - there, _LOOK_AHEAD)
+        if limit < 0 or not width:
+            return False
+        differs = own[here : here + width] != other[there : there + width]
+        if not differs[0]:
+            run = int(differs.argmax()) or width
+            here, there = here + run, there + run
+            continue
+        for end in range(here, min(here + limit + _ANCHOR, len(first)), _ANCHOR // 3):
+            reach = there + 2 * (end - here) + 4 * _ANCHOR
+            if (other_end := second.find(first[end : end + _ANCHOR], there, reach)) >= 0:
+                break
+        else:
+            return False
+        while end > here and other_end > there and first[end - 1] == second[other_end - 1]:
+            end, other_end = end - 1, other_end - 1
+        limit -= max(end - here, other_end - there)
+        here, there = end, other_end
+    return True
+
+
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether the edit distance is at most ``limit``."""
     possible = abs(len(second) - len(first)) <= limit
@@ -252,19 +327,18 @@ def _each_within_edits(text: str, others: Sequence[str], limits: np.ndarray) ->
     """Ukkonen's furthest-reaching diagonals, in step for texts whose lengths are within limits."""
     lengths = np.array([len(other) for other in others])
     goals, starts = lengths - len(text), arrays.offsets(lengths + 1)
-    padding = "\0" * _LOOK_AHEAD
-    own, tape = (_code_points(joined + padding).copy() for joined in (text, "\0".join(others)))
-    # End marks that are no characters, and differ, so that no common run passes them.
-    own[len(text)], tape[starts[1:] - 1] = 2**32 - 1, 2**32 - 2
+    own, tape = _symbols(text, others, starts[1:] - 1)
+    own_words, tape_words = _words(own), _words(tape)
+    symbol_shift = own.itemsize.bit_length() + 2
     own_ahead, tape_ahead = (sliding_window_view(points, _LOOK_AHEAD) for points in (own, tape))
 
     middle = int(limits.max()) + 1
     diagonals = np.arange(-middle, middle + 1)
-    ends = np.minimum(len(text), lengths - diagonals[:, None])
+    ends = np.minimum(len(text), lengths - diagonals[:, None]).astype(np.int32)
     shifts = starts[:-1] + diagonals[:, None]
     lowest, highest = int((goals - limits).min()), int((goals + limits).max())
     goal_cells = (middle + goals) * len(others) + np.arange(len(others))
-    reach, near = np.full(ends.shape, -1), np.zeros(len(others), bool)
+    reach, near = np.full_like(ends, -1), np.zeros(len(others), bool)
     for edits in range(middle):
         low = middle + max(-edits, lowest + edits, -len(text))
         high = middle + min(edits, highest - edits) + 1
@@ -272,11 +346,16 @@ def _each_within_edits(text: str, others: Sequence[str], limits: np.ndarray) ->
         moved += 1
         np.maximum(moved, reach[low - 1 : high - 1], out=moved)
         rows = np.minimum(moved, ends[low:high], out=reach[low:high]).ravel()
-        places = rows + shifts[low:high].ravel()
-        cells = (own.take(rows, mode="clip") == tape.take(places)).nonzero()[0]
+        places = rows.astype(np.intp)
+        unlike = own_words.take(places, mode="clip")
+        places += shifts[low:high].ravel()
+        unlike ^= tape_words.take(places, mode="clip")
+        cells = (unlike == 0).nonzero()[0]
         here, there = rows[cells], places[cells]
+        # The zero bits at the low end are those of equal symbols.
+        rows += np.bitwise_count((unlike - 1) & ~unlike) >> symbol_shift
         while len(cells):
-            width = min(4 + 8 * _LOOK_AHEAD // len(cells), _LOOK_AHEAD)
+            width = min(16 + 64 * _LOOK_AHEAD // len(cells), _LOOK_AHEAD)
             differs = own_ahead[here, :width] != tape_ahead[there, :width]
             differs[:, -1] = True
             run = differs.argmax(axis=1)
@@ -289,6 +368,26 @@ def _each_within_edits(text: str, others: Sequence[str], limits: np.ndarray) ->
     return near
 
 
+def _symbols(text: str, others: Sequence[str], ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text, and the others end to end, in the narrowest type that keeps its characters apart.
+
+    Each is followed by a mark that matches nothing on the other side, so no common run passes it.
+    """
+    padding = "\0" * (_LOOK_AHEAD + 1)
+    own, tape = (_code_points(joined + padding) for joined in (text, "\0".join(others)))
+    alphabet = np.flatnonzero(np.bincount(own))
+    numbers = np.zeros(alphabet[-1] + 2, np.min_scalar_type(len(alphabet) + 1))
+    numbers[alphabet] = np.arange(len(alphabet)) + 2
+    own, tape = numbers.take(own), numbers.take(tape, mode="clip")
+    own[len(text)], tape[ends] = 1, 0
+    return own, tape
+
+
+def _words(symbols: np.ndarray) -> np.ndarray:
+    """From each symbol on, as many as fit in 32 bits."""
+    return np.ndarray(len(symbols) - 3, "<u4", symbols, strides=symbols.strides).copy()
+
+
 def _code_points(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-32-le"), "<u4")
 
@@ -308,4 +407,4 @@ def _band_hashes(bands: np.ndarray) -> np.ndarray:
 
 def _pair_counts(text: str) -> np.ndarray:
     points = _code_points(text)
-    return np.bincount((points[:-1] * 37 + points[1:]) % 1024, minlength=1024).astype(np.int32)
+    return np.bincount((points[:-1] * 37 + points[1:]) % _PAIR_BINS, minlength=_PAIR_BINS)

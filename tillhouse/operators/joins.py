@@ -1,8 +1,8 @@
 """Joins in which a hot key is split between tasks and repeated rows do not multiply the work.
 
-None of them forces a broadcast. Spark broadcasts a side whose size it has found to be small, and
-otherwise shuffles both sides and splits oversized partitions as it runs. These functions keep a
-join in a shape where that splitting applies.
+None of them forces the broadcast of a table. Spark broadcasts a side whose size it has found to be
+small, and otherwise shuffles both sides and splits oversized partitions as it runs. These functions
+keep a join in a shape where that splitting applies.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,10 +10,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from tillhouse.operators import skew
 
 COPIES = "copies"
+_SIEVE_WORDS = 2**19
 
 
 def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -93,6 +95,33 @@ def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(wanted, F.expr(same), how)
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with one of ``keys``, and those that surely do not, unshuffled.
+
+    A Bloom filter of fixed size tells them apart, so very many keys leave more rows in doubt.
+    """
+    types = [(keys.schema[name].dataType, rows.schema[name].dataType) for name in keys.columns]
+    # Equal values of other types, such as text with a collation, can have different hashes.
+    if any(own != other or own not in (LongType(), StringType()) for own, other in types):
+        return rows, rows.limit(0)
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({hashed}, {_SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    sieve, passes = F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
+def match_few_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``match_keys`` for keys that few of the rows have. Hardly any other rows are shuffled.
+
+    Both sides may be read more than once, so they should be stored.
+    """
+    in_doubt, unmatched = sift(rows, keys)
+    settled = match_keys(in_doubt, keys, how)
+    return settled if how == "left_semi" else unmatched.union(settled)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. Columns that a table lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
