@@ -83,3 +83,26 @@ def final_plan(frame):
     """The physical plan that Spark settled on while running the frame."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame):
+    """How many rows each shuffle took while the frame ran, the largest first."""
+
+    def counts(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return counts(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return counts(node.plan())
+        children, written = node.children(), node.metrics().get("shuffleRecordsWritten")
+        own = [written.get().value()] if node.nodeName() == "Exchange" else []
+        return own + [n for at in range(children.size()) for n in counts(children.apply(at))]
+
+    frame.collect()
+    return sorted(counts(frame._jdf.queryExecution().executedPlan()), reverse=True)
+
+
+def without_broadcasts(spark):
+    """A session of its own, in which Spark finds no table small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

@@ -18,8 +18,8 @@ def _built(spark: SparkSession, data_dir: str) -> Database:
     return database
 
 
-def _updated(spark: SparkSession, data_dir: str) -> Database:
-    shop, database = ShopFolder(spark, data_dir), _built(spark, data_dir)
+def _updated(database: Database, data_dir: str) -> Database:
+    shop = ShopFolder(database.spark, data_dir)
     update.update_warehouse(database, shop, Star(shop), max_batches=BACKLOG_BATCHES)
     return database
 
@@ -54,12 +54,14 @@ def dashboard_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, merge all four feeds into it, and sum up its tables, reports and checks."""
-    return update.warehouse_state(_updated(spark, data_dir))
+    return update.warehouse_state(_updated(_built(spark, data_dir), data_dir))
 
 
 def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that differ between the star as built and the star after all the feeds."""
-    return comparison.compare_warehouses(_built(spark, data_dir), _updated(spark, data_dir))
+    built, copy = _built(spark, data_dir), Database.in_scratch(spark)
+    refresh.store_star(Star.from_folder(spark, data_dir).stored_in(built), copy)
+    return comparison.compare_warehouses(built, _updated(copy, data_dir))
 
 
 def export_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
-from tillhouse.operators.joins import match_keys, union_all
+from tillhouse.operators.joins import match_few_keys, union_all
 from tillhouse.session import for_each_concurrently
 from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import materialize
@@ -43,7 +43,8 @@ def table_differences(before: DataFrame, after: DataFrame) -> DataFrame:
         .withColumn("change_type", change_type)
     )
 
-    changed = match_keys(both, differing.where("change_type = 'changed'").select(key), "left_semi")
+    changed_keys = differing.where("change_type = 'changed'").select(key)
+    changed = match_few_keys(both, changed_keys, "left_semi")
     values = F.array(*(F.col(name).cast("string") for name in others))
     places = (
         changed.select(F.col(key).alias("changed_key"), "side", F.posexplode(values))

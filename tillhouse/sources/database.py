@@ -112,6 +112,14 @@ class Database:
         version = versions.last()
         return versions.details(version)["labels"] if version else {}
 
+    def has_buckets(self, table: str, layout: Layout) -> bool:
+        """Whether the table's current version lies in the buckets that a layout asks for."""
+        versions = self._versions(table)
+        if not layout.bucket_by or not (version := versions.last()):
+            return False
+        parts = versions.details(version)["parts"]
+        return any(definition.endswith(layout.clause()) for definition in parts.values())
+
     def preview(self, table: str, n: int = 100, order_by: str | None = None) -> DataFrame:
         """The first ``n`` rows of a table by ``order_by``, or any ``n`` rows."""
         rows = self[table]

@@ -21,6 +21,7 @@ class Layout:
         bloom_filters: high-cardinality columns that are looked up by value.
         partition_by: a column of few values, each of which gets a folder. It must never be blank,
             which a folder name would turn into null, and it becomes the table's last column.
+        arrives_bucketed: the rows are read from just such buckets, so need no shuffle.
     """
 
     bucket_by: str | None = None
@@ -28,6 +29,7 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
     partition_by: str | None = None
+    arrives_bucketed: bool = False
 
     def suited_to(self, rows: DataFrame) -> "Layout":
         """This layout, without buckets if the key has a collation, which Spark cannot bucket."""
@@ -41,13 +43,16 @@ class Layout:
         if self.bucket_by:
             # Each task gets whole buckets, except that an oversized bucket is split over several.
             balanced = rows.hint("rebalance", self.buckets, self.bucket_by)
-            writer = balanced.write.bucketBy(self.buckets, self.bucket_by)
+            writer = (rows if self.arrives_bucketed else balanced).write
+            writer = writer.bucketBy(self.buckets, self.bucket_by)
             writer = writer.sortBy(*self.sort_by) if self.sort_by else writer
         elif self.sort_by:
             writer = rows.sortWithinPartitions(*folders, *self.sort_by).write
         else:
             writer = rows.write
         writer = writer.partitionBy(*folders) if folders else writer
+        # The tables are mostly ids, which Snappy leaves nearly as large as they are.
+        writer = writer.option("compression", "zstd")
         for column in self.bloom_filters:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
         return writer.option("parquet.bloom.filter.adaptive.enabled", True).format("parquet")

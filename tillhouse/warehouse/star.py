@@ -9,6 +9,7 @@ from tillhouse.functions.calendar import calendar_fields
 from tillhouse.functions.parsing import DEFAULT_RULES, ReadingRules
 from tillhouse.schemas import PERSON
 from tillhouse.sources.database import Database
+from tillhouse.sources.layout import Layout
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import ShopFolder, Tables
 from tillhouse.warehouse import modelling
@@ -42,6 +43,10 @@ class Star:
         """A dimension or fact by name."""
         return getattr(self, name)
 
+    def has_buckets(self, name: str, layout: Layout) -> bool:
+        """Whether a table's rows are read from the buckets that a layout asks for."""
+        return False
+
     @cached_property
     def orders(self) -> DataFrame:
         """The order fact without its measures, for work that needs no items."""
@@ -127,6 +132,10 @@ class StoredStar(Star):
         super().__init__(raw, rules)
         self._stored = stored
 
+    def has_buckets(self, name: str, layout: Layout) -> bool:
+        is_stored = name in STAR_TABLES and isinstance(self._stored, Database)
+        return is_stored and self._stored.has_buckets(name, layout)
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return self._stored["dim_customers"]

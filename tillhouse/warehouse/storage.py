@@ -1,6 +1,7 @@
 """Storing the star's tables, arranged for the joins and lookups that reports make."""
 
 import math
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -74,7 +75,9 @@ def store_table(
 
     buckets = buckets or default_buckets(star.raw[_SOURCES[table]])
     audit = check_row_count if table.startswith("fact_") else None
-    return database.replace(table, star.table(table), layouts(buckets)[table], audit, **labels)
+    layout = layouts(buckets)[table]
+    layout = replace(layout, arrives_bucketed=star.has_buckets(table, layout))
+    return database.replace(table, star.table(table), layout, audit, **labels)
 
 
 def store_tables(star: Star, database: Database, *tables: str) -> Star:
