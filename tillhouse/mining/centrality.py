@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.mining.baskets import order_baskets
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.cooccurrence import Baskets
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
@@ -26,31 +27,36 @@ def _numbered_products(members: DataFrame) -> DataFrame:
 def _packed(links: DataFrame) -> DataFrame:
     """Links gathered into lists of bounded length, so that an iteration joins few rows.
 
-    ``fanout`` is an upper bound on a node's number of targets.
+    A ``target`` gets so many ``shares``. ``fanout`` is an upper bound on a node's targets.
     """
-    chunk = F.expr(f"pmod(xxhash64(target), ceil(fanout / {_LINKS_PER_ROW})) AS chunk")
-    merged = links.groupBy("node", chunk, "target").agg(F.sum("rate").alias("rate"))
-    lists = merged.groupBy("node", "chunk").agg(F.expr("collect_list(struct(target, rate)) AS out"))
-    return materialize(lists.drop("chunk"))
+    chunk = F.expr(f"pmod(xxhash64(target), ceil(fanout / {_LINKS_PER_ROW}))")
+    lists = (
+        links.select("node", chunk.alias("chunk"), "target", "shares")
+        .repartition("node", "chunk")
+        .groupBy("node", "chunk")
+        .agg(F.expr("sort_array(collect_list(struct(shares, target))) AS out"))
+    )
+    return materialize(lists.select("node", "out.target", "out.shares"), compression="zstd")
 
 
-def _graph(members: DataFrame, products: DataFrame, relay_size: int) -> tuple[DataFrame, DataFrame]:
+def _graph(baskets: Baskets, products: DataFrame, relay_size: int) -> tuple[DataFrame, DataFrame]:
     """The links that leave products, and those that leave relays. Relays have negative numbers."""
-    lines = members.join(products, "item")
-    small, large = (F.col("size") < relay_size), (F.col("size") >= relay_size)
-    partners = lines.where(small).selectExpr("basket", "node AS target")
-    direct = lines.where(small).join(partners, "basket").where("node <> target")
+    pairs = baskets.pairs(relay_size - 1).groupBy("item", "other").count()
+    direct = pairs.selectExpr("stack(2, item, other, other, item) AS (node, target)", "count")
 
-    orders = members.where(large).select("basket").distinct()
+    large = baskets.members.where(F.col("size") >= relay_size)
+    orders = large.select("basket").distinct()
     relays = materialize(orders.withColumn("relay", -1 - F.monotonically_increasing_id()))
-    relayed = lines.where(large).join(relays, "basket")
-    payments = relayed.selectExpr("*", "stack(2, relay, 1, node, -1) AS (target, sign)")
+    relayed = materialize(large.join(relays, "basket").drop("basket"), compression="zstd")
+    refunds = relayed.groupBy("item").count().selectExpr("item", "item", "-count")
+    links = direct.union(relayed.selectExpr("item", "relay", "1L")).union(refunds)
 
-    from_products = union_all([direct, payments]).selectExpr(
-        "node", "target", "coalesce(sign, 1) / weight AS rate", "weight AS fanout"
+    hubs = materialize(products.where(F.col("weight") > _LINKS_PER_ROW).drop("item"))
+    from_products = links.join(hubs, "node", "left").selectExpr(
+        "node", "target", "count AS shares", "coalesce(weight, 1) AS fanout"
     )
     from_relays = relayed.selectExpr(
-        "relay AS node", "node AS target", "1D AS rate", "size AS fanout"
+        "relay AS node", "item AS target", "1L AS shares", "size AS fanout"
     )
     return _packed(from_products), _packed(from_relays)
 
@@ -63,23 +69,25 @@ def copurchase_rank(
     Orders of ``relay_size`` products or more become relays; the result does not depend on it.
     """
     baskets = order_baskets(star)
-    members = baskets.members.where("size > 1")
-    products = _numbered_products(members)
-    from_products, from_relays = _graph(members, products, relay_size)
+    products = _numbered_products(baskets.members.where("size > 1"))
+    baskets = baskets.renamed(products.selectExpr("item", "node AS name"))
+    from_products, from_relays = _graph(baskets, products, relay_size)
     # What went straight to a product simply stays there while the relays pay out.
-    staying = products.selectExpr("node", "array(struct(node AS target, 1D AS rate)) AS out")
-    second_hop = from_relays.union(staying)
+    second_hop = from_relays.union(products.selectExpr("node", "array(node)", "array(1L)"))
 
     def spread(scores: DataFrame, links: DataFrame) -> DataFrame:
-        flows = lookup(links, scores, "node", "inner").selectExpr("score", "inline(out)")
-        return flows.groupBy(F.expr("target AS node")).agg(F.expr("sum(score * rate) AS score"))
+        paying = lookup(links, scores, "node", "inner")
+        flows = paying.selectExpr("score", "inline(arrays_zip(target, shares))")
+        return flows.groupBy(F.expr("target AS node")).agg(F.expr("sum(score * shares) AS score"))
 
     even_share = 1 / max(products.count(), 1)
     damped = F.col("score") * damping + (1 - damping) * even_share
     scores = products.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        scores = spread(spread(scores, from_products), second_hop).withColumn("score", damped)
+        per_share = scores.join(products, "node").selectExpr("node", "score / weight AS score")
+        scores = spread(spread(per_share, from_products), second_hop).withColumn("score", damped)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    ranked = products.join(scores, "node").join(baskets.neighbour_counts(), "item")
+    neighbours = baskets.neighbour_counts().withColumnRenamed("item", "node")
+    ranked = products.join(scores, "node").join(neighbours, "node")
     return ranked.selectExpr("item AS product_id", "neighbours AS linked_products", "score")

@@ -1,9 +1,13 @@
 """Which items share baskets, counted exactly even when one basket holds most of the items."""
 
-from pyspark.sql import DataFrame
+from copy import copy
+from typing import Self
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sets import set_digest
+from tillhouse.operators import skew
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources.scratch import materialize
 
@@ -21,11 +25,18 @@ class Baskets:
     """
 
     def __init__(self, rows: DataFrame, bulk_size: int = 64):
-        distinct = rows.select("basket", "item").distinct()
-        sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
-        self.members = materialize(lookup(distinct, sizes, "basket", "inner"))
         self._bulk_size = bulk_size
-        self._bulk = self.members.where(F.col("size") > bulk_size)
+        self._hold(_with_sizes(rows.select("basket", "item")))
+
+    def renamed(self, names: DataFrame) -> Self:
+        """The baskets of two or more items, given a ``name`` of its own for each such ``item``."""
+        named, baskets = self.members.where("size > 1").join(names, "item"), copy(self)
+        baskets._hold(named.selectExpr("basket", "name AS item", "size"))
+        return baskets
+
+    def _hold(self, members: DataFrame) -> None:
+        self.members = materialize(members, compression="zstd")
+        self._bulk = self.members.where(F.col("size") > self._bulk_size)
         self._anchors = materialize(
             self._bulk.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("anchor"))
         )
@@ -38,6 +49,13 @@ class Baskets:
         """Per ``item``, the number of ``baskets`` that hold it."""
         return self.members.groupBy("item").agg(F.count("*").alias("baskets"))
 
+    def pairs(self, max_size: int) -> DataFrame:
+        """``item`` < ``other``, once for each basket of up to ``max_size`` items with both."""
+        small = self.members.where(F.col("size").between(2, max_size)).repartition("basket")
+        lists = small.groupBy("basket").agg(F.collect_list("item").alias("items"))
+        firsts = lists.selectExpr("items", "explode(items) AS item")
+        return firsts.selectExpr("item", "explode(items) AS other").where("item < other")
+
     def repeated_pairs(self) -> DataFrame:
         """The pairs ``item`` < ``other`` that share two or more ``baskets``.
 
@@ -88,17 +106,14 @@ class Baskets:
             "item", "anchor.size - 1 + coalesce(neighbours, 0) AS neighbours"
         )
 
-        small = self.members.where(F.col("size").between(2, self._bulk_size)).drop("size")
         only_in_small = (
-            small.join(small.withColumnRenamed("item", "other"), "basket")
-            .where("item <> other")
-            .select("item", "other")
+            self.pairs(self._bulk_size)
             .distinct()
             .join(kinds.select("item", "kind", "anchor.basket"), "item", "left")
             .join(kinds.selectExpr("item AS other", "kind AS other_kind"), "other", "left")
             .join(held, ["basket", "other_kind"], "left_anti")
             .join(beyond_anchor, ["kind", "other_kind"], "left_anti")
-            .selectExpr("item", "1L AS neighbours")
+            .selectExpr("explode(array(item, other)) AS item", "1L AS neighbours")
         )
         counts = union_all([in_bulk, only_in_small])
         return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
@@ -123,3 +138,16 @@ class Baskets:
         one_strip = with_strip(loose, "pmod(xxhash64(item), strips)")
         every_strip = with_strip(others, "explode(sequence(0, strips - 1))")
         return one_strip.join(every_strip, ["basket", "strip"])
+
+
+def _with_sizes(rows: DataFrame) -> DataFrame:
+    """The distinct rows and their basket's ``size``, in one shuffle where a basket fits a task."""
+    crowded = skew.crowded_keys(rows, "basket", skew.TASK_ROWS)
+    usual = rows if crowded is None else rows.join(crowded, "basket", "left_anti")
+    size = F.count("*").over(Window.partitionBy("basket"))
+    sized = usual.repartition("basket").distinct().withColumn("size", size)
+    if crowded is None:
+        return sized
+    huge = rows.join(crowded, "basket", "left_semi").distinct()
+    sizes = huge.groupBy("basket").agg(F.count("*").alias("size"))
+    return sized.union(lookup(huge, sizes, "basket", "inner"))
