@@ -15,6 +15,7 @@ from tillhouse.sources.batch_tables import AppendTable, BatchTable, MergeTable
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.warehouse.cleaning import clean
 from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.storage import default_buckets
 
 
 def version(prefix: str = "") -> Column:
@@ -80,6 +81,12 @@ class DailyLoad(ABC):
             self.apply(day)
         return self
 
+    def _large_table(self, path: str, schema: str, source: str, buckets: int | None) -> MergeTable:
+        """A table as large as the raw table ``source``, which a batch must not shuffle."""
+        if buckets is None:
+            buckets = default_buckets(self.star.raw[source])
+        return MergeTable(self.spark, path, schema, [self.key], buckets=buckets, sifted=not buckets)
+
     def _messages(self, feed: str, table: BatchTable, batch: int) -> DataFrame:
         """The cleaned, usable messages that ``table`` lacks as of a batch, copies included."""
         arrived = _received(self.feeds[feed], table, batch)

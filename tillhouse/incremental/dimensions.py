@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 
 from tillhouse.incremental.daily import DailyLoad, latest_messages
 from tillhouse.schemas import RAW_COLUMNS
-from tillhouse.sources.batch_tables import MergeTable
 from tillhouse.warehouse.star import Star
-from tillhouse.warehouse.storage import default_buckets
 
 
 class DimensionLoad(DailyLoad):
-    """A dimension in which an id's latest message replaces all rows of that id."""
+    """A dimension in which an id's latest message replaces all rows of that id.
+
+    With 0 ``buckets`` the starting rows are stored as they come, without a shuffle.
+    """
 
     dimension: str
     source: str
@@ -20,10 +21,7 @@ class DimensionLoad(DailyLoad):
         super().__init__(star, {self.feed: messages}, path)
         columns = star.table(self.dimension).schema.toDDL()
         schema = f"{columns}, changed_at timestamp_ntz, message_id long"
-        buckets = buckets or default_buckets(star.raw[self.source])
-        self.table = MergeTable(
-            self.spark, f"{path}/{self.dimension}", schema, [self.key], buckets=buckets
-        )
+        self.table = self._large_table(f"{path}/{self.dimension}", schema, self.source, buckets)
 
     def rows(self, *more: str) -> DataFrame:
         """The dimension as of the last finished batch, with any ``more`` SQL expressions."""

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental.daily import DailyLoad, latest_messages, version
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.batch_tables import AppendTable, BatchTable, MergeTable
+from tillhouse.sources.batch_tables import AppendTable, BatchTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import modelling
 from tillhouse.warehouse.modelling import FACT_COLUMNS, MEASURES, ORDER_COLUMNS
 from tillhouse.warehouse.star import Star
-from tillhouse.warehouse.storage import default_buckets
 
 
 def listed_orders(rows: DataFrame) -> DataFrame:
@@ -25,6 +24,8 @@ class FactLoad(DailyLoad):
     Besides the fact rows, the table keeps an unlisted row for each deleted order and for items
     whose order is not known yet. These hold the totals in case the order turns up, and keep an
     older message that arrives late from undoing a deletion.
+
+    With 0 ``buckets`` the starting rows are stored as they come, without a shuffle.
     """
 
     key = "order_id"
@@ -40,10 +41,7 @@ class FactLoad(DailyLoad):
         super().__init__(star, {"order_feed": order_feed, "item_feed": item_feed}, path)
         bookkeeping = "changed_at timestamp_ntz, message_id long, is_listed boolean"
         schema = f"{star.fact_orders.schema.toDDL()}, {bookkeeping}"
-        buckets = buckets or default_buckets(star.raw["raw_orders"])
-        self.table = MergeTable(
-            self.spark, f"{path}/fact_orders", schema, [self.key], buckets=buckets
-        )
+        self.table = self._large_table(f"{path}/fact_orders", schema, "raw_orders", buckets)
         self.calendar = AppendTable(self.spark, f"{path}/dim_date", star.dim_date.schema)
         self.added_items = AppendTable(self.spark, f"{path}/added_items", star.items.schema)
 
@@ -58,11 +56,11 @@ class FactLoad(DailyLoad):
 
     def _start(self) -> None:
         star = self.star
-        totals = materialize(star.item_totals)
-        unclaimed = totals.join(star.orders.select("order_id").distinct(), "order_id", "left_anti")
+        known = star.orders.select("order_id").distinct()
+        unclaimed = star.item_totals.join(known, "order_id", "left_anti")
         rows = union_all(
             [
-                modelling.order_fact(star.orders, totals).withColumn("is_listed", F.lit(True)),
+                star.fact_orders.withColumn("is_listed", F.lit(True)),
                 unclaimed.withColumn("is_listed", F.lit(False)),
             ]
         )

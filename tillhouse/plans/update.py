@@ -39,9 +39,10 @@ def update_warehouse(
     start, path = source.stored_in(database), f"{database.location}/loads-{build}"
     # The fact lacks the items whose order is still to come.
     start.item_totals = source.item_totals
-    orders = FactLoad(start, feeds["order_feed"], feeds["item_feed"], f"{path}/orders")
-    customers = CustomerLoad(start, feeds["customer_feed"], f"{path}/customers")
-    products = ProductLoad(start, feeds["product_feed"], f"{path}/products")
+    # The stored tables are copied as they are. Dealing them into buckets would shuffle them whole.
+    orders = FactLoad(start, feeds["order_feed"], feeds["item_feed"], f"{path}/orders", buckets=0)
+    customers = CustomerLoad(start, feeds["customer_feed"], f"{path}/customers", buckets=0)
+    products = ProductLoad(start, feeds["product_feed"], f"{path}/products", buckets=0)
 
     loads = (orders, customers, products)
     # A stopped run may have taken one load further than the others, which then have to follow.

@@ -5,7 +5,7 @@ Batch numbers must rise. A batch that is already in is ignored, which makes retr
 table expects one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from uuid import NAMESPACE_URL, uuid5
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lookup, match_keys
+from tillhouse.operators.joins import lookup, match_few_keys, match_keys
 from tillhouse.sources.database import Database
 from tillhouse.sources.files import Folder
 from tillhouse.sources.journal import Journal
@@ -127,6 +127,8 @@ class MergeTable(BatchTable):
         snapshot_every: batches after which a new snapshot keeps the overlay small.
         buckets: for a large table with one key column, never null in a batch. Snapshots are then
             bucketed by it, so that neither a merge nor a read has to shuffle them.
+        sifted: for a large table without buckets. Its rows are filtered by the keys in question
+            where they are read, so that little more than those keys' rows is shuffled.
     """
 
     def __init__(
@@ -137,6 +139,7 @@ class MergeTable(BatchTable):
         key: Sequence[str],
         snapshot_every: int = 32,
         buckets: int | None = None,
+        sifted: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
@@ -145,6 +148,7 @@ class MergeTable(BatchTable):
         self._snapshots_taken = Journal(spark, path, "snapshot")
         self._own_snapshots: list[int] = []
         self._layout = Layout(self.key[0], buckets) if buckets else AS_COMPUTED
+        self._match_snapshot = match_few_keys if sifted else self._match
 
     def is_started(self) -> bool:
         """Whether the starting rows are stored."""
@@ -176,18 +180,19 @@ class MergeTable(BatchTable):
         batches = self._folders(snapshot, through)
         touched, recent = self._net_effect(batches)
 
-        def wanted(rows: DataFrame) -> DataFrame:
+        def wanted(rows: DataFrame, match: Callable[..., DataFrame] = self._match) -> DataFrame:
             if among is None:
                 return rows
             keys = among.select(*(name for name in self.key if name in among.columns))
-            return self._match(rows, keys.distinct(), "left_semi")
+            return match(rows, keys.distinct(), "left_semi")
 
         if snapshot is None:
             return wanted(recent)
-        settled = wanted(self._snapshots[_snapshot_name(snapshot)])
+        settled = wanted(self._snapshots[_snapshot_name(snapshot)], self._match_snapshot)
         if not batches:
             return settled
-        return self._match(settled, touched, "left_anti").unionByName(wanted(recent))
+        match = self._match_snapshot if among is None else self._match
+        return match(settled, touched, "left_anti").unionByName(wanted(recent))
 
     def changes_between(self, after: int, through: int) -> tuple[DataFrame, DataFrame]:
         """For the keys that a range of batches touched: their rows before it, and after it."""
